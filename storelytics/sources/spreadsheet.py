@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from storelytics.sources.tables import StoredTable
 
-# RFC 4180 quoting. A null is an empty field and empty text is "". The fixed line separator stops
-# the parser from rewriting carriage returns inside values.
+# RFC 4180 quoting. A null is an empty field and empty text is "". Left to its defaults, the
+# parser would rewrite carriage returns inside values and treat NUL characters as escapes.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -52,3 +52,8 @@ def by_hand(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "messy", "by_hand", "empty"])
+def any_store(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -23,7 +23,9 @@ def add_file(folder, name: str, rows: list[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores hidden files, so a running stream never sees this one half written.
+    pq.write_table(table, location / ".arriving")
+    (location / ".arriving").rename(location / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_store(folder, tables: Tables) -> str:
@@ -173,3 +175,9 @@ def messy_store(seed: int, customers: int = 40) -> Tables:
             ]
         ),
     }
+
+
+def read_store(folder) -> Tables:
+    """The rows of a store folder, for tests that change them."""
+    tables = {name: pq.read_table(Path(folder) / f"{name}.parquet") for name in SCHEMAS}
+    return {name: [tuple(row.values()) for row in t.to_pylist()] for name, t in tables.items()}

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.definitions import sql_definitions
+from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS
 
 
@@ -74,3 +78,24 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def without_broadcasts(spark: SparkSession):
     """Plan as if every table were too large to broadcast, which turns on hot-key salting."""
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_publication(number: int, after: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped just before, or after, its `number`-th table version appears."""
+    publish, attempts = SharedPath.publish_text, itertools.count(1)
+
+    def publish_or_stop(path: SharedPath, text: str) -> None:
+        attempt = next(attempts)
+        if attempt < number or (after and attempt == number):
+            publish(path, text)
+        if attempt >= number:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(SharedPath, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
