@@ -21,3 +21,11 @@ def flag(condition: Column) -> Column:
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with null read as zero."""
     return F.coalesce(value, F.lit(0))
+
+
+def bit_for(value: ColumnOrName, listed: list) -> Column:
+    """The bit whose number is the value's position among up to 63 `listed` ones, otherwise 0."""
+    if not listed:
+        return F.lit(0)
+    position = F.nullif(F.array_position(F.lit(listed), column(value)), F.lit(0))
+    return or_zero(F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int") - 1))

@@ -14,7 +14,7 @@ from storelytics.jobs.albums import album_catalog
 from storelytics.jobs.cleaning import fill_customer_defaults, fill_track_composer
 from storelytics.operators.frames import concurrently, union_all
 from storelytics.plans.activity import billing_activity, line_activity
-from storelytics.plans.sales import HOME_MARKET, customer_lines, market_revenue, market_track_totals
+from storelytics.plans.sales import HOME_MARKET, market_revenue, market_track_totals, purchases
 from storelytics.plans.sharing import pin
 from storelytics.reports import affinity, customers, markets, products, quality, retention
 from storelytics.sources.scratch import new_folder
@@ -115,7 +115,7 @@ def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
     concurrently(
         store.spark,
         [
-            partial(pin, store, customer_lines),
+            partial(pin, store, purchases),
             partial(pin, store, line_activity),
             partial(pin, store, billing_activity),
             partial(pin, store, market_track_totals, market),

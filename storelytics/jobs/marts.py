@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from storelytics.functions import flag, or_zero
 from storelytics.functions.money import money, money_sum_or_zero
 from storelytics.plans.activity import CHURN_MONTHS, billing_activity
-from storelytics.plans.catalog import tracks_with
-from storelytics.plans.links import follow
-from storelytics.plans.sales import lines_on, priced_lines, sales_totals
+from storelytics.plans.catalog import named
+from storelytics.plans.sales import on_invoices, sales_totals, track_lines
 from storelytics.reports.retention import is_inactive
-from storelytics.sources.schemas import LINE_TRACK
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, open_store
 from storelytics.sources.tables import StoredTable
@@ -28,7 +26,7 @@ def dashboard_cube(spark: SparkSession, source: Source, output: str | None = Non
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "dashboards")
-    lines = follow(store, LINE_TRACK, priced_lines(store), tracks_with(store, "genre"), "left")
+    lines = track_lines(store, how="left").join(named(store, "genre"), "genre_id", "left")
     per_invoice = _with_subtotal(
         lines.withColumn("rolled_up", F.lit(0)), ["invoice_id"], "genre_name", 2
     )
@@ -84,12 +82,13 @@ def customer_profile_table(
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "profiles")
-    lines = lines_on(store, store["invoice"], "customer_id")
+    lines = track_lines(store, "genre", how="left")
     standing = F.struct(-F.col("spend"), "genre_id", "genre_name")
     tastes = (
-        follow(store, LINE_TRACK, lines, tracks_with(store, "genre"), "left")
-        .groupBy("customer_id", "genre_id", "genre_name")
+        on_invoices(store, lines, store["invoice"], "customer_id")
+        .groupBy("customer_id", "genre_id")
         .agg(money_sum_or_zero("revenue").alias("spend"))
+        .join(named(store, "genre"), "genre_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum("spend").alias("spend"),

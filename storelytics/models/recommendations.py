@@ -9,7 +9,7 @@ from storelytics.functions import or_zero
 from storelytics.operators.baskets import Baskets
 from storelytics.operators.suggestions import fill_with_popular, suggest
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
-from storelytics.plans.sales import purchases
+from storelytics.plans.sales import checked_purchases
 from storelytics.sources.store import Source, open_store
 
 # How strongly a candidate's own popularity is discounted: 0 not at all, 1 fully.
@@ -33,7 +33,7 @@ def album_recommendations(
     """
     store = open_store(spark, source)
     cutoff = fixed_cutoff(store, months)
-    bought = purchases(store, "album")
+    bought = checked_purchases(store, "album")
     owned = Baskets(bought.where(F.col("invoice_date") < cutoff), "customer_id", "album_id")
 
     likelihood = F.col("together") / F.col("support")

@@ -31,9 +31,8 @@ def customer_taste_segments(
     )
     leaders = F.lit([row["leading_genre_id"] for row in commonest]).cast("array<bigint>")
     start = F.array_position(leaders, F.col("leading_genre_id")).cast("int")
-    assigned = materialize(
-        refine_clusters(tastes, dimensions, start).withColumnRenamed("cluster", "segment")
-    )
+    clusters = refine_clusters(tastes.withColumn("start", start), dimensions)
+    assigned = materialize(clusters.withColumnRenamed("cluster", "segment"))
     StoredTable(spark, f"{output}/taste_segments").replace(_describe(assigned))
     return assigned.select("customer_id", "leading_genre_id", "segment", "distance")
 
@@ -54,6 +53,7 @@ def _tastes(store: Store) -> tuple[DataFrame, int]:
                 F.collect_list(F.struct(-F.col("count"), "genre_id", "position", "count"))
             ).alias("genres"),
         )
+        .join(store["store_customer"], "customer_id", "left_semi")
     )
     vector = F.transform(
         "genres",

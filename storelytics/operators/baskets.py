@@ -1,9 +1,8 @@
 """Which items are bought together. All counts are exact and no basket is dropped or cut short.
 
 Pairing everything in a basket is quadratic, and a shared account can hold the whole catalogue.
-Three things keep the work in bounds:
+Two things keep the work in bounds:
 
-- The top pairs are sought among the commonest items, with a proof that no other pair can win.
 - The few giant baskets are set aside. Each item carries one bit per giant that holds it, and the
   giants' part in any count follows from those bits.
 - All other baskets travel as arrays of bounded length and are counted per item, see `stripes`.
@@ -12,12 +11,13 @@ Three things keep the work in bounds:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.functions import or_zero
+from storelytics.functions import bit_for
+from storelytics.operators.frames import concurrently
 from storelytics.operators.ranking import top_per_group
 from storelytics.operators.skew import keys_to_salt, lookup_join
 from storelytics.operators.stripes import count_neighbours, count_partners
@@ -32,37 +32,32 @@ class WorkSizes:
     block_items: int = 512
     slice_stripes: int = 16_384
     giants: int = 8
-    leaders: int = 24
 
 
 class Baskets:
-    """The distinct, non-null (`basket`, `item`) pairs of some rows, stored once as `members`."""
+    """Who holds what, stored once.
+
+    `members` has the distinct, non-null pairs of `basket` and `item`, `sizes` each basket's `size`
+    and `supports` each item's `support`, its number of baskets. There are `count` baskets.
+    """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, work: WorkSizes = WorkSizes()):
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        self.members = materialize(
-            members.where(F.isnotnull("basket") & F.isnotnull("item")).distinct()
+        pairs = rows.where(F.isnotnull(basket) & F.isnotnull(item)).select(basket, item)
+        self.members = materialize(pairs.toDF("basket", "item").distinct())
+        sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
+        supports = self.members.groupBy("item").agg(F.count("*").alias("support"))
+        counts = {"baskets": F.count("*"), "wide": F.count_if(F.col("size") > work.block_items)}
+        (self.sizes, counted), self.supports = concurrently(
+            rows.sparkSession,
+            [partial(materialize_measuring, sizes, **counts), partial(materialize, supports)],
         )
+        self.count = counted["baskets"]
+        self._wide_count = counted["wide"]
         self._work = work
 
-    @property
-    def sizes(self) -> DataFrame:
-        """Each `basket` with its `size`."""
-        return self._measured_sizes[0]
-
-    @property
-    def count(self) -> int:
-        """The number of baskets."""
-        return self._measured_sizes[1]["baskets"]
-
-    @property
-    def supports(self) -> DataFrame:
-        """Each `item` with its `support`, the number of baskets that hold it."""
-        return self._items.select("item", "support")
-
     def join_by_item(self, members: DataFrame, lookup: DataFrame) -> DataFrame:
         """Join memberships to rows keyed by `item`, spreading the commonest items."""
-        return lookup_join(members, lookup, "item", "basket", hot_keys=self._hot_items)
+        return lookup_join(members, lookup, "item", "basket", salted_keys=self._hot_items)
 
     def join_by_basket(
         self, members: DataFrame, lookup: DataFrame, how: str = "inner"
@@ -72,9 +67,9 @@ class Baskets:
 
     def with_supports(self, pairs: DataFrame) -> DataFrame:
         """Add `support` and `partner_support` to rows with an `item` and a `partner`."""
-        pairs = lookup_join(pairs, self.supports, "item", "partner", hot_keys=self._hot_items)
+        pairs = lookup_join(pairs, self.supports, "item", "partner", salted_keys=self._hot_items)
         partners = self.supports.toDF("partner", "partner_support")
-        return lookup_join(pairs, partners, "partner", "item", hot_keys=self._hot_items)
+        return lookup_join(pairs, partners, "partner", "item", salted_keys=self._hot_items)
 
     def pairs(self, min_count: int) -> DataFrame:
         """`item`, `partner` and `together` for all pairs in `min_count` baskets, both ways."""
@@ -92,27 +87,6 @@ class Baskets:
             )
         return top_per_group(pairs, "item", [F.desc("together"), "partner"], k)
 
-    def top_pairs(self, k: int) -> DataFrame:
-        """The `k` most frequent pairs, with `item` below `partner`; ties go to the smaller items.
-
-        A pair is in no more baskets than its rarer item. So if the k-th pair among the commonest
-        items beats the next item's support, the answer is final. If not, its count still rules out
-        all rarer items, and the rest are counted in full.
-        """
-
-        def best(pairs: DataFrame) -> DataFrame:
-            once = pairs.where("item < partner").select("item", "partner", "together")
-            return once.orderBy(F.desc("together"), "item", "partner").limit(k)
-
-        limit = self._work.leaders
-        ranked = self.members.groupBy("item").count().orderBy(F.desc("count")).head(limit + 1)
-        leading = materialize(best(self._pairs_among([row["item"] for row in ranked[:limit]])))
-        counts = [row["together"] for row in leading.collect()]
-        to_beat = min(counts, default=1) if len(counts) == k else 1
-        if len(ranked) <= limit or ranked[limit]["count"] < to_beat:
-            return best(leading)
-        return best(self.top_partners(k, min_count=to_beat))
-
     def neighbour_counts(self) -> DataFrame:
         """Each `item` that shares a basket with another, and its number of such `neighbours`."""
         counts = count_neighbours(self._stripes(1, self._giants))
@@ -126,19 +100,6 @@ class Baskets:
         in_giants = self._items.join(F.broadcast(reach), "mask").select("item", "neighbours")
         return counts.union(in_giants).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    @cached_property
-    def _measured_sizes(self) -> tuple[DataFrame, dict]:
-        return materialize_measuring(
-            self.members.groupBy("basket").agg(F.count("*").alias("size")),
-            baskets=F.count("*"),
-            wide=F.count_if(F.col("size") > self._work.block_items),
-        )
-
-    @property
-    def _wide_count(self) -> int:
-        """The number of baskets that need more than one block."""
-        return self._measured_sizes[1]["wide"]
-
     @cached_property
     def _giants(self) -> list:
         wanted = min(self._wide_count, self._work.giants)
@@ -147,7 +108,7 @@ class Baskets:
 
     @cached_property
     def _hot_items(self) -> list:
-        return keys_to_salt(self.members, self._items, "item")
+        return keys_to_salt(self.members, self.supports, "item")
 
     @cached_property
     def _hot_baskets(self) -> list:
@@ -164,13 +125,19 @@ class Baskets:
 
     @cached_property
     def _items(self) -> DataFrame:
-        giant_bit = _bit_for("basket", self._giants)
-        stripes = F.sum(F.when(giant_bit == 0, F.col("blocks")).otherwise(1))
+        """The supports, with each item's `mask` of giants and the `slices` its stripes need."""
+
+        def slices(stripes: Column) -> Column:
+            return F.ceil(stripes / self._work.slice_stripes).cast("int").alias("slices")
+
+        if not self._wide_count:
+            return self.supports.select("*", F.lit(0).alias("mask"), slices(F.col("support")))
+        giant_bit = bit_for("basket", self._giants)
         return materialize(
             self._members_with_blocks.groupBy("item").agg(
                 F.count("*").alias("support"),
                 F.bit_or(giant_bit).alias("mask"),
-                F.ceil(stripes / self._work.slice_stripes).cast("int").alias("slices"),
+                slices(F.sum(F.when(giant_bit == 0, F.col("blocks")).otherwise(1))),
             )
         )
 
@@ -192,7 +159,7 @@ class Baskets:
         stripes = tiles.select(
             F.xxhash64("basket", "block").alias("slice"),
             F.col("entries.item").alias("partners"),
-            F.col("entries.mask").alias("masks"),
+            F.when(F.lit(bool(set_aside)), F.col("entries.mask")).alias("masks"),
             "own",
         ).select("slice", "partners", "masks", F.inline("own"))
         return stripes.withColumn("slice", F.pmod("slice", "slices"))
@@ -218,32 +185,3 @@ class Baskets:
         best = top_per_group(offers, "mask", [F.desc("together"), "partner"], k + 1)
         pairs = self._items.join(F.broadcast(best), "mask").where("item != partner")
         return pairs.select("item", "partner", "together")
-
-    def _pairs_among(self, items: list) -> DataFrame:
-        """Exact pair counts for a few items, from one bit set per basket."""
-        names = F.lit(items).cast(f"array<{self.members.schema['item'].dataType.simpleString()}>")
-        patterns = (
-            self.members.where(F.col("item").isin(items))
-            .groupBy("basket")
-            .agg(F.bit_or(_bit_for("item", items)).alias("bits"))
-            .groupBy("bits")
-            .count()
-        )
-        per_partner = [F.sum(F.expr(f"getbit(bits, {bit}) * count")) for bit in range(len(items))]
-        return (
-            patterns.select("bits", "count", F.posexplode(names).alias("bit", "item"))
-            .where(F.getbit("bits", "bit") == 1)
-            .groupBy("item")
-            .agg(F.array(per_partner).cast("array<bigint>").alias("counts"))
-            .select("item", F.posexplode("counts").alias("bit", "together"))
-            .where("together > 0")
-            .withColumn("partner", F.get(names, "bit"))
-        )
-
-
-def _bit_for(name: str, values: list) -> Column:
-    """The bit whose number is the column's position in `values`, or 0 if it isn't there."""
-    if not values:
-        return F.lit(0)
-    bits = F.lit([1 << position for position in range(len(values))])
-    return or_zero(F.map_from_arrays(F.lit(values), bits)[F.col(name)])

@@ -2,81 +2,88 @@
 
 from __future__ import annotations
 
-import json
+import sys
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship the task code with the job, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_STEPS = 100
-Means = dict[int, list[float]]
+Means = dict[int, np.ndarray]
 
 
-def refine_clusters(
-    points: DataFrame, dimensions: int, start: Column, settled_share: float = 0.99
-) -> DataFrame:
+def refine_clusters(points: DataFrame, dimensions: int, settled_share: float = 0.99) -> DataFrame:
     """Add each point's `cluster` and its `distance` from that cluster's exact mean.
 
-    `points` is a stored table whose column `vector` lists the non-zero coordinates as structs of
-    `position` and `value`; `start` labels them from 0. Lloyd's steps never raise the summed squared
-    distance, so the result is at least as tight as `start`. They end once `settled_share` of the
+    `points` is a stored table. Its `vector` lists the non-zero coordinates as structs of `position`
+    and `value`, and `start` is the first cluster. Lloyd's steps never raise the summed squared
+    distance, so the result is at least as tight as the start. They end once `settled_share` of the
     points are nearest to their own mean. Each step is one aggregation down to the means.
     """
-    cluster = start
-    means, _ = _measure(points, dimensions, cluster, cluster)
-    if not means:
-        return points.withColumns({"cluster": cluster, "distance": F.lit(0.0)})
+    deciding: Means = {}
+    means, _ = _measure(_assign(points, dimensions, deciding, deciding), dimensions)
     for _ in range(MAX_STEPS):
-        nearest = F.array_min(_distances(means))["cluster"]
-        next_means, unmoved = _measure(points, dimensions, nearest, cluster)
-        if unmoved >= settled_share:
+        next_means, settled = _measure(_assign(points, dimensions, deciding, means), dimensions)
+        if settled >= settled_share:
             break
-        cluster, means = nearest, next_means
-    own = F.filter(_distances(means), lambda to: to["cluster"] == F.col("cluster"))[0]
-    distance = F.sqrt(F.greatest(own["squared"], F.lit(0.0)))
-    return points.withColumn("cluster", cluster).withColumn("distance", distance)
+        deciding, means = means, next_means
+    return _assign(points, dimensions, deciding, means).drop("nearest")
+
+
+def _assign(points: DataFrame, dimensions: int, deciding: Means, means: Means) -> DataFrame:
+    """Add the `cluster` by `deciding`, its `distance` by `means`, and the `nearest` of `means`."""
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, start = _dense(batch["vector"], dimensions), batch["start"].to_numpy()
+            cluster = _nearest(vectors, deciding) if deciding else start
+            distance = np.zeros(len(vectors))
+            for label, mean in means.items():
+                distance[cluster == label] = np.linalg.norm(vectors[cluster == label] - mean, axis=1)
+            added = [cluster, distance, _nearest(vectors, means) if means else start]
+            names = [*batch.schema.names, "cluster", "distance", "nearest"]
+            yield pa.record_batch([*batch.columns, *added], names=names)
+
+    columns = f"{points.schema.toDDL()}, cluster int, distance double, nearest int"
+    return points.mapInArrow(assign, columns)
+
+
+def _dense(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    coordinates = vectors.flatten()
+    cells = vectors.value_parent_indices().to_numpy(), coordinates.field("position").to_numpy()
+    dense = np.zeros((len(vectors), dimensions))
+    dense[cells] = coordinates.field("value").to_numpy()
+    return dense
 
 
-def _measure(
-    points: DataFrame, dimensions: int, cluster: Column, before: Column
-) -> tuple[Means, float]:
-    """The clusters' means, and the share of the points whose cluster is the same as `before`."""
+def _nearest(vectors: np.ndarray, means: Means) -> np.ndarray:
+    labels = np.array(sorted(means), np.int32)
+    return labels[np.argmin([((vectors - means[label]) ** 2).sum(axis=1) for label in labels], axis=0)]
+
+
+def _measure(assigned: DataFrame, dimensions: int) -> tuple[Means, float]:
+    """The means of the `nearest` clusters, and the share of points that are in theirs already."""
     sums = (
-        points.select("vector", cluster.alias("cluster"), before.alias("before"))
-        .select("cluster", "before", F.posexplode("vector").alias("entry", "coordinate"))
-        .groupBy("cluster", "coordinate.position")
+        assigned.select("cluster", "nearest", F.posexplode("vector").alias("entry", "coordinate"))
+        .groupBy("nearest", "coordinate.position")
         .agg(
             F.sum("coordinate.value").alias("total"),
             F.count_if(F.expr("entry = 0")).alias("points"),
-            F.count_if(F.expr("entry = 0 AND cluster = before")).alias("unmoved"),
+            F.count_if(F.expr("entry = 0 AND cluster != nearest")).alias("moved"),
         )
         .collect()
     )
     sizes = Counter()
     for row in sums:
-        sizes[row["cluster"]] += row["points"]
-    means = {label: [0.0] * dimensions for label in sizes}
+        sizes[row["nearest"]] += row["points"]
+    means = {label: np.zeros(dimensions) for label in sizes}
     for row in sums:
-        means[row["cluster"]][row["position"]] = row["total"] / sizes[row["cluster"]]
-    return means, sum(row["unmoved"] for row in sums) / max(sizes.total(), 1)
-
-
-def _distances(means: Means) -> Column:
-    """An array of the `squared` distance from `vector` to the mean of each `cluster`."""
-    described = [
-        {"cluster": label, "mean": mean, "norm": sum(value * value for value in mean)}
-        for label, mean in means.items()
-    ]
-    centres = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<cluster:int, mean:array<double>, norm:double>>"
-    )
-
-    def distance_to(centre: Column) -> Column:
-        squared = F.aggregate(
-            "vector",
-            centre["norm"],
-            lambda total, x: total + x["value"] * (x["value"] - 2 * centre["mean"][x["position"]]),
-        )
-        return F.struct(squared.alias("squared"), centre["cluster"].alias("cluster"))
-
-    return F.transform(centres, distance_to)
+        means[row["nearest"]][row["position"]] = row["total"] / sizes[row["nearest"]]
+    return means, 1 - sum(row["moved"] for row in sums) / max(sizes.total(), 1)

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.operators.skew import lookup_join
 from storelytics.sources.scratch import materialize, materialize_measuring
 
+# Ship the task code with the job, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a two-column edge list with its `component` and that one's `size`.
 
-    A component is named after its smallest node. In each step, every node merges into whichever
-    of itself and its neighbours hashes lowest. That removes a fixed share of the nodes even from
-    a long chain, so the steps are logarithmic in number and shrink geometrically.
+    A component is named after its smallest node. In each step, every node merges into the node
+    that hashes lowest among its neighbours and whatever else the same batch of edges reaches. That
+    removes a fixed share of the nodes even from a long chain, so the steps are logarithmic in
+    number and shrink geometrically.
     """
     edges = materialize(edges.toDF("one", "other"))
     merges = []
@@ -28,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         labels = lookup_join(earlier, labels.toDF("target", "final"), "target", "node", "left")
         labels = labels.select("node", F.coalesce("final", "target").alias("target"))
-    labels = materialize(labels)
+    if merges:
+        labels = materialize(labels)
     components = materialize(
         labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     )
@@ -37,16 +48,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     def luck(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_luck")
 
-    luckier = F.when(luck("one") < luck("other"), F.col("one")).otherwise(F.col("other"))
     return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), luckier.alias("target"))
+        edges.select("one", "other", luck("one"), luck("other"))
+        .mapInArrow(_luckiest_in_reach, "node long, target long")
         .groupBy("node")
         .agg(F.min_by("target", luck("target")).alias("target"))
     )
 
 
+def _luckiest_in_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the lowest-hashing node that those edges lead to."""
+    for batch in batches:
+        ends = np.concatenate([batch["one"], batch["other"]])
+        lucks = np.concatenate([batch["one_luck"], batch["other_luck"]])
+        _, first, numbers = np.unique(lucks, return_index=True, return_inverse=True)
+        nodes, edges = ends[first], numbers.reshape(2, -1)
+        target = np.arange(len(nodes))
+        while (target[edges[0]] != target[edges[1]]).any():
+            np.minimum.at(target, target[edges].max(axis=0), target[edges].min(axis=0))
+            while (target != target[target]).any():
+                target = target[target]
+        yield pa.record_batch([nodes, nodes[target]], names=["node", "target"])
+
+
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     edges = lookup_join(edges, targets.toDF("one", "first"), "one", "other")
     edges = lookup_join(edges, targets.toDF("other", "second"), "other", "one")

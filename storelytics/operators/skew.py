@@ -12,32 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.session import shuffle_partitions
+from storelytics.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
-SAMPLE_BYTES = 8 << 20
+SAMPLE_BYTES = 4 << 20
 MAX_HOT_KEYS = 500
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def hot_keys(rows: DataFrame, *keys: str) -> list[list]:
+    """For each key column, the values, null included, that alone would fill half a partition."""
+    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(rows), 1))
+    sketches = [F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys]
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sampled, *commonest = sample.agg(F.count("*"), *sketches).first()
+    limit = sampled / shuffle_partitions(rows.sparkSession) / 2
+    return [[value for value, count in counts if count > limit] for counts in commonest]
 
 
 def keys_to_salt(rows: DataFrame, lookup: DataFrame, key: str) -> list:
-    """The keys, null included, that would fill half a partition of the join by themselves."""
-    if fits_broadcast(lookup):
-        return []
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(rows), 1))
-    commonest = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))
-    counts, sampled = rows.select(key).sample(fraction, seed=0).agg(commonest, F.count("*")).first()
-    limit = sampled / shuffle_partitions(rows.sparkSession) / 2
-    return [value for value, count in counts if count > limit]
+    """The hot keys of `rows`, or none if the join to `lookup` will be a broadcast."""
+    return [] if fits_broadcast(lookup) else hot_keys(rows, key)[0]
 
 
 def lookup_join(
@@ -46,19 +39,19 @@ def lookup_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    hot_keys: Sequence | None = None,
+    salted_keys: Sequence | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per `key`, as an inner or any left join.
 
     `spread_by` names a column that varies among the rows of one key. The salt is its hash, not a
     random number, so a retried task sends every row to the same place. Both sides should be
-    stored tables unless `hot_keys` is given, since finding the keys scans `rows`.
+    stored tables unless `salted_keys` is given, since finding the keys scans `rows`.
     """
-    if hot_keys is None:
-        hot_keys = keys_to_salt(rows, lookup, key)
-    if not hot_keys:
+    if salted_keys is None:
+        salted_keys = keys_to_salt(rows, lookup, key)
+    if not salted_keys:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(list(hot_keys)) | F.col(key).isNull()
+    is_hot = F.col(key).isin(list(salted_keys)) | F.col(key).isNull()
     slices = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storelytics.plans.links import follow
+from storelytics.session import fits_broadcast
 from storelytics.sources.schemas import ALBUM_ARTIST, TRACK_ALBUM, TRACK_GENRE
 from storelytics.sources.store import Store
 
 
+def named(store: Store, table: str) -> DataFrame:
+    """A catalogue table with its `name` or `title` prefixed by the table's name."""
+    return store[table].withColumnsRenamed({text: f"{table}_{text}" for text in ("name", "title")})
+
+
+def albums_with_artist(store: Store) -> DataFrame:
+    """The albums whose artist exists, with `album_title` and `artist_name`."""
+    return follow(store, ALBUM_ARTIST, named(store, "album"), named(store, "artist"))
+
+
 def tracks_with(store: Store, *parents: str) -> DataFrame:
     """The tracks that have all the named parents, out of "genre", "album" and "artist".
 
@@ -16,14 +28,25 @@ def tracks_with(store: Store, *parents: str) -> DataFrame:
     an album. A parent is also a filter, so every report names exactly those that it requires.
     The catalogue is joined up first so that sales need a single join to reach any of it.
     """
-    tracks = store["track"].withColumnRenamed("name", "track_name")
+    tracks = named(store, "track")
     if "genre" in parents:
-        genres = store["genre"].withColumnRenamed("name", "genre_name")
-        tracks = follow(store, TRACK_GENRE, tracks, genres)
-    if "album" in parents or "artist" in parents:
-        albums = store["album"].withColumnRenamed("title", "album_title")
-        if "artist" in parents:
-            artists = store["artist"].withColumnRenamed("name", "artist_name")
-            albums = follow(store, ALBUM_ARTIST, albums, artists)
-        tracks = follow(store, TRACK_ALBUM, tracks, albums)
+        tracks = follow(store, TRACK_GENRE, tracks, named(store, "genre"))
+    if "artist" in parents:
+        return follow(store, TRACK_ALBUM, tracks, albums_with_artist(store))
+    if "album" in parents:
+        return follow(store, TRACK_ALBUM, tracks, named(store, "album"))
     return tracks
+
+
+def track_ids(store: Store, *parents: str) -> DataFrame:
+    """`tracks_with`, cut down to its ids.
+
+    The planner takes a join's size to be the product of its sides, but this is at most four ids
+    per track. It is broadcast if the track table's own ids are within the broadcast limit.
+    """
+
+    def ids(tracks: DataFrame) -> DataFrame:
+        return tracks.select([name for name in tracks.columns if name.endswith("_id")])
+
+    linked = ids(tracks_with(store, *parents))
+    return F.broadcast(linked) if parents and fits_broadcast(ids(store["track"])) else linked

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from storelytics.operators.skew import keys_to_salt, lookup_join
-from storelytics.sources.schemas import Link, key_of
+from storelytics.operators.skew import hot_keys, lookup_join
+from storelytics.session import fits_broadcast
+from storelytics.sources.schemas import LINKS, Link, key_of
 from storelytics.sources.store import Store
 
 
@@ -15,8 +16,14 @@ def follow(
     """Join rows of a link's child table to rows of its parent table.
 
     Links are where skew lives: a checkout single on a tenth of all lines, a guest account with
-    millions of invoices. Each link's hot keys are looked up once per store and salted.
+    millions of invoices. Unless the parent table is small enough to be broadcast, the link's hot
+    keys are salted. They are looked up once per store and child table.
     """
+    stored = store[link.parent]
+    if fits_broadcast(stored.select([name for name in stored.columns if name in parents.columns])):
+        return children.join(parents, link.column, how)
     if link not in store.derived:
-        store.derived[link] = keys_to_salt(store[link.child], store[link.parent], link.column)
+        siblings = [other for other in LINKS if other.child == link.child]
+        found = hot_keys(store.excerpt(link.child), *[other.column for other in siblings])
+        store.derived.update(zip(siblings, found))
     return lookup_join(children, parents, link.column, key_of(link.child), how, store.derived[link])

@@ -1,4 +1,8 @@
-"""Sales measured on invoice lines: revenue is price times quantity, and repeated lines count."""
+"""Sales measured on invoice lines: revenue is price times quantity, and repeated lines count.
+
+Lines are the largest table, so they only ever carry ids and numbers through a shuffle. Names are
+attached after aggregation.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue, money_sum
-from storelytics.plans.catalog import tracks_with
+from storelytics.plans.catalog import named, track_ids, tracks_with
 from storelytics.plans.links import follow
 from storelytics.plans.sharing import shareable
 from storelytics.sources.schemas import INVOICE_CUSTOMER, LINE_INVOICE, LINE_TRACK
@@ -20,6 +24,20 @@ def priced_lines(store: Store) -> DataFrame:
     return store["invoice_line"].withColumn("revenue", line_revenue())
 
 
+def track_lines(store: Store, *parents: str, how: str = "inner") -> DataFrame:
+    """The priced lines whose track has the named parents, with the track's ids."""
+    return follow(store, LINE_TRACK, priced_lines(store), track_ids(store, *parents), how)
+
+
+def on_invoices(store: Store, lines: DataFrame, invoices: DataFrame, *columns: str) -> DataFrame:
+    """Those of `lines` that stand on one of `invoices`, with the named invoice columns.
+
+    This join goes last, since it leaves an invoice's lines together for map-side aggregation.
+    """
+    headers = invoices.select("invoice_id", *columns)
+    return follow(store, LINE_INVOICE, lines, headers, "inner" if columns else "left_semi")
+
+
 def sales_totals() -> list[Column]:
     """Aggregates that add up `revenue` and `quantity`, from lines or from earlier totals."""
     return [money_sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
@@ -27,7 +45,8 @@ def sales_totals() -> list[Column]:
 
 def invoices_of(store: Store, customers: DataFrame) -> DataFrame:
     """The invoices of the given customers."""
-    return follow(store, INVOICE_CUSTOMER, store["invoice"], customers, "left_semi")
+    ids = customers.select("customer_id")
+    return follow(store, INVOICE_CUSTOMER, store["invoice"], ids, "left_semi")
 
 
 def market_invoices(store: Store, market: str) -> DataFrame:
@@ -41,25 +60,21 @@ def invoices_with_country(store: Store) -> DataFrame:
     return follow(store, INVOICE_CUSTOMER, store["invoice"], customers)
 
 
-def lines_on(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
-    """The priced lines of the given invoices, with the named invoice columns."""
-    headers = invoices.select("invoice_id", *columns)
-    how = "inner" if columns else "left_semi"
-    return follow(store, LINE_INVOICE, priced_lines(store), headers, how)
-
-
-def track_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
-    """Revenue and quantity on the given invoices, per track and the named invoice columns.
+def track_totals(store: Store, invoices: DataFrame) -> DataFrame:
+    """Revenue and quantity per track on the given invoices.
 
     Reports join the catalogue to these totals, where a best-seller is no longer a hot key.
     """
-    return lines_on(store, invoices, *columns).groupBy(*columns, "track_id").agg(*sales_totals())
+    lines = on_invoices(store, priced_lines(store), invoices)
+    return lines.groupBy("track_id").agg(*sales_totals())
 
 
 def genre_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
     """Revenue and quantity on the given invoices, per genre name and the named invoice columns."""
-    sales = track_totals(store, invoices, *columns).join(tracks_with(store, "genre"), "track_id")
-    return sales.groupBy(*columns, "genre_name").agg(*sales_totals())
+    lines = on_invoices(store, track_lines(store), invoices, *columns)
+    by_id = lines.groupBy(*columns, "genre_id").agg(*sales_totals())
+    by_name = by_id.join(named(store, "genre"), "genre_id").groupBy(*columns, "genre_name")
+    return by_name.agg(*sales_totals())
 
 
 @shareable
@@ -81,12 +96,16 @@ def market_revenue(store: Store, market: str) -> DataFrame:
 
 
 @shareable
-def customer_lines(store: Store) -> DataFrame:
-    """The priced lines of known customers, with `customer_id` and `invoice_date`."""
-    invoices = invoices_of(store, store["store_customer"])
-    return lines_on(store, invoices, "customer_id", "invoice_date")
+def purchases(store: Store) -> DataFrame:
+    """Who bought what: the lines whose invoice and track exist.
+
+    The customer, album and genre may be unknown. That is cheaper to check after aggregating.
+    """
+    lines = on_invoices(store, track_lines(store), store["invoice"], "customer_id")
+    return lines.select("customer_id", "track_id", "album_id", "genre_id", "revenue", "quantity")
 
 
-def purchases(store: Store, *parents: str) -> DataFrame:
-    """Known customers' lines whose track has the named parents, with the catalogue's columns."""
-    return follow(store, LINE_TRACK, customer_lines(store), tracks_with(store, *parents))
+def checked_purchases(store: Store, parent: str) -> DataFrame:
+    """The lines whose customer, track and the track's `parent` all exist, with `invoice_date`."""
+    invoices = invoices_of(store, store["store_customer"])
+    return on_invoices(store, track_lines(store, parent), invoices, "customer_id", "invoice_date")

@@ -15,40 +15,50 @@ from storelytics.functions.money import share
 from storelytics.operators.baskets import Baskets
 from storelytics.operators.centrality import shared_basket_pagerank
 from storelytics.operators.components import connected_components
+from storelytics.operators.frames import concurrently
 from storelytics.operators.similarity import similar_baskets
 from storelytics.operators.suggestions import suggest
-from storelytics.plans.links import follow
-from storelytics.plans.sales import lines_on, purchases
-from storelytics.sources.schemas import LINE_TRACK
+from storelytics.operators.top_pairs import top_pairs
+from storelytics.plans.catalog import albums_with_artist
+from storelytics.plans.sales import checked_purchases, on_invoices, purchases, track_lines
 from storelytics.sources.scratch import materialize, materialize_measuring
 from storelytics.sources.store import Source, Store, open_store
 
 
 def genre_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The `k` pairs of genre names that most customers bought both of."""
-    pairs = _histories(open_store(spark, source), "genre", "genre_name").top_pairs(k)
+    store = open_store(spark, source)
+    pairs = _bought_together(store, store["genre"], k)
     return pairs.toDF("genre1", "genre2", "times_purchased_together")
 
 
 def artist_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The `k` pairs of artist names that most customers bought both of."""
-    pairs = _histories(open_store(spark, source), "artist", "artist_name").top_pairs(k)
+    store = open_store(spark, source)
+    pairs = _bought_together(store, albums_with_artist(store).select("album_id", "artist_name"), k)
     return pairs.toDF("artist1", "artist2", "pair_count")
 
 
 def album_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The `k` pairs of album titles that most customers bought both of."""
-    pairs = _histories(open_store(spark, source), "album", "album_title").top_pairs(k)
+    store = open_store(spark, source)
+    pairs = _bought_together(store, store["album"].select("album_id", "title"), k)
     return pairs.toDF("album1", "album2", "pair_count")
 
 
+def _bought_together(store: Store, names: DataFrame, k: int) -> DataFrame:
+    """The top pairs of `names`, a table of one of a track's ids and the name it stands for."""
+    bought = purchases(store).select("customer_id", names.columns[0])
+    return top_pairs(bought, names, store["store_customer"].select("customer_id"), k)
+
+
 def artist_association_rules(spark: SparkSession, source: Source, min_buyers: int = 5) -> DataFrame:
     """Rules "buyers of this artist also buy that one", for artists with `min_buyers` in common.
 
     Support is the common buyers' share of all buyers and confidence their share of the first
     artist's. Lift says how much likelier those are to buy the second than anybody else is.
     """
-    baskets = _histories(open_store(spark, source), "artist", "artist_id")
+    baskets = _histories(open_store(spark, source), "artist")
     confidence = F.col("together") / F.col("support")
     return baskets.with_supports(baskets.pairs(min_buyers)).select(
         F.col("item").alias("antecedent_id"),
@@ -65,7 +75,7 @@ def same_invoice_track_pairs(
 ) -> DataFrame:
     """For offers at checkout: each track's `k` commonest companions on the same invoice."""
     store = open_store(spark, source)
-    lines = follow(store, LINE_TRACK, lines_on(store, store["invoice"]), store["track"], "left_semi")
+    lines = on_invoices(store, track_lines(store), store["invoice"])
     companions = Baskets(lines, "invoice_id", "track_id").top_partners(k, min_invoices)
     return companions.toDF("track_id", "companion_id", "invoices_together", "companion_rank")
 
@@ -78,7 +88,7 @@ def album_cross_sell(
     Every owned album votes for the `partners` albums with which it shares most owners, and a vote
     weighs as much as that number of owners.
     """
-    baskets = _histories(open_store(spark, source), "album", "album_id")
+    baskets = _histories(open_store(spark, source), "album")
     votes = baskets.top_partners(partners).withColumnRenamed("together", "weight")
     return suggest(baskets, votes, k).toDF("customer_id", "album_id", "score", "pick_rank")
 
@@ -86,14 +96,19 @@ def album_cross_sell(
 def genre_bundles(
     spark: SparkSession, source: Source, min_percent: int = 5, min_buyers: int = 2
 ) -> DataFrame:
-    """Every set of two or more genre names that `min_percent` of the buyers bought all of."""
+    """Every set of two or more genre names that `min_percent` of the buyers bought all of.
+
+    A basket is no longer than the list of genres, so Spark ML's FP-growth can take them whole.
+    """
+    store = open_store(spark, source)
     baskets, measured = materialize_measuring(
-        purchases(open_store(spark, source), "genre")
-        .where(F.isnotnull("genre_name"))
-        .select("customer_id", "genre_name")
+        purchases(store)
+        .select("customer_id", "genre_id")
         .distinct()
+        .join(store["genre"].where(F.isnotnull("name")), "genre_id")
         .groupBy("customer_id")
-        .agg(F.collect_list("genre_name").alias("items"))
+        .agg(F.collect_set("name").alias("items"))
+        .join(store["store_customer"], "customer_id", "left_semi")
         .select("items"),
         buyers=F.count("*"),
     )
@@ -118,7 +133,7 @@ def artist_affinity_clusters(
     Two artists are linked if they have `min_buyers` in common and these are `min_overlap_percent`
     of those who bought either. An artist without links is a cluster of one.
     """
-    baskets = _histories(open_store(spark, source), "artist", "artist_id")
+    baskets = _histories(open_store(spark, source), "artist")
     either = F.col("support") + F.col("partner_support") - F.col("together")
     links = materialize(
         baskets.with_supports(baskets.pairs(min_buyers))
@@ -142,9 +157,15 @@ def artist_centrality(
     spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
     """The artists that lead buyers to others: PageRank weighted by the number of shared buyers."""
-    baskets = _histories(open_store(spark, source), "artist", "artist_id")
-    scores = shared_basket_pagerank(baskets, damping, tolerance)
-    return baskets.neighbour_counts().join(scores, "item").withColumnRenamed("item", "artist_id")
+    baskets = _histories(open_store(spark, source), "artist")
+    neighbours, scores = concurrently(
+        spark,
+        [
+            lambda: materialize(baskets.neighbour_counts()),
+            lambda: shared_basket_pagerank(baskets, damping, tolerance),
+        ],
+    )
+    return neighbours.join(scores, "item").withColumnRenamed("item", "artist_id")
 
 
 def approx_similar_customers(
@@ -154,10 +175,10 @@ def approx_similar_customers(
 
     The filters that keep this from comparing all pairs lose nothing, so the result is complete.
     """
-    baskets = _histories(open_store(spark, source), "album", "album_id")
+    baskets = _histories(open_store(spark, source), "album")
     pairs = similar_baskets(baskets, min_similarity, min_albums)
     return pairs.toDF("customer1", "customer2", "shared_albums", "similarity")
 
 
-def _histories(store: Store, parent: str, item: str) -> Baskets:
-    return Baskets(purchases(store, parent), "customer_id", item)
+def _histories(store: Store, parent: str) -> Baskets:
+    return Baskets(checked_purchases(store, parent), "customer_id", f"{parent}_id")

@@ -18,6 +18,7 @@ from storelytics.plans.activity import (
     per_customer,
     with_orders,
 )
+from storelytics.plans.catalog import named
 from storelytics.plans.sales import purchases, sales_totals
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
@@ -37,10 +38,11 @@ def top_customers_per_country(spark: SparkSession, source: Source, k: int = 5) -
 def top_track_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The track on which each customer spent most, highest spend first. Ties all stay."""
     store = open_store(spark, source)
-    spend = purchases(store).groupBy("customer_id", "track_id", "track_name").agg(*sales_totals())
+    spend = purchases(store).groupBy("customer_id", "track_id").agg(*sales_totals())
     best = top_per_group(spend, "customer_id", [F.desc("revenue")], 1, keep_ties=True)
     return (
         _with_names(store, best)
+        .join(named(store, "track").select("track_id", "track_name"), "track_id")
         .orderBy(F.desc("revenue"), "customer_id", "track_id")
         .select(
             *IDENTITY,
@@ -78,7 +80,8 @@ def multi_genre_customers(spark: SparkSession, source: Source, min_genres: int =
     """The customers who bought from at least `min_genres` genre ids, broadest first."""
     store = open_store(spark, source)
     broad = (
-        purchases(store, "genre")
+        purchases(store)
+        .join(store["genre"], "genre_id", "left_semi")
         .groupBy("customer_id")
         .agg(F.count_distinct("genre_id").alias("genre_count"))
         .where(F.col("genre_count") >= min_genres)

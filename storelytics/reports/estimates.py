@@ -7,10 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.plans.catalog import tracks_with
-from storelytics.plans.links import follow
-from storelytics.plans.sales import lines_on
-from storelytics.sources.schemas import LINE_TRACK
+from storelytics.plans.sales import on_invoices, track_lines
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, open_store
 from storelytics.sources.tables import StoredTable
@@ -31,9 +28,8 @@ def approx_distinct_buyers(
     store = open_store(spark, source)
     output = output or new_folder(spark, "audiences")
     invoices = store["invoice"].where(F.isnotnull("customer_id"))
-    lines = lines_on(store, invoices, "customer_id", "billing_country")
     audiences = (
-        follow(store, LINE_TRACK, lines, tracks_with(store, "genre"))
+        on_invoices(store, track_lines(store, "genre"), invoices, "customer_id", "billing_country")
         .groupBy("genre_id", F.col("billing_country").alias("country"))
         .agg(F.hll_sketch_agg("customer_id", AUDIENCE_SKETCH_BITS).alias("audience"))
     )
@@ -79,7 +75,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
     listed, tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
     leaders = F.call_function("approx_top_k", F.col("track_id"), F.lit(listed), F.lit(tracked))
     return (
-        lines_on(store, store["invoice"], "billing_country")
+        on_invoices(store, store["invoice_line"], store["invoice"], "billing_country")
         .where(F.isnotnull("track_id"))
         .groupBy(F.col("billing_country").alias("country"))
         .agg(F.count("*").alias("country_lines"), leaders.alias("leaders"))

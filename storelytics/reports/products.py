@@ -22,10 +22,11 @@ from storelytics.plans.sales import (
     genre_totals,
     invoices_of,
     invoices_with_country,
-    lines_on,
     market_invoices,
     market_revenue,
     market_sales,
+    on_invoices,
+    priced_lines,
     track_totals,
 )
 from storelytics.sources.schemas import LINE_TRACK
@@ -43,7 +44,7 @@ def market_track_sales(
     Only tracks with a genre, an album and an artist appear. Publishing again replaces the view.
     """
     store = open_store(spark, source)
-    lines = lines_on(store, market_invoices(store, market))
+    lines = on_invoices(store, priced_lines(store), market_invoices(store, market))
     sales = follow(store, LINE_TRACK, lines, tracks_with(store, "genre", "artist"))
     sales.select(
         "invoice_line_id", "revenue", "track_id", "track_name", "genre_name", "artist_name"

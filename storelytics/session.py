@@ -1,10 +1,10 @@
-"""A Spark session with the settings the library is tuned for."""
+"""A Spark session with the settings the library is tuned for, and the limits that it sets."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only affect speed.
 SETTINGS = {
@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever a partition's smaller side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run of all reports compiles far more than the 100 stages that Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,3 +37,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for a stored table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit

@@ -8,10 +8,14 @@ from collections.abc import Callable, Hashable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from storelytics.session import estimated_bytes
 from storelytics.sources.schemas import SCHEMAS, STORE_TABLES, SchemaError, check_schema
 
+EXCERPT_BYTES = 64 << 30
+
 
 class Store:
     """A fixed set of tables. `reader` returns a table as it is stored, given its name.
@@ -51,6 +55,10 @@ class Store:
         """A table with a column added later, which reads null wherever it isn't stored."""
         return self._load(name, StructType([*SCHEMAS[name], column]))
 
+    def excerpt(self, name: str) -> DataFrame:
+        """A part of a table that is cheap to read and typical enough to tune a plan on."""
+        return self[name]
+
     def copy(self) -> Store:
         """The same tables, with nothing derived from them yet."""
         other = copy.copy(self)
@@ -90,6 +98,13 @@ class _ParquetStore(Store):
         super().__init__(spark, lambda name: spark.read.parquet(table_path(folder, name)))
         self._folder = folder
 
+    def excerpt(self, name: str) -> DataFrame:
+        """A pseudo-random choice of whole files. Spark skips the others without opening them."""
+        table = self[name]
+        share = EXCERPT_BYTES / max(estimated_bytes(table), 1)
+        draw = F.hash("_metadata.file_path") / 2**32 + 0.5
+        return table.where(draw < share) if share < 1 else table
+
     def _load(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(table_path(self._folder, name))
 

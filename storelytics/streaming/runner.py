@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS
@@ -74,34 +73,43 @@ def maintain(
     """Call `merge(batch, number)` for each batch that `table` lacks, and return the table's rows.
 
     `merge` must end by writing to `table` with the note `batch=number`. A batch that is replayed
-    after a stop is recognised by that note.
+    after a stop is recognised by that note. Progress is saved in `<output>/progress`.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # A stateful stream saves its state only if the whole batch is read, even on a replay.
             batch.count()
-            if number > table.notes.get("batch", -1):
+            if lacks_batch(table, number):
                 merge(batch, number)
-        finally:
-            batch.unpersist()
 
-    run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply), output, pace)
-    if not table.exists:
-        merge(stream.sparkSession.createDataFrame([], stream.schema), -1)
-    return table.read()
-
-
-def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
-    """Run a stream from its progress saved in `<output>/progress` until it ends."""
+    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     with _default_settings(spark, STATE_SETTINGS):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/progress").start()
+        query = writer.option("checkpointLocation", f"{output}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists:
+        merge(spark.createDataFrame([], stream.schema), -1)
+    return table.read()
+
+
+def lacks_batch(table: StoredTable, number: int) -> bool:
+    """Whether the numbered batch has yet to be written to `table`."""
+    return "batch" not in table.notes or table.notes["batch"] < number
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` for the length of a batch. Lost partitions are recomputed from the source."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from storelytics.sources.schemas import LINE_INVOICE
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Store
 from storelytics.sources.tables import StoredTable
-from storelytics.streaming.runner import Pace, first_deliveries, maintain, read_stream, run
+from storelytics.streaming.runner import Pace, first_deliveries, maintain, read_stream
 
 
 def stream_daily_revenue(
@@ -72,25 +72,3 @@ def stream_market_genre_sales(
         table.replace(rank_genres(totals(sales, "genre_name")), batch=number)
 
     return maintain(table, first_deliveries(lines, "invoice_line_id"), merge, output, pace)
-
-
-def stream_invoice_line_match(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Append each line to `<output>/sales` once both it and its invoice have arrived.
-
-    Either may come first, by any margin, so both wait in the state store. Spark's file sink lists
-    a batch's files only when the batch is complete, which makes the append exactly-once.
-    """
-    output = output or new_folder(spark, "line-match")
-    headers = ["customer_id", "invoice_date", "billing_country"]
-    invoices = read_stream(spark, source, "invoice", pace).select("invoice_id", *headers)
-    lines = read_stream(spark, source, "invoice_line", pace).where(F.isnotnull("invoice_id"))
-    sales = (
-        first_deliveries(lines, "invoice_line_id")
-        .join(invoices, "invoice_id")
-        .select("invoice_line_id", "invoice_id", "track_id", *headers, line_revenue().alias("revenue"))
-    )
-    location = f"{output}/sales"
-    run(spark, sales.writeStream.format("parquet").option("path", location), output, pace)
-    return spark.read.schema(sales.schema).parquet(location)

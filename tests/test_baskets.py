@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from storelytics.operators.baskets import Baskets, WorkSizes
 from storelytics.operators.centrality import shared_basket_pagerank
 from storelytics.operators.similarity import similar_baskets
+from storelytics.operators.top_pairs import top_pairs
 from storelytics.reports.affinity import artist_centrality
 from tests.support import bag_of, database, rows_of, session_settings
 
 WORK_SIZES = {
     "defaults": WorkSizes(),
-    "blocks and slices": WorkSizes(block_items=4, slice_stripes=9, giants=0, leaders=2),
-    "two giants": WorkSizes(block_items=6, slice_stripes=12, giants=2, leaders=3),
-    "all wide baskets set aside": WorkSizes(block_items=12, slice_stripes=12, leaders=5),
+    "blocks and slices": WorkSizes(block_items=4, slice_stripes=9, giants=0),
+    "two giants": WorkSizes(block_items=6, slice_stripes=12, giants=2),
+    "all wide baskets set aside": WorkSizes(block_items=12, slice_stripes=12),
 }
 
 
@@ -27,7 +28,7 @@ def random_baskets(seed: int) -> dict[int, set]:
     rng = random.Random(seed)
     small = [{int(40 ** rng.random()) - 3 for _ in range(rng.randint(1, 8))} for _ in range(70)]
     wide = [set(rng.sample(range(-2, 70), size)) for size in (60, 45, 30, 20)]
-    return dict(enumerate([*small, *wide, {2**62}, {2**62 + 1, 2**62 + 2}]))
+    return dict(enumerate([*small, *wide])) | {2**61: {2**62}, 2**61 + 1: {2**62 + 1, 2**62 + 2}}
 
 
 def as_baskets(spark, contents: dict[int, set], work=WorkSizes(), kind="long") -> Baskets:
@@ -82,21 +83,37 @@ def test_top_partners(baskets, k, min_count):
     assert bag_of(baskets.top_partners(k, min_count)) == Counter(expected)
 
 
-@pytest.mark.parametrize("k", [1, 12])
-def test_top_pairs(baskets, k):
-    assert rows_of(baskets.top_pairs(k)) == best_pairs(CONTENTS, k)
-
-
 def test_neighbour_counts(baskets):
     expected = Counter(item for item, _ in count_pairs(CONTENTS))
     assert bag_of(baskets.neighbour_counts()) == Counter(expected.items())
 
 
+def top_named_pairs(spark, contents, names: dict, counted, k: int, leaders: int) -> list[tuple]:
+    rows = [(basket, item) for basket, items in contents.items() for item in items] * 2
+    return rows_of(
+        top_pairs(
+            spark.createDataFrame(rows, "who long, what long"),
+            spark.createDataFrame(list(names.items()), "what long, name string"),
+            spark.createDataFrame([(basket,) for basket in counted], "who long"),
+            k,
+            leaders,
+        )
+    )
+
+
+@pytest.mark.parametrize("k, leaders", [(1, 8), (12, 3), (12, 63)])
+def test_top_pairs_merge_namesakes_and_skip_other_baskets(spark, k, leaders):
+    names = {item: f"name {item % 25}" for item in range(-2, 50)} | {3: None}
+    counted = list(CONTENTS)[5:]
+    by_name = {basket: set(map(names.get, CONTENTS[basket])) - {None} for basket in counted}
+    assert top_named_pairs(spark, CONTENTS, names, counted, k, leaders) == best_pairs(by_name, k)
+
+
 def test_the_top_pair_need_not_hold_a_common_item(spark):
-    alone = [{name} for name in ("x", "y", "z") for _ in range(5)]
-    contents = dict(enumerate([*alone, {"x", "y"}, *[{"", "～", "🎵"}] * 2]))
-    found = as_baskets(spark, contents, WorkSizes(leaders=3), "string").top_pairs(3)
-    assert rows_of(found) == [("", "～", 2), ("", "🎵", 2), ("～", "🎵", 2)]
+    contents = dict(enumerate([{0}, {1}, {2}] * 5 + [{0, 1}] + [{3, 4, 5}] * 2))
+    names = dict(enumerate(["x", "y", "z", "🎵", "～", ""]))
+    found = top_named_pairs(spark, contents, names, contents, k=3, leaders=3)
+    assert found == [("", "～", 2), ("", "🎵", 2), ("～", "🎵", 2)]
 
 
 def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
@@ -106,7 +123,9 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
     couples = spark.range(1000).select(F.floor(F.col("id") / 2).alias("who"), "id")
     baskets = Baskets(everything.union(couples), "who", "id")
     assert baskets.pairs(2).count() == 1000
-    assert rows_of(baskets.top_pairs(2)) == [(0, 1, 2), (2, 3, 2)]
+    names = spark.range(size).selectExpr("id", "lpad(id, 6, '0')")
+    best = top_pairs(baskets.members, names, baskets.sizes.select("basket"), 2)
+    assert rows_of(best) == [("000000", "000001", 2), ("000002", "000003", 2)]
     assert rows_of(baskets.neighbour_counts().groupBy("neighbours").count()) == [(size - 1, size)]
     partners = baskets.top_partners(2).where(F.col("item").isin(0, 998, size - 1))
     assert sorted(rows_of(partners.drop("place"))) == [
@@ -120,7 +139,7 @@ def test_similar_baskets_are_all_found(spark, threshold, min_size):
     contents = CONTENTS | {100: set(range(900)), 101: set(range(300, 1200)), 102: set(range(900))}
     expected = [
         (a, b, len(one & other))
-        for (a, one), (b, other) in combinations(contents.items(), 2)
+        for (a, one), (b, other) in combinations(sorted(contents.items()), 2)
         if min(len(one), len(other)) >= min_size and len(one & other) / len(one | other) >= threshold
     ]
     found = similar_baskets(as_baskets(spark, contents), threshold, min_size)

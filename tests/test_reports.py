@@ -87,12 +87,13 @@ def plan_of(result, capsys) -> str:
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, by_hand, report, capsys):
+def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, sample, report, capsys):
     with without_broadcasts(spark):
-        plan = plan_of(report(spark, by_hand), capsys)
+        plan = plan_of(report(spark, sample), capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|MapInArrow", plan)
-    # The only broadcast is the list of leading genres, which a limit bounds.
-    assert ("BroadcastExchange" in plan) == (report.__name__ == "album_promotion_picks")
+    # The only broadcasts are lists of genres, one cut by a limit and one counted beforehand.
+    bounded = report.__name__ in ("album_promotion_picks", "genre_affinity")
+    assert ("BroadcastExchange" in plan) == bounded
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):

@@ -10,12 +10,9 @@ import pytest
 
 from storelytics import StoredTable
 from storelytics.streaming.customers import stream_buying_spells, stream_customer_upsert
+from storelytics.streaming.matching import stream_invoice_line_match
 from storelytics.streaming.runner import STATE_SETTINGS, Pace
-from storelytics.streaming.sales import (
-    stream_daily_revenue,
-    stream_invoice_line_match,
-    stream_market_genre_sales,
-)
+from storelytics.streaming.sales import stream_daily_revenue, stream_market_genre_sales
 from tests.stores import add_file, messy_store, write_store
 from tests.support import assert_matches_definition, bag_of, rows_of, stopping_at_publication
 
@@ -60,11 +57,14 @@ def test_a_stream_resumes_and_replays_its_last_batch_harmlessly(spark, tmp_path,
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize("job", list(STREAMED_TABLES)[:-1])
-def test_a_stream_stopped_in_the_middle_of_a_batch_loses_nothing(spark, tmp_path, job):
+@pytest.mark.parametrize(
+    "job, stop_at",
+    [(job, 3) for job in STREAMED_TABLES] + [(stream_invoice_line_match, n) for n in (8, 9)],
+)
+def test_a_stream_stopped_in_the_middle_of_a_batch_loses_nothing(spark, tmp_path, job, stop_at):
     arrivals, output = Arrivals(tmp_path / "source", STREAMED_TABLES[job]), str(tmp_path / "output")
     arrivals.deliver(0, 1, 2)
-    with stopping_at_publication(3):
+    with stopping_at_publication(stop_at):
         job(spark, arrivals.source, output, pace=FILE_BY_FILE)
     assert_matches_definition(job(spark, arrivals.source, output), job.__name__, arrivals.source)
 
