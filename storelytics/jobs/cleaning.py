@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.operators.frames import concurrently, repeat_rows, union_all
+from storelytics.operators.frames import concurrently, repeat_rows, summary_table, union_all
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS, TRACK_DEFAULTS
 from storelytics.sources.schemas import STORE_TABLES
 from storelytics.sources.scratch import new_folder
@@ -60,7 +60,7 @@ def clean_store(spark: SparkSession, source: Source, output: str | None = None)
     store = open_store(spark, source)
     output = output or new_folder(spark, "clean-store")
     accounts = concurrently(spark, [partial(_repair, store, name, output) for name in REPAIRS])
-    return spark.createDataFrame([row for rows in accounts for row in rows], REPAIR_ACCOUNT)
+    return summary_table(spark, [row for rows in accounts for row in rows], REPAIR_ACCOUNT)
 
 
 def _repair(store: Store, name: str, output: str) -> list[tuple]:

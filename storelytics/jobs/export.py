@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.jobs.analysis import Report, run_report
-from storelytics.operators.frames import concurrently
+from storelytics.operators.frames import concurrently, summary_table
 from storelytics.plans.activity import line_activity
 from storelytics.plans.sales import HOME_MARKET
 from storelytics.plans.sharing import pin
@@ -56,7 +56,7 @@ def export_reports(
         return name, found["rows"], found["nulls"]
 
     exported = concurrently(spark, [partial(export, report) for report in reports])
-    return spark.createDataFrame(exported, "report_name string, row_count long, null_cells long")
+    return summary_table(spark, exported, "report_name string, row_count long, null_cells long")
 
 
 def _summary(columns: list[str]) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions import flag
@@ -51,9 +51,10 @@ class LifetimeValueTable:
             "load AS first_load",
             "load AS last_load",
         )
+        totals = _add_up(changes)
         if self._totals.exists:
-            changes = changes.unionByName(self.read().join(pending, "customer_id", "left_semi"))
-        totals = changes.groupBy("customer_id").agg(*_combined())
+            earlier = self.read().join(totals, "customer_id", "left_semi")
+            totals = _add_up(totals.unionByName(earlier))
         self._totals.upsert(totals, "customer_id", load=number)
 
     def _unseen(self, store: Store, invoices: DataFrame) -> DataFrame:
@@ -69,15 +70,15 @@ class LifetimeValueTable:
         )
 
 
-def _combined() -> list[Column]:
-    return [
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.sum("total_orders").alias("total_orders"),
         money_sum("total_spent").alias("total_spent"),
         F.min("first_load").alias("first_load"),
         F.max("last_load").alias("last_load"),
-    ]
+    )
 
 
 def lifetime_value_refresh(

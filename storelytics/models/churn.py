@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import flag
 from storelytics.models.snapshots import buyers_at, training_buyers
+from storelytics.operators.frames import summary_table
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
 from storelytics.plans.sales import HOME_MARKET
 from storelytics.sources.scratch import materialize_measuring
@@ -64,7 +65,7 @@ def churn_risk_factors(
     }
     buyers = buyers_at(store, fixed_cutoff(store, months))
     weights = _fit(buyers, features, regParam=2 * penalty, standardization=False, tol=1e-9)
-    return spark.createDataFrame(list(weights.items()), "factor string, weight double")
+    return summary_table(spark, weights.items(), "factor string, weight double")
 
 
 def _churned() -> Column:

@@ -159,10 +159,11 @@ class Baskets:
         stripes = tiles.select(
             F.xxhash64("basket", "block").alias("slice"),
             F.col("entries.item").alias("partners"),
-            F.when(F.lit(bool(set_aside)), F.col("entries.mask")).alias("masks"),
+            F.col("entries.mask").alias("masks"),
             "own",
         ).select("slice", "partners", "masks", F.inline("own"))
-        return stripes.withColumn("slice", F.pmod("slice", "slices"))
+        stripes = stripes.withColumn("slice", F.pmod("slice", "slices"))
+        return stripes if set_aside else stripes.drop("masks")
 
     def _for_each_mask(self, rows: DataFrame, min_count: int) -> DataFrame:
         """Offer rows that have a `mask` to every mask that is in `min_count` giants `together`."""

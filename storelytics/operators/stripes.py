@@ -6,8 +6,8 @@ needs, such as the ten best partners. The stripes of a very common item are deal
 slices, whose partial counts Spark adds up afterwards.
 
 Stripes have the columns `item`, `slice`, `slices` and `partners`, and the bit sets `mask` and
-`masks`, which say in which set-aside baskets the item and each partner lie; `masks` is null
-if none are set aside.
+`masks`, which say in which set-aside baskets the item and each partner lie; `masks` is left
+out if none are set aside.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ class _Tally:
         codes = np.argsort(ascending.to_numpy())[encoded.indices.to_numpy()]
         width = len(self._partners)
         masks = np.zeros(width, np.int16)
-        if not stripes["masks"].null_count:
+        if "masks" in stripes.column_names:
             masks[codes] = pc.list_flatten(stripes["masks"]).to_numpy()
 
         lengths = pc.list_value_length(stripes["partners"]).to_numpy()

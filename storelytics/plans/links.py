@@ -11,13 +11,19 @@ from storelytics.sources.store import Store
 
 
 def follow(
-    store: Store, link: Link, children: DataFrame, parents: DataFrame, how: str = "inner"
+    store: Store,
+    link: Link,
+    children: DataFrame,
+    parents: DataFrame,
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join rows of a link's child table to rows of its parent table.
 
     Links are where skew lives: a checkout single on a tenth of all lines, a guest account with
     millions of invoices. Unless the parent table is small enough to be broadcast, the link's hot
-    keys are salted. They are looked up once per store and child table.
+    keys are salted by `spread_by`, by default the child's key. They are looked up once per store
+    and child table.
     """
     stored = store[link.parent]
     if fits_broadcast(stored.select([name for name in stored.columns if name in parents.columns])):
@@ -26,4 +32,5 @@ def follow(
         siblings = [other for other in LINKS if other.child == link.child]
         found = hot_keys(store.excerpt(link.child), *[other.column for other in siblings])
         store.derived.update(zip(siblings, found))
-    return lookup_join(children, parents, link.column, key_of(link.child), how, store.derived[link])
+    spread_by = spread_by or key_of(link.child)
+    return lookup_join(children, parents, link.column, spread_by, how, store.derived[link])

@@ -19,7 +19,9 @@ from storelytics.plans.activity import (
     with_orders,
 )
 from storelytics.plans.catalog import named
+from storelytics.plans.links import follow
 from storelytics.plans.sales import purchases, sales_totals
+from storelytics.sources.schemas import LINE_TRACK
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
 
@@ -40,9 +42,9 @@ def top_track_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     store = open_store(spark, source)
     spend = purchases(store).groupBy("customer_id", "track_id").agg(*sales_totals())
     best = top_per_group(spend, "customer_id", [F.desc("revenue")], 1, keep_ties=True)
+    tracks = named(store, "track").select("track_id", "track_name")
     return (
-        _with_names(store, best)
-        .join(named(store, "track").select("track_id", "track_name"), "track_id")
+        follow(store, LINE_TRACK, _with_names(store, best), tracks, spread_by="customer_id")
         .orderBy(F.desc("revenue"), "customer_id", "track_id")
         .select(
             *IDENTITY,

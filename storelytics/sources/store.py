@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import copy
 import os
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +84,8 @@ class Store:
         return self._read_checked(name).to(schema)
 
     def _read_checked(self, name: str) -> DataFrame:
-        try:
+        with reading(name):
             stored = self._reader(name)
-        except (AnalysisException, KeyError) as error:
-            raise SchemaError(f"table '{name}' is missing or unreadable: {error}") from error
         check_schema(name, stored.schema)
         return stored
 
@@ -106,12 +105,22 @@ class _ParquetStore(Store):
         return table.where(draw < share) if share < 1 else table
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(table_path(self._folder, name))
+        with reading(name):
+            return self.spark.read.schema(schema).parquet(table_path(self._folder, name))
 
 
 Source = Store | str | os.PathLike
 
 
+@contextmanager
+def reading(name: str) -> Iterator[None]:
+    """Report a failure to open a table as a `SchemaError` that names it."""
+    try:
+        yield
+    except (AnalysisException, KeyError) as error:
+        raise SchemaError(f"table '{name}' is missing or unreadable: {error}") from error
+
+
 def table_path(folder: str | os.PathLike, name: str) -> str:
     """Where a folder of store tables keeps the named table."""
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"

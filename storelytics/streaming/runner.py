@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS
-from storelytics.sources.store import table_path
+from storelytics.sources.store import reading, table_path
 from storelytics.sources.tables import StoredTable
 
 # State that never expires belongs on the executors' disks, not on their heaps.
@@ -43,7 +43,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
         parent, file = path.rsplit("/", 1)
         path = f"{parent}/{{{file}}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", pace.batch_bytes)
-    return reader.parquet(path)
+    with reading(name):
+        return reader.parquet(path)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
