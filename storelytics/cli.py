@@ -10,13 +10,10 @@ from storelytics.definitions import query_functions
 from storelytics.session import build_session
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS, SchemaError
-from storelytics.sources.spreadsheet import CsvTable
+from storelytics.sources.spreadsheet import TABLE_FORMATS
 from storelytics.sources.store import Store, table_path
-from storelytics.sources.tables import StoredTable
 from storelytics.streaming.runner import Pace
 
-TABLE_FORMATS = {"parquet": StoredTable, "csv": CsvTable}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Check the source's tables, run the named query, and show or save its result."""
@@ -46,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storelytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in sorted(query_functions().items()):
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(query)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
         command.add_argument("source", help="folder that holds the tables as <name>.parquet")
         _add_parameters(command, query)
@@ -63,7 +60,8 @@ def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
         if default is None:
             command.add_argument(option)
         elif isinstance(default, (str, int, float)):
-            command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
+            about = f"default: {default}"
+            command.add_argument(option, type=type(default), default=default, help=about)
         elif isinstance(default, Pace):
             command.add_argument("--interval", help="keep polling, for example every '1 minute'")
             command.add_argument("--batch-bytes", type=int, default=default.batch_bytes)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from storelytics.functions import flag
 from storelytics.functions.money import money_sum
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff, invoice_line_totals
-from storelytics.sources.scratch import new_folder
+from storelytics.plans.sales import on_invoices, priced_lines
+from storelytics.sources.scratch import materialize_measuring, new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
@@ -36,7 +37,10 @@ class LifetimeValueTable:
         return self._totals.read()
 
     def load(self, store: Store, invoices: DataFrame) -> None:
-        """Count those of `invoices` that have lines in `store` and were not counted before."""
+        """Count those of `invoices` that have lines in `store` and were not counted before.
+
+        An invoice is counted with the lines that it has now.
+        """
         number = self._ledger.notes.get("load", 0) + 1
         entries = self._unseen(store, invoices).withColumn("load", F.lit(number))
         self._ledger.append(entries, load=number)
@@ -58,16 +62,21 @@ class LifetimeValueTable:
         self._totals.upsert(totals, "customer_id", load=number)
 
     def _unseen(self, store: Store, invoices: DataFrame) -> DataFrame:
-        # Ids follow booking order, so their range lets the scans skip most of the history.
-        low, high = invoices.agg(F.min("invoice_id"), F.max("invoice_id")).first()
-        in_range = F.col("invoice_id").between(F.lit(low), F.lit(high))
-        if self._ledger.exists:
-            invoices = invoices.join(self._ledger.read().where(in_range), "invoice_id", "left_anti")
-        return (
-            invoices.where(F.isnotnull("customer_id"))
-            .join(invoice_line_totals(store).where(in_range), "invoice_id")
-            .select("invoice_id", "customer_id", "invoice_date", "revenue")
+        """The ledger entries to add: each new invoice that has lines, with their revenue."""
+        header = ["customer_id", "invoice_date"]
+        invoices = invoices.where(F.isnotnull("customer_id")).select("invoice_id", *header)
+        if not self._ledger.exists:
+            revenues = invoice_line_totals(store).select("invoice_id", "revenue")
+            return invoices.join(revenues, "invoice_id")
+        new, ids = materialize_measuring(
+            invoices.join(self._ledger.read(), "invoice_id", "left_anti"),
+            low=F.min("invoice_id"),
+            high=F.max("invoice_id"),
         )
+        # Ids follow booking order, so their range lets the scan skip files of old lines.
+        in_range = F.col("invoice_id").between(F.lit(ids["low"]), F.lit(ids["high"]))
+        lines = on_invoices(store, priced_lines(store).where(in_range), new, *header)
+        return lines.groupBy(new.columns).agg(money_sum("revenue").alias("revenue"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -84,19 +93,21 @@ def _add_up(parts: DataFrame) -> DataFrame:
 def lifetime_value_refresh(
     spark: SparkSession, source: Source, output: str | None = None, months: int = CHURN_MONTHS
 ) -> DataFrame:
-    """Merge the last `months` of invoices into the stored lifetime values, and return them.
+    """Merge new invoices into the stored lifetime values, and return them.
 
-    The first run stores all earlier and undated invoices as the history. `action` says whether
-    later loads have inserted, updated or kept a customer. The churn flag moves with the cutoff,
-    so it is worked out on reading and never stored.
+    The first run stores everything before the churn cutoff as the history and merges the last
+    `months` into it. Later runs merge every invoice not yet counted, so late bookings aren't lost.
+    `action` says whether merges since the history have inserted, updated or kept a customer. The
+    churn flag moves with the cutoff, so it is worked out on reading and never stored.
     """
     store = open_store(spark, source)
     table = LifetimeValueTable(spark, output or new_folder(spark, "lifetime-value"))
     cutoff = fixed_cutoff(store, months)
-    date = F.col("invoice_date")
+    increment, date = store["invoice"], F.col("invoice_date")
     if not table.exists:
-        table.load(store, store["invoice"].where(date.isNull() | (date < cutoff)))
-    table.load(store, store["invoice"].where(date >= cutoff))
+        table.load(store, increment.where(date.isNull() | (date < cutoff)))
+        increment = increment.where(date >= cutoff)
+    table.load(store, increment)
 
     action = (
         F.when(F.col("last_load") == HISTORY_LOAD, "kept")

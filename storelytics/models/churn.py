@@ -64,7 +64,7 @@ def churn_risk_factors(
         "home_market": flag(F.col("country") == market),
     }
     buyers = buyers_at(store, fixed_cutoff(store, months))
-    weights = _fit(buyers, features, regParam=2 * penalty, standardization=False, tol=1e-9)
+    weights = _fit(buyers, features, regParam=2 * penalty, standardization=False, tol=1e-12)
     return summary_table(spark, weights.items(), "factor string, weight double")
 
 

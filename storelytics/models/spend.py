@@ -74,7 +74,8 @@ def _learn_multipliers(buyers: DataFrame) -> DataFrame:
         .agg(F.sum("pace").alias("weight"), F.count("*").alias("buyers"))
     )
     segment = Window.partitionBy("segment")
-    past_half = 2 * F.sum("weight").over(segment.orderBy("percent")) >= F.sum("weight").over(segment)
+    weight_so_far = F.sum("weight").over(segment.orderBy("percent"))
+    past_half = 2 * weight_so_far >= F.sum("weight").over(segment)
     median = F.min(F.when(F.col("past_half"), F.col("percent"))) / 100
     blended = (median * F.sum("buyers") + STEADY_BUYERS) / (F.sum("buyers") + STEADY_BUYERS)
     marked = histogram.withColumn("past_half", past_half)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storelytics.functions import bit_for
 from storelytics.operators.frames import concurrently
 from storelytics.operators.ranking import top_per_group
-from storelytics.operators.skew import keys_to_salt, lookup_join
+from storelytics.operators.skew import Salting, lookup_join, salting_for
 from storelytics.operators.stripes import count_neighbours, count_partners
 from storelytics.session import shuffle_partitions
 from storelytics.sources.scratch import materialize, materialize_measuring
@@ -52,12 +52,13 @@ class Baskets:
             [partial(materialize_measuring, sizes, **counts), partial(materialize, supports)],
         )
         self.count = counted["baskets"]
+        # A wide basket needs more than one block, and the giants are the widest of those.
         self._wide_count = counted["wide"]
         self._work = work
 
     def join_by_item(self, members: DataFrame, lookup: DataFrame) -> DataFrame:
         """Join memberships to rows keyed by `item`, spreading the commonest items."""
-        return lookup_join(members, lookup, "item", "basket", salted_keys=self._hot_items)
+        return lookup_join(members, lookup, "item", "basket", salting=self._hot_items)
 
     def join_by_basket(
         self, members: DataFrame, lookup: DataFrame, how: str = "inner"
@@ -67,9 +68,9 @@ class Baskets:
 
     def with_supports(self, pairs: DataFrame) -> DataFrame:
         """Add `support` and `partner_support` to rows with an `item` and a `partner`."""
-        pairs = lookup_join(pairs, self.supports, "item", "partner", salted_keys=self._hot_items)
+        pairs = lookup_join(pairs, self.supports, "item", "partner", salting=self._hot_items)
         partners = self.supports.toDF("partner", "partner_support")
-        return lookup_join(pairs, partners, "partner", "item", salted_keys=self._hot_items)
+        return lookup_join(pairs, partners, "partner", "item", salting=self._hot_items)
 
     def pairs(self, min_count: int) -> DataFrame:
         """`item`, `partner` and `together` for all pairs in `min_count` baskets, both ways."""
@@ -107,12 +108,12 @@ class Baskets:
         return [row["basket"] for row in largest]
 
     @cached_property
-    def _hot_items(self) -> list:
-        return keys_to_salt(self.members, self.supports, "item")
+    def _hot_items(self) -> Salting:
+        return salting_for(self.members, self.supports, "item")
 
     @cached_property
-    def _hot_baskets(self) -> list:
-        return keys_to_salt(self.members, self.sizes, "basket")
+    def _hot_baskets(self) -> Salting:
+        return salting_for(self.members, self.sizes, "basket")
 
     @cached_property
     def _members_with_blocks(self) -> DataFrame:

@@ -46,7 +46,8 @@ def _assign(points: DataFrame, dimensions: int, deciding: Means, means: Means) -
             cluster = _nearest(vectors, deciding) if deciding else start
             distance = np.zeros(len(vectors))
             for label, mean in means.items():
-                distance[cluster == label] = np.linalg.norm(vectors[cluster == label] - mean, axis=1)
+                inside = cluster == label
+                distance[inside] = np.linalg.norm(vectors[inside] - mean, axis=1)
             added = [cluster, distance, _nearest(vectors, means) if means else start]
             names = [*batch.schema.names, "cluster", "distance", "nearest"]
             yield pa.record_batch([*batch.columns, *added], names=names)
@@ -65,7 +66,8 @@ def _dense(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
 
 def _nearest(vectors: np.ndarray, means: Means) -> np.ndarray:
     labels = np.array(sorted(means), np.int32)
-    return labels[np.argmin([((vectors - means[label]) ** 2).sum(axis=1) for label in labels], axis=0)]
+    squared = [((vectors - means[label]) ** 2).sum(axis=1) for label in labels]
+    return labels[np.argmin(squared, axis=0)]
 
 
 def _measure(assigned: DataFrame, dimensions: int) -> tuple[Means, float]:

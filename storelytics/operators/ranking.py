@@ -74,7 +74,10 @@ def with_global_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
 
 def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> DataFrame:
     """Number all rows from 1 in an `order` without ties, sorting them in parallel ranges."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # Range boundaries come from a sample, so they are stored before anything depends on them.
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranges.groupBy("_range").count().select("_range", earlier.alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

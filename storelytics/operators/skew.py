@@ -1,36 +1,49 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data.
 
 If the lookup side is small enough for Spark to broadcast, skew is harmless and the join is left
-alone. Otherwise a sample finds the hot keys, their rows are salted over all partitions, and only
-their lookup rows are copied. A hot key that the sample misses costs time, never rows.
+alone. Otherwise a sample finds the hot keys, each is salted in proportion to its share of the rows,
+and only their lookup rows are copied. A hot key that the sample misses costs time, never rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from storelytics.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 SAMPLE_BYTES = 4 << 20
 MAX_HOT_KEYS = 500
+# A slice is this fraction of an average partition, and a key is hot if it fills half of one.
+SLICES_PER_PARTITION = 8
 
+# The number of slices to cut each hot key into. Null can be a hot key too.
+Salting = dict[object, int]
 
-def hot_keys(rows: DataFrame, *keys: str) -> list[list]:
-    """For each key column, the values, null included, that alone would fill half a partition."""
+
+def hot_keys(rows: DataFrame, *keys: str) -> list[Salting]:
+    """The salting that each key column calls for, from a fixed-size sketch of a sample."""
     fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(rows), 1))
     sketches = [F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys]
     sample = rows.select(*keys).sample(fraction, seed=0)
     sampled, *commonest = sample.agg(F.count("*"), *sketches).first()
-    limit = sampled / shuffle_partitions(rows.sparkSession) / 2
-    return [[value for value, count in counts if count > limit] for counts in commonest]
+    partition = sampled / shuffle_partitions(rows.sparkSession)
+    return [
+        {
+            value: math.ceil(SLICES_PER_PARTITION * count / partition)
+            for value, count in counts
+            if count > max(partition / 2, 1)
+        }
+        for counts in commonest
+    ]
 
 
-def keys_to_salt(rows: DataFrame, lookup: DataFrame, key: str) -> list:
-    """The hot keys of `rows`, or none if the join to `lookup` will be a broadcast."""
-    return [] if fits_broadcast(lookup) else hot_keys(rows, key)[0]
+def salting_for(rows: DataFrame, lookup: DataFrame, key: str) -> Salting:
+    """The salting for a join of `rows` to `lookup`: none if it will be a broadcast."""
+    return {} if fits_broadcast(lookup) else hot_keys(rows, key)[0]
 
 
 def lookup_join(
@@ -39,20 +52,33 @@ def lookup_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    salted_keys: Sequence | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per `key`, as an inner or any left join.
 
     `spread_by` names a column that varies among the rows of one key. The salt is its hash, not a
-    random number, so a retried task sends every row to the same place. Both sides should be
-    stored tables unless `salted_keys` is given, since finding the keys scans `rows`.
+    random number, so a retried task sends every row to the same place. Unless `salting` is given,
+    `rows` should be cheap to read, since finding the hot keys scans them.
     """
-    if salted_keys is None:
-        salted_keys = keys_to_salt(rows, lookup, key)
-    if not salted_keys:
+    if salting is None:
+        salting = salting_for(rows, lookup, key)
+    if not salting:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(list(salted_keys)) | F.col(key).isNull()
-    slices = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
+    slices = _slices(rows, key, salting)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _slices(rows: DataFrame, key: str, salting: Salting) -> Column:
+    values = [value for value in salting if value is not None]
+    by_value = F.map_from_arrays(
+        F.lit(values).cast(ArrayType(rows.schema[key].dataType)),
+        F.lit([salting[value] for value in values]).cast("array<int>"),
+    )
+    # The set test is constant time, which spares most rows the search through the map.
+    return (
+        F.when(F.col(key).isin(values), by_value[F.col(key)])
+        .when(F.isnull(key), salting.get(None, 1))
+        .otherwise(1)
+    )

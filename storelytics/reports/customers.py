@@ -157,8 +157,12 @@ def rfm_scores(spark: SparkSession, source: Source, levels: int = 5) -> DataFram
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     level = F.expr(f"{levels} * below div population")
+
+    def lowest_merit(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("merit")))
+
     steps = {
-        f"{score}_{step}": F.min(F.when((F.col("score") == score) & (level >= step), F.col("merit")))
+        f"{score}_{step}": lowest_merit((F.col("score") == score) & (level >= step))
         for score in merits
         for step in range(1, levels)
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from storelytics.operators.hierarchy import resolve_hierarchy
 from storelytics.operators.skew import lookup_join
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
 from storelytics.plans.sales import priced_lines
-from storelytics.sources.schemas import LINKS, STORE_TABLES, Link, key_of
+from storelytics.sources.schemas import BILLING_ADDRESS, LINKS, STORE_TABLES, Link, key_of
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
 
+PRIMARY_KEYS = {table: [key_of(table)] for table in STORE_TABLES}
+
 
 def count_nulls(table: DataFrame) -> DataFrame:
     """One row per column: `ordinal`, `column_name`, `data_type`, `row_count` and `null_count`."""
@@ -45,10 +49,13 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
+def duplicate_audit(
+    spark: SparkSession, source: Source, keys: Mapping[str, Sequence[str]] = PRIMARY_KEYS
+) -> DataFrame:
     """Per table, how many keys and how many contents repeat, and the rows that are surplus.
 
     A row's content is all its columns but the key, so it exposes records entered under two ids.
+    Pass `keys` to audit other tables or columns, such as `{"album": ["title"]}`.
     """
     store = open_store(spark, source)
 
@@ -61,13 +68,43 @@ def duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
             or_zero(F.sum(F.col("count") - 1)).alias("surplus_rows"),
         )
 
-    return union_all(
-        repeats(table, compared_on, columns)
-        for table, schema in STORE_TABLES.items()
-        for compared_on, columns in (("key", schema.names[:1]), ("content", schema.names[1:]))
+    def audit(table: str, key: Sequence[str]) -> DataFrame:
+        content = [name for name in store[table].columns if name not in key]
+        return repeats(table, "key", list(key)).union(repeats(table, "content", content))
+
+    return union_all(audit(table, key) for table, key in keys.items())
+
+
+def resent_invoices(spark: SparkSession, source: Source) -> DataFrame:
+    """The invoices that look like an order sent twice, each with the first invoice of its kind.
+
+    They repeat a known customer and time together with the billing address and total, and every
+    revenue report counts them again.
+    """
+    order = F.to_json(
+        F.struct("customer_id", F.col("invoice_date").cast("string"), *BILLING_ADDRESS, "total")
+    )
+    invoices = (
+        open_store(spark, source)["invoice"]
+        .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
+        .select("invoice_id", "customer_id", "invoice_date", "total", order.alias("shared"))
+    )
+    repeats = _with_earliest(invoices, "invoice_id").where("invoice_id != earliest")
+    return repeats.selectExpr(
+        "invoice_id", "earliest AS original_id", "customer_id", "invoice_date", "total"
     )
 
 
+def _with_earliest(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose value of `shared` repeats, with the `earliest` key among those rows."""
+    repeated = (
+        rows.groupBy("shared")
+        .agg(F.min(key).alias("earliest"), F.count("*").alias("rows"))
+        .where("rows > 1")
+    )
+    return lookup_join(rows, materialize(repeated.drop("rows")), "shared", key)
+
+
 def reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per link between tables, the rows that joins silently lose, and the parents nobody uses."""
     store = open_store(spark, source)
@@ -145,19 +182,14 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     customers = open_store(spark, source)["store_customer"]
     is_placeholder = F.col("postal_code").isin("", CUSTOMER_DEFAULTS["postal_code"])
     details = F.array(phone_key("phone"), F.when(~is_placeholder, F.col("postal_code")))
-    contact = F.to_json(F.struct("first", "last", "kind", "detail")).alias("contact")
+    contact = F.to_json(F.struct("first", "last", "kind", "detail")).alias("shared")
     contacts = (
         customers.withColumns({"first": name_key("first_name"), "last": name_key("last_name")})
         .select("customer_id", "first", "last", F.posexplode(details).alias("kind", "detail"))
         .dropna()
         .select("customer_id", contact)
     )
-    shared = materialize(
-        contacts.groupBy("contact")
-        .agg(F.min("customer_id").alias("earliest"), F.count("*").alias("accounts"))
-        .where("accounts > 1")
-    )
-    links = lookup_join(contacts, shared, "contact", "customer_id").select("customer_id", "earliest")
+    links = _with_earliest(contacts, "customer_id").select("customer_id", "earliest")
     return connected_components(links).toDF("customer_id", "master_id", "group_size")
 
 

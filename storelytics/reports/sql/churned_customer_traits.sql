@@ -11,8 +11,10 @@ SELECT country, is_churned, count(*) AS customers,
        ((1000 * sum(tenure))::BIGINT // nullif(count(tenure), 0) * 0.001)::DECIMAL(24, 2)
            AS avg_tenure_days,
        ((1000 * sum(orders))::BIGINT // count(*) * 0.001)::DECIMAL(24, 2) AS avg_orders,
-       (sum(mills)::BIGINT // nullif(count(mills), 0) * 0.001)::DECIMAL(24, 2) AS avg_lifetime_value,
+       (sum(mills)::BIGINT // nullif(count(mills), 0) * 0.001)::DECIMAL(24, 2)
+           AS avg_lifetime_value,
        (median(mills)::BIGINT * 0.001)::DECIMAL(24, 2) AS median_lifetime_value,
-       (100000 * count(*) FILTER (orders = 1) // count(*) * 0.001)::DECIMAL(5, 2) AS one_time_percent
+       (100000 * count(*) FILTER (orders = 1) // count(*) * 0.001)::DECIMAL(5, 2)
+           AS one_time_percent
 FROM buyers
 GROUP BY country, is_churned

@@ -7,7 +7,8 @@ WITH filled AS (
     UNION ALL BY NAME SELECT 'genre' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM genre
     UNION ALL BY NAME SELECT 'album' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM album
     UNION ALL BY NAME SELECT 'artist' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM artist
-    UNION ALL BY NAME SELECT 'employee' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM employee
+    UNION ALL BY NAME
+    SELECT 'employee' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM employee
 )
 SELECT table_name, column_name, n AS row_count, n - known AS null_count
 FROM filled UNPIVOT (known FOR column_name IN (COLUMNS(* EXCLUDE (table_name, n))))

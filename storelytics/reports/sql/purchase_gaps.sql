@@ -1,7 +1,8 @@
 WITH waits AS (
     SELECT customer_id,
            invoice_date::DATE
-               - lag(invoice_date::DATE) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS gap
+               - lag(invoice_date::DATE) OVER (PARTITION BY customer_id ORDER BY invoice_date)
+               AS gap
     FROM invoice JOIN store_customer USING (customer_id)
     WHERE invoice_date IS NOT NULL
 )

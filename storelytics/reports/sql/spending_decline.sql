@@ -1,5 +1,6 @@
 WITH bounds AS (
-    SELECT max(invoice_date) - INTERVAL 1 YEAR AS middle, max(invoice_date) - INTERVAL 2 YEAR AS start
+    SELECT max(invoice_date) - INTERVAL 1 YEAR AS middle,
+           max(invoice_date) - INTERVAL 2 YEAR AS start
     FROM invoice
 ), periods AS (
     SELECT customer_id, country,

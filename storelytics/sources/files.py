@@ -38,6 +38,10 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self.location} was written by another job")
 
+    def remove(self) -> None:
+        """Remove the folder. Only for folders that this run made."""
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that this run made."""
         self._files.deleteOnExit(self._path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import time
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,9 +20,11 @@ from pyspark.sql.types import StructField, StructType
 
 from storelytics.sources.files import SharedPath
 
-# Upserts write only the changed rows. After this many, the next one rewrites the table, which
-# keeps reads cheap.
+# Upserts and appends write only their own rows. This many are then combined, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
+# A long-running job removes the folders that it wrote itself once they have been out of use for
+# this long, which gives readers time to finish. Folders of earlier runs are never touched.
+RETENTION_SECONDS = 24 * 3600
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: str | None = None
+    appends: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -47,6 +51,7 @@ class StoredTable:
         self.spark = spark
         self._root = SharedPath(spark, location)
         self._version = self._latest_version()
+        self._own_folders_last_used: dict[str, float] = {}
 
     @property
     def exists(self) -> bool:
@@ -85,19 +90,27 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> StoredTable:
         """Make `rows` the table's whole content."""
-        folder = self._write_folder(rows)
-        return self._publish(notes, schema=rows.schema.jsonValue(), folders=[folder], changes=[])
+        folder, schema = self._write_folder(rows), rows.schema.jsonValue()
+        return self._publish(notes, schema=schema, folders=[folder], changes=[], appends=0)
 
     def create_if_absent(self, rows: DataFrame, **notes) -> StoredTable:
         """Store `rows` unless the table already exists."""
         return self if self.exists else self.replace(rows, **notes)
 
     def append(self, rows: DataFrame, **notes) -> StoredTable:
-        """Add rows to a table that is never upserted."""
+        """Add rows to a table that is never upserted.
+
+        Folders are combined in tiers, so a row is rewritten only a logarithmic number of times.
+        """
         if not self.exists:
             return self.replace(rows, **notes)
-        folder = self._write_folder(rows.select(self.schema.names))
-        return self._publish(notes, folders=[*self._version.folders, folder])
+        folders = [*self._version.folders, self._write_folder(rows.select(self.schema.names))]
+        appends = in_tier = self._version.appends + 1
+        while in_tier % MAX_CHANGE_FOLDERS == 0:
+            newest = self._scan(self._paths(folders[-MAX_CHANGE_FOLDERS:]))
+            folders[-MAX_CHANGE_FOLDERS:] = [self._write_folder(newest)]
+            in_tier //= MAX_CHANGE_FOLDERS
+        return self._publish(notes, folders=folders, appends=appends)
 
     def upsert(self, rows: DataFrame, key: str, **notes) -> StoredTable:
         """Let `rows` take the place of all stored rows with the same non-null `key`."""
@@ -128,6 +141,7 @@ class StoredTable:
     def _write_folder(self, rows: DataFrame) -> str:
         folder = f"v{self._version.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         self._write(rows, *self._paths([folder]))
+        self._own_folders_last_used[folder] = time.monotonic()
         return folder
 
     def _publish(self, notes: dict, **changed) -> StoredTable:
@@ -136,9 +150,20 @@ class StoredTable:
             self._version, number=number, notes=self.notes | notes, **changed
         )
         self._version_file(number).publish_text(json.dumps(dataclasses.asdict(version)))
+        self._remove_expired(in_use=[self._version, version])
         self._version = version
         return self
 
+    def _remove_expired(self, in_use: list[Version]) -> None:
+        needed = {folder for version in in_use for folder in version.folders + version.changes}
+        now = time.monotonic()
+        for folder, last_used in list(self._own_folders_last_used.items()):
+            if folder in needed:
+                self._own_folders_last_used[folder] = now
+            elif now - last_used >= RETENTION_SECONDS:
+                (self._root / folder).remove()
+                del self._own_folders_last_used[folder]
+
     def _version_file(self, number: int) -> SharedPath:
         return self._root / f"_versions/{number:06d}.json"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue
-from storelytics.operators.skew import keys_to_salt, lookup_join
+from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.tables import StoredTable
 from storelytics.streaming.runner import Pace, cached, lacks_batch, maintain, read_stream
@@ -46,7 +46,7 @@ def stream_invoice_line_match(
         unmatched = batch.where(is_line).select(LINE)
         if waiting.exists:
             unmatched = unmatched.unionByName(waiting.read())
-        hot = keys_to_salt(unmatched, known, "invoice_id")
+        hot = salting_for(unmatched, known, "invoice_id")
         joined = lookup_join(unmatched.distinct(), known, "invoice_id", LINE_ID, "left", hot)
 
         with cached(joined):

@@ -122,7 +122,8 @@ def messy_store(seed: int, customers: int = 40) -> Tables:
     def moment():
         if rng.random() < 0.25:
             return rng.choice(BOUNDARIES) + timedelta(seconds=rng.choice([-1, 0, 0, 1]))
-        return pick([LATEST - timedelta(days=rng.randrange(0, 1500, 15), hours=rng.choice([0, 22]))])
+        age = timedelta(days=rng.randrange(0, 1500, 15), hours=rng.choice([0, 22]))
+        return pick([LATEST - age])
 
     def details():
         phones = ["555-01", "(555) 01", "555-02", "555-03", "Missing", ""]
@@ -139,7 +140,7 @@ def messy_store(seed: int, customers: int = 40) -> Tables:
         rng.shuffle(rows)
         return rows
 
-    amounts = [Decimal(text) for text in ("0.00", "0.99", "0.99", "1.00", "1.01", "-1.00", "1500.25")]
+    amounts = [Decimal(text) for text in ("0", "0.99", "0.99", "1", "1.01", "-1", "1500.25")]
     people, orders, staff = ids(customers), ids(customers * 4), ids(25)
     genres, artists, albums, tracks = ids(7), ids(9), ids(14), ids(30)
     edit_times = BOUNDARIES[:2]

@@ -140,7 +140,8 @@ def test_similar_baskets_are_all_found(spark, threshold, min_size):
     expected = [
         (a, b, len(one & other))
         for (a, one), (b, other) in combinations(sorted(contents.items()), 2)
-        if min(len(one), len(other)) >= min_size and len(one & other) / len(one | other) >= threshold
+        if min(len(one), len(other)) >= min_size
+        and len(one & other) / len(one | other) >= threshold
     ]
     found = similar_baskets(as_baskets(spark, contents), threshold, min_size)
     assert bag_of(found.drop("similarity")) == Counter(expected)

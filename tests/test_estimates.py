@@ -41,8 +41,8 @@ def folder(request) -> str:
 
 
 def test_audiences_are_within_five_percent(spark, folder):
-    sql = """SELECT if(grouping(billing_country) = 1, 'world', 'country'), genre_id, billing_country,
-                    count(DISTINCT customer_id)
+    sql = """SELECT if(grouping(billing_country) = 1, 'world', 'country'), genre_id,
+                    billing_country, count(DISTINCT customer_id)
              FROM invoice_line JOIN invoice USING (invoice_id)
              JOIN track USING (track_id) JOIN genre USING (genre_id)
              WHERE customer_id IS NOT NULL GROUP BY genre_id, ROLLUP (billing_country)"""

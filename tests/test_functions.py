@@ -46,7 +46,8 @@ def test_stepping_back_clamps_the_day_and_keeps_the_time(spark):
         datetime(2023, 5, 31): datetime(2023, 2, 28),
         datetime(2024, 6, 10, 2, 30): datetime(2024, 3, 10, 2, 30),
     }
-    assert apply(spark, lambda value: months_before(value, 3), expected, "timestamp_ntz") == expected
+    found = apply(spark, lambda value: months_before(value, 3), expected, "timestamp_ntz")
+    assert found == expected
 
 
 @pytest.mark.parametrize(
@@ -64,7 +65,8 @@ def test_stepping_back_clamps_the_day_and_keeps_the_time(spark):
         (
             parse_timestamp,
             {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
-            | dict.fromkeys(["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:00\n"]),
+            | dict.fromkeys(["2023-02-29 10:00:00", "2024-01-01 24:00:00"])
+            | dict.fromkeys(["2024-01-01 10:00:00\n", "2024-01-01T10:00:00", "2024-01-01"]),
         ),
     ],
 )

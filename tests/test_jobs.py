@@ -70,7 +70,8 @@ def test_a_stopped_analysis_resumes_and_writes_every_report_in_full(spark, messy
         expected = database(messy).sql(sql_definitions()[name]).to_arrow_table()
         assert bag_of(report) == bag_of(expected) and count == len(expected), name
     for name, prepare in PREPARED_TABLES.items():
-        assert_matches_definition(stored(spark, tmp_path, f"tables/{name}"), prepare.__name__, messy)
+        table = stored(spark, tmp_path, f"tables/{name}")
+        assert_matches_definition(table, prepare.__name__, messy)
 
 
 def test_a_new_analysis_replaces_the_last(spark, by_hand, empty, tmp_path):
@@ -78,7 +79,8 @@ def test_a_new_analysis_replaces_the_last(spark, by_hand, empty, tmp_path):
     assert {name: count for name, count in counts.items() if count} == {"churn_rate": 1}
     store_analysis_run(spark, by_hand, str(tmp_path), market="Peru")
     assert rows_of(stored(spark, tmp_path, "reports/top_artists")) == [("Ash", 2)]
-    assert dict(rows_of(stored(spark, tmp_path, "reports/artist_revenue"))) == {"Ash": 2, "Birch": 2}
+    from_view = stored(spark, tmp_path, "reports/artist_revenue")
+    assert dict(rows_of(from_view)) == {"Ash": 2, "Birch": 2}
 
 
 def test_exported_reports_read_back_exactly(spark, any_store, tmp_path):
@@ -127,7 +129,9 @@ def test_adding_the_release_year_again_keeps_stored_years(spark, messy, tmp_path
     assert bag_of(stored(spark, tmp_path, "album")) == filled
 
 
-@pytest.mark.parametrize("job", [invoice_feed.invoice_feed_validation, invoice_feed.invoice_feed_upsert])
+@pytest.mark.parametrize(
+    "job", [invoice_feed.invoice_feed_validation, invoice_feed.invoice_feed_upsert]
+)
 def test_faulty_deliveries_are_quarantined_once_and_unchanged(spark, messy, tmp_path, job):
     judged = database(messy).sql(sql_definitions()["invoice_feed_validation"]).fetchall()
     status = {row[0]: row[-1] for row in judged}
@@ -145,19 +149,20 @@ def test_an_older_delivery_that_comes_later_changes_nothing(spark, tmp_path):
         merged = invoice_feed.invoice_feed_upsert(spark, source, str(tmp_path / "output"))
         return sorted(rows_of(merged.select("invoice_id", "customer_id", "action")))
 
-    assert merge((5, 1, 50), (6, 3, 60)) == [(1, 50, "updated"), (2, 10, "kept"), (3, 60, "inserted")]
-    assert merge((4, 1, 40), (7, 3, 70)) == [(1, 50, "updated"), (2, 10, "kept"), (3, 70, "inserted")]
+    kept = (2, 10, "kept")
+    assert merge((5, 1, 50), (6, 3, 60)) == [(1, 50, "updated"), kept, (3, 60, "inserted")]
+    assert merge((4, 1, 40), (7, 3, 70)) == [(1, 50, "updated"), kept, (3, 70, "inserted")]
 
 
-def test_a_later_refresh_counts_only_the_new_invoices(spark, tmp_path):
+def test_a_later_refresh_adds_only_new_and_late_booked_invoices(spark, tmp_path):
     source, output = write_store(tmp_path / "source", hand_store()), str(tmp_path / "output")
     lifetime_value_refresh(spark, source, output)
-    add_file(source, "invoice", [(8, 5, datetime(2024, 6, 2))])
-    add_file(source, "invoice_line", [(10, 8, 1, Decimal(2), 2)])
+    add_file(source, "invoice", [(8, 5, datetime(2024, 6, 2)), (9, 4, datetime(2023, 6, 2))])
+    add_file(source, "invoice_line", [(10, 8, 1, Decimal(2), 2), (11, 9, 1, Decimal(1), 1)])
     refreshed = lifetime_value_refresh(spark, source, output).drop("action")
     assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source).drop("action"))
     last_written = StoredTable(spark, f"{output}/totals").current_folders[-1]
-    assert rows_of(spark.read.parquet(last_written).select("customer_id")) == [(5,)]
+    assert sorted(rows_of(spark.read.parquet(last_written).select("customer_id"))) == [(4,), (5,)]
 
 
 def test_overlapping_loads_count_each_invoice_once(spark, messy, tmp_path):

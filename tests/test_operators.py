@@ -12,7 +12,7 @@ from storelytics.operators.components import connected_components
 from storelytics.operators.frames import concurrently, repeat_rows
 from storelytics.operators.hierarchy import resolve_hierarchy
 from storelytics.operators.ranking import medians, with_global_rank, with_row_numbers
-from storelytics.operators.skew import keys_to_salt, lookup_join
+from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.sources.scratch import materialize
 from tests.support import bag_of, rows_of, session_settings, without_broadcasts
 
@@ -23,7 +23,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def amounts() -> list[tuple]:
     """Groups of amounts with ties and nulls, on both sides of many band boundaries."""
     rng = random.Random(2)
-    values = [None, *[Decimal(rng.randint(-9, 9) * 50_000 + rng.randint(-1, 1)) / 100 for _ in range(40)]]
+    cents = [rng.randint(-9, 9) * 50_000 + rng.randint(-1, 1) for _ in range(40)]
+    values = [None, *[Decimal(amount) / 100 for amount in cents]]
     return [(n, rng.choice([None, "a", "b", "c"]), rng.choice(values)) for n in range(150)]
 
 
@@ -55,7 +56,8 @@ def test_row_numbers_run_on_across_partitions(spark):
 
 
 def test_a_large_repeat_count_is_spread_over_tasks(spark):
-    rows = spark.createDataFrame([("none", 0), ("one", 1), ("many", 200_001)], "name string, n long")
+    counts = [("none", 0), ("one", 1), ("many", 200_001)]
+    rows = spark.createDataFrame(counts, "name string, n long")
     repeated = repeat_rows(rows, F.col("n"), "copy")
     summary = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
     assert sorted(rows_of(summary)) == [("many", *[200_001] * 3), ("one", 1, 1, 1)]
@@ -82,9 +84,9 @@ def skewed(spark):
 
 
 def test_keys_are_salted_only_beyond_the_broadcast_limit(spark, skewed):
-    assert keys_to_salt(*skewed, "key") == []
+    assert salting_for(*skewed, "key") == {}
     with without_broadcasts(spark):
-        assert set(keys_to_salt(*skewed, "key")) == {7, None}
+        assert set(salting_for(*skewed, "key")) == {7, None}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -35,8 +35,16 @@ WORKED_OUT = [
     ("churn_rate", {"months": 1}, "5 4 80.00"),
     ("inactive_customers", {}, "4 - -; 5 - -"),
     # Customer 3's last invoice has no lines: it is ignored in one report and counts in the other.
-    ("regional_churn", {}, "- 1 1 100.00 2.00 2.01; Peru 1 1 100.00 1.00 4.00; USA 2 0 0.00 1.50 7.50"),
-    ("churn_risk_profile", {}, "- 1 1 2.00 2.01 100.00; Peru 2 0 1.00 4.00 0.00; USA 2 0 1.50 7.50 0.00"),
+    (
+        "regional_churn",
+        {},
+        "- 1 1 100.00 2.00 2.01; Peru 1 1 100.00 1.00 4.00; USA 2 0 0.00 1.50 7.50",
+    ),
+    (
+        "churn_risk_profile",
+        {},
+        "- 1 1 2.00 2.01 100.00; Peru 2 0 1.00 4.00 0.00; USA 2 0 1.50 7.50 0.00",
+    ),
     # Customer 1 first bought exactly three years ago.
     ("tenure_cohorts", {}, "Long-Term 3.00 8.00 2.67 1.67; New 2.00 4.34 2.17 1.33"),
     ("tenure_cohorts_by_invoice", {}, "Long-Term 2.00 8.00 4.00 2.50; New 1.33 4.34 4.00 2.33"),
@@ -45,12 +53,16 @@ WORKED_OUT = [
     (
         "customer_lifetime_value",
         {},
-        "1 USA 2021-05-31 2024-05-31 1096 2 8.00 4.00 0; 2 USA 2024-02-29 2024-02-29 0 1 7.00 7.00 0; "
-        "3 Peru 2024-02-28 2024-02-28 0 1 4.00 4.00 1; 5 - 2021-06-01 2022-02-01 245 2 2.01 1.01 1",
+        "1 USA 2021-05-31 2024-05-31 1096 2 8.00 4.00 0; "
+        "2 USA 2024-02-29 2024-02-29 0 1 7.00 7.00 0; "
+        "3 Peru 2024-02-28 2024-02-28 0 1 4.00 4.00 1; "
+        "5 - 2021-06-01 2022-02-01 245 2 2.01 1.01 1",
     ),
     ("genre_affinity", {}, "Jazz Rock 2; Folk Jazz 1; Folk Rock 1"),
     ("artist_affinity", {}, "Ash Birch 2"),
     ("album_affinity", {}, "Blue Hits 2"),
+    ("duplicate_audit", {"keys": {"album": ["title"]}}, "album key 1 1; album content 0 0"),
+    ("whole_album_sales", {}, "2 Blue 2 3 0 0.00"),
 ]
 
 
@@ -108,4 +120,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):
     "name", ["top_customers_per_country", "top_track_per_customer", "album_promotion_picks"]
 )
 def test_group_leaders_are_picked_before_the_shuffle(spark, by_hand, name, capsys):
-    assert re.search(r"(rank|row_number)\(.*Partial", plan_of(QUERIES[name](spark, by_hand), capsys))
+    plan = plan_of(QUERIES[name](spark, by_hand), capsys)
+    assert re.search(r"(rank|row_number)\(.*Partial", plan)

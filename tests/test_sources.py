@@ -19,6 +19,7 @@ from storelytics.sources import tables
 from storelytics.sources.schemas import RELEASE_YEAR, STORE_TABLES
 from storelytics.sources.scratch import materialize, shared_folder
 from storelytics.sources.spreadsheet import CsvTable
+from tests.stores import add_file
 from tests.support import bag_of, rows_of
 
 
@@ -48,7 +49,7 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
 
 def test_loaded_tables_are_available_by_name(spark, by_hand):
     load_store(spark, by_hand)
-    assert spark.sql("SELECT count(*) FROM invoice JOIN invoice_line USING (invoice_id)").first()[0] == 9
+    assert spark.sql("SELECT * FROM invoice JOIN invoice_line USING (invoice_id)").count() == 9
 
 
 def test_reports_run_on_catalog_tables_and_on_frames(spark, by_hand):
@@ -67,7 +68,18 @@ def test_albums_stored_before_and_after_the_new_column_read_together(spark, tmp_
     old.write.parquet(location)
     new = old.selectExpr("2L AS album_id", "title", "artist_id", "1999 AS ReleaseYear")
     new.write.mode("append").parquet(location)
-    assert sorted(rows_of(album_catalog(spark, tmp_path))) == [(1, "Old", 1, None), (2, "Old", 1, 1999)]
+    albums = sorted(rows_of(album_catalog(spark, tmp_path)))
+    assert albums == [(1, "Old", 1, None), (2, "Old", 1, 1999)]
+
+
+def test_the_excerpt_of_a_large_table_is_a_few_whole_files(spark, tmp_path, monkeypatch):
+    for number in range(60):
+        add_file(tmp_path, "invoice", [(2 * number, number), (2 * number + 1, number)])
+    size = sum(file.stat().st_size for file in tmp_path.glob("invoice.parquet/*"))
+    monkeypatch.setattr("storelytics.sources.store.EXCERPT_BYTES", size // 3)
+    excerpt = Store.from_folder(spark, tmp_path).excerpt("invoice")
+    per_file = bag_of(excerpt.select("customer_id"))
+    assert 2 < len(per_file) < 45 and set(per_file.values()) == {2}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -87,7 +99,8 @@ def pairs(spark, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path).replace(pairs(spark, [(1, "old")]))
-    failing = spark.range(99).selectExpr("id AS key", "if(id = 98, raise_error('lost'), '') AS value")
+    value = "if(id = 98, raise_error('lost'), '') AS value"
+    failing = spark.range(99).selectExpr("id AS key", value)
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert rows_of(StoredTable(spark, tmp_path).read()) == [(1, "old")]
@@ -98,13 +111,32 @@ def test_upserts_replace_whole_keys_across_rewrites(spark, tmp_path, monkeypatch
     monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
     rng, expected = random.Random(1), {}
     for step in range(8):
-        change = {key: [f"{step}a", f"{step}b"][: rng.randint(1, 2)] for key in rng.sample(range(5), 2)}
+        values = [f"{step}a", f"{step}b"]
+        change = {key: values[: rng.randint(1, 2)] for key in rng.sample(range(5), 2)}
         expected |= change
         rows = pairs(spark, [(key, value) for key in change for value in change[key]])
         StoredTable(spark, tmp_path).upsert(rows, "key", step=step)
         table = StoredTable(spark, tmp_path)
         assert table.notes == {"step": step} and len(table.current_folders) <= 3
-        assert bag_of(table.read()) == Counter((k, value) for k in expected for value in expected[k])
+        assert bag_of(table.read()) == Counter((k, v) for k in expected for v in expected[k])
+
+
+def test_appends_are_combined_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+    for number in range(9):
+        table = StoredTable(spark, tmp_path).append(spark.range(number, number + 1))
+        assert len(table.current_folders) == 1 + number.bit_count()
+        assert sorted(rows_of(table.read())) == [(n,) for n in range(number + 1)]
+
+
+def test_a_job_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    StoredTable(spark, tmp_path).replace(spark.range(1))
+    table = StoredTable(spark, tmp_path)
+    for _ in range(4):
+        table.replace(spark.range(1))
+    left = sorted(folder.name[:7] for folder in tmp_path.glob("v*"))
+    assert left == ["v000001", "v000004", "v000005"]
 
 
 def test_adding_a_column_rewrites_no_data(spark, tmp_path):
@@ -132,5 +164,5 @@ def test_every_value_survives_csv(spark, tmp_path):
     amounts = [None, Decimal("0.00"), Decimal("-1234567890123456789012.34")]
     rows = [(text, rng.choice(moments), rng.choice(amounts), rng.choice(texts)) for text in texts]
     rows += [(None,) * 4, ("", None, None, "")]
-    frame = spark.createDataFrame(rows, "a string, at timestamp_ntz, amount decimal(24,2), b string")
+    frame = spark.createDataFrame(rows, "a string, b timestamp_ntz, c decimal(24,2), d string")
     assert bag_of(CsvTable(spark, tmp_path).replace(frame).read()) == Counter(rows)
