@@ -1,25 +1,32 @@
 """Every query that SQL can state returns exactly what its SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from storelytics.definitions import query_functions, sql_definitions
 from tests.support import assert_matches_definition, without_broadcasts
 
 QUERIES = query_functions()
-every_defined_query = pytest.mark.parametrize("name", sql_definitions())
 
 
-@every_defined_query
-def test_on_a_realistic_store(spark, sample, name):
-    assert_matches_definition(QUERIES[name](spark, sample), name, sample)
+@pytest.fixture(scope="module", params=["sample", "messy", "messy-unbroadcast", "empty"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The outcomes of the selected queries on one store, which are run side by side for speed."""
+    store, _, unbroadcast = request.param.partition("-")
+    folder = request.getfixturevalue(store)
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if test.module is request.module]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_definition(QUERIES[name](spark, folder), name, folder)
 
-@every_defined_query
-def test_on_a_messy_store_with_large_scale_plans(spark, messy, name):
-    with without_broadcasts(spark):
-        assert_matches_definition(QUERIES[name](spark, messy), name, messy)
+    with without_broadcasts(spark) if unbroadcast else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@every_defined_query
-def test_on_an_empty_store(spark, empty, name):
-    assert_matches_definition(QUERIES[name](spark, empty), name, empty)
+@pytest.mark.parametrize("name", sql_definitions())
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
