@@ -62,11 +62,11 @@ def invoice_feed_upsert(
         ],
     )
 
-    stored = invoices.read().select("invoice_id", "action", F.col("feed_id").alias("applied"))
+    newest = top_per_group(valid, "invoice_id", [F.desc("feed_id")], 1)
+    stored = invoices.read_matching(newest, "invoice_id").withColumnRenamed("feed_id", "applied")
     action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
     changes = (
-        top_per_group(valid, "invoice_id", [F.desc("feed_id")], 1)
-        .join(stored, "invoice_id", "left")
+        newest.join(stored.select("invoice_id", "action", "applied"), "invoice_id", "left")
         .where(F.isnull("applied") | (F.col("feed_id") > F.col("applied")))
         .withColumn("action", action)
     )

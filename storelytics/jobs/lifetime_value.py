@@ -57,7 +57,7 @@ class LifetimeValueTable:
         )
         totals = _add_up(changes)
         if self._totals.exists:
-            earlier = self.read().join(totals, "customer_id", "left_semi")
+            earlier = self._totals.read_matching(totals, "customer_id")
             totals = _add_up(totals.unionByName(earlier))
         self._totals.upsert(totals, "customer_id", load=number)
 

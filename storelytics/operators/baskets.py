@@ -27,7 +27,11 @@ from storelytics.sources.scratch import materialize, materialize_measuring
 
 @dataclass(frozen=True)
 class WorkSizes:
-    """How the work is cut up. Results don't depend on these."""
+    """How the work is cut up. Results don't depend on these.
+
+    A basket is hashed into blocks of about `block_items`, a task counts about `slice_stripes`
+    stripes of one item at a time, and up to `giants` baskets, at most 15, are set aside.
+    """
 
     block_items: int = 512
     slice_stripes: int = 16_384
@@ -98,6 +102,7 @@ class Baskets:
             .groupBy("mask")
             .agg((F.sum("count") - 1).alias("neighbours"))
         )
+        # There is one row per mask to broadcast.
         in_giants = self._items.join(F.broadcast(reach), "mask").select("item", "neighbours")
         return counts.union(in_giants).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
@@ -152,6 +157,7 @@ class Baskets:
             F.collect_list(F.struct("item", mask, "slices")).alias("entries")
         )
         if self._wide_count > len(set_aside):
+            # Each block of a wide basket meets each of its blocks, and these tiles are dealt out.
             tiles = tiles.join(tiles.toDF("basket", "own_block", "own"), "basket").repartition(
                 shuffle_partitions(tiles.sparkSession), "basket", "block", "own_block"
             )

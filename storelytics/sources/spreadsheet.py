@@ -31,13 +31,13 @@ class CsvTable(StoredTable):
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         # By default Spark reads "" as null too. A null marker that no text equals prevents that,
         # while unquoted empty fields still come back as null.
         reader = self.spark.read.schema(self.schema).options(
             **CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
         )
-        return reader.csv(paths)
+        return reader.csv(self._paths(folders))
 
 
 TABLE_FORMATS = {"parquet": StoredTable, "csv": CsvTable}

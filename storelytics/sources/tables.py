@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from storelytics.session import estimated_bytes
 from storelytics.sources.files import SharedPath
 
 # Upserts and appends write only their own rows. This many are then combined, to keep reads cheap.
@@ -74,19 +75,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        version = self._version
-        rows = self._scan(self._paths(version.folders))
-        if not version.changes:
-            return rows
-        batches = [
-            self._scan([path]).withColumn("_change", F.lit(position))
-            for position, path in enumerate(self._paths(version.changes))
-        ]
-        changes = reduce(DataFrame.union, batches)
-        age = F.rank().over(Window.partitionBy(version.key).orderBy(F.desc("_change")))
-        newest = changes.withColumn("_age", age).where("_age = 1") if batches[1:] else changes
-        unchanged = rows.join(changes, version.key, "left_anti")
-        return unchanged.select(rows.columns).union(newest.select(rows.columns))
+        return self._with_changes(self._version.changes, self._version.key)
+
+    def read_matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose `key` occurs in `rows`. Few `rows` spare the table a shuffle."""
+        return self.read().join(rows.select(key), key, "left_semi")
 
     def replace(self, rows: DataFrame, **notes) -> StoredTable:
         """Make `rows` the table's whole content."""
@@ -107,21 +100,25 @@ class StoredTable:
         folders = [*self._version.folders, self._write_folder(rows.select(self.schema.names))]
         appends = in_tier = self._version.appends + 1
         while in_tier % MAX_CHANGE_FOLDERS == 0:
-            newest = self._scan(self._paths(folders[-MAX_CHANGE_FOLDERS:]))
+            newest = self._scan(folders[-MAX_CHANGE_FOLDERS:])
             folders[-MAX_CHANGE_FOLDERS:] = [self._write_folder(newest)]
             in_tier //= MAX_CHANGE_FOLDERS
         return self._publish(notes, folders=folders, appends=appends)
 
     def upsert(self, rows: DataFrame, key: str, **notes) -> StoredTable:
-        """Let `rows` take the place of all stored rows with the same non-null `key`."""
+        """Let `rows` take the place of all stored rows with the same non-null `key`.
+
+        The table is rewritten only once the changes have grown to a quarter of its size.
+        """
         if not self.exists:
             return self.replace(rows, **notes)
-        folder = self._write_folder(rows.select(self.schema.names))
-        if len(self._version.changes) < MAX_CHANGE_FOLDERS:
-            return self._publish(notes, key=key, changes=[*self._version.changes, folder])
-        written = self._scan(self._paths([folder]))
-        unchanged = self.read().join(written, key, "left_anti")
-        return self.replace(written.unionByName(unchanged), **notes)
+        changes = [*self._version.changes, self._write_folder(rows.select(self.schema.names))]
+        if len(changes) > MAX_CHANGE_FOLDERS:
+            base = self._scan(self._version.folders)
+            if 4 * estimated_bytes(self._scan(changes)) > estimated_bytes(base):
+                return self.replace(self._with_changes(changes, key), **notes)
+            changes = [self._write_folder(self._newest(changes, key))]
+        return self._publish(notes, key=key, changes=changes)
 
     def add_column(self, column: StructField) -> StoredTable:
         """Append a nullable column unless it is there. No data is rewritten: old rows read null."""
@@ -129,8 +126,27 @@ class StoredTable:
             return self
         return self._publish({}, schema=self.schema.add(column).jsonValue())
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _with_changes(self, changes: list[str], key: str) -> DataFrame:
+        base = self._scan(self._version.folders)
+        if not changes:
+            return base
+        unchanged = base.join(self._scan(changes), key, "left_anti")
+        return self._newest(changes, key).unionByName(unchanged)
+
+    def _newest(self, changes: list[str], key: str) -> DataFrame:
+        """Each key's rows from the last change that has any."""
+        if len(changes) == 1:
+            return self._scan(changes)
+        numbered = [
+            self._scan([folder]).withColumn("_change", F.lit(number))
+            for number, folder in enumerate(changes)
+        ]
+        age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_change")))
+        aged = reduce(DataFrame.union, numbered).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_change", "_age")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._paths(folders))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)

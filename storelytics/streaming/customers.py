@@ -51,8 +51,7 @@ def stream_buying_spells(
         # leaves a customer no more rows than the calendar has periods.
         pieces = _combine(batch, F.floor(day_number("spell_start") / max_gap_days))
         if table.exists:
-            touched = pieces.select("customer_id")
-            pieces = pieces.unionByName(table.read().join(touched, "customer_id", "left_semi"))
+            pieces = pieces.unionByName(table.read_matching(pieces, "customer_id"))
         table.upsert(_join_up(pieces, max_gap_days), "customer_id", batch=number)
 
     return maintain(table, invoices, merge, output, pace)
@@ -101,12 +100,10 @@ def stream_customer_upsert(
     def merge(edits: DataFrame, number: int) -> None:
         quarantine.upsert(edits.where(F.isnull("customer_id")).distinct(), "edit_id")
         addressed = edits.where(F.isnotnull("customer_id"))
-        stored = table.read().select("customer_id", recency.alias("applied"))
-        winners = (
-            top_per_group(addressed, "customer_id", [F.desc("edited_at"), F.desc("edit_id")], 1)
-            .join(stored, "customer_id", "left")
-            .where(F.isnull("applied") | (recency > F.col("applied")))
-        )
+        latest = top_per_group(addressed, "customer_id", [recency.desc()], 1)
+        stored = table.read_matching(latest, "customer_id").withColumn("applied", recency)
+        compared = latest.join(stored.select("customer_id", "applied"), "customer_id", "left")
+        winners = compared.where(F.isnull("applied") | (recency > F.col("applied")))
         table.upsert(winners.fillna(CUSTOMER_DEFAULTS), "customer_id", batch=number)
 
     edits = read_stream(spark, source, "customer_edit", pace)

@@ -107,9 +107,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.replace(pairs(spark, [(2, "new")])).read()) == [(2, "new")]
 
 
-def test_upserts_replace_whole_keys_across_rewrites(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("base_rows, is_rewritten", [(3, True), (30_000, False)])
+def test_upserts_replace_whole_keys(spark, tmp_path, monkeypatch, base_rows, is_rewritten):
     monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
-    rng, expected = random.Random(1), {}
+    rng, expected = random.Random(1), {key: [str(key)] for key in range(base_rows)}
+    base = spark.range(base_rows, numPartitions=1).selectExpr("id AS key", "string(id) AS value")
+    (first_folder,) = StoredTable(spark, tmp_path).replace(base).current_folders
     for step in range(8):
         values = [f"{step}a", f"{step}b"]
         change = {key: values[: rng.randint(1, 2)] for key in rng.sample(range(5), 2)}
@@ -119,6 +122,7 @@ def test_upserts_replace_whole_keys_across_rewrites(spark, tmp_path, monkeypatch
         table = StoredTable(spark, tmp_path)
         assert table.notes == {"step": step} and len(table.current_folders) <= 3
         assert bag_of(table.read()) == Counter((k, v) for k in expected for v in expected[k])
+    assert (first_folder not in table.current_folders) == is_rewritten
 
 
 def test_appends_are_combined_in_tiers(spark, tmp_path, monkeypatch):
