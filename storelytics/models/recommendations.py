@@ -28,8 +28,8 @@ def album_recommendations(
     """`k` new albums per customer as of `months` ago, and whether they bought each one since.
 
     Every owned album votes for its nearest `neighbours` with the share of its owners who also own
-    them, discounted by their popularity (Deshpande and Karypis, 2004). Lists that come out short
-    are filled with the most-owned albums.
+    them, discounted by their popularity (Deshpande and Karypis, 2004). The neighbours are exact,
+    out of all albums. Candidates without a vote follow in the order of their number of owners.
     """
     store = open_store(spark, source)
     cutoff = fixed_cutoff(store, months)

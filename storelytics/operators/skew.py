@@ -62,6 +62,9 @@ def lookup_join(
     """
     if salting is None:
         salting = salting_for(rows, lookup, key)
+    if how in ("inner", "left_semi"):
+        # These joins drop null keys before they shuffle.
+        salting = {value: slices for value, slices in salting.items() if value is not None}
     if not salting:
         return rows.join(lookup, key, how)
     slices = _slices(rows, key, salting)

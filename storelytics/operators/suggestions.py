@@ -19,12 +19,15 @@ def suggest(baskets: Baskets, partners: DataFrame, k: int) -> DataFrame:
     sum of its weights from the items that the basket holds; ties go to the smaller item.
     """
     offers = F.collect_list(F.struct(F.col("partner").alias("item"), "weight")).alias("offers")
+    votes = baskets.join_by_item(baskets.members, materialize(partners.groupBy("item").agg(offers)))
+    # What a basket holds joins the votes without a weight, so one aggregation also rules it out.
     scores = (
-        baskets.join_by_item(baskets.members, materialize(partners.groupBy("item").agg(offers)))
-        .select("basket", F.inline("offers"))
+        votes.select("basket", F.inline("offers"))
+        .unionByName(baskets.members, allowMissingColumns=True)
         .groupBy("basket", "item")
-        .agg(F.sum("weight").alias("score"))
-        .join(baskets.members, ["basket", "item"], "left_anti")
+        .agg(F.sum("weight").alias("score"), F.every(F.isnotnull("weight")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
     return _best(scores, k)
 

@@ -38,12 +38,13 @@ def top_pairs(
 
     members = materialize(rows.distinct())
     # A basket can hold several ids of one name, so this support is an upper bound.
-    supports = (
-        members.groupBy("id").count().join(names, "id").groupBy("name").agg(F.sum("count"))
-    ).toDF("name", "support")
+    by_id = members.groupBy("id").count().join(names, "id")
+    supports = by_id.groupBy("name").agg(F.sum("count").alias("support"))
     ranked = supports.orderBy(F.desc("support")).head(leaders + 1)
     leading = [row["name"] for row in ranked[:leaders]]
-    named = lookup_join(members, names.where(F.col("name").isin(leading)), "id", "basket")
+    # Stored, so that the planner sees how few ids these are and needn't shuffle the members.
+    leading_ids = materialize(names.where(F.col("name").isin(leading)))
+    named = lookup_join(members, leading_ids, "id", "basket")
     top = materialize(best(_pairs_among(named, counted, leading)))
 
     counts = [row["together"] for row in top.collect()]

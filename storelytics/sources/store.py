@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import os
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +57,17 @@ class Store:
         return self._load(name, StructType([*SCHEMAS[name], column]))
 
     def excerpt(self, name: str) -> DataFrame:
-        """A part of a table that is cheap to read and typical enough to tune a plan on."""
-        return self[name]
+        """A part of a table that is cheap to read and typical enough to tune a plan on.
+
+        It is a pseudo-random choice of whole files, so Spark skips the others without opening
+        them. A table that is small or doesn't consist of files is returned whole.
+        """
+        table = self[name]
+        share = EXCERPT_BYTES / max(estimated_bytes(table), 1)
+        if share < 1:
+            with suppress(AnalysisException):
+                return table.where(F.hash("_metadata.file_path") / 2**32 + 0.5 < share)
+        return table
 
     def copy(self) -> Store:
         """The same tables, with nothing derived from them yet."""
@@ -97,13 +106,6 @@ class _ParquetStore(Store):
         super().__init__(spark, lambda name: spark.read.parquet(table_path(folder, name)))
         self._folder = folder
 
-    def excerpt(self, name: str) -> DataFrame:
-        """A pseudo-random choice of whole files. Spark skips the others without opening them."""
-        table = self[name]
-        share = EXCERPT_BYTES / max(estimated_bytes(table), 1)
-        draw = F.hash("_metadata.file_path") / 2**32 + 0.5
-        return table.where(draw < share) if share < 1 else table
-
     def _load(self, name: str, schema: StructType) -> DataFrame:
         with reading(name):
             return self.spark.read.schema(schema).parquet(table_path(self._folder, name))

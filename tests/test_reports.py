@@ -8,7 +8,8 @@ import pytest
 from storelytics import Store
 from storelytics.definitions import query_functions
 from storelytics.jobs.analysis import REPORTS
-from tests.support import bag_of, rows_of, without_broadcasts
+from storelytics.sources.layout import bucket_sales
+from tests.support import assert_matches_definition, bag_of, rows_of, without_broadcasts
 
 QUERIES = query_functions()
 
@@ -122,3 +123,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):
 def test_group_leaders_are_picked_before_the_shuffle(spark, by_hand, name, capsys):
     plan = plan_of(QUERIES[name](spark, by_hand), capsys)
     assert re.search(r"(rank|row_number)\(.*Partial", plan)
+
+
+def test_a_bucketed_store_leaves_the_lines_where_they_are(spark, sample, capsys):
+    spark.sql("CREATE DATABASE bucketed")
+    store = bucket_sales(Store.from_folder(spark, sample), "bucketed")
+    by_invoice = "hashpartitioning(invoice_id"
+    # A market's invoice ids still have to come back from their join to the customers.
+    shuffles_left = {"customer_lifetime_value": 0, "regional_churn": 0, "top_tracks": 1}
+    with without_broadcasts(spark):
+        for name, shuffles in shuffles_left.items():
+            assert plan_of(QUERIES[name](spark, sample), capsys).count(by_invoice) == 2
+            result = QUERIES[name](spark, store)
+            assert plan_of(result, capsys).count(by_invoice) == shuffles
+            assert_matches_definition(result, name, sample)
