@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storelytics.jobs.albums import album_catalog
 from storelytics.jobs.cleaning import fill_customer_defaults, fill_track_composer
-from storelytics.operators.frames import concurrently, union_all
+from storelytics.operators.frames import concurrently, row_counts
 from storelytics.plans.activity import billing_activity, line_activity
 from storelytics.plans.sales import HOME_MARKET, market_revenue, market_track_totals, purchases
 from storelytics.plans.sharing import pin
@@ -96,11 +96,8 @@ def store_analysis_run(
         _pin_common_plans(store, market, sales_view)
         concurrently(spark, [partial(write, folder) for folder in unfinished])
 
-    def row_count(name: str) -> DataFrame:
-        written = tables[f"reports/{name}"].read()
-        return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
-
-    return union_all(row_count(report.__name__) for report in REPORTS)
+    written = {report.__name__: tables[f"reports/{report.__name__}"].read() for report in REPORTS}
+    return row_counts(spark, written, "report_name")
 
 
 def run_report(report: Report, store: Store, market: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.operators.frames import concurrently, repeat_rows, summary_table, union_all
+from storelytics.operators.frames import concurrently, repeat_rows, row_counts, summary_table
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS, TRACK_DEFAULTS
 from storelytics.sources.schemas import STORE_TABLES
 from storelytics.sources.scratch import new_folder
@@ -31,10 +31,7 @@ def load_store(spark: SparkSession, source: Source) -> DataFrame:
     store = open_store(spark, source)
     store.check()
     store.publish_views()
-    return union_all(
-        store[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in STORE_TABLES
-    )
+    return row_counts(spark, {name: store[name] for name in STORE_TABLES}, "table_name")
 
 
 def fill_customer_defaults(

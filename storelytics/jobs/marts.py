@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelytics.functions import flag, or_zero
 from storelytics.functions.money import money, money_sum_or_zero
 from storelytics.plans.activity import CHURN_MONTHS, billing_activity
-from storelytics.plans.catalog import named
+from storelytics.plans.catalog import genre_names
 from storelytics.plans.sales import on_invoices, sales_totals, track_lines
 from storelytics.reports.retention import is_inactive
 from storelytics.sources.scratch import new_folder
@@ -26,7 +26,7 @@ def dashboard_cube(spark: SparkSession, source: Source, output: str | None = Non
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "dashboards")
-    lines = track_lines(store, how="left").join(named(store, "genre"), "genre_id", "left")
+    lines = track_lines(store, how="left").join(genre_names(store), "genre_id", "left")
     per_invoice = _with_subtotal(
         lines.withColumn("rolled_up", F.lit(0)), ["invoice_id"], "genre_name", 2
     )
@@ -88,7 +88,7 @@ def customer_profile_table(
         on_invoices(store, lines, store["invoice"], "customer_id")
         .groupBy("customer_id", "genre_id")
         .agg(money_sum_or_zero("revenue").alias("spend"))
-        .join(named(store, "genre"), "genre_id", "left")
+        .join(genre_names(store), "genre_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum("spend").alias("spend"),

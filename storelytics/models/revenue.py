@@ -19,9 +19,10 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each billing country's revenue for the unfinished latest month and the eleven after it.
 
     The model is a straight line plus a level per month of the year, fitted by least squares to
-    all finished months, with 0 for those without invoices. The fit has a closed form: the slope
-    comes from each month's distance to the middle of its own season, so two sums per country and
-    season are enough and empty months need no rows.
+    all finished months, with 0 for those without invoices. The fit has a closed form, in which
+    empty months need no rows. Let x be a month's distance, in half years, from the middle of the n
+    observations of its season. Then the slope is sum(x * revenue) / sum(x * x), where each season
+    adds n * (n * n - 1) / 3 to the divisor, and the season's next month lies at x = n + 1.
     """
     monthly, span = materialize_measuring(
         monthly_revenue(open_store(spark, source)),

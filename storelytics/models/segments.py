@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelytics.operators.clustering import refine_clusters
@@ -29,8 +29,7 @@ def customer_taste_segments(
         .orderBy(F.desc("count"), "leading_genre_id")
         .head(segments - 1)
     )
-    leaders = F.lit([row["leading_genre_id"] for row in commonest]).cast("array<bigint>")
-    start = F.array_position(leaders, F.col("leading_genre_id")).cast("int")
+    start = _place_among([row[0] for row in commonest], F.col("leading_genre_id"))
     clusters = refine_clusters(tastes.withColumn("start", start), dimensions)
     assigned = materialize(clusters.withColumnRenamed("cluster", "segment"))
     StoredTable(spark, f"{output}/taste_segments").replace(_describe(assigned))
@@ -39,33 +38,39 @@ def customer_taste_segments(
 
 def _tastes(store: Store) -> tuple[DataFrame, int]:
     """Each buyer's taste as a sparse vector, and its length: that of the short list of genres."""
-    position = F.row_number().over(Window.orderBy("genre_id")) - 1
-    genres = store["genre"].select("genre_id", position.alias("position"))
+    genre_ids = sorted(row["genre_id"] for row in store["genre"].select("genre_id").collect())
+    most_bought_first = F.struct(-F.col("count"), "genre_id", "count")
     buyers = (
         purchases(store)
+        .where(F.col("genre_id").isin(genre_ids))
         .groupBy("customer_id", "genre_id")
         .count()
-        .join(genres, "genre_id")
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("lines"),
-            F.sort_array(
-                F.collect_list(F.struct(-F.col("count"), "genre_id", "position", "count"))
-            ).alias("genres"),
+            F.sort_array(F.collect_list(most_bought_first)).alias("genres"),
         )
         .join(store["store_customer"], "customer_id", "left_semi")
     )
-    vector = F.transform(
-        "genres",
-        lambda genre: F.struct(
+
+    def coordinate(genre: Column) -> Column:
+        return F.struct(
             genre["genre_id"].alias("genre_id"),
-            genre["position"].alias("position"),
+            (_place_among(genre_ids, genre["genre_id"]) - 1).alias("position"),
             (genre["count"] / F.col("lines")).alias("value"),
-        ),
+        )
+
+    tastes = buyers.select(
+        "customer_id",
+        F.col("genres")[0]["genre_id"].alias("leading_genre_id"),
+        F.transform("genres", coordinate).alias("vector"),
     )
-    leading = F.col("genres")[0]["genre_id"]
-    tastes = buyers.select("customer_id", leading.alias("leading_genre_id"), vector.alias("vector"))
-    return materialize(tastes), genres.count()
+    return materialize(tastes), len(genre_ids)
+
+
+def _place_among(genre_ids: list[int], genre_id: Column) -> Column:
+    """The id's place in the list, from 1, or 0 if it isn't there."""
+    return F.array_position(F.lit(genre_ids).cast("array<bigint>"), genre_id).cast("int")
 
 
 def _describe(assigned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -31,6 +31,16 @@ def summary_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Each table's name, as `label`, and its `row_count`, from a single aggregation."""
+    zeros = summary_table(spark, [(name, 0) for name in tables], f"{label} string, rows int")
+    ones = [
+        table.select(F.lit(name).alias(label), F.lit(1).alias("rows"))
+        for name, table in tables.items()
+    ]
+    return union_all([zeros, *ones]).groupBy(label).agg(F.sum("rows").alias("row_count"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import ColumnOrName
 from storelytics.functions.money import ratio
+from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.sources.scratch import materialize
 
 # Values are ranked within bands of this width. A band holds at most 100,000 distinct amounts of
@@ -64,12 +65,13 @@ def value_positions(rows: DataFrame, value: str, groups: Sequence[str] = ()) ->
     )
 
 
-def with_global_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
-    """Add the gapped rank by `value`, highest first and null last. `rows` is read twice."""
-    ranks = value_positions(rows, value).select(
-        F.col(value).alias("_value"), (F.col("above") + 1).alias(rank)
-    )
-    return rows.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+def with_global_rank(rows: DataFrame, key: str, value: str, rank: str) -> DataFrame:
+    """Add the gapped rank by `value`, highest first and null last, to a stored table."""
+    tie = F.coalesce(F.col(value).cast("string"), F.lit("")).alias("_tie")
+    ranks = value_positions(rows, value).select(tie, (F.col("above") + 1).alias(rank))
+    # The ranks are no larger than the table's own values, whose size the planner knows.
+    salting = salting_for(rows.select(tie), rows.select(value), "_tie")
+    return lookup_join(rows.select("*", tie), ranks, "_tie", key, salting=salting).drop("_tie")
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], number: str) -> DataFrame:

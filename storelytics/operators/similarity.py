@@ -28,7 +28,7 @@ def similar_baskets(baskets: Baskets, threshold: float, min_size: int = 1) -> Da
     lenient = threshold - SLACK
     candidates = _candidates(materialize(_rarest_items(baskets, lenient, min_size)), lenient)
     overlaps = (
-        candidates.join(baskets.members, "basket")
+        baskets.join_by_basket(baskets.members, candidates)
         .join(baskets.members.toDF("other", "item"), ["other", "item"], "left_semi")
         .groupBy("basket", "other", "sizes")
         .agg(F.count("*").alias("shared"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import bit_for
 from storelytics.operators.baskets import Baskets
-from storelytics.operators.skew import lookup_join
+from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.sources.scratch import materialize
 
 LEADERS = 32
@@ -52,7 +52,9 @@ def top_pairs(
     if len(ranked) <= leaders or ranked[leaders]["support"] < to_beat:
         return best(top)
     contenders = names.join(supports.where(F.col("support") >= to_beat), "name", "left_semi")
-    named = lookup_join(members, contenders, "id", "basket").join(counted, "basket", "left_semi")
+    hot_baskets = salting_for(members, counted, "basket")
+    named = lookup_join(members, contenders, "id", "basket")
+    named = lookup_join(named, counted, "basket", "id", "left_semi", hot_baskets)
     return best(Baskets(named, "basket", "name").top_partners(k, min_count=to_beat))
 
 

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.plans.links import follow
-from storelytics.session import fits_broadcast
+from storelytics.session import estimated_bytes, fits_broadcast
 from storelytics.sources.schemas import ALBUM_ARTIST, TRACK_ALBUM, TRACK_GENRE
 from storelytics.sources.store import Store
 
+SHORT_LIST_BYTES = 1 << 20
+
 
 def named(store: Store, table: str) -> DataFrame:
     """A catalogue table with its `name` or `title` prefixed by the table's name."""
     return store[table].withColumnsRenamed({text: f"{table}_{text}" for text in ("name", "title")})
 
 
+def genre_names(store: Store) -> DataFrame:
+    """`genre_id` and `genre_name`, marked for broadcast once the table is seen to be a short list.
+
+    A shuffle by genre would leave all but a few tasks idle.
+    """
+    genres = named(store, "genre")
+    return F.broadcast(genres) if estimated_bytes(genres) <= SHORT_LIST_BYTES else genres
+
+
 def albums_with_artist(store: Store) -> DataFrame:
     """The albums whose artist exists, with `album_title` and `artist_name`."""
     return follow(store, ALBUM_ARTIST, named(store, "album"), named(store, "artist"))
@@ -30,7 +41,7 @@ def tracks_with(store: Store, *parents: str) -> DataFrame:
     """
     tracks = named(store, "track")
     if "genre" in parents:
-        tracks = follow(store, TRACK_GENRE, tracks, named(store, "genre"))
+        tracks = follow(store, TRACK_GENRE, tracks, genre_names(store))
     if "artist" in parents:
         return follow(store, TRACK_ALBUM, tracks, albums_with_artist(store))
     if "album" in parents:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue, money_sum
-from storelytics.plans.catalog import named, track_ids, tracks_with
+from storelytics.plans.catalog import genre_names, track_ids, tracks_with
 from storelytics.plans.links import follow
 from storelytics.plans.sharing import shareable
 from storelytics.sources.schemas import INVOICE_CUSTOMER, LINE_INVOICE, LINE_TRACK
@@ -73,7 +73,7 @@ def genre_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
     """Revenue and quantity on the given invoices, per genre name and the named invoice columns."""
     lines = on_invoices(store, track_lines(store), invoices, *columns)
     by_id = lines.groupBy(*columns, "genre_id").agg(*sales_totals())
-    by_name = by_id.join(named(store, "genre"), "genre_id").groupBy(*columns, "genre_name")
+    by_name = by_id.join(genre_names(store), "genre_id").groupBy(*columns, "genre_name")
     return by_name.agg(*sales_totals())
 
 

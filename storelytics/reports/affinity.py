@@ -19,7 +19,7 @@ from storelytics.operators.frames import concurrently
 from storelytics.operators.similarity import similar_baskets
 from storelytics.operators.suggestions import suggest
 from storelytics.operators.top_pairs import top_pairs
-from storelytics.plans.catalog import albums_with_artist
+from storelytics.plans.catalog import albums_with_artist, genre_names
 from storelytics.plans.sales import checked_purchases, on_invoices, purchases, track_lines
 from storelytics.sources.scratch import materialize, materialize_measuring
 from storelytics.sources.store import Source, Store, open_store
@@ -105,9 +105,9 @@ def genre_bundles(
         purchases(store)
         .select("customer_id", "genre_id")
         .distinct()
-        .join(store["genre"].where(F.isnotnull("name")), "genre_id")
+        .join(genre_names(store).where(F.isnotnull("genre_name")), "genre_id")
         .groupBy("customer_id")
-        .agg(F.collect_set("name").alias("items"))
+        .agg(F.collect_set("genre_name").alias("items"))
         .join(store["store_customer"], "customer_id", "left_semi")
         .select("items"),
         buyers=F.count("*"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import money_sum_or_zero, ratio, share
-from storelytics.plans.catalog import named
+from storelytics.plans.catalog import genre_names
 from storelytics.plans.sales import on_invoices, track_lines, track_totals
 from storelytics.sources.store import Source, open_store
 
@@ -22,7 +22,7 @@ def catalog_sell_through(spark: SparkSession, source: Source) -> DataFrame:
     return (
         store["track"]
         .join(track_totals(store, store["invoice"]), "track_id", "left")
-        .join(named(store, "genre"), "genre_id")
+        .join(genre_names(store), "genre_id")
         .groupBy("genre_name")
         .agg(
             tracks.alias("tracks"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from storelytics.functions import flag, or_zero
+from storelytics.functions import or_zero
 from storelytics.functions.dates import day_number, steps_between
 from storelytics.functions.money import money, money_sum_or_zero, percent, ratio
 from storelytics.operators.ranking import top_per_group, value_positions
@@ -18,7 +18,7 @@ from storelytics.plans.activity import (
     per_customer,
     with_orders,
 )
-from storelytics.plans.catalog import named
+from storelytics.plans.catalog import genre_names, named
 from storelytics.plans.links import follow
 from storelytics.plans.sales import purchases, sales_totals
 from storelytics.sources.schemas import LINE_TRACK
@@ -83,7 +83,7 @@ def multi_genre_customers(spark: SparkSession, source: Source, min_genres: int =
     store = open_store(spark, source)
     broad = (
         purchases(store)
-        .join(store["genre"], "genre_id", "left_semi")
+        .join(genre_names(store), "genre_id", "left_semi")
         .groupBy("customer_id")
         .agg(F.count_distinct("genre_id").alias("genre_count"))
         .where(F.col("genre_count") >= min_genres)
@@ -134,8 +134,8 @@ def rfm_scores(spark: SparkSession, source: Source, levels: int = 5) -> DataFram
     """Score each buyer from 1 to `levels` on recency, frequency and spend, for targeted marketing.
 
     A score is the quantile given by the exact number of buyers who are strictly worse, so equal
-    values get equal scores. Only the few values at which a score steps up are brought back to the
-    buyers, who are never sorted.
+    values get equal scores. The buyers are never sorted: they are compared with the lowest value
+    of each level, and only those 3 x `levels` values are collected.
     """
     store = open_store(spark, source)
     activity = per_customer(
@@ -156,24 +156,18 @@ def rfm_scores(spark: SparkSession, source: Source, levels: int = 5) -> DataFram
         "m_score": money("monetary"),
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    level = F.expr(f"{levels} * below div population")
-
-    def lowest_merit(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("merit")))
+    steps = (
+        value_positions(values, "merit", ["score"])
+        .groupBy("score", F.expr(f"1 + {levels} * below div population"))
+        .agg(F.min("merit"))
+        .collect()
+    )
 
-    steps = {
-        f"{score}_{step}": lowest_merit((F.col("score") == score) & (level >= step))
-        for score in merits
-        for step in range(1, levels)
-    }
-    positions = value_positions(values, "merit", ["score"])
-    thresholds = positions.agg(F.struct(*[low.alias(name) for name, low in steps.items()])).scalar()
+    def highest_level_reached(name: str) -> Column:
+        reached = [F.when(merits[name] >= low, level) for of, level, low in steps if of == name]
+        return F.array_max(F.array(F.lit(1), *reached))
 
-    scores = {
-        score: 1 + sum(flag(merit >= F.col(f"steps.{score}_{step}")) for step in range(1, levels))
-        for score, merit in merits.items()
-    }
-    return buyers.withColumn("steps", thresholds).withColumns(scores).drop("steps")
+    return buyers.withColumns({name: highest_level_reached(name) for name in merits})
 
 
 def spending_decline(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:

@@ -15,7 +15,7 @@ from storelytics.functions.money import money, money_sum, percent
 from storelytics.functions.text import fold
 from storelytics.operators.ranking import top_per_group, with_global_rank
 from storelytics.plans.activity import dated_invoices
-from storelytics.plans.catalog import tracks_with
+from storelytics.plans.catalog import genre_names, tracks_with
 from storelytics.plans.links import follow
 from storelytics.plans.sales import (
     HOME_MARKET,
@@ -83,24 +83,26 @@ def top_artists(
 def top_artist_genres(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """Every artist's rank in a market, with the genre that earns them most there."""
     store = open_store(spark, source)
-    genres = store["genre"].select("genre_id", F.struct("genre_id", "name").alias("genre"))
+    genres = genre_names(store).withColumn("genre", F.struct("genre_id", "genre_name"))
     by_genre = (
         market_sales(store, market, "artist")
         .groupBy("artist_id", "artist_name", "genre_id")
         .agg(money_sum("revenue").alias("revenue"))
         .join(genres, "genre_id", "left")
     )
+    # The smallest standing is the highest known revenue, and among equals the smallest genre id.
     standing = F.struct(F.isnull("revenue"), -F.col("revenue"), "genre", "revenue")
     artists = by_genre.groupBy("artist_id", "artist_name").agg(
         money_sum("revenue").alias("total_sales"),
         F.min(F.when(F.isnotnull("genre"), standing)).alias("best"),
     )
-    return with_global_rank(materialize(artists), "total_sales", "artist_rank").select(
+    ranked = with_global_rank(materialize(artists), "artist_id", "total_sales", "artist_rank")
+    return ranked.select(
         "artist_id",
         "artist_name",
         "total_sales",
         "artist_rank",
-        F.col("best.genre.name").alias("genre_name"),
+        "best.genre.genre_name",
         F.col("best.revenue").alias("genre_sales"),
     )
 

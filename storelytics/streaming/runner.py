@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.sources.files import SharedPath
@@ -44,9 +45,10 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
         parent, file = path.rsplit("/", 1)
         path = f"{parent}/{{{file}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", pace.batch_bytes)
+    # By default the source silently skips files that are a week older than the newest it has seen.
+    options = {"maxBytesPerTrigger": pace.batch_bytes, "maxFileAge": "36500d"}
     with reading(name):
-        return reader.parquet(path)
+        return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
@@ -56,9 +58,7 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     first. Otherwise a flood of copies of one row would all be shuffled to one task.
     """
 
-    def drop_copies(batches):
-        import pyarrow as pa
-
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.to_batches()

@@ -36,7 +36,7 @@ def test_global_rank(spark, amounts):
     expected = [
         (*row, 1 + sum(row[2] is None or other > row[2] for other in known)) for row in amounts
     ]
-    ranked = with_global_rank(spark.createDataFrame(amounts, AMOUNTS), "amount", "rank")
+    ranked = with_global_rank(spark.createDataFrame(amounts, AMOUNTS), "id", "amount", "rank")
     assert bag_of(ranked) == Counter(expected)
 
 

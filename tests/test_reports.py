@@ -104,9 +104,12 @@ def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, sample
     with without_broadcasts(spark):
         plan = plan_of(report(spark, sample), capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|MapInArrow", plan)
-    # The only broadcasts are lists of genres, one cut by a limit and one counted beforehand.
-    bounded = report.__name__ in ("album_promotion_picks", "genre_affinity")
-    assert ("BroadcastExchange" in plan) == bounded
+    # Only lists of genres may be broadcast; genre_affinity renames their columns.
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    columns = {name for sent in broadcasts for name in re.findall(r"(\w+)#", sent)} - {"_salt"}
+    is_renamed = report.__name__ == "genre_affinity"
+    assert columns <= ({"id", "name"} if is_renamed else {"genre_id", "genre_name"})
+    assert bool(columns) == ("BroadcastExchange" in plan)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):

@@ -1,5 +1,6 @@
 """Streams end with the batch answer, however their input arrives and wherever they are stopped."""
 
+import os
 import random
 import threading
 import time
@@ -89,6 +90,16 @@ def test_a_late_invoice_joins_two_spells(spark, tmp_path):
     assert spells == [(1, first, last, 3, None), (1, too_late, too_late, 1, None)]
 
 
+def test_a_file_written_long_ago_counts_when_it_arrives(spark, tmp_path):
+    source, output = write_store(tmp_path / "source", {"invoice": [(1,)]}), str(tmp_path / "output")
+    stream_daily_revenue(spark, source, output)
+    add_file(tmp_path / "archive", "invoice", [(2,)])
+    (archived,) = tmp_path.glob("archive/*/*.parquet")
+    os.utime(archived, (10**9, 10**9))
+    archived.rename(f"{source}/invoice.parquet/{archived.name}")
+    assert rows_of(stream_daily_revenue(spark, source, output)) == [(None, None, 2, None)]
+
+
 def test_edits_without_a_customer_are_quarantined_once(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "source", ["customer_edit"])
     arrivals.deliver(0, 1, 2, 0, 1, 2)
