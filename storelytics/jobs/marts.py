@@ -2,75 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelytics.functions import flag, or_zero
-from storelytics.functions.money import money, money_sum_or_zero
+from storelytics.functions.money import money, money_sum, money_sum_or_zero
 from storelytics.plans.activity import CHURN_MONTHS, billing_activity
 from storelytics.plans.catalog import genre_names
 from storelytics.plans.sales import on_invoices, sales_totals, track_lines
 from storelytics.reports.retention import is_inactive
 from storelytics.sources.scratch import new_folder
-from storelytics.sources.store import Source, open_store
+from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
+DIMENSIONS = ["country", "genre_name", "sales_year"]
+
 
 def dashboard_cube(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store and return sales by home country, genre and year, with every subtotal.
 
     `rolled_up` adds 4 if the country is left out, 2 for the genre and 1 for the year. Invoices and
-    buyers are counted exactly, yet without a distinct count: an invoice has one year and a buyer
-    one country, so each dimension is rolled up at the level where plain sums are right. The lines
-    are shuffled once instead of once per subtotal and distinct column.
+    buyers are counted exactly. A distinct count would shuffle the lines once per subtotal, so each
+    is instead counted in just one cell of every subtotal, and the cells are simply added up.
     """
-    store = open_store(spark, source)
     output = output or new_folder(spark, "dashboards")
-    lines = track_lines(store, how="left").join(genre_names(store), "genre_id", "left")
-    per_invoice = _with_subtotal(
-        lines.withColumn("rolled_up", F.lit(0)), ["invoice_id"], "genre_name", 2
-    )
-
-    invoices = store["invoice"].withColumn("sales_year", F.year("invoice_date"))
-    per_buyer = _with_subtotal(
-        per_invoice.join(invoices, "invoice_id").withColumn("num_invoices", F.lit(1)),
-        ["customer_id", "genre_name"],
-        "sales_year",
-        1,
-        "num_invoices",
+    by_genre, by_year = F.grouping("genre_name") == 0, F.grouping("sales_year") == 0
+    invoices = F.when(by_genre, F.sum("invoices")).otherwise(F.sum("invoices_once"))
+    buyers = (
+        F.when(by_genre & by_year, F.sum("buyers"))
+        .when(by_genre, F.sum("buyers_once_per_genre"))
+        .when(by_year, F.sum("buyers_once_per_year"))
+        .otherwise(F.sum("buyers_once"))
     )
-
-    cube = _with_subtotal(
-        per_buyer.join(store["store_customer"], "customer_id").withColumn("num_buyers", F.lit(1)),
-        ["genre_name", "sales_year"],
-        "country",
-        4,
-        "num_invoices",
-        "num_buyers",
-    ).select(
-        "rolled_up",
-        "country",
-        "genre_name",
-        "sales_year",
-        F.col("revenue").alias("total_revenue"),
-        F.col("quantity").alias("total_quantity"),
-        "num_invoices",
-        "num_buyers",
+    subtotals = (
+        _cube_cells(open_store(spark, source))
+        .cube(DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            money_sum("revenue").alias("total_revenue"),
+            F.sum("quantity").alias("total_quantity"),
+            invoices.alias("num_invoices"),
+            buyers.alias("num_buyers"),
+        )
     )
+    cube = subtotals.select("rolled_up", *subtotals.drop("rolled_up").columns)
     return StoredTable(spark, f"{output}/dashboard_cube").replace(cube).read()
 
 
-def _with_subtotal(
-    sales: DataFrame, keys: list[str], dimension: str, bit: int, *counts: str
-) -> DataFrame:
-    """Sum the sales and `counts` per `keys`, both by `dimension` and, marked by `bit`, over it."""
-    keys = [*keys, "rolled_up"]
-    sums = sales.groupingSets([[*keys, dimension], keys], *keys, dimension).agg(
-        F.grouping(dimension).alias("is_subtotal"),
-        *sales_totals(),
-        *[F.sum(count).alias(count) for count in counts],
+def _cube_cells(store: Store) -> DataFrame:
+    """Sales per country, genre and year, with counts that can be summed over genres and years.
+
+    The windows are small: an invoice has at most a row per genre, a buyer one per genre and year.
+    """
+    lines = track_lines(store, how="left").join(genre_names(store), "genre_id", "left")
+    per_invoice = (
+        lines.groupBy("invoice_id", "genre_name")
+        .agg(*sales_totals())
+        .withColumn("once", _once_per("invoice_id", by=["genre_name"]))
+        .join(store["invoice"], "invoice_id")
     )
-    return sums.withColumn("rolled_up", F.col("rolled_up") + bit * F.col("is_subtotal"))
+    cell = ["genre_name", "sales_year"]
+    marks = {
+        "buyers_once": _once_per("customer_id", by=cell),
+        "buyers_once_per_genre": _once_per("customer_id", "genre_name", by=["sales_year"]),
+        "buyers_once_per_year": _once_per("customer_id", "sales_year", by=["genre_name"]),
+    }
+    per_buyer = (
+        per_invoice.withColumn("sales_year", F.year("invoice_date"))
+        .groupBy("customer_id", *cell)
+        .agg(*sales_totals(), F.count("*").alias("invoices"), F.sum("once").alias("invoices_once"))
+        .withColumns(marks)
+        .join(store["store_customer"], "customer_id")
+    )
+    counts = [F.sum(name).alias(name) for name in ("invoices", "invoices_once", *marks)]
+    return per_buyer.groupBy(DIMENSIONS).agg(*sales_totals(), F.count("*").alias("buyers"), *counts)
+
+
+def _once_per(*group: str, by: list[str]) -> Column:
+    """1 on each group's first row in the order `by`, and 0 on the others."""
+    return flag(F.row_number().over(Window.partitionBy(*group).orderBy(*by)) == 1)
 
 
 def customer_profile_table(
