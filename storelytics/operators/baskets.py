@@ -70,6 +70,11 @@ class Baskets:
         """Join memberships to rows keyed by `basket`, spreading the largest baskets."""
         return lookup_join(members, lookup, "basket", "item", how, self._hot_baskets)
 
+    def narrow_and_wide(self) -> tuple[DataFrame, DataFrame]:
+        """The memberships of the baskets that fit in one block, and those of all others."""
+        members = self._members_with_blocks
+        return members.where("blocks = 1"), members.where("blocks > 1")
+
     def with_supports(self, pairs: DataFrame) -> DataFrame:
         """Add `support` and `partner_support` to rows with an `item` and a `partner`."""
         pairs = lookup_join(pairs, self.supports, "item", "partner", salting=self._hot_items)

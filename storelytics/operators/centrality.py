@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.operators.baskets import Baskets
+from storelytics.session import fits_broadcast
 from storelytics.sources.scratch import materialize_measuring
 
 MAX_STEPS = 200
@@ -59,6 +60,9 @@ def _step(baskets: Baskets, state: DataFrame, damping: float, teleport: float) -
     per_edge = F.col("guess") / F.col("strength")
     offered = baskets.join_by_item(baskets.members, state.select("item", per_edge.alias("flow")))
     pooled = offered.groupBy("basket").agg(F.sum("flow").alias("flow"))
+    if fits_broadcast(baskets.sizes):
+        # Both have one number per basket, but the planner knows only the stored table's size.
+        pooled = F.broadcast(pooled)
     received = baskets.join_by_basket(baskets.members, pooled)
     inflow = received.groupBy("item").agg(F.sum("flow").alias("flow"))
     score = teleport + damping * (F.col("flow") - F.col("support") * per_edge)

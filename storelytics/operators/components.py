@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = True
     while remaining:
         merges.append(materialize(_choose_targets(edges, seed=len(merges))))
-        edges, measured = materialize_measuring(_contract(edges, merges[-1]), edges=F.count("*"))
+        edges, measured = materialize_measuring(_relabel(edges, merges[-1]), edges=F.count("*"))
         remaining = measured["edges"] > 0
 
     labels = merges.pop()
@@ -73,7 +73,7 @@ def _luckiest_in_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch([nodes, nodes[target]], names=["node", "target"])
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _relabel(edges: DataFrame, targets: DataFrame) -> DataFrame:
     edges = lookup_join(edges, targets.toDF("one", "first"), "one", "other")
     edges = lookup_join(edges, targets.toDF("other", "second"), "other", "one")
     ends = F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other")

@@ -9,6 +9,7 @@ from storelytics.operators.baskets import Baskets
 from storelytics.operators.frames import repeat_rows
 from storelytics.operators.ranking import top_per_group, with_row_numbers
 from storelytics.operators.skew import lookup_join
+from storelytics.session import shuffle_partitions
 from storelytics.sources.scratch import materialize
 
 
@@ -18,18 +19,28 @@ def suggest(baskets: Baskets, partners: DataFrame, k: int) -> DataFrame:
     `partners` gives a few `partner`s per `item`, each with a `weight`. A candidate's score is the
     sum of its weights from the items that the basket holds; ties go to the smaller item.
     """
-    offers = F.collect_list(F.struct(F.col("partner").alias("item"), "weight")).alias("offers")
-    votes = baskets.join_by_item(baskets.members, materialize(partners.groupBy("item").agg(offers)))
-    # What a basket holds joins the votes without a weight, so one aggregation also rules it out.
-    scores = (
-        votes.select("basket", F.inline("offers"))
-        .unionByName(baskets.members, allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(F.sum("weight").alias("score"), F.every(F.isnotnull("weight")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+    # Every item also offers itself, without a weight, which is how held items are ruled out.
+    itself = baskets.supports.selectExpr("item", "item AS partner", "NULL AS weight")
+    offers = materialize(
+        partners.select(itself.columns)
+        .union(itself)
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(F.col("partner").alias("item"), "weight")).alias("offers"))
     )
-    return _best(scores, k)
+
+    def elect(votes: DataFrame) -> DataFrame:
+        scores = (
+            votes.select("basket", F.inline("offers"))
+            .groupBy("basket", "item")
+            .agg(F.sum("weight").alias("score"), F.every(F.isnotnull("weight")).alias("is_new"))
+        )
+        return _best(scores.where("is_new").drop("is_new"), k)
+
+    # A narrow basket's votes are brought together packed and need no further shuffle. Those of a
+    # wide basket are spread by candidate instead.
+    narrow, wide = (baskets.join_by_item(members, offers) for members in baskets.narrow_and_wide())
+    narrow = narrow.repartition(shuffle_partitions(narrow.sparkSession), "basket")
+    return elect(narrow).union(elect(wide))
 
 
 def fill_with_popular(baskets: Baskets, suggested: DataFrame, k: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storelytics.operators.baskets import Baskets, WorkSizes
 from storelytics.operators.centrality import shared_basket_pagerank
 from storelytics.operators.similarity import similar_baskets
+from storelytics.operators.suggestions import fill_with_popular, suggest
 from storelytics.operators.top_pairs import top_pairs
 from storelytics.reports.affinity import artist_centrality
 from tests.support import bag_of, database, rows_of, session_settings
@@ -88,6 +89,20 @@ def test_neighbour_counts(baskets):
     assert bag_of(baskets.neighbour_counts()) == Counter(expected.items())
 
 
+def test_suggestions_are_the_best_voted_new_items_and_then_the_commonest(baskets):
+    weights = {pair: n for pair, n in count_pairs(CONTENTS).items() if n >= 6}
+    support = Counter(item for items in CONTENTS.values() for item in items)
+    expected = []
+    for basket, held in CONTENTS.items():
+        votes = {new: sum(weights.get((item, new), 0) for item in held) for new in support}
+        fallback = {new: 0 if votes[new] else support[new] for new in support}
+        ranked = sorted((-votes[new], -fallback[new], new) for new in set(support) - held)
+        expected += [(basket, row[-1], place) for place, row in enumerate(ranked[:15], start=1)]
+    partners = baskets.pairs(6).withColumnRenamed("together", "weight")
+    found = fill_with_popular(baskets, suggest(baskets, partners, 15), 15)
+    assert bag_of(found.drop("score")) == Counter(expected)
+
+
 def top_named_pairs(spark, contents, names: dict, counted, k: int, leaders: int) -> list[tuple]:
     rows = [(basket, item) for basket, items in contents.items() for item in items] * 2
     return rows_of(

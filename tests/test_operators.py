@@ -103,7 +103,9 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
     star = [(1000, leaf) for leaf in range(-50, 0)] * 2
     edges = spark.createDataFrame([*chain, *star, (5000, 5000)], "a long, b long")
     expected = [(n, 0, 301) for n in range(301)] + [(n, -50, 51) for n in (1000, *range(-50, 0))]
-    assert bag_of(connected_components(edges)) == Counter([*expected, (5000, 5000, 1)])
+    # Tiny batches see only scraps of a component, so it takes many steps to merge.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag_of(connected_components(edges)) == Counter([*expected, (5000, 5000, 1)])
 
 
 def test_hierarchy_with_deep_broken_and_looping_lines(spark):
