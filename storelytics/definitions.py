@@ -40,5 +40,5 @@ def query_functions() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_definitions() -> dict[str, str]:
     """The SQL for each query that has one, by the query's name."""
-    files = sorted(_ROOT.glob("*/sql/*.sql"))
+    files = sorted(file for name in QUERY_PACKAGES for file in _ROOT.glob(f"{name}/sql/*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
