@@ -13,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from storelytics.definitions import sql_definitions
 from storelytics.sources.files import SharedPath
@@ -81,6 +81,31 @@ def without_broadcasts(spark: SparkSession):
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that is written as Parquet, such as scratch tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(executed: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles read when it was collected."""
+    leaves = executed._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
