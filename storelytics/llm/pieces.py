@@ -99,7 +99,7 @@ class _Codec:
             raise ValueError("user-defined pieces, unused ones and space suffixes aren't supported")
 
         self.normalize = SentencePieceProcessor(model_proto=model).normalize
-        self.prefix = " " * proto.normalizer_spec.add_dummy_prefix
+        self.adds_space = proto.normalizer_spec.add_dummy_prefix
         self.ids, self.byte_ids, scores, surfaces = {}, {}, {}, []
         for number, piece in enumerate(proto.pieces):
             surface = b""
@@ -149,8 +149,11 @@ class _Codec:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         data, starts = utf8_bytes(self.surfaces.take(ids))
         offsets = starts[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        spans = zip(offsets, offsets[1:])
-        return [_as_text(data[start:end]).removeprefix(self.prefix) for start, end in spans]
+        # The space that encoding puts before a text can only be part of an ordinary piece.
+        firsts = np.append(ids, self.unknown_id)[np.searchsorted(starts, offsets, "right") - 1]
+        prefixed = np.isin(firsts, list(self.ids.values())) & self.adds_space
+        spans = zip(offsets, offsets[1:], np.where(prefixed, " ", ""))
+        return [_as_text(data[start:end]).removeprefix(prefix) for start, end, prefix in spans]
 
     def _encode_stretch(self, stretch: str) -> bytes:
         ids = array("i")

@@ -5,8 +5,6 @@ The folder holds `documents`, and for some queries `labels` and `benchmark`, as
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ from storelytics.llm.simhash import simhash_groups
 QUERY_SPACING = 100
 
 
-def sql_definition(name: str) -> str:
-    """DuckDB SQL that states a query's result, or the part of it that SQL can state."""
-    return Path(__file__).with_name("sql").joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes.
 
