@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelytics.operators.baskets import Baskets
 from storelytics.session import fits_broadcast
-from storelytics.sources.scratch import materialize_measuring
+from storelytics.sources.scratch import materialize_measuring, release
 
 MAX_STEPS = 200
 
@@ -38,12 +38,14 @@ def shared_basket_pagerank(baskets: Baskets, damping: float, tolerance: float) -
     teleport = (1 - damping) / totals["nodes"]
     guess = teleport + damping * F.col("strength") / totals["strength"]
     state = nodes.withColumns({"guess": guess, "previous": guess})
-    boost, last_change = 1.0, math.inf
+    boost, last_change, last_step = 1.0, math.inf, nodes
     for _ in range(MAX_STEPS):
         state, moved = materialize_measuring(
             _step(baskets, state, damping, teleport),
             change=F.max(F.abs(F.col("score") - F.col("guess"))),
         )
+        release(last_step)
+        last_step = state
         if moved["change"] <= tolerance * teleport:
             return state.select("item", "strength", "score")
         if moved["change"] > 0.6 * last_change:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.operators.skew import lookup_join
-from storelytics.sources.scratch import materialize, materialize_measuring
+from storelytics.sources.scratch import materialize, materialize_measuring, release
 
 # Ship the task code with the job, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = True
     while remaining:
         merges.append(materialize(_choose_targets(edges, seed=len(merges))))
-        edges, measured = materialize_measuring(_relabel(edges, merges[-1]), edges=F.count("*"))
-        remaining = measured["edges"] > 0
+        fewer, measured = materialize_measuring(_relabel(edges, merges[-1]), edges=F.count("*"))
+        release(edges)
+        edges, remaining = fewer, measured["edges"] > 0
 
     labels = merges.pop()
     for earlier in reversed(merges):

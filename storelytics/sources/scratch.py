@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from storelytics.sources.files import SharedPath
 
+# The folder that `materialize` made for each scratch table.
+_FOLDERS: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -28,16 +32,25 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts until the application ends.
+    """Compute `rows` once into a scratch table that lasts until `release` or the run's end.
 
     This cuts the lineage, and gives later steps column pruning and true size statistics, so the
     planner broadcasts the table only if it really is small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = SharedPath(spark, new_folder(spark, "scratch"))
+    rows.write.parquet(folder.location)
+    folder.remove_on_exit()
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free scratch tables that nothing will read again. Anything else is left alone."""
+    for table in tables:
+        if table in _FOLDERS:
+            _FOLDERS.pop(table).remove()
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
