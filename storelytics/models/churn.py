@@ -1,4 +1,4 @@
-"""Who will stop buying, and why: logistic regressions on buying history."""
+"""Who will stop buying, and why."""
 
 from __future__ import annotations
 
@@ -8,39 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions import flag
-from storelytics.models.snapshots import buyers_at, training_buyers
+from storelytics.models.lifetimes import Lifetimes
+from storelytics.models.snapshots import buyers_at
 from storelytics.operators.frames import summary_table
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
 from storelytics.plans.sales import HOME_MARKET
-from storelytics.sources.scratch import materialize_measuring
+from storelytics.sources.scratch import materialize, materialize_measuring
 from storelytics.sources.store import Source, open_store
 
 INTERCEPT = "intercept"
+DAYS_PER_MONTH = 365.25 / 12
 
 
 def churn_prediction(spark: SparkSession, source: Source, months: int = CHURN_MONTHS) -> DataFrame:
     """Each buyer's probability of buying nothing in the last `months`, and whether they did.
 
-    The model learns from the same question asked `months` earlier. If the store is too young to
-    have seen both outcomes by then, each buyer is assumed to keep their own pace of orders.
+    It comes from the `Lifetimes` model, fitted to all invoices before that time, however short
+    that history is.
     """
     store = open_store(spark, source)
-    cutoff = fixed_cutoff(store, months)
-    usual_gap = (F.col("tenure_days") - F.col("recency_days") + 30) / F.col("orders")
-    counts = ("recency_days", "tenure_days", "orders", "quarter_orders", "year_orders")
-    features = {name: F.log1p(name) for name in counts}
-    features["overdue"] = F.log1p(F.col("recency_days") / usual_gap)
-
-    weights = _fit(training_buyers(store, cutoff, months), features, regParam=0.001)
-    if weights:
-        # Rounding hides the last digits, which depend on how the rows were partitioned.
-        terms = [round(weights[name], 6) * feature for name, feature in features.items()]
-        probability = 1 / (1 + F.exp(-sum(terms, round(weights[INTERCEPT], 6))))
-    else:
-        probability = F.exp(-F.col("orders") * months / (F.col("tenure_days") / 30 + months))
-    return buyers_at(store, cutoff).select(
-        "customer_id", _churned().alias("churned"), probability.alias("churn_probability")
-    )
+    buyers = materialize(buyers_at(store, fixed_cutoff(store, months)))
+    days = round(months * DAYS_PER_MONTH)
+    scored = Lifetimes(buyers).with_chance_of_no_order(days, "churn_probability")
+    return scored.select("customer_id", _churned().alias("churned"), "churn_probability")
 
 
 def churn_risk_factors(

@@ -11,36 +11,27 @@ from storelytics.plans.activity import dated_invoices, per_customer
 from storelytics.sources.store import Store
 
 
-def buyers_at(store: Store, moment: Column, horizon: Column | None = None) -> DataFrame:
-    """One row per customer with an invoice before `moment`.
+def buyers_at(store: Store, moment: Column) -> DataFrame:
+    """One row per customer with an invoice before `moment`, with their `country`.
 
-    `later_orders` and `later_spend` are the outcome, from `moment` until just before `horizon`.
-    All other columns use only earlier invoices, so they are safe as features.
+    `later_orders` and `later_spend` are the outcome, from `moment` on. All other columns use only
+    earlier invoices, so they are safe as features.
     """
     date = F.col("invoice_date")
-    invoices = dated_invoices(store) if horizon is None else store["invoice"].where(date < horizon)
     before = date < moment
-    in_last_quarter = before & (date >= months_before(moment, 3))
-    in_last_year = before & (date >= months_before(moment, 12))
 
     def spend(period: Column) -> Column:
         return money_sum_or_zero(F.when(period, F.col("total")))
 
-    return per_customer(
-        store,
-        invoices,
-        F.datediff(moment, F.max(F.when(before, date))).alias("recency_days"),
-        F.datediff(moment, F.min(date)).alias("tenure_days"),
-        F.count_if(before).alias("orders"),
-        F.count_if(in_last_quarter).alias("quarter_orders"),
-        F.count_if(in_last_year).alias("year_orders"),
-        spend(before).alias("spend"),
-        spend(in_last_year).alias("year_spend"),
-        F.count_if(~before).alias("later_orders"),
-        spend(~before).alias("later_spend"),
-    ).where("orders > 0")
-
-
-def training_buyers(store: Store, moment: Column, months: int) -> DataFrame:
-    """The latest snapshot whose outcome over `months` was already known at `moment`."""
-    return buyers_at(store, months_before(moment, months), horizon=moment)
+    measures = {
+        "recency_days": F.datediff(moment, F.max(F.when(before, date))),
+        "tenure_days": F.datediff(moment, F.min(date)),
+        "orders": F.count_if(before),
+        "spend": spend(before),
+        "year_spend": spend(before & (date >= months_before(moment, 12))),
+        "later_orders": F.count_if(~before),
+        "later_spend": spend(~before),
+    }
+    named = [measure.alias(name) for name, measure in measures.items()]
+    buyers = per_customer(store, dated_invoices(store), *named).where("orders > 0")
+    return buyers.select("customer_id", "country", *measures)

@@ -2,81 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.functions import flag
-from storelytics.functions.money import money
-from storelytics.models.snapshots import buyers_at, training_buyers
+from storelytics.models.lifetimes import Lifetimes
+from storelytics.models.snapshots import buyers_at
 from storelytics.plans.activity import fixed_cutoff
+from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, open_store
 
-RECENCY_BANDS_DAYS = (30, 60, 120, 240, 365)
-# A first order says little about a yearly pace, so every history counts as this much longer.
-GRACE_DAYS = 90
-# With this many orders in the last year, that year weighs as much as the whole history.
+# With this many orders, a buyer's own order value weighs as much as the store's typical one.
 CREDIBLE_ORDERS = 6
-# A segment's learned multiplier is blended with this many imaginary buyers who keep their pace.
-STEADY_BUYERS = 1
-MAX_MULTIPLIER_PERCENT = 1000
+VALUE_BANDS_PER_DOUBLING = 16
 
 
 def lifetime_value_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's predicted spend for the last twelve months, beside the actual and prior spend.
 
-    The prediction is the buyer's yearly pace of spending times a multiplier for their segment of
-    recency and frequency, learned from the year before. It minimises the absolute error, so it is
-    a typical spend: added up over buyers it falls short of the expected total.
+    The prediction is the median number of orders under the `Lifetimes` model, fitted to all earlier
+    invoices, times the buyer's order value. It aims at a small absolute error, so it is a typical
+    spend: added up over buyers it falls short of the expected total.
     """
     store = open_store(spark, source)
-    split = fixed_cutoff(store, 12)
-    multipliers = _learn_multipliers(training_buyers(store, split, 12))
-    predicted = _yearly_pace().cast("double") * F.coalesce("multiplier", F.lit(1.0))
-    # There are six recency bands and at most 64 frequency bands to broadcast.
-    return (
-        buyers_at(store, split)
-        .withColumn("segment", _segment())
-        .join(F.broadcast(multipliers), "segment", "left")
-        .select(
-            "customer_id",
-            F.col("year_spend").alias("prior_spend"),
-            F.col("later_spend").alias("actual_spend"),
-            predicted.alias("predicted_spend"),
-        )
+    buyers = materialize(buyers_at(store, fixed_cutoff(store, 12)))
+    blended_spend = F.col("spend").cast("double") + CREDIBLE_ORDERS * _typical_order_value(buyers)
+    order_value = F.greatest(blended_spend / (F.col("orders") + CREDIBLE_ORDERS), F.lit(0.0))
+    forecast = Lifetimes(buyers).with_median_orders(365, "coming_orders")
+    return forecast.select(
+        "customer_id",
+        F.col("year_spend").alias("prior_spend"),
+        F.col("later_spend").alias("actual_spend"),
+        (F.col("coming_orders") * order_value).alias("predicted_spend"),
     )
 
 
-def _segment() -> Column:
-    recency = sum(flag(F.col("recency_days") >= days) for days in RECENCY_BANDS_DAYS)
-    frequency = F.floor(F.log2(F.col("year_orders") + 1))
-    return frequency * (len(RECENCY_BANDS_DAYS) + 1) + recency
-
-
-def _yearly_pace() -> Column:
-    years = (F.col("tenure_days") + GRACE_DAYS) / 365
-    overall = F.col("spend").cast("double") / years
-    recent = F.col("year_spend").cast("double") / F.least(years, F.lit(1.0))
-    trust = F.col("year_orders") / (F.col("year_orders") + CREDIBLE_ORDERS)
-    return money(F.greatest(trust * recent + (1 - trust) * overall, F.lit(0.0)))
-
-
-def _learn_multipliers(buyers: DataFrame) -> DataFrame:
-    """Per segment, the median of later spend over pace, weighted by pace, to a whole percent.
-
-    That is the least-absolute-error fit. It is read off a histogram with a fixed number of bins.
-    """
-    achieved = F.round(100 * F.col("later_spend").cast("double") / F.col("pace"))
-    bounded = F.least(F.greatest(achieved, F.lit(0)), F.lit(MAX_MULTIPLIER_PERCENT))
-    histogram = (
-        buyers.withColumn("pace", _yearly_pace())
-        .where("pace > 0")
-        .groupBy(_segment().alias("segment"), bounded.alias("percent"))
-        .agg(F.sum("pace").alias("weight"), F.count("*").alias("buyers"))
-    )
-    segment = Window.partitionBy("segment")
-    weight_so_far = F.sum("weight").over(segment.orderBy("percent"))
-    past_half = 2 * weight_so_far >= F.sum("weight").over(segment)
-    median = F.min(F.when(F.col("past_half"), F.col("percent"))) / 100
-    blended = (median * F.sum("buyers") + STEADY_BUYERS) / (F.sum("buyers") + STEADY_BUYERS)
-    marked = histogram.withColumn("past_half", past_half)
-    return marked.groupBy("segment").agg(blended.alias("multiplier"))
+def _typical_order_value(buyers: DataFrame) -> float:
+    """The median buyer's spend per order, from a logarithmic histogram that has no ceiling."""
+    value = F.greatest(F.col("spend").cast("double") / F.col("orders"), F.lit(0.0))
+    band = F.floor(VALUE_BANDS_PER_DOUBLING * F.log2(value + 1))
+    bands = buyers.groupBy(band).agg(F.count("*").alias("buyers"), F.sum("spend"), F.sum("orders"))
+    bands = sorted(bands.collect())
+    to_pass = sum(row["buyers"] for row in bands) / 2
+    for _, count, spend, orders in bands:
+        to_pass -= count
+        if to_pass <= 0:
+            return float(spend) / orders
+    return 0.0

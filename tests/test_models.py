@@ -1,11 +1,13 @@
 """The models against brute-force fits, simple baselines and held-out outcomes."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from storelytics import StoredTable
@@ -56,6 +58,16 @@ def with_another_future(folder: str, target, months: int) -> str:
     return write_store(target, tables)
 
 
+def opened_on(folder, target, day: str) -> str:
+    """The same customers, but with no invoice before the given day."""
+    write_store(target, {})
+    since = [("invoice_date", ">=", datetime.fromisoformat(day))]
+    for name, filters in (("store_customer", None), ("invoice", since)):
+        rows = pq.read_table(folder / f"{name}.parquet", filters=filters)
+        pq.write_table(rows, target / f"{name}.parquet" / "rows.parquet")
+    return str(target)
+
+
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
     wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
@@ -119,6 +131,33 @@ def test_spend_forecast_beats_repeating_last_year(spark, sample):
     assert errors.predicted_spend < 0.95 * errors.prior_spend
 
 
+@pytest.mark.parametrize("opened", ["2022-12-01", "2023-08-01", "2023-11-01", "2023-12-10"])
+def test_churn_is_learned_from_a_short_history(spark, data_dir, tmp_path, opened):
+    young = opened_on(data_dir / "sf0.1", tmp_path, opened)
+    found, truth = by_customer(churn_prediction(spark, young)), histories(young, 3)
+    by_recency = area_under_curve(truth.recency, truth.churned)
+    assert area_under_curve(found.churn_probability, truth.churned) > by_recency
+    assert ((found.churn_probability - truth.churned) ** 2).mean() < truth.churned.var(ddof=0)
+
+
+@pytest.mark.parametrize("opened", ["2021-07-01", "2022-07-01", "2023-01-01", "2023-04-01"])
+def test_spend_is_learned_from_a_short_history(spark, data_dir, tmp_path, opened):
+    young = opened_on(data_dir / "sf0.1", tmp_path, opened)
+    found = by_customer(lifetime_value_forecast(spark, young)).astype(float)
+    errors = found.sub(found.actual_spend, axis=0).abs().mean()
+    assert errors.predicted_spend < errors.prior_spend
+
+
+def test_the_forecast_has_no_ceiling(spark, tmp_path):
+    """Buyers of three orders a day, known for one week, spend about fifty times as much."""
+    moments = [datetime(2023, 5, 24) + timedelta(hours=8 * n) for n in range(21)]
+    orders = [*product(range(100), moments), (0, datetime(2024, 5, 31))]
+    invoices = [(n, *order, None, None, None, Decimal(2)) for n, order in enumerate(orders)]
+    store = write_store(tmp_path, {"invoice": invoices, "store_customer": list(zip(range(100)))})
+    found = by_customer(lifetime_value_forecast(spark, store)).astype(float)
+    assert (found.predicted_spend / found.prior_spend).between(35, 70).all()
+
+
 def test_segments_are_a_settled_clustering_of_tastes(spark, any_store, tmp_path):
     lines = database(any_store).sql(
         """SELECT customer_id, genre_id FROM invoice_line
