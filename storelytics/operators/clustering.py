@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Ship the task code with the job, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_STEPS = 100
+MAX_STEPS = 1000
 Means = dict[int, np.ndarray]
 
 
@@ -32,9 +32,9 @@ def refine_clusters(points: DataFrame, dimensions: int, settled_share: float = 0
     for _ in range(MAX_STEPS):
         next_means, settled = _measure(_assign(points, dimensions, deciding, means), dimensions)
         if settled >= settled_share:
-            break
+            return _assign(points, dimensions, deciding, means).drop("nearest")
         deciding, means = means, next_means
-    return _assign(points, dimensions, deciding, means).drop("nearest")
+    raise RuntimeError(f"k-means did not settle in {MAX_STEPS} steps")
 
 
 def _assign(points: DataFrame, dimensions: int, deciding: Means, means: Means) -> DataFrame:
