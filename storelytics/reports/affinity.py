@@ -6,7 +6,6 @@ count once, prices play no part, and every basket counts in full, however large.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from storelytics.operators.baskets import Baskets
 from storelytics.operators.centrality import shared_basket_pagerank
 from storelytics.operators.components import connected_components
 from storelytics.operators.frames import concurrently
+from storelytics.operators.itemsets import frequent_sets
 from storelytics.operators.similarity import similar_baskets
 from storelytics.operators.suggestions import suggest
 from storelytics.operators.top_pairs import top_pairs
@@ -98,7 +98,7 @@ def genre_bundles(
 ) -> DataFrame:
     """Every set of two or more genre names that `min_percent` of the buyers bought all of.
 
-    A basket is no longer than the list of genres, so Spark ML's FP-growth can take them whole.
+    Buyers of exactly the same genres are merged into one row before the sets are searched.
     """
     store = open_store(spark, source)
     baskets, measured = materialize_measuring(
@@ -107,21 +107,19 @@ def genre_bundles(
         .distinct()
         .join(genre_names(store).where(F.isnotnull("genre_name")), "genre_id")
         .groupBy("customer_id")
-        .agg(F.collect_set("genre_name").alias("items"))
+        .agg(F.sort_array(F.collect_set("genre_name")).alias("items"))
         .join(store["store_customer"], "customer_id", "left_semi")
-        .select("items"),
-        buyers=F.count("*"),
+        .groupBy("items")
+        .count(),
+        buyers=F.sum("count"),
     )
-    buyers = measured["buyers"]
-    needed = max(min_buyers, -(-buyers * min_percent // 100))
-    # Half a buyer of leeway keeps floating point away from the threshold.
-    support = min(1.0, (needed - 0.5) / max(buyers, 1))
-    itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return itemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("genres"),
+    buyers = measured["buyers"] or 0
+    bundles = frequent_sets(baskets, max(min_buyers, -(-buyers * min_percent // 100)))
+    return bundles.where(F.size("items") > 1).select(
+        F.col("items").alias("genres"),
         F.size("items").alias("bundle_size"),
-        F.col("freq").alias("buyers"),
-        share("freq", F.lit(buyers)).alias("support_percent"),
+        F.col("count").alias("buyers"),
+        share("count", F.lit(buyers)).alias("support_percent"),
     )
 
 
