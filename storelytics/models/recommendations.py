@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.functions import or_zero
-from storelytics.operators.baskets import Baskets
+from storelytics.functions import flag
+from storelytics.operators.baskets import Baskets, appeal
 from storelytics.operators.suggestions import fill_with_popular, suggest
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
 from storelytics.plans.sales import checked_purchases
+from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, open_store
 
 # How strongly a candidate's own popularity is discounted: 0 not at all, 1 fully.
-POPULARITY_DISCOUNT = 0.3
-# Weights are whole numbers, so that scores and ties don't depend on the order of addition.
-WEIGHT_SCALE = 10**9
+POPULARITY_DISCOUNT = 0.15
 
 
 def album_recommendations(
@@ -27,27 +26,26 @@ def album_recommendations(
 ) -> DataFrame:
     """`k` new albums per customer as of `months` ago, and whether they bought each one since.
 
-    Every owned album votes for its nearest `neighbours` with the share of its owners who also own
-    them, discounted by their popularity (Deshpande and Karypis, 2004). The neighbours are exact,
-    out of all albums. Candidates without a vote follow in the order of their number of owners.
+    Every owned album votes for other albums with the share of its owners who also own them,
+    discounted by their popularity (Deshpande and Karypis, 2004). It casts its `neighbours` heaviest
+    votes, found exactly among all albums. Candidates without a vote follow in the order of their
+    number of owners.
     """
     store = open_store(spark, source)
-    cutoff = fixed_cutoff(store, months)
-    bought = checked_purchases(store, "album")
-    owned = Baskets(bought.where(F.col("invoice_date") < cutoff), "customer_id", "album_id")
-
-    likelihood = F.col("together") / F.col("support")
-    weight = F.ceil(WEIGHT_SCALE * likelihood / F.pow("partner_support", POPULARITY_DISCOUNT))
-    votes = owned.with_supports(owned.top_partners(neighbours)).withColumn("weight", weight)
-    picks = fill_with_popular(owned, suggest(owned, votes, k), k).selectExpr(
-        "basket AS customer_id", "place AS pick_rank", "item AS album_id"
+    is_earlier = F.col("invoice_date") < fixed_cutoff(store, months)
+    bought = materialize(
+        checked_purchases(store, "album")
+        .groupBy("customer_id", "album_id")
+        .agg(F.bool_or(is_earlier).alias("earlier"), F.bool_or(~is_earlier).alias("later"))
     )
+    owned = Baskets(bought.where("earlier"), "customer_id", "album_id")
 
-    later = (
-        bought.where(F.col("invoice_date") >= cutoff)
-        .select("customer_id", "album_id", F.lit(1).alias("bought_later"))
-        .distinct()
-    )
-    return picks.join(later, ["customer_id", "album_id"], "left").select(
-        *picks.columns, or_zero("bought_later").alias("bought_later")
+    votes = owned.with_supports(owned.top_partners(neighbours, discount=POPULARITY_DISCOUNT))
+    likelihood = F.col("together") / F.col("support")
+    # Weights are whole numbers, so that scores and ties don't depend on the order of addition.
+    weight = F.ceil(likelihood * appeal("partner_support", POPULARITY_DISCOUNT))
+    picks = fill_with_popular(owned, suggest(owned, votes.withColumn("weight", weight), k), k)
+    picks = picks.selectExpr("basket AS customer_id", "place AS pick_rank", "item AS album_id")
+    return picks.join(bought.where("later"), ["customer_id", "album_id"], "left").select(
+        *picks.columns, flag(F.col("later")).alias("bought_later")
     )

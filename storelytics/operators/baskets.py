@@ -25,6 +25,11 @@ from storelytics.session import shuffle_partitions
 from storelytics.sources.scratch import materialize, materialize_measuring
 
 
+def appeal(support: str, discount: float) -> Column:
+    """A whole number in proportion to an item's support to the power of `-discount`."""
+    return F.ceil(2**30 / F.pow(support, discount)).cast("int")
+
+
 @dataclass(frozen=True)
 class WorkSizes:
     """How the work is cut up. Results don't depend on these.
@@ -86,16 +91,24 @@ class Baskets:
         # Fewer than min_count giants can't make a pair qualify, so these need no expanding.
         return count_partners(self._stripes(min_count, self._giants[: min_count - 1]), min_count)
 
-    def top_partners(self, k: int, min_count: int = 1) -> DataFrame:
-        """Each item's `k` most frequent partners, with their `place`; ties go to the smaller."""
-        pairs = count_partners(self._stripes(min_count, self._giants), min_count, k)
+    def top_partners(self, k: int, min_count: int = 1, discount: float = 0.0) -> DataFrame:
+        """Each item's `k` most frequent partners, with their `place`; ties go to the smaller.
+
+        With a `discount`, partners rank by their frequency times their `appeal`.
+        """
+        pairs = count_partners(self._stripes(min_count, self._giants, discount), min_count, k)
         if len(self._giants) >= min_count:
             pairs = (
-                pairs.unionByName(self._best_partners_in_giants(k, min_count))
+                pairs.unionByName(self._best_partners_in_giants(k, min_count, discount))
                 .groupBy("item", "partner")
                 .agg(F.max("together").alias("together"))
             )
-        return top_per_group(pairs, "item", [F.desc("together"), "partner"], k)
+        ranked, strength = pairs, F.col("together")
+        if discount:
+            ranked = self.with_supports(pairs)
+            strength = strength.cast("decimal(20)") * appeal("partner_support", discount)
+        best = top_per_group(ranked, "item", [strength.desc(), "partner"], k)
+        return best.select(*pairs.columns, "place")
 
     def neighbour_counts(self) -> DataFrame:
         """Each `item` that shares a basket with another, and its number of such `neighbours`."""
@@ -152,30 +165,30 @@ class Baskets:
             )
         )
 
-    def _stripes(self, min_count: int, set_aside: list) -> DataFrame:
+    def _stripes(self, min_count: int, set_aside: list, discount: float = 0.0) -> DataFrame:
         """The stripes of all baskets but `set_aside`, over the items that can reach `min_count`."""
         members = self._members_with_blocks.where(~F.col("basket").isin(set_aside))
         members = self.join_by_item(members, self._items.where(F.col("support") >= min_count))
         mask = F.col("mask").bitwiseAND(2 ** len(set_aside) - 1).cast("short").alias("mask")
+        entry, carried = ["item", mask, "slices"], {"partners": F.col("entries.item")}
+        if set_aside:
+            carried["masks"] = F.col("entries.mask")
+        if discount:
+            entry.append(appeal("support", discount).alias("appeal"))
+            carried["appeals"] = F.col("entries.appeal")
+
         block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
-        tiles = members.groupBy("basket", block).agg(
-            F.collect_list(F.struct("item", mask, "slices")).alias("entries")
+        blocks = members.groupBy("basket", "blocks", block).agg(
+            F.collect_list(F.struct(*entry)).alias("entries")
         )
+        tiles = blocks.where("blocks = 1 AND size(entries) > 1").withColumn("own", F.col("entries"))
         if self._wide_count > len(set_aside):
-            # Each block of a wide basket meets each of its blocks, and these tiles are dealt out.
-            tiles = tiles.join(tiles.toDF("basket", "own_block", "own"), "basket").repartition(
-                shuffle_partitions(tiles.sparkSession), "basket", "block", "own_block"
-            )
-        else:
-            tiles = tiles.where(F.size("entries") > 1).withColumn("own", F.col("entries"))
-        stripes = tiles.select(
-            F.xxhash64("basket", "block").alias("slice"),
-            F.col("entries.item").alias("partners"),
-            F.col("entries.mask").alias("masks"),
-            "own",
-        ).select("slice", "partners", "masks", F.inline("own"))
-        stripes = stripes.withColumn("slice", F.pmod("slice", "slices"))
-        return stripes if set_aside else stripes.drop("masks")
+            tiles = tiles.unionByName(_block_pairs(blocks.where("blocks > 1")))
+        stripes = tiles.withColumns(carried).select(
+            F.xxhash64("basket", "block").alias("slice"), *carried, "own"
+        )
+        stripes = stripes.select("slice", *carried, F.inline("own"))
+        return stripes.withColumn("slice", F.pmod("slice", "slices"))
 
     def _for_each_mask(self, rows: DataFrame, min_count: int) -> DataFrame:
         """Offer rows that have a `mask` to every mask that is in `min_count` giants `together`."""
@@ -187,14 +200,31 @@ class Baskets:
             .where(F.col("together") >= min_count)
         )
 
-    def _best_partners_in_giants(self, k: int, min_count: int) -> DataFrame:
+    def _best_partners_in_giants(self, k: int, min_count: int, discount: float) -> DataFrame:
         """The partners that could make an item's top `k` on shared giants alone.
 
-        Items with the same mask tie, so only the smallest `k` of them and a stand-in for the item
-        itself matter. That leaves at most k + 1 rows for each of the 255 masks to broadcast.
+        Items with the same mask rank alike for all, so only the first `k` of them and a stand-in
+        for the item itself matter. That leaves at most k + 1 rows per mask to broadcast.
         """
-        smallest = top_per_group(self._items.where("mask != 0"), "mask", ["item"], k + 1)
-        offers = self._for_each_mask(smallest.selectExpr("mask", "item AS partner"), min_count)
-        best = top_per_group(offers, "mask", [F.desc("together"), "partner"], k + 1)
+        items = self._items.where("mask != 0").select(
+            "mask", F.col("item").alias("partner"), appeal("support", discount).alias("appeal")
+        )
+        firsts = top_per_group(items, "mask", [F.desc("appeal"), "partner"], k + 1).drop("place")
+        strength = F.col("together").cast("long") * F.col("appeal")
+        offers = self._for_each_mask(firsts, min_count)
+        best = top_per_group(offers, "mask", [strength.desc(), "partner"], k + 1)
         pairs = self._items.join(F.broadcast(best), "mask").where("item != partner")
         return pairs.select("item", "partner", "together")
+
+
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """The `entries` of each block of a wide basket beside each of that basket's blocks, as `own`.
+
+    Both sides are copied before the join, so each pair of blocks is a key of its own.
+    """
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile, tasks = ["basket", "block", "own_block"], shuffle_partitions(blocks.sparkSession)
+    own = blocks.withColumnsRenamed({"block": "own_block", "entries": "own"})
+    own = own.withColumn("block", each_block).drop("blocks").repartition(tasks, *tile)
+    partners = blocks.withColumn("own_block", each_block).repartition(tasks, *tile)
+    return partners.join(own, tile).drop("own_block")

@@ -7,7 +7,7 @@ slices, whose partial counts Spark adds up afterwards.
 
 Stripes have the columns `item`, `slice`, `slices` and `partners`, and the bit sets `mask` and
 `masks`, which say in which set-aside baskets the item and each partner lie; `masks` is left
-out if none are set aside.
+out if none are set aside. If they have `appeals`, these weigh the partners' counts when ranking.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def count_partners(stripes: DataFrame, min_count: int, k: int | None = None) ->
             together = tally.counted + tally.set_aside
             wanted = together >= min_count
             if k is not None:
-                wanted &= tally.places(together) < k
+                wanted &= tally.places(wanted * together * tally.appeal) < k
             yield tally.emit(wanted | tally.partial, tally.counted, tally.set_aside)
 
     return (
@@ -110,9 +110,10 @@ class _Tally:
         self._partners = encoded.dictionary.take(ascending)
         codes = np.argsort(ascending.to_numpy())[encoded.indices.to_numpy()]
         width = len(self._partners)
-        masks = np.zeros(width, np.int16)
-        if "masks" in stripes.column_names:
-            masks[codes] = pc.list_flatten(stripes["masks"]).to_numpy()
+        masks, appeals = np.zeros(width, np.int16), np.ones(width, np.int64)
+        for name, by_partner in (("masks", masks), ("appeals", appeals)):
+            if name in stripes.column_names:
+                by_partner[codes] = pc.list_flatten(stripes[name]).to_numpy()
 
         lengths = pc.list_value_length(stripes["partners"]).to_numpy()
         cells = np.repeat((np.cumsum(starts) - 1) * width, lengths) + codes
@@ -123,6 +124,7 @@ class _Tally:
         self.slice, self._codes, self.counted = slices[others], codes[others], counts[others]
         in_both = heads["mask"].to_numpy()[self.slice] & masks[self._codes]
         self.set_aside = np.bitwise_count(in_both).astype(np.int64)
+        self.appeal = appeals[self._codes]
         self.partial = (heads["slices"].to_numpy() > 1)[self.slice]
 
     def places(self, score: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Co-purchase counting against brute force, with the work cut small enough to use every path."""
 
+import math
 import random
+import re
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -10,11 +12,20 @@ from pyspark.sql import functions as F
 
 from storelytics.operators.baskets import Baskets, WorkSizes
 from storelytics.operators.centrality import shared_basket_pagerank
+from storelytics.operators.itemsets import frequent_sets
 from storelytics.operators.similarity import similar_baskets
 from storelytics.operators.suggestions import fill_with_popular, suggest
 from storelytics.operators.top_pairs import top_pairs
-from storelytics.reports.affinity import artist_centrality
-from tests.support import bag_of, database, rows_of, session_settings
+from storelytics.reports.affinity import artist_centrality, genre_bundles
+from tests.stores import write_store
+from tests.support import (
+    bag_of,
+    database,
+    plan_of,
+    rows_of,
+    session_settings,
+    without_broadcasts,
+)
 
 WORK_SIZES = {
     "defaults": WorkSizes(),
@@ -84,6 +95,53 @@ def test_top_partners(baskets, k, min_count):
     assert bag_of(baskets.top_partners(k, min_count)) == Counter(expected)
 
 
+def test_top_partners_rank_by_their_discounted_weight(baskets):
+    support = Counter(item for items in CONTENTS.values() for item in items)
+    weighed = [
+        (-n * math.ceil(2**30 / support[partner] ** 0.9), partner, item, n)
+        for (item, partner), n in count_pairs(CONTENTS).items()
+    ]
+    expected, places = [], Counter()
+    for _, partner, item, n in sorted(weighed):
+        places[item] += 1
+        expected += [(item, partner, n, places[item])] * (places[item] <= 3)
+    assert bag_of(baskets.top_partners(3, discount=0.9)) == Counter(expected)
+
+
+def test_many_wide_baskets_are_joined_tile_by_tile(spark):
+    rng = random.Random(4)
+    contents = CONTENTS | {100 + n: set(rng.sample(range(90), 40)) for n in range(12)}
+    with without_broadcasts(spark):
+        pairs = as_baskets(spark, contents, WorkSizes(block_items=10)).pairs(2)
+        joins = re.findall(r"Left keys \[\d\]: (.*)\n.*\nJoin type: Inner", plan_of(pairs))
+        assert bag_of(pairs) == Counter((*p, n) for p, n in count_pairs(contents).items() if n > 1)
+    on_baskets = [re.findall(r"(\w+)#", keys) for keys in joins if "basket" in keys]
+    assert [keys for keys in on_baskets if "_salt" not in keys] == [["basket", "block", "own_block"]]
+
+
+def test_frequent_sets_of_every_size_are_found(spark):
+    rng = random.Random(5)
+    held = [sorted(rng.sample("abcdefg", rng.randint(0, 4))) for _ in range(80)]
+    rows = [(items, 1) for items in held] + [(list("abcdef"), 4)]
+    counts = Counter()
+    for items, count in rows:
+        counts.update({some: count for n in range(1, 8) for some in combinations(items, n)})
+    found = frequent_sets(spark.createDataFrame(rows, "items array<string>, count long"), 4)
+    assert dict(rows_of(found)) == {some: count for some, count in counts.items() if count >= 4}
+
+
+@pytest.mark.parametrize("buyers, bundles", [(60, [(("A", "B"), 2, 3, 5)]), (61, [])])
+def test_a_bundle_needs_fully_five_percent(spark, tmp_path, buyers, bundles):
+    tables = {
+        "store_customer": [(n,) for n in range(buyers)],
+        "invoice": [(n, n) for n in range(buyers)],
+        "invoice_line": [(n, n % buyers, n // buyers) for n in range(buyers + 3)],
+        "track": [(0, "", None, 0), (1, "", None, 1)],
+        "genre": [(0, "A"), (1, "B")],
+    }
+    assert rows_of(genre_bundles(spark, write_store(tmp_path, tables))) == bundles
+
+
 def test_neighbour_counts(baskets):
     expected = Counter(item for item, _ in count_pairs(CONTENTS))
     assert bag_of(baskets.neighbour_counts()) == Counter(expected.items())
