@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType
 
 from storelytics.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
+# The sample is at least this large, and large enough to fill every partition with hundreds of rows.
 SAMPLE_BYTES = 4 << 20
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MAX_HOT_KEYS = 500
 # A slice is this fraction of an average partition, and a key is hot if it fills half of one.
 SLICES_PER_PARTITION = 8
@@ -24,13 +26,22 @@ SLICES_PER_PARTITION = 8
 Salting = dict[object, int]
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> list[Salting]:
-    """The salting that each key column calls for, from a fixed-size sketch of a sample."""
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(rows), 1))
-    sketches = [F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)) for key in keys]
+def hot_keys(rows: DataFrame, *keys: str, size: int | None = None) -> list[Salting]:
+    """The salting that each key column calls for, from a bounded sketch of a sample.
+
+    Give the rows' `size` in bytes where the planner's estimate is known to be far off.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    wanted = max(SAMPLE_BYTES, SAMPLE_BYTES_PER_PARTITION * partitions)
+    fraction = min(1.0, wanted / max(size or estimated_bytes(rows), 1))
+    # The sketch's counts are off by a few rows per counter, which must be little of a partition.
+    counters = F.lit(min(max(32 * partitions, 10_000), 1_000_000))
+    sketches = [
+        F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), counters) for key in keys
+    ]
     sample = rows.select(*keys).sample(fraction, seed=0)
     sampled, *commonest = sample.agg(F.count("*"), *sketches).first()
-    partition = sampled / shuffle_partitions(rows.sparkSession)
+    partition = sampled / partitions
     return [
         {
             value: math.ceil(SLICES_PER_PARTITION * count / partition)

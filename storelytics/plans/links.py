@@ -30,7 +30,8 @@ def follow(
         return children.join(parents, link.column, how)
     if link not in store.derived:
         siblings = [other for other in LINKS if other.child == link.child]
-        found = hot_keys(store.excerpt(link.child), *[other.column for other in siblings])
+        excerpt, size = store.excerpt(link.child)
+        found = hot_keys(excerpt, *[other.column for other in siblings], size=size)
         store.derived.update(zip(siblings, found))
     spread_by = spread_by or key_of(link.child)
     return lookup_join(children, parents, link.column, spread_by, how, store.derived[link])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import copy
 import os
+import re
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager, suppress
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,18 +58,22 @@ class Store:
         """A table with a column added later, which reads null wherever it isn't stored."""
         return self._load(name, StructType([*SCHEMAS[name], column]))
 
-    def excerpt(self, name: str) -> DataFrame:
-        """A part of a table that is cheap to read and typical enough to tune a plan on.
+    def excerpt(self, name: str) -> tuple[DataFrame, int]:
+        """A part of a table that is cheap to read and typical enough to tune on, and its bytes.
 
         It is a pseudo-random choice of whole files, so Spark skips the others without opening
         them. A table that is small or doesn't consist of files is returned whole.
         """
-        table = self[name]
-        share = EXCERPT_BYTES / max(estimated_bytes(table), 1)
-        if share < 1:
+        table, size = self[name], estimated_bytes(self[name])
+        if size > EXCERPT_BYTES:
             with suppress(AnalysisException):
-                return table.where(F.hash("_metadata.file_path") / 2**32 + 0.5 < share)
-        return table
+                chosen = F.hash("_metadata.file_path") / 2**32 + 0.5 < EXCERPT_BYTES / size
+                return table.where(chosen), EXCERPT_BYTES
+        return table, size
+
+    def files_of(self, name: str) -> list[str]:
+        """The Parquet files that hold exactly the table's rows, if it is stored that way."""
+        return []
 
     def copy(self) -> Store:
         """The same tables, with nothing derived from them yet."""
@@ -106,9 +112,31 @@ class _ParquetStore(Store):
         super().__init__(spark, lambda name: spark.read.parquet(table_path(folder, name)))
         self._folder = folder
 
+    def files_of(self, name: str) -> list[str]:
+        paths = [unquote(uri) for uri in self[name].inputFiles()]
+        # In a partitioned table, the names of the folders hold part of each row.
+        return [] if any("=" in path for path in paths) else paths
+
     def _load(self, name: str, schema: StructType) -> DataFrame:
         with reading(name):
-            return self.spark.read.schema(schema).parquet(table_path(self._folder, name))
+            table = self.spark.read.schema(schema).parquet(table_path(self._folder, name))
+        # The scan refuses a wrong type by itself, but would read a missing column as null.
+        stored = _columns_in_first_file(table)
+        if stored is not None and not stored >= {column.lower() for column in SCHEMAS[name].names}:
+            self._read_checked(name)
+        return table
+
+
+def _columns_in_first_file(table: DataFrame) -> set[str] | None:
+    """The lower-cased column names in one Parquet footer, read without a job. None without files."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    columns = footer.getFileMetaData().getSchema().getColumns().toString()
+    return set(re.findall(r"\[(\w+)\]", columns.lower()))
 
 
 Source = Store | str | os.PathLike
