@@ -11,6 +11,7 @@ import dataclasses
 import json
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from storelytics.session import estimated_bytes
 from storelytics.sources.files import SharedPath
+from storelytics.sources.ranges import ranges_around
 
 # Upserts and appends write only their own rows. This many are then combined, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
@@ -46,10 +48,14 @@ class StoredTable:
 
     The write methods take notes as keywords and publish them together with the rows. A job that
     notes which batch it has applied can therefore tell after a restart whether to apply it again.
+
+    With `ordered_by`, Spark partitions each write by ranges of these columns and sorts it, so that
+    a filter on the first of them reads little more than it returns.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, ordered_by: Sequence[str] = ()):
         self.spark = spark
+        self._order = ordered_by
         self._root = SharedPath(spark, location)
         self._version = self._latest_version()
         self._own_folders_last_used: dict[str, float] = {}
@@ -78,8 +84,9 @@ class StoredTable:
         return self._with_changes(self._version.changes, self._version.key)
 
     def read_matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows whose `key` occurs in `rows`. Few `rows` spare the table a shuffle."""
-        return self.read().join(rows.select(key), key, "left_semi")
+        """The stored rows whose integer `key` occurs in `rows`, read from the ranges around it."""
+        nearby = self.read().where(ranges_around(rows, key))
+        return nearby.join(rows.select(key).distinct(), key, "left_semi")
 
     def replace(self, rows: DataFrame, **notes) -> StoredTable:
         """Make `rows` the table's whole content."""
@@ -148,15 +155,14 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*self._paths(folders))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self._root.location}/{folder}" for folder in folders]
 
     def _write_folder(self, rows: DataFrame) -> str:
         folder = f"v{self._version.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self._write(rows, *self._paths([folder]))
+        if self._order:
+            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        rows.write.parquet(*self._paths([folder]))
         self._own_folders_last_used[folder] = time.monotonic()
         return folder
 

@@ -1,7 +1,7 @@
 """Customer tables kept current from arriving invoices and profile edits.
 
-The stored table is itself the state. Each batch is first reduced per customer, with a map-side
-step that streaming state operators lack, so a hot account costs no more than any other.
+Each batch is first reduced per customer on the map side, so a hot account costs no more than any
+other.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from storelytics.functions import flag
 from storelytics.functions.dates import day_number
 from storelytics.functions.money import money_sum
-from storelytics.operators.ranking import top_per_group
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Store
@@ -33,7 +32,7 @@ def stream_buying_spells(
     spell or join two, so each batch rewrites the spells of the customers that it touches.
     """
     output = output or new_folder(spark, "spells")
-    table = StoredTable(spark, f"{output}/spells")
+    table = StoredTable(spark, f"{output}/spells", ordered_by=["customer_id"])
     invoices = (
         read_stream(spark, source, "invoice", pace)
         .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
@@ -51,7 +50,7 @@ def stream_buying_spells(
         # leaves a customer no more rows than the calendar has periods.
         pieces = _combine(batch, F.floor(day_number("spell_start") / max_gap_days))
         if table.exists:
-            pieces = pieces.unionByName(table.read_matching(pieces, "customer_id"))
+            pieces = pieces.unionByName(table.read_matching(batch, "customer_id"))
         table.upsert(_join_up(pieces, max_gap_days), "customer_id", batch=number)
 
     return maintain(table, invoices, merge, output, pace)
@@ -84,28 +83,26 @@ def stream_customer_upsert(
 ) -> DataFrame:
     """Keep the repaired customers in `<output>/customers` current with edits and sign-ups.
 
-    The edit with the latest time wins, then the highest id; an undated edit is the earliest. Each
-    row remembers the edit it came from, so one that arrives late can't overwrite a newer one.
-    Edits that name no customer go to `<output>/quarantine`.
+    The edit with the latest time wins, then the highest id; an undated edit is the earliest. Spark
+    keeps each customer's winner as keyed state, so one that arrives late can't overwrite a newer
+    one and the stored table is never read. Edits that name no customer go to `<output>/quarantine`.
     """
     output = output or new_folder(spark, "customer-edits")
-    unedited = Store.from_folder(spark, source)["store_customer"].selectExpr(
-        "*", "CAST(NULL AS BIGINT) AS edit_id", "CAST(NULL AS TIMESTAMP_NTZ) AS edited_at"
-    )
+    unedited = Store.from_folder(spark, source)["store_customer"]
+    unedited = unedited.withColumn("last_edit_id", F.lit(None).cast("bigint"))
     table = StoredTable(spark, f"{output}/customers")
     table.create_if_absent(unedited.fillna(CUSTOMER_DEFAULTS))
     quarantine = StoredTable(spark, f"{output}/quarantine")
-    recency = F.struct("edited_at", "edit_id")
-
-    def merge(edits: DataFrame, number: int) -> None:
-        quarantine.upsert(edits.where(F.isnull("customer_id")).distinct(), "edit_id")
-        addressed = edits.where(F.isnotnull("customer_id"))
-        latest = top_per_group(addressed, "customer_id", [recency.desc()], 1)
-        stored = table.read_matching(latest, "customer_id").withColumn("applied", recency)
-        compared = latest.join(stored.select("customer_id", "applied"), "customer_id", "left")
-        winners = compared.where(F.isnull("applied") | (recency > F.col("applied")))
-        table.upsert(winners.fillna(CUSTOMER_DEFAULTS), "customer_id", batch=number)
 
     edits = read_stream(spark, source, "customer_edit", pace)
-    customers = maintain(table, edits, merge, output, pace)
-    return customers.drop("edited_at").withColumnRenamed("edit_id", "last_edit_id")
+    recency = ["edited_at", "edit_id"]
+    edit = F.struct(*recency, *edits.drop(*recency).columns)
+    stray_id = F.when(F.isnull("customer_id"), F.col("edit_id"))
+    winners = edits.groupBy("customer_id", stray_id).agg(F.max(edit).alias("edit"))
+
+    def merge(changed: DataFrame, number: int) -> None:
+        quarantine.upsert(changed.where(F.isnull("customer_id")), "edit_id")
+        records = changed.where(F.isnotnull("customer_id")).fillna(CUSTOMER_DEFAULTS)
+        table.upsert(records.withColumnRenamed("edit_id", "last_edit_id"), "customer_id", batch=number)
+
+    return maintain(table, winners.select("edit.*").select(edits.columns), merge, output, pace)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue
 from storelytics.operators.skew import lookup_join, salting_for
+from storelytics.sources.ranges import ranges_around
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.tables import StoredTable
 from storelytics.streaming.runner import Pace, cached, lacks_batch, maintain, read_stream
@@ -23,12 +24,15 @@ def stream_invoice_line_match(
     """Append each line to `<output>/sales`, once, when both it and its invoice have arrived.
 
     Either may come first, by any margin. A stream-to-stream join would therefore have to keep every
-    line in its state for ever, and couldn't split a huge invoice. Instead the headers seen so far
-    are kept in `<output>/invoices`, and only the lines that still lack one in `<output>/waiting`.
+    line in its state for ever, and couldn't split a huge invoice. Instead the headers are appended
+    to `<output>/invoices`, and the lines that came before theirs to `<output>/early_lines`. All
+    three tables are ordered by invoice, and a batch reads only the ranges of ids that occur in it.
     """
     output = output or new_folder(spark, "line-match")
-    invoices, sales, waiting = (
-        StoredTable(spark, f"{output}/{name}") for name in ("invoices", "sales", "waiting")
+    invoices = StoredTable(spark, f"{output}/invoices", ordered_by=["invoice_id"])
+    sales, early = (
+        StoredTable(spark, f"{output}/{name}", ordered_by=["invoice_id", LINE_ID])
+        for name in ("sales", "early_lines")
     )
     headers = read_stream(spark, source, "invoice", pace).select("invoice_id", *HEADER)
     lines = read_stream(spark, source, "invoice_line", pace).withColumn("revenue", line_revenue())
@@ -39,24 +43,23 @@ def stream_invoice_line_match(
         if lacks_batch(invoices, number):
             invoices.append(batch.where(~is_line).select(headers.columns), batch=number)
 
-        # Every new match involves this batch, so its ids bound what must be read of the history.
-        low, high = batch.agg(F.min("invoice_id"), F.max("invoice_id")).first()
-        in_range = F.col("invoice_id").between(F.lit(low), F.lit(high))
-        known = invoices.read().where(in_range).withColumn("is_matched", F.lit(True))
+        nearby = ranges_around(batch, "invoice_id")
+        known = invoices.read().where(nearby).withColumn("is_matched", F.lit(True))
         unmatched = batch.where(is_line).select(LINE)
-        if waiting.exists:
-            unmatched = unmatched.unionByName(waiting.read())
+        if early.exists:
+            unmatched = unmatched.unionByName(early.read().where(nearby))
         hot = salting_for(unmatched, known, "invoice_id")
         joined = lookup_join(unmatched.distinct(), known, "invoice_id", LINE_ID, "left", hot)
 
+        def append_new(table: StoredTable, rows: DataFrame) -> None:
+            if table.exists:
+                rows = rows.join(table.read().where(nearby), LINE_ID, "left_anti")
+            if lacks_batch(table, number):
+                table.append(rows, batch=number)
+
         with cached(joined):
-            if lacks_batch(sales, number):
-                matched = joined.where("is_matched").select(SALE)
-                if sales.exists:
-                    repeats = sales.read().where(in_range).join(matched, LINE_ID, "left_semi")
-                    matched = matched.join(repeats, LINE_ID, "left_anti")
-                sales.append(matched, batch=number)
-            waiting.replace(joined.where(F.isnull("is_matched")).select(LINE), batch=number)
-
-    maintain(waiting, arrivals.where(F.isnotnull("invoice_id")), merge, output, pace)
+            append_new(sales, joined.where("is_matched").select(SALE))
+            append_new(early, joined.where(F.isnull("is_matched")).select(LINE))
+
+    maintain(early, arrivals.where(F.isnotnull("invoice_id")), merge, output, pace)
     return sales.read()

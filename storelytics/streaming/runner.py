@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.sources.files import SharedPath
@@ -51,21 +50,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
         return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
-def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
-    """Each `key` once, however late it is repeated, for rows that are equal if their keys are.
-
-    Streaming deduplication has no map-side step, so copies that were read together are dropped
-    first. Otherwise a flood of copies of one row would all be shuffled to one task.
-    """
-
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates([key])
-
-
 def maintain(
     table: StoredTable,
     stream: DataFrame,

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue, money_sum
+from storelytics.operators.frames import concurrently
+from storelytics.operators.skew import lookup_join
 from storelytics.plans.catalog import tracks_with
-from storelytics.plans.links import follow
 from storelytics.plans.sales import HOME_MARKET, market_invoices
 from storelytics.reports.products import rank_genres
-from storelytics.sources.schemas import LINE_INVOICE
-from storelytics.sources.scratch import new_folder
+from storelytics.sources.ranges import ranges_around
+from storelytics.sources.scratch import materialize, new_folder
 from storelytics.sources.store import Store
 from storelytics.sources.tables import StoredTable
-from storelytics.streaming.runner import Pace, first_deliveries, maintain, read_stream
+from storelytics.streaming.runner import Pace, lacks_batch, maintain, read_stream
+
+LINE_ID = "invoice_line_id"
 
 
 def stream_daily_revenue(
@@ -49,14 +54,21 @@ def stream_market_genre_sales(
 ) -> DataFrame:
     """Keep a market's genre ranking in `<output>/genre_ranking`, counting each line id once.
 
-    Lines are the stream and all other tables are static. Lines from outside the market are dropped
-    before deduplication, so the state holds only the market's line ids.
+    Lines are the stream. The other tables are static, so the market's invoices and the tracks'
+    genres are worked out once per run. The lines that count are appended to `<output>/counted`.
+    Both that table and the market's invoices are ordered by invoice, and a batch reads only the
+    ranges of ids that occur in it.
     """
     store = Store.from_folder(spark, source)
     output = output or new_folder(spark, "genre-ranking")
-    table = StoredTable(spark, f"{output}/genre_ranking")
-    lines = read_stream(spark, source, "invoice_line", pace)
-    lines = follow(store, LINE_INVOICE, lines, market_invoices(store, market), "left_semi")
+    ranking = StoredTable(spark, f"{output}/genre_ranking")
+    counted = StoredTable(spark, f"{output}/counted", ordered_by=["invoice_id", LINE_ID])
+
+    @cache
+    def static_sides() -> list[DataFrame]:
+        invoices = market_invoices(store, market).select("invoice_id").orderBy("invoice_id")
+        genres = tracks_with(store, "genre", "artist").select("track_id", "genre_name")
+        return concurrently(spark, [partial(materialize, side) for side in (invoices, genres)])
 
     def totals(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(
@@ -64,11 +76,23 @@ def stream_market_genre_sales(
             money_sum("total_revenue").alias("total_revenue"),
         )
 
-    def merge(new_lines: DataFrame, number: int) -> None:
-        sales = new_lines.withColumns({"line_count": F.lit(1), "total_revenue": line_revenue()})
-        sales = totals(sales, "track_id").join(tracks_with(store, "genre", "artist"), "track_id")
-        if table.exists:
-            sales = sales.unionByName(table.read(), allowMissingColumns=True)
-        table.replace(rank_genres(totals(sales, "genre_name")), batch=number)
+    def merge(batch: DataFrame, number: int) -> None:
+        invoices, genres = static_sides()
+        if lacks_batch(counted, number):
+            nearby = ranges_around(batch, "invoice_id")
+            lines = lookup_join(batch, invoices.where(nearby), "invoice_id", LINE_ID, "left_semi")
+            lines = lines.distinct()
+            if counted.exists:
+                lines = lines.join(counted.read().where(nearby), LINE_ID, "left_anti")
+            counted.append(lines.withColumn("batch", F.lit(number)), batch=number)
 
-    return maintain(table, first_deliveries(lines, "invoice_line_id"), merge, output, pace)
+        new = counted.read().where(F.col("batch") == number).withColumn("line_count", F.lit(1))
+        sales = totals(new, "track_id").join(genres, "track_id")
+        if ranking.exists:
+            sales = sales.unionByName(ranking.read(), allowMissingColumns=True)
+        ranking.replace(rank_genres(totals(sales, "genre_name")), batch=number)
+
+    arriving = read_stream(spark, source, "invoice_line", pace).select(
+        LINE_ID, "invoice_id", "track_id", line_revenue().alias("total_revenue")
+    )
+    return maintain(ranking, arriving, merge, output, pace)

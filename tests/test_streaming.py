@@ -6,6 +6,7 @@ import threading
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -14,7 +15,7 @@ from storelytics.streaming.customers import stream_buying_spells, stream_custome
 from storelytics.streaming.matching import stream_invoice_line_match
 from storelytics.streaming.runner import STATE_SETTINGS, Pace
 from storelytics.streaming.sales import stream_daily_revenue, stream_market_genre_sales
-from tests.stores import add_file, messy_store, write_store
+from tests.stores import add_file, hand_store, messy_store, write_store
 from tests.support import assert_matches_definition, bag_of, rows_of, stopping_at_publication
 
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -78,6 +79,42 @@ def test_a_stream_to_which_nothing_has_come_is_empty(spark, tmp_path, job):
     assert job(spark, source).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (stream_invoice_line_match, "sales"),
+        (stream_market_genre_sales, "counted"),
+        (stream_buying_spells, "spells"),
+    ],
+)
+def test_a_batch_with_a_very_late_row_reads_no_history_in_between(spark, tmp_path, job, table):
+    catalogue = {name: rows for name, rows in hand_store().items() if "invoice" not in name}
+    catalogue["store_customer"] = [(n, None, None, "USA") for n in range(4000)]
+    source, output = write_store(tmp_path / "source", catalogue), tmp_path / "output"
+    is_streamed = "invoice" in STREAMED_TABLES[job]
+
+    def book(ids) -> None:
+        add_file(source, "invoice", [(n, n, datetime(2024, 1, 1)) for n in ids])
+
+    def deliver(ids) -> None:
+        book(ids if is_streamed else [])
+        add_file(source, "invoice_line", [(n, n, 1, Decimal(1), 1) for n in ids])
+        job(spark, source, str(output))
+
+    book([] if is_streamed else range(4000))
+    deliver(range(1000, 2000))
+    # Deliberately corrupt the stored rows but not the footers, so that reading any of them fails.
+    history = {file: file.read_bytes() for file in (output / table).rglob("*.parquet")}
+    for file, content in history.items():
+        file.with_name(f".{file.name}.crc").unlink()
+        data_end = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(b"PAR1".ljust(data_end, b"\xff") + content[data_end:])
+    deliver([5, *range(3000, 3500)])
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert_matches_definition(job(spark, source, str(output)), job.__name__, source)
+
+
 def test_a_late_invoice_joins_two_spells(spark, tmp_path):
     first = datetime(2023, 12, 11, 2, 30)
     middle, last = first + timedelta(days=90), first + timedelta(days=180)
