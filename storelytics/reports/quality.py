@@ -13,9 +13,9 @@ from storelytics.functions.text import name_key, phone_key
 from storelytics.operators.components import connected_components
 from storelytics.operators.frames import union_all
 from storelytics.operators.hierarchy import resolve_hierarchy
-from storelytics.operators.skew import lookup_join
+from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
-from storelytics.plans.sales import priced_lines
+from storelytics.plans.sales import on_invoices, priced_lines
 from storelytics.sources.schemas import BILLING_ADDRESS, LINKS, STORE_TABLES, Link, key_of
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
@@ -78,20 +78,35 @@ def duplicate_audit(
 def resent_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices that look like an order sent twice, each with the first invoice of its kind.
 
-    They repeat a known customer and time together with the billing address and total, and every
-    revenue report counts them again.
+    They repeat a known customer and time together with the billing address and total. `same_lines`
+    says whether they also hold the same tracks, prices and quantities, or both hold none: then the
+    revenue reports count one order twice. A line that was extracted again counts once here.
     """
+    store = open_store(spark, source)
     order = F.to_json(
         F.struct("customer_id", F.col("invoice_date").cast("string"), *BILLING_ADDRESS, "total")
     )
     invoices = (
-        open_store(spark, source)["invoice"]
+        store["invoice"]
         .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
         .select("invoice_id", "customer_id", "invoice_date", "total", order.alias("shared"))
     )
-    repeats = _with_earliest(invoices, "invoice_id").where("invoice_id != earliest")
-    return repeats.selectExpr(
-        "invoice_id", "earliest AS original_id", "customer_id", "invoice_date", "total"
+    alike = materialize(_with_earliest(invoices, "invoice_id").drop("shared"))
+
+    # A sum of hashes stands for an invoice's lines in any order, however many there are.
+    line_hash = F.xxhash64(F.to_json(F.struct("track_id", "unit_price", "quantity")))
+    lines = on_invoices(store, store["invoice_line"], alike).distinct().groupBy("invoice_id")
+    contents = materialize(lines.agg(F.sum(line_hash.cast("decimal(20)")).alias("content")))
+    repeats = alike.where("invoice_id != earliest").join(contents, "invoice_id", "left")
+    originals = contents.toDF("earliest", "original_content")
+    hot = salting_for(alike, originals, "earliest")
+    return lookup_join(repeats, originals, "earliest", "invoice_id", "left", hot).selectExpr(
+        "invoice_id",
+        "earliest AS original_id",
+        "customer_id",
+        "invoice_date",
+        "total",
+        "content <=> original_content AS same_lines",
     )
 
 

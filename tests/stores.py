@@ -79,6 +79,36 @@ def hand_store() -> Tables:
     }
 
 
+def faulty_hand_store() -> Tables:
+    """The hand store with repeated accounts, resent orders, faulty lines and broken links."""
+    resent = (1, datetime(2021, 5, 31), "USA", None, None, Decimal(5))
+    added = {
+        "store_customer": [
+            (6, "Ann", "Lee", None, None, None, "123", "+1 555"),
+            (7, " ann", "LEE ", None, None, None, "00000", "1-555"),
+            (8, "Ann", "Lee", None, None, None, "123"),
+            (9, "Ann", "Lee", None, None, None, "00000"),
+        ],
+        "track": [(6, "Six", None, 1)],
+        "invoice": [
+            (8, *resent),
+            (9, *resent),
+            (10, 3, datetime(2023, 2, 15), "Peru", None, None, Decimal(20)),
+            (11, 77),
+            (12, 2, datetime(2024, 3, 10), "Peru", None, None, Decimal(2)),
+        ],
+        "invoice_line": [
+            *[(10, 8, 2, Decimal(2), 1)] * 2,
+            (11, 8, 1, Decimal(1), 3),
+            (12, 9, 2, Decimal(2), 1),
+            (13, 9, 5, Decimal(3), 1),
+            (14, 10, 99, None, 1),
+            *[(15, 404, 1, Decimal(1), 1)] * 2,
+        ],
+    }
+    return {name: rows + added.get(name, []) for name, rows in hand_store().items()}
+
+
 NAMES = ["Ash", "ash", " Ash ", "Åsh", "Åsh", "", 'a,"b"\\', "two\r\nlines", "～", "🎵"]
 COUNTRIES = ["USA"] * 6 + ["usa", "USA ", "ÚSA", "", "Peru", "Peru", "Chad"]
 LATEST = datetime(2024, 5, 31, 21, 30)

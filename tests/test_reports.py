@@ -9,7 +9,15 @@ from storelytics import Store
 from storelytics.definitions import query_functions
 from storelytics.jobs.analysis import REPORTS
 from storelytics.sources.layout import bucket_sales
-from tests.support import assert_matches_definition, bag_of, rows_of, without_broadcasts
+from tests.stores import faulty_hand_store, write_store
+from tests.support import (
+    assert_matches_definition,
+    bag_of,
+    plan_of,
+    rows_of,
+    without_broadcasts,
+    written_plans,
+)
 
 QUERIES = query_functions()
 
@@ -64,8 +72,64 @@ WORKED_OUT = [
     ("album_affinity", {}, "Blue Hits 2"),
     ("duplicate_audit", {"keys": {"album": ["title"]}}, "album key 1 1; album content 0 0"),
     ("whole_album_sales", {}, "2 Blue 2 3 0 0.00"),
+    (
+        "genre_market_comparison",
+        {},
+        "Peru Rock 50.00 25.00 25.00; Peru Jazz 50.00 16.67 33.33; "
+        "Peru Folk 0.00 25.00 -25.00; Peru Pop 0.00 33.33 -33.33",
+    ),
+    (
+        "cohort_retention",
+        {},
+        "2021-05-01 0 1 1 100.00 5.00 5.00; 2021-05-01 36 1 1 100.00 3.00 8.00; "
+        "2021-06-01 0 1 1 100.00 1.00 1.00; 2021-06-01 8 1 1 100.00 1.01 2.01; "
+        "2024-02-01 0 2 2 100.00 11.00 5.50; 2024-02-01 2 2 1 50.00 1.00 6.00",
+    ),
+    ("purchase_gaps", {}, "1 1 1096.00 1096.00 1096; 3 1 33.00 33.00 33; 5 1 245.00 245.00 245"),
+    (
+        "genre_yearly_trend",
+        {},
+        "2021 Rock 4.00 66.67 1 -; 2021 Jazz 2.00 33.33 2 -; 2022 Rock 1.01 100.00 1 0; "
+        "2024 Pop 4.00 36.36 1 -; 2024 Folk 3.00 27.27 2 -; "
+        "2024 Rock 2.00 18.18 3 -; 2024 Jazz 2.00 18.18 3 -",
+    ),
+    (
+        "top_artist_genres",
+        {},
+        "2 Birch 5.00 1 Jazz 2.00; 1 Ash 3.00 2 Rock 3.00; 3 Ash 3.00 2 Folk 3.00",
+    ),
+    ("customers_by_country", {}, "USA 2; Peru 2; - 1"),
+    ("purchase_frequency", {}, "1 - - 2; 2 - - 1; 3 - - 2; 5 - - 2"),
+    ("global_genre_sales", {}, "Rock 7.01 7 1; Jazz 4.00 2 2; Pop 4.00 1 2; Folk 3.00 1 4"),
 ]
 
+WORKED_OUT_WITH_FAULTS = {
+    "reference_audit": (
+        "invoice customer_id 12 0 1 1 5; invoice_line invoice_id 17 0 2 1 3; "
+        "invoice_line track_id 17 0 1 1 1; track album_id 6 2 0 0 0; track genre_id 6 1 0 0 0; "
+        "album artist_id 3 0 0 0 0; employee reports_to 2 1 0 0 1"
+    ),
+    "invoice_total_reconciliation": (
+        "5 1.00 0 - - no_lines; 8 5.00 3 7.00 -2.00 mismatch; 10 20.00 1 - - missing_amount; "
+        "11 - 0 - - no_lines; 12 2.00 0 - - no_lines"
+    ),
+    # One account shares the phone and one the postal code. The placeholder code links nobody.
+    "duplicate_customer_groups": "6 6 3; 7 6 3; 8 6 3",
+    # Both repeat the header of invoice 1, but only the first has its tracks.
+    "resent_invoices": "8 1 1 2021-05-31 5.00 True; 9 1 1 2021-05-31 5.00 False",
+    "whole_album_sales": "2 Blue 2 5 1 20.00",
+    "spending_decline": "3 Peru 20.00 5.00 75.00",
+    "catalog_sell_through": (
+        "Rock 2 1 50.00 5.01; Jazz 1 1 100.00 10.00; Folk 1 1 100.00 3.00; Pop 1 1 100.00 4.00"
+    ),
+    "monthly_revenue_trend": (
+        "USA 2021-05-01 3 15.00 15.00 - -; USA 2024-05-01 1 3.00 18.00 - -; "
+        "Peru 2023-02-01 1 20.00 20.00 - -; Peru 2024-02-01 2 11.00 31.00 - -45.00; "
+        "Peru 2024-03-01 1 2.00 33.00 -81.82 -; Peru 2024-04-01 1 1.00 34.00 -50.00 -; "
+        "- 2021-06-01 1 1.00 1.00 - -; - 2022-02-01 1 1.01 2.01 - -"
+    ),
+}
+
 
 def as_text(value) -> str:
     if isinstance(value, datetime):
@@ -73,10 +137,19 @@ def as_text(value) -> str:
     return "-" if value is None else str(value)
 
 
+def as_lines(result) -> list[str]:
+    return sorted(" ".join(map(as_text, row)) for row in rows_of(result))
+
+
 @pytest.mark.parametrize("name, options, expected", WORKED_OUT)
 def test_results_worked_out_by_hand(spark, by_hand, name, options, expected):
-    rows = rows_of(QUERIES[name](spark, by_hand, **options))
-    assert sorted(" ".join(map(as_text, row)) for row in rows) == sorted(expected.split("; "))
+    assert as_lines(QUERIES[name](spark, by_hand, **options)) == sorted(expected.split("; "))
+
+
+@pytest.mark.parametrize("name", WORKED_OUT_WITH_FAULTS)
+def test_results_on_faulty_rows_worked_out_by_hand(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_store(tmp_path, faulty_hand_store()))
+    assert as_lines(result) == sorted(WORKED_OUT_WITH_FAULTS[name].split("; "))
 
 
 def test_publishing_the_sales_view_again_replaces_it(spark, by_hand):
@@ -93,16 +166,12 @@ def test_filling_twice_equals_filling_once(spark, messy, name, table):
     assert bag_of(QUERIES[name](spark, Store.from_frames(spark, **{table: once}))) == bag_of(once)
 
 
-def plan_of(result, capsys) -> str:
-    capsys.readouterr()
-    result.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("report", REPORTS)
-def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, sample, report, capsys):
-    with without_broadcasts(spark):
-        plan = plan_of(report(spark, sample), capsys)
+def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, sample, report):
+    with without_broadcasts(spark), written_plans() as plans:
+        plans.append(plan_of(report(spark, sample)))
+    plan = "".join(plans)
+    assert "/sf0.01/" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|MapInArrow", plan)
     # Only lists of genres may be broadcast; genre_affinity renames their columns.
     broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
@@ -112,8 +181,8 @@ def test_core_reports_stay_in_the_jvm_and_force_no_large_broadcast(spark, sample
     assert bool(columns) == ("BroadcastExchange" in plan)
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):
-    plan = plan_of(QUERIES["top_tracks"](spark, by_hand), capsys)
+def test_filters_and_column_choices_reach_the_scan(spark, by_hand):
+    plan = plan_of(QUERIES["top_tracks"](spark, by_hand))
     assert "EqualTo(country,USA)" in plan and "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<customer_id:bigint,country:string>" in plan
     assert "ReadSchema: struct<invoice_id:bigint,customer_id:bigint>" in plan
@@ -123,12 +192,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, by_hand, capsys):
 @pytest.mark.parametrize(
     "name", ["top_customers_per_country", "top_track_per_customer", "album_promotion_picks"]
 )
-def test_group_leaders_are_picked_before_the_shuffle(spark, by_hand, name, capsys):
-    plan = plan_of(QUERIES[name](spark, by_hand), capsys)
+def test_group_leaders_are_picked_before_the_shuffle(spark, by_hand, name):
+    plan = plan_of(QUERIES[name](spark, by_hand))
     assert re.search(r"(rank|row_number)\(.*Partial", plan)
 
 
-def test_a_bucketed_store_leaves_the_lines_where_they_are(spark, sample, capsys):
+def test_a_bucketed_store_leaves_the_lines_where_they_are(spark, sample):
     spark.sql("CREATE DATABASE bucketed")
     store = bucket_sales(Store.from_folder(spark, sample), "bucketed")
     by_invoice = "hashpartitioning(invoice_id"
@@ -136,7 +205,7 @@ def test_a_bucketed_store_leaves_the_lines_where_they_are(spark, sample, capsys)
     shuffles_left = {"customer_lifetime_value": 0, "regional_churn": 0, "top_tracks": 1}
     with without_broadcasts(spark):
         for name, shuffles in shuffles_left.items():
-            assert plan_of(QUERIES[name](spark, sample), capsys).count(by_invoice) == 2
+            assert plan_of(QUERIES[name](spark, sample)).count(by_invoice) == 2
             result = QUERIES[name](spark, store)
-            assert plan_of(result, capsys).count(by_invoice) == shuffles
+            assert plan_of(result).count(by_invoice) == shuffles
             assert_matches_definition(result, name, sample)
