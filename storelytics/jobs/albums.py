@@ -21,10 +21,16 @@ def album_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def widened_album_table(store: Store, output: str | None) -> StoredTable:
-    """The table `<output>/album` with a `ReleaseYear` column, created and widened as needed."""
-    output = output or new_folder(store.spark, "albums")
+    """The table `<output>/album`: the store's current albums, with any `ReleaseYear` stored so far."""
+    output, albums = output or new_folder(store.spark, "albums"), store["album"]
     table = StoredTable(store.spark, f"{output}/album")
-    return table.create_if_absent(store["album"]).add_column(RELEASE_YEAR)
+    if not table.exists:
+        return table.replace(albums).add_column(RELEASE_YEAR)
+    stored = table.add_column(RELEASE_YEAR).read()
+    copies = stored.select(albums.columns)
+    if albums.exceptAll(copies).union(copies.exceptAll(albums)).isEmpty():
+        return table
+    return table.replace(albums.join(stored.select("album_id", RELEASE_YEAR.name), "album_id", "left"))
 
 
 def add_album_release_year(
@@ -32,7 +38,8 @@ def add_album_release_year(
 ) -> DataFrame:
     """Add an empty `ReleaseYear` to the stored albums, and describe the table's columns.
 
-    No data file is rewritten. Running it again keeps the column and any years stored since.
+    Adding the column rewrites no data. A later run takes over what has changed among the store's
+    albums, and keeps the column and any years stored since.
     """
     return count_nulls(widened_album_table(open_store(spark, source), output).read())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelytics.functions.text import parse_amount, parse_timestamp
 from storelytics.operators.frames import concurrently
 from storelytics.operators.ranking import top_per_group
+from storelytics.sources.arrivals import Arrivals
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
@@ -46,24 +47,23 @@ def invoice_feed_upsert(
 
     `action` says whether the feed has inserted, updated or kept an invoice. Each stored row
     remembers the delivery it came from, so a repeated or older delivery changes nothing. Only the
-    changed invoices are written; faulty deliveries go to `quarantine`.
+    changed invoices are written, and those that the store has gained since the last run. Faulty
+    deliveries collect in `quarantine`.
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "feed-upsert")
     valid, faulty = _split_feed(store)
-    originals = store["invoice"].withColumns(
-        {"action": F.lit("kept"), "feed_id": F.lit(None).cast("bigint")}
-    )
+    quarantine = StoredTable(spark, f"{output}/quarantine")
     invoices, _ = concurrently(
         spark,
         [
-            partial(StoredTable(spark, f"{output}/invoice").create_if_absent, originals),
-            partial(StoredTable(spark, f"{output}/quarantine").replace, faulty.distinct()),
+            partial(_stored_invoices, store, output),
+            partial(quarantine.upsert, faulty.distinct(), "feed_id"),
         ],
     )
 
     newest = top_per_group(valid, "invoice_id", [F.desc("feed_id")], 1)
-    stored = invoices.read_matching(newest, "invoice_id").withColumnRenamed("feed_id", "applied")
+    stored = invoices.read_matching(valid, "invoice_id").withColumnRenamed("feed_id", "applied")
     action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
     changes = (
         newest.join(stored.select("invoice_id", "action", "applied"), "invoice_id", "left")
@@ -73,6 +73,23 @@ def invoice_feed_upsert(
     return invoices.upsert(changes, "invoice_id").read().drop("feed_id")
 
 
+def _stored_invoices(store: Store, output: str) -> StoredTable:
+    """The table `<output>/invoice`, completed by the store's invoices that it lacks."""
+    table = StoredTable(store.spark, f"{output}/invoice")
+    arrived = Arrivals(store, "invoice", f"{output}/invoice_files")
+    unfed = {"action": F.lit("kept"), "feed_id": F.lit(None).cast("bigint")}
+    if table.exists:
+        known = table.read_matching(arrived.rows, "invoice_id")
+        new = arrived.rows.join(known, "invoice_id", "left_anti").withColumns(unfed)
+        # A delivery that came before its invoice turns out to be a correction.
+        corrected = known.where("action = 'inserted'").withColumn("action", F.lit("updated"))
+        table.upsert(new.unionByName(corrected), "invoice_id")
+    else:
+        table.replace(store["invoice"].withColumns(unfed))
+    arrived.mark_seen()
+    return table
+
+
 def _split_feed(store: Store) -> tuple[DataFrame, DataFrame]:
     """The valid deliveries, typed, and the faulty ones with their `status`."""
     typed = {"invoice_date": parse_timestamp("invoice_date"), "total": parse_amount("total")}

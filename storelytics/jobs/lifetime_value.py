@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import flag
 from storelytics.functions.money import money_sum
+from storelytics.operators.frames import concurrently, union_all
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff, invoice_line_totals
-from storelytics.plans.sales import on_invoices, priced_lines
-from storelytics.sources.scratch import materialize_measuring, new_folder
+from storelytics.sources.arrivals import Arrivals
+from storelytics.sources.ranges import ranges_around
+from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
@@ -19,14 +21,14 @@ HISTORY_LOAD = 1
 class LifetimeValueTable:
     """Running totals per customer in `<output>/totals`, fed by numbered loads of invoices.
 
-    A load first appends its unseen invoices to `<output>/ledger` and then adds the ledger's new
-    entries to the totals. Both tables note the last load they hold, so a stop between the two
-    steps is made good by the next load, and an invoice counts once however often it is delivered.
+    A load appends to `<output>/ledger` whatever its invoices have gained over their entries there,
+    and then adds the new entries to the totals. Both tables note the last load they hold, so a stop
+    between the two steps is made good by the next load, and nothing counts twice.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._ledger = StoredTable(spark, f"{output}/ledger")
-        self._totals = StoredTable(spark, f"{output}/totals")
+        self._ledger = StoredTable(spark, f"{output}/ledger", ordered_by=["invoice_id"])
+        self._totals = StoredTable(spark, f"{output}/totals", ordered_by=["customer_id"])
 
     @property
     def exists(self) -> bool:
@@ -37,46 +39,49 @@ class LifetimeValueTable:
         return self._totals.read()
 
     def load(self, store: Store, invoices: DataFrame) -> None:
-        """Count those of `invoices` that have lines in `store` and were not counted before.
+        """Count `invoices` with the lines that they now have in `store`, if they have any.
 
-        An invoice is counted with the lines that it has now.
+        Of an invoice that was counted before, only the change in its revenue is added.
         """
         number = self._ledger.notes.get("load", 0) + 1
-        entries = self._unseen(store, invoices).withColumn("load", F.lit(number))
+        entries = self._gains(store, invoices).withColumn("load", F.lit(number))
         self._ledger.append(entries, load=number)
 
         pending = self._ledger.read().where(F.col("load") > self._totals.notes.get("load", 0))
-        changes = pending.selectExpr(
+        parts = pending.selectExpr(
             "customer_id",
             "invoice_date AS first_purchase",
             "invoice_date AS last_purchase",
-            "1L AS total_orders",
+            "orders AS total_orders",
             "revenue AS total_spent",
             "load AS first_load",
             "load AS last_load",
         )
-        totals = _add_up(changes)
         if self._totals.exists:
-            earlier = self._totals.read_matching(totals, "customer_id")
-            totals = _add_up(totals.unionByName(earlier))
-        self._totals.upsert(totals, "customer_id", load=number)
-
-    def _unseen(self, store: Store, invoices: DataFrame) -> DataFrame:
-        """The ledger entries to add: each new invoice that has lines, with their revenue."""
-        header = ["customer_id", "invoice_date"]
-        invoices = invoices.where(F.isnotnull("customer_id")).select("invoice_id", *header)
+            parts = parts.unionByName(self._totals.read_matching(pending, "customer_id"))
+        self._totals.upsert(_add_up(parts), "customer_id", load=number)
+
+    def _gains(self, store: Store, invoices: DataFrame) -> DataFrame:
+        """The ledger entries to add: one order for each new invoice, and any new revenue."""
+        invoices = invoices.select("invoice_id", "customer_id", "invoice_date")
+        invoices = invoices.where(F.isnotnull("customer_id"))
+        revenues = invoice_line_totals(store).select("invoice_id", "revenue")
         if not self._ledger.exists:
-            revenues = invoice_line_totals(store).select("invoice_id", "revenue")
-            return invoices.join(revenues, "invoice_id")
-        new, ids = materialize_measuring(
-            invoices.join(self._ledger.read(), "invoice_id", "left_anti"),
-            low=F.min("invoice_id"),
-            high=F.max("invoice_id"),
+            return invoices.join(revenues, "invoice_id").withColumn("orders", F.lit(1))
+
+        nearby = ranges_around(invoices, "invoice_id")
+        booked = self._ledger.read().where(nearby).groupBy("invoice_id")
+        booked = booked.agg(money_sum("revenue").alias("booked"), F.count("*").alias("entries"))
+        is_new, revenue = F.isnull("entries"), F.col("revenue")
+        gain = F.coalesce(revenue - F.col("booked"), revenue, -F.col("booked"))
+        return (
+            invoices.join(revenues.where(nearby), "invoice_id")
+            .join(booked, "invoice_id", "left")
+            .where(is_new | ~revenue.eqNullSafe(F.col("booked")))
+            .where(is_new | F.isnull("booked") | (gain != 0))
+            .withColumn("revenue", gain.cast(revenues.schema["revenue"].dataType))
+            .withColumn("orders", flag(is_new))
         )
-        # Ids follow booking order, so their range lets the scan skip files of old lines.
-        in_range = F.col("invoice_id").between(F.lit(ids["low"]), F.lit(ids["high"]))
-        lines = on_invoices(store, priced_lines(store).where(in_range), new, *header)
-        return lines.groupBy(new.columns).agg(money_sum("revenue").alias("revenue"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -93,21 +98,26 @@ def _add_up(parts: DataFrame) -> DataFrame:
 def lifetime_value_refresh(
     spark: SparkSession, source: Source, output: str | None = None, months: int = CHURN_MONTHS
 ) -> DataFrame:
-    """Merge new invoices into the stored lifetime values, and return them.
+    """Merge new invoices and late lines into the stored lifetime values, and return them.
 
     The first run stores everything before the churn cutoff as the history and merges the last
-    `months` into it. Later runs merge every invoice not yet counted, so late bookings aren't lost.
-    `action` says whether merges since the history have inserted, updated or kept a customer. The
-    churn flag moves with the cutoff, so it is worked out on reading and never stored.
+    `months` into it. A later run reads the files that have arrived since, and looks again only at
+    the invoices around the ids in them, so neither late bookings nor late lines are lost. `action`
+    says whether merges since the history have inserted, updated or kept a customer. The churn flag
+    moves with the cutoff, so it is worked out on reading and never stored.
     """
     store = open_store(spark, source)
-    table = LifetimeValueTable(spark, output or new_folder(spark, "lifetime-value"))
-    cutoff = fixed_cutoff(store, months)
-    increment, date = store["invoice"], F.col("invoice_date")
-    if not table.exists:
-        table.load(store, increment.where(date.isNull() | (date < cutoff)))
-        increment = increment.where(date >= cutoff)
-    table.load(store, increment)
+    output = output or new_folder(spark, "lifetime-value")
+    table = LifetimeValueTable(spark, output)
+    arrivals = [Arrivals(store, n, f"{output}/{n}_files") for n in ("invoice", "invoice_line")]
+    invoices, date, cutoff = store["invoice"], F.col("invoice_date"), fixed_cutoff(store, months)
+    if table.exists:
+        touched = union_all(arrived.rows.select("invoice_id") for arrived in arrivals)
+        table.load(store, invoices.where(ranges_around(touched, "invoice_id")))
+    else:
+        table.load(store, invoices.where(date.isNull() | (date < cutoff)))
+        table.load(store, invoices.where(date >= cutoff))
+    concurrently(spark, [arrived.mark_seen for arrived in arrivals])
 
     action = (
         F.when(F.col("last_load") == HISTORY_LOAD, "kept")
