@@ -10,7 +10,7 @@ from storelytics.definitions import query_functions
 from storelytics.session import build_session
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS, SchemaError
-from storelytics.sources.spreadsheet import TABLE_FORMATS
+from storelytics.sources.spreadsheet import FORMATS, ExportFolder
 from storelytics.sources.store import Store, table_path
 from storelytics.streaming.runner import Pace
 
@@ -32,8 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except SchemaError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
-        table = TABLE_FORMATS[table_format](spark, save).replace(result)
-        print("saved to", *table.current_folders)
+        ExportFolder(spark, save, table_format).replace(result)
+        print("saved to", save)
     else:
         result.show(show, truncate=60)
 
@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, query)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
         command.add_argument("--save", metavar="FOLDER", help="store the whole result instead")
-        command.add_argument("--format", choices=TABLE_FORMATS, default="parquet")
+        command.add_argument("--format", choices=FORMATS, default="parquet")
     return parser
 
 

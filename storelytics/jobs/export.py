@@ -15,7 +15,7 @@ from storelytics.plans.sales import HOME_MARKET
 from storelytics.plans.sharing import pin
 from storelytics.reports import affinity, customers, markets, products, retention
 from storelytics.sources.scratch import new_folder
-from storelytics.sources.spreadsheet import TABLE_FORMATS
+from storelytics.sources.spreadsheet import ExportFolder
 from storelytics.sources.store import Source, open_store
 
 DASHBOARD_REPORTS = (
@@ -40,7 +40,8 @@ def export_reports(
     """Write each report to `<output>/<name>` as CSV, and count the rows and nulls read back.
 
     The files are compared with the report by a checksum over all values, and the job fails if
-    they differ. A second export replaces the first. `file_format` can also be "parquet".
+    they differ. A second export replaces the first, which is kept under `<output>/_earlier`.
+    `file_format` can also be "parquet".
     """
     store = open_store(spark, source).copy()
     output = output or new_folder(spark, "export")
@@ -48,7 +49,7 @@ def export_reports(
 
     def export(report: Report) -> tuple[str, int, int]:
         name, rows = report.__name__, run_report(report, store, market)
-        table = TABLE_FORMATS[file_format](spark, f"{output}/{name}")
+        table = ExportFolder(spark, f"{output}/{name}", file_format)
         summary = _summary(rows.columns)
         written = Observation()
         found = table.replace(rows.observe(written, *summary)).read().agg(*summary).first()

@@ -20,12 +20,29 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._files.makeQualified(self._path).getName()
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        return not self._files.listStatusIterator(self._path).hasNext()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give the folder another name, which must not be taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.location} could not be moved to {target.location}")
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -1,12 +1,17 @@
-"""CSV tables for spreadsheet tools, written so that every value survives the trip back."""
+"""Plain folders of CSV or Parquet files that any tool can open, with every value intact."""
 
 from __future__ import annotations
 
+import json
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from storelytics.sources.tables import StoredTable
+from storelytics.sources.files import SharedPath
+
+FORMATS = ("csv", "parquet")
 
 # RFC 4180 quoting. A null is an empty field and empty text is "". Left to its defaults, the
 # parser would rewrite carriage returns inside values and treat NUL characters as escapes.
@@ -23,21 +28,43 @@ CSV_DIALECT = {
 
 # A worksheet holds 1,048,576 rows, so larger results are spread over more files.
 ROWS_PER_FILE = 1_000_000
+SCHEMA_FILE = "_schema.json"
 
 
-class CsvTable(StoredTable):
-    """A stored table whose files are CSV with a header."""
+class ExportFolder:
+    """A folder that directly holds the files of the latest export and of no other.
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    Nothing is ever deleted. An earlier export is kept, whole, under `_earlier` beside the folder,
+    and a folder with anything but an export in it is refused.
+    """
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        # By default Spark reads "" as null too. A null marker that no text equals prevents that,
-        # while unquoted empty fields still come back as null.
-        reader = self.spark.read.schema(self.schema).options(
-            **CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
-        )
-        return reader.csv(self._paths(folders))
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "csv"):
+        if file_format not in FORMATS:
+            raise ValueError(f"the format must be one of {FORMATS}")
+        self._spark, self._format = spark, file_format
+        self._folder = SharedPath(spark, location)
 
+    def replace(self, rows: DataFrame) -> ExportFolder:
+        """Export `rows`. They take the place of the last export only once they are all written."""
+        folder = self._folder
+        if folder.exists() and not (folder.is_empty() or (folder / SCHEMA_FILE).exists()):
+            raise FileExistsError(f"{folder.location} holds something other than an export")
+        name = f"{folder.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = folder.parent / f"_drafts/{name}"
+        options = {**CSV_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE} if self._format == "csv" else {}
+        rows.write.save(draft.location, self._format, **options)
+        (draft / SCHEMA_FILE).publish_text(rows.schema.json())
+        if folder.exists():
+            folder.move_to(folder.parent / f"_earlier/{name}")
+        draft.move_to(folder)
+        return self
 
-TABLE_FORMATS = {"parquet": StoredTable, "csv": CsvTable}
+    def read(self) -> DataFrame:
+        """The exported rows, with their original types."""
+        schema = StructType.fromJson(json.loads((self._folder / SCHEMA_FILE).read_text()))
+        reader = self._spark.read.schema(schema).format(self._format)
+        if self._format == "csv":
+            # By default Spark reads "" as null too. A null marker that no text equals prevents
+            # that, while unquoted empty fields still come back as null.
+            reader.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        return reader.load(self._folder.location)

@@ -4,7 +4,7 @@ import pytest
 
 from storelytics import StoredTable
 from storelytics.cli import main
-from storelytics.sources.spreadsheet import CsvTable
+from storelytics.sources.spreadsheet import ExportFolder
 from tests.support import assert_matches_definition, rows_of
 
 
@@ -22,7 +22,7 @@ def test_a_report_is_shown_with_the_given_parameters(spark, by_hand, capsys):
 
 def test_a_report_is_saved(spark, by_hand, tmp_path):
     main(["churn_rate", by_hand, "--save", str(tmp_path), "--format", "csv"])
-    assert rows_of(CsvTable(spark, tmp_path).read()) == [(5, 2, 40)]
+    assert rows_of(ExportFolder(spark, tmp_path).read()) == [(5, 2, 40)]
 
 
 def test_a_stream_writes_to_its_output(spark, by_hand, tmp_path):

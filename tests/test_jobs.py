@@ -16,7 +16,7 @@ from storelytics.jobs.export import DASHBOARD_REPORTS, export_reports
 from storelytics.jobs.lifetime_value import LifetimeValueTable, lifetime_value_refresh
 from storelytics.reports.markets import revenue_by_country
 from storelytics.reports.products import top_artists
-from storelytics.sources.spreadsheet import CsvTable
+from storelytics.sources.spreadsheet import ExportFolder
 from tests.stores import add_file, hand_store, read_store, write_store
 from tests.support import (
     assert_matches_definition,
@@ -88,15 +88,16 @@ def test_exported_reports_read_back_exactly(spark, any_store, tmp_path):
     assert sorted(row[0] for row in summary) == sorted(r.__name__ for r in DASHBOARD_REPORTS)
     for name, count, nulls in summary:
         expected = database(any_store).sql(sql_definitions()[name]).to_arrow_table()
-        assert bag_of(CsvTable(spark, tmp_path / name).read()) == bag_of(expected)
+        assert bag_of(ExportFolder(spark, tmp_path / name).read()) == bag_of(expected)
         assert (count, nulls) == (len(expected), sum(column.null_count for column in expected))
 
 
 def test_a_second_export_replaces_the_first_and_is_plain_csv(spark, messy, by_hand, tmp_path):
     for source in (messy, by_hand):
         export_reports(spark, source, str(tmp_path), [revenue_by_country, top_artists])
-    (folder,) = CsvTable(spark, tmp_path / "revenue_by_country").current_folders
-    (file,) = Path(folder).glob("*.csv")
+    assert spark.read.csv(f"{tmp_path}/revenue_by_country", header=True).count() == 3
+    assert len(list(tmp_path.glob("_earlier/revenue_by_country-*/*.csv"))) == 1
+    (file,) = (tmp_path / "revenue_by_country").rglob("*.csv")
     assert list(csv.reader(file.read_text().splitlines())) == [
         ["country", "num_invoices", "total_revenue"],
         ["Peru", "3", "12.00"],
@@ -165,6 +166,44 @@ def test_a_later_refresh_adds_only_new_and_late_booked_invoices(spark, tmp_path)
     assert sorted(rows_of(spark.read.parquet(last_written).select("customer_id"))) == [(4,), (5,)]
 
 
+def test_a_later_refresh_adds_late_lines_of_known_invoices(spark, tmp_path):
+    source, output = write_store(tmp_path / "source", hand_store()), str(tmp_path / "output")
+    lifetime_value_refresh(spark, source, output)
+    # Invoice 1 was counted already, and invoice 5 had no lines so far.
+    add_file(source, "invoice_line", [(10, 1, 1, Decimal(100), 1), (11, 5, 1, None, 1)])
+    lifetime_value_refresh(spark, source, output)
+    add_file(source, "invoice_line", [(12, 5, 1, Decimal(3), 1)])
+    refreshed = lifetime_value_refresh(spark, source, output).drop("action")
+    assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source).drop("action"))
+    assert {(1, 2, 108), (3, 2, 7)} < {(row[0], *row[3:5]) for row in rows_of(refreshed)}
+
+
+def test_later_album_runs_follow_the_source_and_keep_stored_years(spark, tmp_path):
+    def source(name: str, rows: list[tuple], reports: list[tuple]) -> str:
+        return write_store(tmp_path / name, {"album": rows, "album_release": reports})
+
+    output = str(tmp_path / "output")
+    first = source("first", [(1, "Hits", 1), (2, "Gone", 1)], [(1, 1991)])
+    albums.album_release_year_backfill(spark, first, output)
+    second = source("second", [(1, "Best", 1), (3, "New", 2), (4, "Newer", 2)], [(3, 2003)])
+    shape = rows_of(albums.add_album_release_year(spark, second, output))
+    assert shape[-1] == (4, "ReleaseYear", "int", 3, 2)
+    filled = sorted(rows_of(albums.album_release_year_backfill(spark, second, output)))
+    assert filled == [(1, "Best", 1, 1991), (3, "New", 2, 2003), (4, "Newer", 2, None)]
+
+
+def test_a_later_feed_merge_gains_new_invoices_and_keeps_earlier_rejects(spark, tmp_path):
+    def merge(name: str, invoices: list[tuple], feed: list[tuple]) -> list[tuple]:
+        source = write_store(tmp_path / name, {"invoice": invoices, "invoice_feed": feed})
+        merged = invoice_feed.invoice_feed_upsert(spark, source, str(tmp_path / "output"))
+        return sorted(rows_of(merged.select("invoice_id", "customer_id", "action")))
+
+    merge("first", [(1, 10)], [(1, 3, 31), (2, None)])
+    merged = merge("second", [(1, 10), (2, 20), (3, 30)], [(3, 4, 41), (4, None)])
+    assert merged == [(1, 10, "kept"), (2, 20, "kept"), (3, 31, "updated"), (4, 41, "inserted")]
+    assert sorted(row[0] for row in rows_of(stored(spark, tmp_path, "output/quarantine"))) == [2, 4]
+
+
 def test_overlapping_loads_count_each_invoice_once(spark, messy, tmp_path):
     store = Store.from_folder(spark, messy)
     at_once, in_parts = (LifetimeValueTable(spark, f"{tmp_path}/{n}") for n in ("once", "parts"))

@@ -14,13 +14,17 @@ import pytest
 from storelytics import SchemaError, Store, StoredTable
 from storelytics.jobs.albums import album_catalog
 from storelytics.jobs.cleaning import load_store
+from storelytics.plans.links import follow
+from storelytics.reports.markets import revenue_by_country
 from storelytics.reports.products import top_tracks
 from storelytics.sources import tables
-from storelytics.sources.schemas import RELEASE_YEAR, STORE_TABLES
-from storelytics.sources.scratch import materialize, shared_folder
-from storelytics.sources.spreadsheet import CsvTable
+from storelytics.sources.arrivals import Arrivals
+from storelytics.sources.ranges import ranges_around
+from storelytics.sources.schemas import INVOICE_CUSTOMER, RELEASE_YEAR, STORE_TABLES
+from storelytics.sources.scratch import materialize, release, shared_folder
+from storelytics.sources.spreadsheet import ExportFolder
 from tests.stores import add_file
-from tests.support import bag_of, rows_of
+from tests.support import bag_of, rows_of, rows_scanned, session_settings, without_broadcasts
 
 
 def store_with_genres(spark, folder: Path, **columns) -> Store:
@@ -39,6 +43,14 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         store_with_genres(spark, tmp_path, genre_id=["1"]).check(["genre"])
 
 
+def test_a_report_on_a_folder_names_a_missing_column(spark, tmp_path):
+    folder = tmp_path / "a 100% odd name"
+    folder.mkdir()
+    pq.write_table(pa.table({"invoice_id": [1]}), folder / "invoice.parquet")
+    with pytest.raises(SchemaError, match="column 'total' is missing"):
+        revenue_by_country(spark, folder)
+
+
 def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     columns = {"note": ["x"], "name": ["Rock"], "genre_id": pa.array([1], pa.int32())}
     store = store_with_genres(spark, tmp_path, **columns)
@@ -77,11 +89,77 @@ def test_the_excerpt_of_a_large_table_is_a_few_whole_files(spark, tmp_path, monk
         add_file(tmp_path, "invoice", [(2 * number, number), (2 * number + 1, number)])
     size = sum(file.stat().st_size for file in tmp_path.glob("invoice.parquet/*"))
     monkeypatch.setattr("storelytics.sources.store.EXCERPT_BYTES", size // 3)
-    excerpt = Store.from_folder(spark, tmp_path).excerpt("invoice")
+    excerpt, _ = Store.from_folder(spark, tmp_path).excerpt("invoice")
     per_file = bag_of(excerpt.select("customer_id"))
     assert 2 < len(per_file) < 45 and set(per_file.values()) == {2}
 
 
+def test_the_sample_of_an_excerpt_finds_a_moderately_hot_key(spark, tmp_path, monkeypatch):
+    for file in range(100):
+        ids = range(2000 * file, 2000 * (file + 1))
+        add_file(tmp_path, "invoice", [(n, 7 if n % 50 == 0 else n) for n in ids])
+    add_file(tmp_path, "store_customer", [(7,)])
+    size = sum(file.stat().st_size for file in tmp_path.glob("invoice.parquet/*"))
+    monkeypatch.setattr("storelytics.sources.store.EXCERPT_BYTES", size // 4)
+    monkeypatch.setattr("storelytics.operators.skew.SAMPLE_BYTES", 0)
+    monkeypatch.setattr("storelytics.operators.skew.SAMPLE_BYTES_PER_PARTITION", size // 800)
+    store, fractions = Store.from_folder(spark, tmp_path), []
+    sample = type(store["invoice"]).sample
+
+    def note_and_sample(rows, fraction, seed):
+        fractions.append(fraction)
+        return sample(rows, fraction, seed=seed)
+
+    monkeypatch.setattr(type(store["invoice"]), "sample", note_and_sample)
+    with without_broadcasts(spark), session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        follow(store, INVOICE_CUSTOMER, store["invoice"], store["store_customer"])
+    # An eighth of the table is half of the excerpt, and the key fills two partitions.
+    assert fractions == [pytest.approx(0.5, rel=0.01)]
+    assert store.derived[INVOICE_CUSTOMER] == {7: pytest.approx(16, abs=5)}
+
+
+def test_a_few_keys_and_a_straggler_read_little_of_an_ordered_table(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ordered_by=["id"])
+    for start in range(0, 2_000_000, 500_000):
+        table.append(spark.range(500_000).selectExpr(f"{start} + id * 7919 % 500000 AS id"))
+    extremes = spark.sql(f"VALUES (123456L), ({2**63 - 1}L), ({-(2**63)}L) AS extremes(id)")
+    batch = spark.range(1_999_000, 2_000_000).union(extremes)
+    nearby = table.read().where(ranges_around(batch, "id"))
+    assert len(nearby.collect()) == 1001 and rows_scanned(nearby) <= 60_000
+    assert table.read_matching(batch.where("id % 2 = 0"), "id").count() == 501
+
+
+def test_only_new_and_rewritten_files_have_arrived(spark, tmp_path):
+    source = tmp_path / "a 100% odd name"
+
+    def arrived() -> list[tuple]:
+        arrivals = Arrivals(Store.from_folder(spark, source), "genre", f"{tmp_path}/seen")
+        arrivals.mark_seen()
+        return rows_of(arrivals.rows)
+
+    add_file(source, "genre", [(1, "Rock")])
+    (first,) = source.glob("genre.parquet/*")
+    assert (arrived(), arrived()) == ([(1, "Rock")], [])
+    add_file(source, "genre", [(2, "Jazz")])
+    assert arrived() == [(2, "Jazz")]
+    pq.write_table(pa.table({"genre_id": [1], "name": ["Hard rock"]}), first)
+    assert arrived() == [(1, "Hard rock")]
+
+
+def test_only_scratch_tables_can_be_released(spark, by_hand):
+    given, scratch = Store.from_folder(spark, by_hand)["genre"], materialize(spark.range(3))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (given, scratch)]
+    release(given, scratch, None)
+    assert [file.exists() for file in files] == [True, False]
+
+
+def test_an_export_leaves_a_folder_with_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="other than an export"):
+        ExportFolder(spark, tmp_path).replace(spark.range(1))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
@@ -169,4 +247,4 @@ def test_every_value_survives_csv(spark, tmp_path):
     rows = [(text, rng.choice(moments), rng.choice(amounts), rng.choice(texts)) for text in texts]
     rows += [(None,) * 4, ("", None, None, "")]
     frame = spark.createDataFrame(rows, "a string, b timestamp_ntz, c decimal(24,2), d string")
-    assert bag_of(CsvTable(spark, tmp_path).replace(frame).read()) == Counter(rows)
+    assert bag_of(ExportFolder(spark, tmp_path).replace(frame).read()) == Counter(rows)
