@@ -47,12 +47,14 @@ class LeakRule:
     A passage must score at least `min_score` of what a piece scores against its own text. Then
     runs of `run_words` words that the document shares must cover `min_overlap` of the question or
     of the answer, and `min_words` words of the two together, or all words of a shorter item.
+    One shared run of `long_run_words` is enough too, however long the item.
     """
 
     min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    long_run_words: int = 13
 
 
 def question_and_answer(items: DataFrame) -> DataFrame:
@@ -163,7 +165,10 @@ class _Benchmark:
         covered = [_covered_words(part, around, self.rule.run_words) for part in parts]
         overlaps = [count / max(len(part), 1) for count, part in zip(covered, parts)]
         enough_words = sum(covered) >= min(self.rule.min_words, end - start)
-        return overlaps if enough_words and max(overlaps) >= self.rule.min_overlap else None
+        if enough_words and max(overlaps) >= self.rule.min_overlap:
+            return overlaps
+        in_long_runs = _covered_words(parts[0] + parts[1], around, self.rule.long_run_words)
+        return overlaps if in_long_runs else None
 
 
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

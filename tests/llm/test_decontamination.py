@@ -47,6 +47,7 @@ def test_reworded_leaks_go_and_lookalikes_stay(spark):
         " ".join(question[:10] + ["other"] + question[11:20] + question[21:] + answer),
         " ".join(question + words(rng, 50)),
         f"{prose(rng, 100_000)} “{' '.join(question)}”",
+        " ".join(ITEMS[80][1].split()[100:135]),
     ]
     clean = [None, "", prose(rng, 5000), " ".join(answer), " ".join(question[:6])]
     clean.append(" ".join(rng.sample(question + answer, 30)))
