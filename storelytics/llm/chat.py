@@ -59,7 +59,7 @@ class ChatTemplate:
     """The grammar `(opener role separator text closer "\\n")*`.
 
     A backslash makes the next character ordinary. Neither role nor text may hold an opener or a
-    closer without one, and a role no separator. Roles appear under their `labels`, if they have any.
+    closer without one, and a role no separator. A role that has one of the `labels` appears as it.
     """
 
     def __init__(
@@ -149,10 +149,11 @@ def format_conversations(
     numbers go by role and then text, repeated rows are repeated turns, and the rows without a
     `conv_id` form one conversation.
     """
+    section = F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns))
     ordered = (
         turns.select(
             F.col("conv_id").cast("long"),
-            F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns)).alias("section"),
+            section.alias("section"),
             "turn",
             *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
         )
@@ -162,7 +163,9 @@ def format_conversations(
     return _map_rows(ordered, partial(_format_sections, template, trained_role), _FORMATTED)
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """What a reader recovers from `format_conversations`, as one row for each `conv_id`.
 
     `turns_sha256` covers the role, a line break, the text and a line break of all `n_turns`.

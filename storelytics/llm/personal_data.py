@@ -52,7 +52,8 @@ def passes_mod97(account: Column) -> Column:
 
     def append(remainder: Column, symbol: Column) -> Column:
         code = F.ascii(symbol)
-        as_digit, as_letter = remainder * 10 + code - ord("0"), remainder * 100 + code - ord("A") + 10
+        as_digit = remainder * 10 + code - ord("0")
+        as_letter = remainder * 100 + code - ord("A") + 10
         return F.when(code <= ord("9"), as_digit).otherwise(as_letter) % 97
 
     rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))

@@ -86,7 +86,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("agreed"))
+    # No bits are agreed at first. As a literal, that would turn the lookup into a nested loop.
+    pending = fingerprints.select("fingerprint", F.col("fingerprint").bitwiseAND(0).alias("agreed"))
     agreements, pairs = [0], []
     while agreements:
         chains = summary_table(

@@ -52,8 +52,8 @@ def test_the_parser_refuses_what_the_template_cannot_have_made(broken):
 
 def test_odd_and_giant_conversations_read_back_in_order(spark):
     conversations = {
-        1: [(-1, "system", ""), (0, "user", "</turn>"), (1, "assistant", "é\\🎵### "), (2, None, None)],
-        2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "b"), (None, "Assistant", "c")],
+        1: [(-1, "tool", ""), (0, "user", "</turn>"), (1, "assistant", "\\🎵### "), (2, None, "")],
+        2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "b"), (None, "User", "c")],
         None: [(0, "assistant", None)],
         3: [(n, ("user", "assistant")[n % 2], str(n)) for n in range(3000)],
         4: [(n, "assistant", f"{n} \\" * 300_000) for n in range(3)],

@@ -55,8 +55,9 @@ def test_the_score_is_the_cosine_of_bound_and_bundled_letters(spark):
     texts = ["THE water, 42 ways!", "хорошая вода", "天气很好", "the will " * 300_000]
     blank = [None, "", "123 ... 🎵"]
     corpus = documents(spark, [(None, text) for text in texts + blank + texts[:1]])
-    found = records(identify_languages(corpus.withColumn("score", F.lit("x")), model_of(spark, EXAMPLES)))
-    assert [row["lang_pred"] for row in found] == ["en", "ru", "zh", "en", "und", "und", "und", "en"]
+    corpus = corpus.withColumn("score", F.lit("to be replaced"))
+    found = records(identify_languages(corpus, model_of(spark, EXAMPLES)))
+    assert [row["lang_pred"] for row in found] == "en ru zh en und und und en".split()
     assert [row["score"] for row in found[4:7]] == [0, 0, 0] and passed_through(found)
 
     own, english = profile(texts[0]), profile(EXAMPLES[0][1]) + profile(EXAMPLES[1][1])

@@ -38,7 +38,8 @@ def test_base_phrases_are_found_wherever_their_words_follow_each_other(spark, sa
     rows += [(-1, text) for text in odd] + [(None, "MIT License")] * 2
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = records(document_licenses(spark, str(tmp_path)))
-    assert Counter(tuple(row.values())[:6] for row in found) == Counter(base_result(*r) for r in rows)
+    expected = Counter(base_result(*row) for row in rows)
+    assert Counter(tuple(row.values())[:6] for row in found) == expected
     for row in found:
         assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))
         assert row["score"] == bool(row["labels"])

@@ -80,8 +80,9 @@ def test_every_line_with_a_similar_earlier_one_goes(spark, monkeypatch, edits, m
     long_line = prose(rng, 20_000)
     rows += [(200, None), (201, ""), (202, "\n\r\n"), (203, long_line), (204, "same\n" * 20_000)]
     rows += [(205, f"x{long_line[1:-1]}x"), (None, f"{rows[0][1]}\nonly here")]
+    corpus = documents(spark, rows[::-1] + rows[:2])
     with written_plans() as plans:
-        result = lines.remove_repeated_lines(documents(spark, rows[::-1] + rows[:2]), edits, min_length)
+        result = lines.remove_repeated_lines(corpus, edits, min_length)
     plans.append(plan_of(result))
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 

@@ -30,7 +30,8 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, sample):
     for row in found:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
-    tested = [(row, truth[row["doc_id"]]) for row in found if row["held_out"] and row["doc_id"] in truth]
+    held_out = [row for row in found if row["held_out"] and row["doc_id"] in truth]
+    tested = [(row, truth[row["doc_id"]]) for row in held_out]
     assert np.mean([row["predicted"] == label for row, label in tested]) > 0.95
     squared_error = np.mean([(row["score"] - label) ** 2 for row, label in tested])
     assert squared_error < np.var([label for _, label in tested]) / 3

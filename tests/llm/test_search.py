@@ -37,7 +37,8 @@ def test_pruning_loses_no_hit(seed, monkeypatch):
     index, queries, scores = random_problem(seed)
     thresholds = np.sort(scores, axis=1)[:, -40]
     hits = [(q, d, scores[q, d]) for q, d in zip(*np.nonzero(scores))]
-    assert triples(index.above(queries, thresholds)) == [h for h in hits if h[2] >= thresholds[h[0]]]
+    high = [hit for hit in hits if hit[2] >= thresholds[hit[0]]]
+    assert triples(index.above(queries, thresholds)) == high
 
     ranked = [sorted(np.flatnonzero(row), key=lambda d: (-row[d], -d))[:7] for row in scores]
     best = sorted((q, d, scores[q, d]) for q, found in enumerate(ranked) for d in found)
@@ -97,7 +98,9 @@ def test_every_hundredth_document_finds_its_ten_best(spark, sample):
     assert_is_top_k(similar_documents(spark, sample), corpus, queries, 10)
 
 
-@pytest.mark.parametrize("corpus, queries", [([], []), ([(1, None)], [(1, "ba")]), ([(1, "ba")], [])])
+@pytest.mark.parametrize(
+    "corpus, queries", [([], []), ([(1, None)], [(1, "ba")]), ([(1, "ba")], [])]
+)
 def test_nothing_is_found_without_words_on_both_sides(spark, corpus, queries):
     asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
     assert search.top_k_search(documents(spark, corpus), asked).isEmpty()

@@ -25,7 +25,7 @@ def simhash(text: str | None) -> int:
 def test_groups_are_the_components_of_all_close_pairs(spark, sample, tmp_path):
     odd = [None, "", " \t\x0b", "One", "ONE\x0c", "one two", "É\xa0é x\x1cy z", "a b c " * 30_000]
     rows = [(row["doc_id"], row["text"]) for row in table(sample, "documents")]
-    rows += [*enumerate(odd, start=5000), rows[0], (None, rows[1][1]), (None, "all alone"), (7, "x")]
+    rows += [*enumerate(odd, start=5000), rows[0], (None, rows[1][1]), (None, "alone"), (7, "x")]
     long_text = prose(random.Random(0), 3000)
     rows += [(6000 + n, long_text[20 * n :]) for n in range(40)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
