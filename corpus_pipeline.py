@@ -16,6 +16,7 @@ from storelytics.llm.pieces import encode_pieces
 from storelytics.llm.quality import drop_low_quality
 from storelytics.llm.queries import quality_model
 from storelytics.llm.simhash import drop_near_duplicates
+from storelytics.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each writes Parquet that the next reads."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        previous, docs = docs, settle(stage(spark, docs, sf_dir))
+        release(previous)
     return docs
