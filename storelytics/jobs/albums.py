@@ -21,7 +21,7 @@ def album_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def widened_album_table(store: Store, output: str | None) -> StoredTable:
-    """The table `<output>/album`: the store's current albums, with any `ReleaseYear` stored so far."""
+    """The table `<output>/album`: the store's albums, with any `ReleaseYear` stored so far."""
     output, albums = output or new_folder(store.spark, "albums"), store["album"]
     table = StoredTable(store.spark, f"{output}/album")
     if not table.exists:
@@ -30,7 +30,8 @@ def widened_album_table(store: Store, output: str | None) -> StoredTable:
     copies = stored.select(albums.columns)
     if albums.exceptAll(copies).union(copies.exceptAll(albums)).isEmpty():
         return table
-    return table.replace(albums.join(stored.select("album_id", RELEASE_YEAR.name), "album_id", "left"))
+    years = stored.select("album_id", RELEASE_YEAR.name)
+    return table.replace(albums.join(years, "album_id", "left"))
 
 
 def add_album_release_year(

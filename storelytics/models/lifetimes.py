@@ -22,7 +22,7 @@ BANDS_PER_DOUBLING = 4
 SLOWEST_GAP_DAYS = 2000
 PACES_PER_DOUBLING = 2
 # The mean number of days until a customer leaves.
-LIFETIME_DAYS = np.geomspace(30, 7680, 9)
+LIFETIME_DAYS = np.geomspace(120, 7680, 7)
 FITTING_STEPS = 200
 _LIFETIME_QUANTILES = (np.arange(16) + 0.5) / 16
 _KIND = ("repeats_band", "active_band", "silent_band")
@@ -37,7 +37,7 @@ class Lifetimes:
             "active": F.col("tenure_days") - F.col("recency_days"),
             "silent": F.col("recency_days"),
         }
-        self._buyers = buyers.withColumns({f"{name}_band": _band(history[name]) for name in history})
+        self._buyers = buyers.withColumns(dict(zip(_KIND, map(_band, history.values()))))
         sums = [F.sum(value) for value in history.values()]
         kinds = sorted(self._buyers.groupBy(*_KIND).agg(F.count("*"), *sums).collect())
         self._kinds = [kind[: len(_KIND)] for kind in kinds]

@@ -51,8 +51,10 @@ class ExportFolder:
             raise FileExistsError(f"{folder.location} holds something other than an export")
         name = f"{folder.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft = folder.parent / f"_drafts/{name}"
-        options = {**CSV_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE} if self._format == "csv" else {}
-        rows.write.save(draft.location, self._format, **options)
+        writer = rows.write.format(self._format)
+        if self._format == "csv":
+            writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer.save(draft.location)
         (draft / SCHEMA_FILE).publish_text(rows.schema.json())
         if folder.exists():
             folder.move_to(folder.parent / f"_earlier/{name}")
@@ -66,5 +68,6 @@ class ExportFolder:
         if self._format == "csv":
             # By default Spark reads "" as null too. A null marker that no text equals prevents
             # that, while unquoted empty fields still come back as null.
-            reader.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+            strict = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+            reader = reader.options(**CSV_DIALECT, **strict)
         return reader.load(self._folder.location)

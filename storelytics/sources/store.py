@@ -128,7 +128,7 @@ class _ParquetStore(Store):
 
 
 def _columns_in_first_file(table: DataFrame) -> set[str] | None:
-    """The lower-cased column names in one Parquet footer, read without a job. None without files."""
+    """The lower-cased columns of one Parquet footer, read without a job. None without files."""
     spark, files = table.sparkSession, table._jdf.inputFiles()
     if not len(files):
         return None

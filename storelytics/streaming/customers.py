@@ -103,6 +103,7 @@ def stream_customer_upsert(
     def merge(changed: DataFrame, number: int) -> None:
         quarantine.upsert(changed.where(F.isnull("customer_id")), "edit_id")
         records = changed.where(F.isnotnull("customer_id")).fillna(CUSTOMER_DEFAULTS)
-        table.upsert(records.withColumnRenamed("edit_id", "last_edit_id"), "customer_id", batch=number)
+        records = records.withColumnRenamed("edit_id", "last_edit_id")
+        table.upsert(records, "customer_id", batch=number)
 
     return maintain(table, winners.select("edit.*").select(edits.columns), merge, output, pace)

@@ -116,7 +116,8 @@ def test_many_wide_baskets_are_joined_tile_by_tile(spark):
         joins = re.findall(r"Left keys \[\d\]: (.*)\n.*\nJoin type: Inner", plan_of(pairs))
         assert bag_of(pairs) == Counter((*p, n) for p, n in count_pairs(contents).items() if n > 1)
     on_baskets = [re.findall(r"(\w+)#", keys) for keys in joins if "basket" in keys]
-    assert [keys for keys in on_baskets if "_salt" not in keys] == [["basket", "block", "own_block"]]
+    unsalted = [keys for keys in on_baskets if "_salt" not in keys]
+    assert unsalted == [["basket", "block", "own_block"]]
 
 
 def test_frequent_sets_of_every_size_are_found(spark):

@@ -111,7 +111,8 @@ def test_the_sample_of_an_excerpt_finds_a_moderately_hot_key(spark, tmp_path, mo
         return sample(rows, fraction, seed=seed)
 
     monkeypatch.setattr(type(store["invoice"]), "sample", note_and_sample)
-    with without_broadcasts(spark), session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+    many_partitions = session_settings(spark, {"spark.sql.shuffle.partitions": "100"})
+    with without_broadcasts(spark), many_partitions:
         follow(store, INVOICE_CUSTOMER, store["invoice"], store["store_customer"])
     # An eighth of the table is half of the excerpt, and the key fills two partitions.
     assert fractions == [pytest.approx(0.5, rel=0.01)]
