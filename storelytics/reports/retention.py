@@ -84,7 +84,7 @@ def churn_risk_profile(
 def regional_churn(spark: SparkSession, source: Source, months: int = CHURN_MONTHS) -> DataFrame:
     """Churn, orders and spend of the buyers in each home country, highest churn first."""
     return (
-        _lifetimes(open_store(spark, source), months)
+        buyer_lifetimes(open_store(spark, source), months)
         .groupBy("country")
         .agg(
             *_churn_counts(),
@@ -100,7 +100,7 @@ def customer_lifetime_value(
     spark: SparkSession, source: Source, months: int = CHURN_MONTHS
 ) -> DataFrame:
     """Each buyer's tenure, orders, spend so far and churn flag, highest spend first."""
-    lifetimes = _lifetimes(open_store(spark, source), months)
+    lifetimes = buyer_lifetimes(open_store(spark, source), months)
     return lifetimes.orderBy(F.desc("total_spent"), "customer_id")
 
 
@@ -109,7 +109,7 @@ def churned_customer_traits(
 ) -> DataFrame:
     """Per country, the tenure, orders and value of buyers who stopped beside those who didn't."""
     groups = ["country", "is_churned"]
-    lifetimes = _lifetimes(open_store(spark, source), months)
+    lifetimes = buyer_lifetimes(open_store(spark, source), months)
     buyers = materialize(lifetimes.select(*groups, "tenure_days", "total_orders", "total_spent"))
     traits = buyers.groupBy(*groups).agg(
         F.count("*").alias("customers"),
@@ -126,7 +126,7 @@ def churned_customer_traits(
     )
 
 
-def _lifetimes(store: Store, months: int) -> DataFrame:
+def buyer_lifetimes(store: Store, months: int) -> DataFrame:
     return with_orders(line_activity(store)).select(
         "customer_id",
         "country",
