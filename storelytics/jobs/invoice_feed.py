@@ -27,7 +27,7 @@ def invoice_feed_validation(
     fault found: `missing_id`, `bad_date` or `bad_total`. Nothing is trimmed or guessed.
     """
     output = output or new_folder(spark, "feed-validation")
-    valid, faulty = _split_feed(open_store(spark, source))
+    valid, faulty = split_feed(open_store(spark, source))
     accepted, quarantine = concurrently(
         spark,
         [
@@ -52,7 +52,7 @@ def invoice_feed_upsert(
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "feed-upsert")
-    valid, faulty = _split_feed(store)
+    valid, faulty = split_feed(store)
     quarantine = StoredTable(spark, f"{output}/quarantine")
     invoices, _ = concurrently(
         spark,
@@ -90,7 +90,7 @@ def _stored_invoices(store: Store, output: str) -> StoredTable:
     return table
 
 
-def _split_feed(store: Store) -> tuple[DataFrame, DataFrame]:
+def split_feed(store: Store) -> tuple[DataFrame, DataFrame]:
     """The valid deliveries, typed, and the faulty ones with their `status`."""
     typed = {"invoice_date": parse_timestamp("invoice_date"), "total": parse_amount("total")}
     status = (

@@ -43,6 +43,12 @@ def sales_totals() -> list[Column]:
     return [money_sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
 
 
+def lines_digest() -> Column:
+    """Aggregate: a sum of hashes for the lines' tracks, prices and quantities, in any order."""
+    content = F.to_json(F.struct("track_id", "unit_price", "quantity"))
+    return F.sum(F.xxhash64(content).cast("decimal(20)"))
+
+
 def invoices_of(store: Store, customers: DataFrame) -> DataFrame:
     """The invoices of the given customers."""
     ids = customers.select("customer_id")

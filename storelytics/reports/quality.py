@@ -15,7 +15,7 @@ from storelytics.operators.frames import union_all
 from storelytics.operators.hierarchy import resolve_hierarchy
 from storelytics.operators.skew import lookup_join, salting_for
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
-from storelytics.plans.sales import on_invoices, priced_lines
+from storelytics.plans.sales import lines_digest, on_invoices, priced_lines
 from storelytics.sources.schemas import BILLING_ADDRESS, LINKS, STORE_TABLES, Link, key_of
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
@@ -93,10 +93,8 @@ def resent_invoices(spark: SparkSession, source: Source) -> DataFrame:
     )
     alike = materialize(_with_earliest(invoices, "invoice_id").drop("shared"))
 
-    # A sum of hashes stands for an invoice's lines in any order, however many there are.
-    line_hash = F.xxhash64(F.to_json(F.struct("track_id", "unit_price", "quantity")))
     lines = on_invoices(store, store["invoice_line"], alike).distinct().groupBy("invoice_id")
-    contents = materialize(lines.agg(F.sum(line_hash.cast("decimal(20)")).alias("content")))
+    contents = materialize(lines.agg(lines_digest().alias("content")))
     repeats = alike.where("invoice_id != earliest").join(contents, "invoice_id", "left")
     originals = contents.toDF("earliest", "original_content")
     hot = salting_for(alike, originals, "earliest")
