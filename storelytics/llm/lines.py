@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.llm.corpus import attach, document_key, filter_by_key, settle, unpack
+from storelytics.llm.corpus import attach, document_key, settle, unpack
 from storelytics.llm.edit_distance import gram_parities, may_be_within_edits, within_edits
-from storelytics.operators.skew import lookup_join
+from storelytics.llm.expressions import let
+from storelytics.operators.skew import hot_keys, lookup_join
 from storelytics.session import shuffle_partitions
 
 # Lines that share a segment are compared in tiles of about this many a side.
@@ -33,24 +34,31 @@ def remove_repeated_lines(
     document and all get its result.
     """
     distinct = settle(_first_occurrences(documents, max_edits, min_fuzzy_length))
-    suspects = settle(_sharing_a_segment(documents, distinct, max_edits))
+    suspects = settle(_with_text(_sharing_a_segment(distinct, max_edits), documents))
     staying = distinct.join(_near_repeats(suspects, max_edits), "place", "left_anti")
     staying = staying.groupBy("place.key").agg(F.collect_list("place.number").alias("staying"))
 
-    lines = F.col("lines")
-    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
-    rewritten = (
-        attach(documents, staying)
-        .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("kept", F.sort_array(F.concat(blanks, F.coalesce("staying", F.array()))))
-    )
+    attached = attach(documents, staying)
+    rewritten = let(F.split("row.text", "\n"), lambda lines: _rewritten(lines, F.col("staying")))
     return unpack(
-        rewritten,
-        text=F.array_join(F.transform("kept", lambda number: lines[number]), "\n"),
-        removed_lines=F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long"),
+        attached.withColumn("rewritten", rewritten),
+        text=F.col("rewritten.text"),
+        removed_lines=F.coalesce("rewritten.removed", F.lit(0)).cast("long"),
     )
 
 
+def _rewritten(lines: Column, staying: Column) -> Column:
+    """The `text` made of the blank lines and those numbered, and how many were `removed`."""
+
+    def from_numbers(kept: Column) -> Column:
+        text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        removed = F.array_size(lines) - F.array_size(kept)
+        return F.struct(text.alias("text"), removed.alias("removed"))
+
+    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
+    return let(F.sort_array(F.concat(blanks, F.coalesce(staying, F.array()))), from_numbers)
+
+
 def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
@@ -116,17 +124,31 @@ def _probes(line: Column, length: Column, edits: int) -> Column:
     )
 
 
-def _sharing_a_segment(documents: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """The few lines that meet another in a bucket, with their text and those `buckets`."""
-    entries = distinct.select("place", F.posexplode("probes").alias("probe", "bucket"))
-    entries = entries.select("place", "bucket", (F.col("probe") <= edits).alias("indexed"))
+def _sharing_a_segment(distinct: DataFrame, edits: int) -> DataFrame:
+    """The `key` and `number` of the few lines that meet another in a bucket, with `buckets`."""
+    probes = F.posexplode("probes").alias("probe", "bucket")
+    entries = distinct.select("place.key.*", "place.number", probes)
+    entries = entries.withColumn("indexed", F.col("probe") <= edits).drop("probe")
     sizes = F.count("*").alias("probing"), F.count_if("indexed").alias("members")
     shared = settle(entries.groupBy("bucket").agg(*sizes).where("probing > 1 AND members > 0"))
+    (hot,) = hot_keys(entries, "bucket")
+    entries = entries.withColumn("spread", F.hash("digest", "number"))
+    met = lookup_join(entries, shared.hint("shuffle_hash"), "bucket", "spread", salting=hot)
     buckets = F.collect_list(F.struct("bucket", "indexed", "probing", "members")).alias("buckets")
-    wanted = settle(lookup_join(entries, shared, "bucket", "place").groupBy("place").agg(buckets))
-    lines = _lines(filter_by_key(documents, wanted.select("place.key"), "left_semi"))
+    return met.groupBy(F.struct("id", "digest").alias("key"), "number").agg(buckets)
+
+
+def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
+    """The suspects' `place` and `buckets`, with their `line`, its `length` and its `sketch`."""
+    listed = F.collect_list(F.struct("number", "buckets")).alias("wanted")
+    # Both sides grow with the corpus. Hashing the small one spares the texts a sort.
+    wanted = suspects.groupBy("key").agg(listed).hint("shuffle_hash")
+    texts = documents.select(document_key(documents), "text").join(wanted, "key")
+    picked = texts.select("key", F.split("text", "\n").alias("lines"), "wanted")
+    picked = picked.select("key", "lines", F.inline("wanted"))
+    line = F.col("lines")[F.col("number")].alias("line")
     return (
-        lines.join(wanted, "place")
+        picked.select(F.struct("key", "number").alias("place"), "buckets", line)
         .dropDuplicates(["place"])
         .withColumns({"length": F.length("line"), "sketch": gram_parities(F.col("line"))})
     )
@@ -162,7 +184,7 @@ def _matched(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
     index = entries.where("indexed").withColumn("column", _tiling("members")[1])
     tile = ["bucket", "row", "column"]
     tasks = shuffle_partitions(entries.sparkSession)
-    probes = probes.withColumn("row", own_row).repartition(tasks, *tile).alias("late")
+    probes = probes.withColumn("row", own_row).alias("late")
     index = index.withColumn("row", _each_of(rows)).repartition(tasks, *tile).alias("early")
 
     plausible = (
