@@ -8,7 +8,12 @@ from math import inf
 
 # SentencePiece scores a character outside the vocabulary this far below its worst piece.
 UNKNOWN_PENALTY = 10.0
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 18
+
+# For each next character: the piece that it completes, that piece's gain, and what may follow.
+Trie = dict[str, tuple[str, float, "Trie"]]
+# A path's place in the trie, its score, and the boundary at which its unfinished piece began.
+Survivor = tuple[Trie, float, int]
 
 
 class StreamingViterbi:
@@ -20,56 +25,67 @@ class StreamingViterbi:
     """
 
     def __init__(self, scores: Mapping[str, float], byte_pair: bool):
-        self._ranks = scores
-        self._gains = dict.fromkeys(scores, 0.0) if byte_pair else scores
+        self._ranks, self._window = scores, max(map(len, scores), default=1)
         self._unknown = 0.0 if byte_pair else min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._survive_merging) if byte_pair else None
+        self._trie: Trie = {}
+        for piece in sorted(scores, key=len):
+            node = self._trie
+            for depth, character in enumerate(piece[:-1]):
+                gain = -inf if depth else self._unknown
+                node = node.setdefault(character, (character, gain, {}))[2]
+            node[piece[-1]] = piece, 0.0 if byte_pair else scores[piece], {}
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces, each as soon as no later character can change it.
+        """The pieces, shortly after no later character can change them.
 
         A path survives while the characters since its last boundary can still grow into a piece,
-        so the window of survivors is no longer than the longest piece. Whenever their backpointers
-        meet, everything up to that boundary is final. An unknown character is a piece by itself.
+        so survivors reach back no further than the longest piece. Whenever the backpointers outgrow
+        that window, everything up to where they meet is committed and forgotten. An unknown
+        character is a piece by itself.
         """
-        gains, unfinished, may_follow = self._gains, self._unfinished, self._may_follow
+        root, may_follow = self._trie, self._may_follow
         # `last[n]` is the backpointer: the piece that ends `n` characters after the last commit.
-        last, survivors = [""], [("", 0.0)]
+        last, survivors = [""], [(root, 0.0, 0)]
         for character in characters:
-            growing, best, best_piece = [], -inf, None
-            for begun, score in survivors:
-                piece = begun + character
-                if piece in unfinished:
-                    growing.append((piece, score))
-                reached = score + gains.get(piece, -inf if begun else self._unknown)
-                if reached > best and (not may_follow or may_follow(last[-len(piece)], piece)):
-                    best, best_piece = reached, piece
+            growing, best, best_piece = [], -inf, character
+            for node, score, start in survivors:
+                if character in node:
+                    piece, gain, onward = node[character]
+                    if onward:
+                        growing.append((onward, score, start))
+                    if score + gain > best and (not may_follow or may_follow(last[start], piece)):
+                        best, best_piece = score + gain, piece
+            if character not in root and survivors[-1][1] + self._unknown > best:
+                best, best_piece = survivors[-1][1] + self._unknown, character
+            growing.append((root, best, len(last)))
             last.append(best_piece)
-            some_died = len(growing) < len(survivors)
-            survivors = [*growing, ("", best)]
-            if some_died and (boundary := _meeting_point(last, survivors)):
+            survivors = growing
+            if len(last) > self._window and (boundary := _meeting_point(last, survivors)):
                 yield from _path_to(last, boundary)
                 del last[:boundary]
+                survivors = [(node, score, start - boundary) for node, score, start in survivors]
         yield from _path_to(last, len(last) - 1)
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether byte-pair merging turns the joined text into just these two pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            ranks = [self._ranks.get(a + b, -inf) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(ranks)) == -inf:
-                break
+        symbols, rank = list(left + right), self._ranks.get
+        ranks = [rank(one + other, -inf) for one, other in zip(symbols, symbols[1:])]
+        while ranks and (best := max(ranks)) > -inf:
             at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at] += symbols.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(symbols[at - 1] + symbols[at], -inf)
+            if at < len(ranks):
+                ranks[at] = rank(symbols[at] + symbols[at + 1], -inf)
         return symbols == ([left, right] if left else [right])
 
 
-def _meeting_point(last: list[str], survivors: list[tuple[str, float]]) -> int:
+def _meeting_point(last: list[str], survivors: list[Survivor]) -> int:
     """The latest boundary that the backpointers of all survivors lead through."""
-    meeting = end = len(last) - 1
-    for begun, _ in survivors:
-        boundary = end - len(begun)
+    meeting = len(last) - 1
+    for _, _, boundary in survivors:
         while meeting and boundary != meeting:
             if boundary > meeting:
                 boundary -= len(last[boundary])
