@@ -28,30 +28,24 @@ def document_key(documents: DataFrame) -> Column:
     ).alias("key")
 
 
-def filter_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The documents whose `key` is among `keys` ("left_semi") or is not ("left_anti")."""
-    return documents.join(keys, document_key(documents) == keys["key"], how)
+def packed(documents: DataFrame) -> DataFrame:
+    """Each document's `key`, and its columns in the struct `row`, where they clash with nothing."""
+    return documents.select(document_key(documents), F.struct("*").alias("row"))
 
 
-def attach(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """Each document as the struct `row`, beside the columns of `found` for its `key`, or nulls.
-
-    Inside the struct, the document's own columns can't clash with any other.
-    """
-    rows = documents.select(F.struct("*").alias("row"), document_key(documents))
-    return rows.join(found, "key", "left")
-
-
-def unpack(attached: DataFrame, **results: Column) -> DataFrame:
-    """The documents of `attach` with the result columns replaced or added."""
-    names = attached.schema["row"].dataType.names
+def unpack(rows: DataFrame, **results: Column) -> DataFrame:
+    """The documents that were `packed`, with the result columns replaced or added."""
+    names = rows.schema["row"].dataType.names
     added = {name.lower(): result.alias(name) for name, result in results.items()}
     kept = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in names]
-    return attached.select(*kept, *added.values())
+    return rows.select(*kept, *added.values())
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, then free the disk that their shuffles took."""
+    """Write `rows` to the shared folder, then free the disk that their shuffles took.
+
+    Spark can split a hot key in a join with such a table, but not with a fresh aggregate.
+    """
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")

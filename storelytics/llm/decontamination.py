@@ -29,7 +29,7 @@ from storelytics.llm.batches import (
     text_slices,
 )
 from storelytics.llm.bm25 import collection_statistics, distinct_terms, saturation
-from storelytics.llm.corpus import document_key, filter_by_key, settle
+from storelytics.llm.corpus import document_key, settle
 from storelytics.llm.wand import BlockMaxIndex, Queries
 from storelytics.operators.frames import union_all
 
@@ -102,7 +102,8 @@ def drop_contaminated(
     documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The documents in which `find_leaks` finds nothing."""
-    return filter_by_key(documents, find_leaks(documents, items, rule).select("key"), "left_anti")
+    leaked = settle(find_leaks(documents, items, rule).select("key").distinct())
+    return documents.join(leaked, document_key(documents) == leaked["key"], "left_anti")
 
 
 def _scan(

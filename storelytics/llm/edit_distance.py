@@ -51,6 +51,19 @@ def may_be_within_edits(one: Column, other: Column, edits: int) -> Column:
     return (letters <= 2 * edits) & (pairs <= 4 * edits)
 
 
+def common_start(one: Column, other: Column) -> Column:
+    """How many code points the strings share at their start, found by halving."""
+
+    def search(shortest: Column) -> Column:
+        def extend(shared: Column, step: Column) -> Column:
+            same = one.substr(shared + 1, step) == other.substr(shared + 1, step)
+            return F.when((shared + step <= shortest) & same, shared + step).otherwise(shared)
+
+        return F.aggregate(F.lit(_HALVING_STEPS), F.lit(0), extend)
+
+    return let(F.least(F.length(one), F.length(other)), search)
+
+
 def _letters(text: Column) -> Column:
     return F.slice(F.split(text, ""), 1, F.length(text))
 
@@ -58,18 +71,11 @@ def _letters(text: Column) -> Column:
 def _reversed_after_common_start(pair: Column) -> Column:
     """Both strings backwards, without the start that they share. Neither changes the distance."""
 
-    def shared_length(shortest: Column) -> Column:
-        def extend(shared: Column, step: Column) -> Column:
-            same = pair.one.substr(shared + 1, step) == pair.other.substr(shared + 1, step)
-            return F.when((shared + step <= shortest) & same, shared + step).otherwise(shared)
-
-        return F.aggregate(F.lit(_HALVING_STEPS), F.lit(0), extend)
-
     def rests(shared: Column) -> Column:
         sides = ("one", "other")
         return F.struct(*[F.reverse(F.substr(pair[s], shared + 1)).alias(s) for s in sides])
 
-    return let(let(F.least(F.length(pair.one), F.length(pair.other)), shared_length), rests)
+    return let(common_start(pair.one, pair.other), rests)
 
 
 def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:

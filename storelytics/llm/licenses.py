@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelytics.llm.corpus import document_key
+from storelytics.llm.corpus import document_key, settle
 from storelytics.llm.license_texts import TEMPLATES
 from storelytics.operators.frames import summary_table
 
@@ -57,7 +57,7 @@ def scan_licenses(
     n_words = F.coalesce(F.regexp_count("text", any_case_word), F.lit(0)).cast("long")
     counted = documents.select("doc_id", document_key(documents), n_words.alias("n_words"))
     best = _most_similar(F.coalesce("spans", F.array())).alias("spans")
-    return counted.join(found, "key", "left").select("doc_id", "n_words", best)
+    return counted.join(settle(found), "key", "left").select("doc_id", "n_words", best)
 
 
 def _template_table(

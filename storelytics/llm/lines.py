@@ -1,8 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Near repeats are found by a segment-partition edit join (Li, Deng, Wang and Feng, 2011). A line is
-cut into one segment more than the edits allowed, so a similar line holds one of them unchanged and
-near its place. Everything here is made of Spark's own functions; no Python runs on the executors.
+Exact repeats are found by their hashes and near ones by the `edit_join`. No Python runs on the
+executors.
 """
 
 from __future__ import annotations
@@ -10,14 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.llm.corpus import attach, document_key, settle, unpack
-from storelytics.llm.edit_distance import gram_parities, may_be_within_edits, within_edits
+from storelytics.llm.corpus import document_key, packed, settle, unpack
+from storelytics.llm.edit_join import meeting_others, probed_buckets, with_similar_earlier
 from storelytics.llm.expressions import let
-from storelytics.operators.skew import hot_keys, lookup_join
-from storelytics.session import shuffle_partitions
-
-# Lines that share a segment are compared in tiles of about this many a side.
-TILE_LINES = 512
 
 
 def remove_repeated_lines(
@@ -34,11 +28,11 @@ def remove_repeated_lines(
     document and all get its result.
     """
     distinct = settle(_first_occurrences(documents, max_edits, min_fuzzy_length))
-    suspects = settle(_with_text(_sharing_a_segment(distinct, max_edits), documents))
-    staying = distinct.join(_near_repeats(suspects, max_edits), "place", "left_anti")
+    suspects = _with_text(settle(_sharing_a_segment(distinct, max_edits)), documents)
+    staying = distinct.join(with_similar_earlier(suspects, max_edits), "place", "left_anti")
     staying = staying.groupBy("place.key").agg(F.collect_list("place.number").alias("staying"))
 
-    attached = attach(documents, staying)
+    attached = packed(documents).join(settle(staying), "key", "left")
     rewritten = let(F.split("row.text", "\n"), lambda lines: _rewritten(lines, F.col("staying")))
     return unpack(
         attached.withColumn("rewritten", rewritten),
@@ -60,7 +54,7 @@ def _rewritten(lines: Column, staying: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r")) == ""
+    return ~line.rlike(r"[^ \t\r]")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -82,64 +76,25 @@ def _first_occurrences(documents: DataFrame, edits: int, min_length: int) -> Dat
             "place",
             F.xxhash64(line).alias("digest"),
             F.xxhash64(length, line).alias("second_digest"),
-            F.when(length >= min_length, _probes(line, length, edits)).alias("probes"),
+            F.when(length >= min_length, probed_buckets(line, length, edits)).alias("probes"),
         )
     )
     firsts = F.min("place").alias("place"), F.first("probes").alias("probes")
     return hashed.groupBy("digest", "second_digest").agg(*firsts).select("place", "probes")
 
 
-def _probes(line: Column, length: Column, edits: int) -> Column:
-    """The buckets in which lines similar to this one are indexed. The first few are its own.
-
-    A bucket is a class of lengths, a segment's number and its text. Some unchanged segment `i` has
-    at most `i` edits before it and `edits - i` after it. So early segments are placed from the
-    line's start and late ones from its end, and each can have moved only that far.
-    """
-    class_width = max(4 * edits, 1)
-
-    def length_class(some_length: Column) -> Column:
-        return some_length - F.pmod(some_length, F.lit(class_width))
-
-    def buckets(shortest: Column, moves: list[tuple[int, int]]) -> list[Column]:
-        size = F.floor(shortest / (edits + 1)).cast("int")
-        starts = [
-            size * segment if 2 * segment <= edits else length - size * (edits + 1 - segment)
-            for segment in range(edits + 1)
-        ]
-        return [
-            F.xxhash64(shortest, F.lit(segment), line.substr(starts[segment] + (shift + 1), size))
-            for segment, shift in moves
-        ]
-
-    moves = [
-        (segment, shift)
-        for shift in sorted(range(-edits, edits + 1), key=abs)
-        for segment in range(abs(shift), edits + 1 - abs(shift))
-    ]
-    own, below, above = (length_class(length + change) for change in (0, -edits, edits))
-    neighbouring = F.when(below != above, F.array(*buckets(below + above - own, moves)))
-    return F.array_distinct(
-        F.concat(F.array(*buckets(own, moves)), neighbouring.otherwise(F.array()))
-    )
-
-
 def _sharing_a_segment(distinct: DataFrame, edits: int) -> DataFrame:
     """The `key` and `number` of the few lines that meet another in a bucket, with `buckets`."""
     probes = F.posexplode("probes").alias("probe", "bucket")
     entries = distinct.select("place.key.*", "place.number", probes)
     entries = entries.withColumn("indexed", F.col("probe") <= edits).drop("probe")
-    sizes = F.count("*").alias("probing"), F.count_if("indexed").alias("members")
-    shared = settle(entries.groupBy("bucket").agg(*sizes).where("probing > 1 AND members > 0"))
-    (hot,) = hot_keys(entries, "bucket")
-    entries = entries.withColumn("spread", F.hash("digest", "number"))
-    met = lookup_join(entries, shared.hint("shuffle_hash"), "bucket", "spread", salting=hot)
+    met = meeting_others(entries, spread_by=F.hash("digest", "number"))
     buckets = F.collect_list(F.struct("bucket", "indexed", "probing", "members")).alias("buckets")
     return met.groupBy(F.struct("id", "digest").alias("key"), "number").agg(buckets)
 
 
 def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
-    """The suspects' `place` and `buckets`, with their `line`, its `length` and its `sketch`."""
+    """The suspects' `place` and `buckets`, with the text of their `line`."""
     listed = F.collect_list(F.struct("number", "buckets")).alias("wanted")
     # Both sides grow with the corpus. Hashing the small one spares the texts a sort.
     wanted = suspects.groupBy("key").agg(listed).hint("shuffle_hash")
@@ -147,51 +102,5 @@ def _with_text(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     picked = texts.select("key", F.split("text", "\n").alias("lines"), "wanted")
     picked = picked.select("key", "lines", F.inline("wanted"))
     line = F.col("lines")[F.col("number")].alias("line")
-    return (
-        picked.select(F.struct("key", "number").alias("place"), "buckets", line)
-        .dropDuplicates(["place"])
-        .withColumns({"length": F.length("line"), "sketch": gram_parities(F.col("line"))})
-    )
-
-
-def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
-    """The `place` of each line that has a similar earlier one.
-
-    Every line first meets one tile of each of its buckets. That is all of an ordinary bucket, and
-    settles nearly all of a large group of near copies. Only the rest go on to the other tiles.
-    """
-    entries = suspects.select("place", "line", "length", "sketch", F.inline("buckets"))
-    tiles, own_tile = _tiling("members")
-    found = settle(_matched(entries.withColumn("column", own_tile), entries, edits))
-    rest = entries.where(tiles > 1).join(found, "place", "left_anti")
-    rest = rest.withColumn("column", _each_of(tiles)).where(F.col("column") != own_tile)
-    return found.union(settle(_matched(rest, entries, edits)))
-
-
-def _tiling(lines: str) -> tuple[Column, Column]:
-    """Into how many tiles one side of a bucket is cut, and which of them a line falls in."""
-    tiles = F.ceil(F.col(lines) / TILE_LINES)
-    return tiles, F.pmod(F.xxhash64(F.lit(lines), "place"), tiles)
-
-
-def _each_of(tiles: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), tiles - 1))
-
-
-def _matched(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
-    """The probes with a similar earlier line in their tile. The join stops at the first one."""
-    rows, own_row = _tiling("probing")
-    index = entries.where("indexed").withColumn("column", _tiling("members")[1])
-    tile = ["bucket", "row", "column"]
-    tasks = shuffle_partitions(entries.sparkSession)
-    probes = probes.withColumn("row", own_row).alias("late")
-    index = index.withColumn("row", _each_of(rows)).repartition(tasks, *tile).alias("early")
-
-    plausible = (
-        (F.abs(F.col("early.length") - F.col("late.length")) <= edits)
-        & may_be_within_edits(F.col("early.sketch"), F.col("late.sketch"), edits)
-        & (F.col("early.place") < F.col("late.place"))
-    )
-    similar = F.when(plausible, within_edits(F.col("early.line"), F.col("late.line"), edits))
-    same_tile = [F.col(f"early.{name}") == F.col(f"late.{name}") for name in tile]
-    return probes.join(index, [*same_tile, similar], "left_semi").select("place")
+    place = F.struct("key", "number").alias("place")
+    return picked.select(place, "buckets", line).dropDuplicates(["place"])

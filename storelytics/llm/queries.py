@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.corpus import document_key, read_table
+from storelytics.llm.corpus import document_key, read_table, settle
 from storelytics.llm.decontamination import find_leaks, question_and_answer
 from storelytics.llm.language import fit_languages, identify_languages
 from storelytics.llm.license_texts import BASE_PHRASES
@@ -67,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         documents.select("doc_id", document_key(documents))
-        .join(found, "key", "left")
+        .join(settle(found), "key", "left")
         .select("doc_id", F.isnotnull("items").alias("contaminated"), "n_items", "items", *measures)
         .fillna({"n_items": 0, "items": "", **dict.fromkeys(measures, 0.0)})
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storelytics.llm.batches import map_texts
-from storelytics.llm.corpus import attach, document_key, settle, unpack
+from storelytics.llm.corpus import document_key, packed, settle, unpack
 from storelytics.operators.components import connected_components
 from storelytics.operators.frames import summary_table, union_all
 from storelytics.operators.skew import lookup_join
@@ -72,9 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `simhash_groups`: the one with the smallest `doc_id`."""
     groups = simhash_groups(documents, shingle_words, max_distance)
-    firsts = groups.where(F.col("key") == F.col("first_key")).select("key", "first_key").distinct()
-    staying = attach(documents, firsts).where(F.isnotnull("first_key"))
-    return unpack(staying.dropDuplicates(["key"]))
+    surplus = groups.where(F.col("key") != F.col("first_key")).select("key").distinct()
+    return unpack(packed(documents).dropDuplicates(["key"]).join(surplus, "key", "left_anti"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:

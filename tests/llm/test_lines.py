@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from storelytics.llm import lines
+from storelytics.llm import edit_join, lines
 from storelytics.llm.edit_distance import gram_parities, may_be_within_edits, within_edits
 from storelytics.llm.queries import deduplicated_lines
 from storelytics.operators.frames import summary_table
@@ -68,7 +68,7 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, edits):
 
 @pytest.mark.parametrize("edits, min_length, tile", [(2, 24, 8), (3, 5, 512), (1, 20, 512)])
 def test_every_line_with_a_similar_earlier_one_goes(spark, monkeypatch, edits, min_length, tile):
-    monkeypatch.setattr(lines, "TILE_LINES", tile)
+    monkeypatch.setattr(edit_join, "TILE_LINES", tile)
     rng = random.Random(edits)
     bases = [prose(rng, rng.randint(1, 12)) for _ in range(150)]
 
@@ -92,6 +92,26 @@ def test_every_line_with_a_similar_earlier_one_goes(spark, monkeypatch, edits, m
     assert passed_through(found)
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    rng, comparisons, match = random.Random(13), [], edit_join._matched
+    template = "This made-up notice is the same for every visitor, and so is its length. Ticket {}."
+    texts = [template.format(rng.randbytes(8).hex()) for _ in range(2000)]
+    texts.append(template[:40].ljust(len(texts[0]), "x"))
+    copies = [edited(rng, text, 2) for text in texts[:300]]
+
+    def count_and_match(probes, *others, every_tile):
+        comparisons.append(probes.agg(F.sum("members")).first()[0] or 0)
+        return match(probes, *others, every_tile=every_tile)
+
+    monkeypatch.setattr(edit_join, "TILE_LINES", 64)
+    monkeypatch.setattr(edit_join, "_matched", count_and_match)
+    result = lines.remove_repeated_lines(documents(spark, enumerate(texts + copies)))
+    removed = sorted(row.doc_id for row in result.where("removed_lines = 1").collect())
+    assert removed == list(range(len(texts), len(texts + copies)))
+    # A line meets no more others than three uncrowded buckets can hold.
+    assert sum(comparisons) < len(texts + copies) * 3 * edit_join.TILE_LINES
+
+
 def test_the_sample_loses_its_boilerplate(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = sorted((row["doc_id"], row["text"]) for row in table(folder, "documents"))
