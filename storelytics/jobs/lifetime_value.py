@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions import flag
-from storelytics.functions.money import money_sum
+from storelytics.functions.money import money, money_sum
 from storelytics.operators.frames import concurrently, union_all
-from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff, invoice_line_totals
+from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
+from storelytics.plans.sales import priced_lines
 from storelytics.sources.arrivals import Arrivals
-from storelytics.sources.ranges import ranges_around
-from storelytics.sources.scratch import new_folder
+from storelytics.sources.ranges import narrowing_to
+from storelytics.sources.scratch import materialize, new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
@@ -65,25 +66,30 @@ class LifetimeValueTable:
         """The ledger entries to add: one order for each new invoice, and any new revenue."""
         invoices = invoices.select("invoice_id", "customer_id", "invoice_date")
         invoices = invoices.where(F.isnotnull("customer_id"))
-        revenues = invoice_line_totals(store).select("invoice_id", "revenue")
+        lines = priced_lines(store)
         if not self._ledger.exists:
-            return invoices.join(revenues, "invoice_id").withColumn("orders", F.lit(1))
+            return invoices.join(_revenues(lines), "invoice_id").withColumn("orders", F.lit(1))
 
-        nearby = ranges_around(invoices, "invoice_id")
-        booked = self._ledger.read().where(nearby).groupBy("invoice_id")
+        invoices = materialize(invoices)
+        nearby = narrowing_to(invoices, "invoice_id")
+        booked = nearby(self._ledger.read()).groupBy("invoice_id")
         booked = booked.agg(money_sum("revenue").alias("booked"), F.count("*").alias("entries"))
         is_new, revenue = F.isnull("entries"), F.col("revenue")
         gain = F.coalesce(revenue - F.col("booked"), revenue, -F.col("booked"))
         return (
-            invoices.join(revenues.where(nearby), "invoice_id")
+            invoices.join(_revenues(nearby(lines)), "invoice_id")
             .join(booked, "invoice_id", "left")
             .where(is_new | ~revenue.eqNullSafe(F.col("booked")))
             .where(is_new | F.isnull("booked") | (gain != 0))
-            .withColumn("revenue", gain.cast(revenues.schema["revenue"].dataType))
+            .withColumn("revenue", money(gain))
             .withColumn("orders", flag(is_new))
         )
 
 
+def _revenues(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice_id").agg(money_sum("revenue").alias("revenue"))
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy("customer_id").agg(
         F.min("first_purchase").alias("first_purchase"),
@@ -113,7 +119,7 @@ def lifetime_value_refresh(
     invoices, date, cutoff = store["invoice"], F.col("invoice_date"), fixed_cutoff(store, months)
     if table.exists:
         touched = union_all(arrived.rows.select("invoice_id") for arrived in arrivals)
-        table.load(store, invoices.where(ranges_around(touched, "invoice_id")))
+        table.load(store, invoices.transform(narrowing_to(touched, "invoice_id")))
     else:
         table.load(store, invoices.where(date.isNull() | (date < cutoff)))
         table.load(store, invoices.where(date >= cutoff))

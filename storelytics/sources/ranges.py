@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.session import fits_broadcast
+
 MAX_RANGES = 128
 _SHIFTS = range(0, 64, 4)
 
@@ -22,3 +26,15 @@ def ranges_around(rows: DataFrame, key: str) -> Column:
     ranges = keys.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
     tests = [f"(`{key}` >= {low}L AND `{key}` <= {high}L)" for _, low, high in sorted(ranges)]
     return F.expr(" OR ".join(tests) or "false")
+
+
+def narrowing_to(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down, without a shuffle, to about the `key`s of `rows`.
+
+    Many scattered keys leave few ranges to skip. If they are small enough to broadcast, they still
+    keep the other rows out of every later join.
+    """
+    nearby, keys = ranges_around(rows, key), rows.select(key)
+    if fits_broadcast(keys):
+        return lambda table: table.where(nearby).join(F.broadcast(keys), key, "left_semi")
+    return lambda table: table.where(nearby)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue
 from storelytics.operators.skew import lookup_join, salting_for
-from storelytics.sources.ranges import ranges_around
+from storelytics.sources.ranges import narrowing_to
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.tables import StoredTable
 from storelytics.streaming.runner import Pace, cached, lacks_batch, maintain, read_stream
@@ -43,17 +43,17 @@ def stream_invoice_line_match(
         if lacks_batch(invoices, number):
             invoices.append(batch.where(~is_line).select(headers.columns), batch=number)
 
-        nearby = ranges_around(batch, "invoice_id")
-        known = invoices.read().where(nearby).withColumn("is_matched", F.lit(True))
+        nearby = narrowing_to(batch, "invoice_id")
+        known = nearby(invoices.read()).withColumn("is_matched", F.lit(True))
         unmatched = batch.where(is_line).select(LINE)
         if early.exists:
-            unmatched = unmatched.unionByName(early.read().where(nearby))
+            unmatched = unmatched.unionByName(nearby(early.read()))
         hot = salting_for(unmatched, known, "invoice_id")
         joined = lookup_join(unmatched.distinct(), known, "invoice_id", LINE_ID, "left", hot)
 
         def append_new(table: StoredTable, rows: DataFrame) -> None:
             if table.exists:
-                rows = rows.join(table.read().where(nearby), LINE_ID, "left_anti")
+                rows = rows.join(nearby(table.read()), LINE_ID, "left_anti")
             if lacks_batch(table, number):
                 table.append(rows, batch=number)
 

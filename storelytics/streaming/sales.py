@@ -13,7 +13,7 @@ from storelytics.operators.skew import lookup_join
 from storelytics.plans.catalog import tracks_with
 from storelytics.plans.sales import HOME_MARKET, market_invoices
 from storelytics.reports.products import rank_genres
-from storelytics.sources.ranges import ranges_around
+from storelytics.sources.ranges import narrowing_to
 from storelytics.sources.scratch import materialize, new_folder
 from storelytics.sources.store import Store
 from storelytics.sources.tables import StoredTable
@@ -79,11 +79,11 @@ def stream_market_genre_sales(
     def merge(batch: DataFrame, number: int) -> None:
         invoices, genres = static_sides()
         if lacks_batch(counted, number):
-            nearby = ranges_around(batch, "invoice_id")
-            lines = lookup_join(batch, invoices.where(nearby), "invoice_id", LINE_ID, "left_semi")
+            nearby = narrowing_to(batch, "invoice_id")
+            lines = lookup_join(batch, nearby(invoices), "invoice_id", LINE_ID, "left_semi")
             lines = lines.distinct()
             if counted.exists:
-                lines = lines.join(counted.read().where(nearby), LINE_ID, "left_anti")
+                lines = lines.join(nearby(counted.read()), LINE_ID, "left_anti")
             counted.append(lines.withColumn("batch", F.lit(number)), batch=number)
 
         new = counted.read().where(F.col("batch") == number).withColumn("line_count", F.lit(1))
