@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storelytics.llm.corpus import document_key, packed, settle, unpack
 from storelytics.llm.edit_join import meeting_others, probed_buckets, with_similar_earlier
 from storelytics.llm.expressions import let
+from storelytics.sources.scratch import release
 
 
 def remove_repeated_lines(
@@ -33,6 +34,7 @@ def remove_repeated_lines(
     staying = staying.groupBy("place.key").agg(F.collect_list("place.number").alias("staying"))
 
     attached = packed(documents).join(settle(staying), "key", "left")
+    release(distinct)
     rewritten = let(F.split("row.text", "\n"), lambda lines: _rewritten(lines, F.col("staying")))
     return unpack(
         attached.withColumn("rewritten", rewritten),

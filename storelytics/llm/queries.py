@@ -122,7 +122,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality `score` and verdict, learned from those that aren't `held_out`."""
+    """Each document's quality `score` and label, learned from those that aren't `held_out`."""
     scored = classify_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 

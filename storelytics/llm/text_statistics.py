@@ -20,6 +20,7 @@ STATISTICS = (
     "short_word_share",
     "word_variety",
     "top_word_share",
+    "doubled_word_share",
     "repeated_trigram_share",
 )
 # The marks that ordinary sentences use. Whatever else is no letter, digit or space is a symbol.
@@ -43,6 +44,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     _, user, uses = words.postings()
     top_uses = np.zeros(len(texts), np.int64)
     np.maximum.at(top_uses, user, uses)
+    is_doubled = (np.diff(words.terms) == 0) & (np.diff(text_of) == 0)
 
     figures = {
         "log_words": np.log1p(word_count),
@@ -57,6 +59,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         "short_word_share": np.bincount(text_of, is_short[words.terms], len(texts)) / some_words,
         "word_variety": np.log1p(np.bincount(user, minlength=len(texts))) / np.log1p(some_words),
         "top_word_share": top_uses / some_words,
+        "doubled_word_share": np.bincount(text_of[1:], is_doubled, len(texts)) / some_words,
         "repeated_trigram_share": _repeated_trigrams(words.terms, text_of, len(texts)) / some_words,
     }
     return np.column_stack([figures[name] for name in STATISTICS])

@@ -69,6 +69,7 @@ def test_statistics_worked_out_by_hand():
     assert found["log_words"] == np.log1p(6) and found["log_line_length"] == np.log1p(11)
     assert (found["capital_share"], found["symbol_share"]) == (1 / 14, 1 / 22)
     assert (found["top_word_share"], found["repeated_trigram_share"]) == (4 / 6, 1 / 6)
+    assert found["doubled_word_share"] == 3 / 6
 
 
 def test_isotonic_regression_equals_its_minimax_formula():
