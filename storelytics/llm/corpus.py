@@ -22,10 +22,9 @@ def document_key(documents: DataFrame) -> Column:
     It is never null, and sorts by id with null ids last.
     """
     doc_id = documents["doc_id"].cast("long")
-    return F.struct(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(doc_id, documents["text"]).alias("digest"),
-    ).alias("key")
+    key = F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id, documents["text"]))
+    # This is the type of a stored key. With any other, joining the two would shuffle again.
+    return key.cast("struct<id: long, digest: long>").alias("key")
 
 
 def packed(documents: DataFrame) -> DataFrame:
