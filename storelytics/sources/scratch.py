@@ -31,7 +31,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/storelytics/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until `release` or the run's end.
 
     This cuts the lineage, and gives later steps column pruning and true size statistics, so the
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = SharedPath(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(folder.location)
+    rows.write.options(**parquet_options).parquet(folder.location)
     folder.remove_on_exit()
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     _FOLDERS[stored] = folder
