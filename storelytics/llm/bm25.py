@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,31 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.llm.batches import split_words, text_slices
-from storelytics.llm.corpus import settle
 
 K1, B = 1.2, 0.75
-# Terms are counted over this much text before they leave the task.
-_COUNTING_BYTES = 8 << 20
 
 
-@dataclass(frozen=True)
-class Statistics:
-    """What BM25 needs to know of a collection: each `term` with its `idf`, and two totals."""
+def term_counts(texts: DataFrame) -> DataFrame:
+    """Each `term` of a column `text`, with the number of its `holders` in each slice of rows."""
 
-    terms: DataFrame
-    mean_words: float
-    text_bytes: int
+    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, some_texts in text_slices(batches):
+            words = split_words(some_texts)
+            terms, holders = words.vocabulary.cast(pa.string()), np.bincount(words.postings()[0])
+            yield pa.record_batch({"term": terms, "holders": holders})
+
+    return texts.select("text").mapInArrow(count_terms, "term string, holders long")
 
 
-def collection_statistics(texts: DataFrame) -> Statistics:
-    """The statistics of a column `text`. Every row counts as a document, even without words."""
-    texts = texts.select("text")
-    rows, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    counts = texts.mapInArrow(_count_terms, "term string, texts long, uses long").groupBy("term")
-    counts = settle(counts.agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")))
-    words = counts.agg(F.sum("uses")).first()[0] or 0
-    idf = F.log1p((rows - F.col("texts") + 0.5) / (F.col("texts") + 0.5)).alias("idf")
-    return Statistics(counts.select("term", idf), words / max(rows, 1), text_bytes or 0)
+def term_weights(counts: DataFrame, documents: int) -> DataFrame:
+    """Each `term` with its `idf`, from partial counts of its `holders` among so many documents."""
+    holders = F.sum("holders")
+    idf = F.log1p((documents - holders + 0.5) / (holders + 0.5))
+    return counts.groupBy("term").agg(idf.alias("idf"))
 
 
 def saturation(frequency: np.ndarray, words: np.ndarray, mean_words: float) -> np.ndarray:
@@ -55,15 +50,3 @@ def distinct_terms(texts: DataFrame, owner: str) -> DataFrame:
 
     texts = texts.select(F.col(owner).cast("long"), "text")
     return texts.mapInArrow(list_terms, f"{owner} long, term string").distinct()
-
-
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, _COUNTING_BYTES):
-        words = split_words(texts)
-        yield pa.record_batch(
-            {
-                "term": words.vocabulary.cast(pa.string()),
-                "texts": np.bincount(words.postings()[0]),
-                "uses": np.bincount(words.terms),
-            }
-        )

@@ -28,7 +28,7 @@ from storelytics.llm.batches import (
     split_words,
     text_slices,
 )
-from storelytics.llm.bm25 import collection_statistics, distinct_terms, saturation
+from storelytics.llm.bm25 import distinct_terms, saturation, term_counts, term_weights
 from storelytics.llm.corpus import document_key, settle
 from storelytics.llm.wand import BlockMaxIndex, Queries
 from storelytics.operators.frames import union_all
@@ -80,8 +80,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     items = settle(items.withColumn("text", F.concat_ws(" ", "question", "answer")))
-    statistics = collection_statistics(items)
-    shards = max(math.ceil(statistics.text_bytes / SHARD_BYTES), 1)
+    count, text_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    weights = settle(term_weights(term_counts(items), count))
+    shards = math.ceil((text_bytes or 1) / SHARD_BYTES)
     items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
 
     corpus = documents.select(document_key(documents), F.col("doc_id").cast("long"), "text")
@@ -90,7 +91,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     found = []
     for shard in range(shards):
         members = items.where(F.col("shard") == shard)
-        terms = distinct_terms(members, "shard").join(statistics.terms, "term")
+        terms = distinct_terms(members, "shard").join(weights, "term")
         shipped = spark.sparkContext.broadcast((members.drop("text").toArrow(), terms.toArrow()))
         found.append(settle(corpus.mapInArrow(partial(_scan, shipped, rule), columns)))
         shipped.destroy()

@@ -1,8 +1,11 @@
 """Exact top-k BM25 search of many queries against a whole corpus.
 
-Documents are dealt into shards, each indexed and searched by one task with the statistics of the
-whole corpus. Shards are searched in growing waves. The merged top k after a wave gives the next
-wave its thresholds, so later shards prune more and return only what can still enter the result.
+The corpus is read once and indexed where it lies, into a table with one row for each shard. A shard
+holds only its own counts, so indexes that were written apart can be searched as one.
+
+Each shard is searched by one task with the statistics of all. Shards are searched in growing waves.
+The merged top k after a wave gives the next wave its thresholds, so later shards prune more and
+return only what can still enter the result.
 """
 
 from __future__ import annotations
@@ -17,18 +20,39 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from storelytics.llm.batches import positions_in, split_words, text_slices
-from storelytics.llm.bm25 import Statistics, collection_statistics, distinct_terms, saturation
+from storelytics.llm.batches import offsets_of, owners, positions_in, split_words, text_slices
+from storelytics.llm.bm25 import distinct_terms, saturation, term_weights
 from storelytics.llm.corpus import settle
 from storelytics.llm.wand import BlockMaxIndex, Queries
 from storelytics.operators.frames import summary_table, union_all
 from storelytics.operators.skew import lookup_join
+from storelytics.sources.scratch import materialize, release
 
 SHARD_BYTES = 12 << 20
-# Queries are broadcast in blocks of about this many terms, each for one pass over the corpus.
+# Queries are broadcast in blocks of about this many terms, each for one pass over the index.
 BLOCK_TERMS = 1 << 20
 WAVE_GROWTH = 8
+# Every shard draws one of this many lots, and a wave is a range of lots.
+_LOTS = 1 << 40
+# With a row group for each shard, tasks hold one at a time and a wave skips those of the others.
+_PARQUET_OPTIONS = {
+    "parquet.block.row.count.limit": "1",
+    "parquet.column.statistics.enabled#postings": "false",
+}
+# A posting's document is a position in its shard's `doc_ids` and `lengths`.
+_POSTING = np.dtype([("document", "<i4"), ("frequency", "<i4")])
+# Term `i` has the next `holders[i]` postings. As bytes, they pass through Spark in one piece.
+_SHARD = pa.schema(
+    {
+        "doc_ids": pa.list_(pa.int64()),
+        "lengths": pa.list_(pa.int32()),
+        "terms": pa.list_(pa.string()),
+        "holders": pa.list_(pa.int32()),
+        "postings": pa.binary(),
+    }
+)
 _HITS = "query_id long, doc_id long, score double"
 
 
@@ -40,75 +64,133 @@ def top_k_search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     query, so a query may find fewer than `k`, and a null or empty one finds none. Repeated rows
     are separate documents. Rows without an id take no part on either side.
     """
+    index = materialize(_shards(documents), **_PARQUET_OPTIONS)
+    found = search_index(index, queries, k)
+    release(index)
+    return found
+
+
+def write_index(documents: DataFrame, location: str) -> None:
+    """Store the documents' inverted index as Parquet in a new folder, for `search_index`."""
+    _shards(documents).write.options(**_PARQUET_OPTIONS).parquet(location)
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """`top_k_search` over all documents of an `index`, read from folders of `write_index`."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    corpus = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    statistics = collection_statistics(corpus)
-    terms = settle(distinct_terms(queries.where("query_id IS NOT NULL"), "query_id"))
-    blocks = max(math.ceil(terms.count() / BLOCK_TERMS), 1)
-    terms = lookup_join(terms, statistics.terms, "term", "query_id")
-    terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    terms = settle(terms.repartition("block").sortWithinPartitions("block"))
+    lengths = index.select(F.explode("lengths").alias("words"))
+    documents, mean_words = lengths.agg(F.count("*"), F.avg("words")).first()
+    counts = index.select(F.inline(F.arrays_zip("terms", "holders")).alias("term", "holders"))
+    weights = settle(term_weights(counts, documents))
+
+    asked = settle(distinct_terms(queries.where("query_id IS NOT NULL"), "query_id"))
+    blocks = max(math.ceil(asked.count() / BLOCK_TERMS), 1)
+    terms = settle(
+        lookup_join(asked, weights, "term", "query_id")
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        .repartition("block")
+        .groupBy("block", "term")
+        .agg(F.max("idf").alias("idf"), F.collect_list("query_id").alias("askers"))
+        .sortWithinPartitions("block")
+    )
+    waves = list(_waves(index))
     found = [
-        _search_block(corpus, statistics, terms.where(F.col("block") == block).toArrow(), k)
+        _search_block(waves, terms.where(F.col("block") == block).drop("block"), mean_words, k)
         for block in range(blocks)
     ]
+    release(weights, asked, terms)
     return union_all(found).select("query_id", "rank", "doc_id", "score")
 
 
-def _search_block(corpus: DataFrame, statistics: Statistics, terms: pa.Table, k: int) -> DataFrame:
-    spark, context = corpus.sparkSession, corpus.sparkSession.sparkContext
-    shards = max(math.ceil(statistics.text_bytes / SHARD_BYTES), context.defaultParallelism)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
+def _shards(documents: DataFrame) -> DataFrame:
+    corpus = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_LOTS))
+    return corpus.mapInArrow(_index_partition, from_arrow_schema(_SHARD)).withColumn("lot", lot)
+
+
+def _index_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch, texts in text_slices(batches, SHARD_BYTES // 8):
+        held.append(pa.record_batch({"doc_id": batch["doc_id"], "text": texts}))
+        size += held[-1].nbytes
+        if size >= SHARD_BYTES:
+            yield _inverted(pa.concat_batches(held))
+            held, size = [], 0
+    if held:
+        yield _inverted(pa.concat_batches(held))
+
+
+def _inverted(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """One shard. Documents of like length lie together, which keeps the block maxima tight."""
+    order = pc.array_sort_indices(pc.binary_length(documents["text"]), order="descending")
+    documents = documents.take(order)
+    words = split_words(documents["text"])
+    term, document, frequency = words.postings()
+    lists = {
+        "doc_ids": documents["doc_id"],
+        "lengths": np.diff(words.offsets),
+        "terms": words.vocabulary,
+        "holders": np.bincount(term),
+    }
+    row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+    row["postings"] = [np.rec.fromarrays([document, frequency], _POSTING).tobytes()]
+    return pa.record_batch(row).cast(_SHARD)
+
+
+def _waves(index: DataFrame) -> Iterator[DataFrame]:
+    """Growing parts of the index, of which the first has about one shard for each core."""
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    first, last = 0, _LOTS * cores // max(index.count(), 1)
+    while first < _LOTS:
+        yield index.where(F.col("lot").between(first, last - 1))
+        first, last = last, last * WAVE_GROWTH
+
+
+def _search_block(waves: list[DataFrame], terms: DataFrame, mean_words: float, k: int) -> DataFrame:
+    spark = terms.sparkSession
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    block = context.broadcast(_packed(terms))
-
+    block = spark.sparkContext.broadcast(terms.toArrow())
     best = summary_table(spark, [], f"{_HITS}, rank int")
-    first, last = 0, context.defaultParallelism
-    while first < shards:
+    for wave in waves:
         last_places = best.where(F.col("rank") == k).select("query_id", "score").toArrow()
-        search = partial(_search_shard, block, last_places, statistics.mean_words, k)
-        wave = corpus.where(shard.between(first, last - 1))
-        hits = wave.repartitionById(last - first, shard - first).mapInArrow(search, _HITS)
+        hits = wave.mapInArrow(partial(_search_shards, block, last_places, mean_words, k), _HITS)
         hits = hits.union(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
-        best = settle(hits.where(F.col("rank") <= k))
-        first, last = last, min(last * WAVE_GROWTH, shards)
+        earlier, best = best, settle(hits.where(F.col("rank") <= k))
+        release(earlier)
     block.destroy()
     return best
 
 
-def _packed(terms: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray, np.ndarray]:
-    """The queries' ids, and for each term the number of its query, its text and its weight."""
-    terms = terms.sort_by("query_id")
-    ids, query = np.unique(terms["query_id"].to_numpy(), return_inverse=True)
-    return ids, query, terms["term"].combine_chunks().dictionary_encode(), terms["idf"].to_numpy()
-
-
-def _search_shard(
+def _search_shards(
     block: Broadcast,
     last_places: pa.Table,
     mean_words: float,
     k: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    query_ids, query, terms, idf = block.value
+    terms, idf, askers = (block.value[name].combine_chunks() for name in ("term", "idf", "askers"))
+    order = np.argsort(askers.flatten().to_numpy(), kind="stable")
+    query_ids, query = np.unique(askers.flatten().take(order), return_inverse=True)
+    asked = askers.value_parent_indices().to_numpy()[order]
     thresholds = np.zeros(len(query_ids))
     thresholds[np.searchsorted(query_ids, last_places["query_id"])] = last_places["score"]
-    for batch, texts in text_slices(batches, 2 * SHARD_BYTES):
-        # Documents of like length have like impacts, which keeps the block maxima tight.
-        order = pc.array_sort_indices(pc.binary_length(texts), order="descending")
-        doc_ids = batch["doc_id"].take(order).to_numpy()
-        index, vocabulary = _build_index(texts.take(order), mean_words)
-        term = positions_in(terms.dictionary, vocabulary).astype(np.int64)[terms.indices]
+
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        doc_ids = shard["doc_ids"].values.to_numpy()
+        term = positions_in(terms, shard["terms"].values).astype(np.int64)[asked]
         known = term >= 0
-        queries = Queries(query[known], term[known], idf[known])
-        for hits in index.top(queries, thresholds, k, doc_ids):
+        queries = Queries(query[known], term[known], idf.to_numpy()[asked[known]])
+        for hits in _with_block_maxima(shard, mean_words).top(queries, thresholds, k, doc_ids):
+            is_last = hits.ranks() == k
+            thresholds[hits.query[is_last]] = hits.score[is_last]
             columns = query_ids[hits.query], doc_ids[hits.document], hits.score
             yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
 
 
-def _build_index(texts: pa.Array, mean_words: float) -> tuple[BlockMaxIndex, pa.Array]:
-    words = split_words(texts)
-    term, document, frequency = words.postings()
-    impact = saturation(frequency, np.diff(words.offsets)[document], mean_words)
-    return BlockMaxIndex(term, document, impact), words.vocabulary
+def _with_block_maxima(shard: pa.StructScalar, mean_words: float) -> BlockMaxIndex:
+    """Impacts depend on the mean length of all documents searched, so they aren't stored."""
+    lengths, holders = (shard[name].values.to_numpy() for name in ("lengths", "holders"))
+    postings = np.frombuffer(shard["postings"].as_buffer(), _POSTING)
+    impact = saturation(postings["frequency"], lengths[postings["document"]], mean_words)
+    return BlockMaxIndex(owners(offsets_of(holders)), postings["document"], impact)

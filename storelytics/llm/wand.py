@@ -23,7 +23,7 @@ import numpy as np
 from storelytics.llm.batches import ranges, runs
 
 UNIT = 2.0**30
-BLOCK_DOCUMENTS = 64
+BLOCK_DOCUMENTS = 128
 # The tail may claim this share of the threshold. More would turn most documents into pivots.
 TAIL_SHARE = 0.4
 # Queries are searched in groups that touch about this many postings and documents.
@@ -45,6 +45,19 @@ class Hits(NamedTuple):
     document: np.ndarray
     score: np.ndarray
 
+    def ranks(self) -> np.ndarray:
+        """Each hit's place from 1 among those of its query, if they are ordered by query."""
+        return np.arange(len(self.query)) - np.searchsorted(self.query, self.query) + 1
+
+
+class _Visits(NamedTuple):
+    """Entries that a query term, their `owner`, passes. A cell is a block as one query sees it."""
+
+    owner: np.ndarray
+    entry: np.ndarray
+    cell: np.ndarray
+    bound: np.ndarray
+
 
 class BlockMaxIndex:
     """Posting lists with the largest impact of each list and of each block within it."""
@@ -62,9 +75,9 @@ class BlockMaxIndex:
         self.entry_max = np.maximum.reduceat(impact, starts)
 
         firsts = np.flatnonzero(np.diff(term[starts], prepend=-1))
-        self.list_start = np.append(firsts, len(starts))
         self.list_max = np.maximum.reduceat(self.entry_max, firsts)
-        self.list_length = np.diff(self.entry_start[self.list_start])
+        self.list_length = np.diff(starts[firsts], append=len(impact))
+        self._skips: dict[int, np.ndarray] = {}
 
     def above(self, queries: Queries, thresholds: np.ndarray) -> Iterator[Hits]:
         """All documents that share a term with a query and score at least its threshold."""
@@ -75,7 +88,7 @@ class BlockMaxIndex:
     def top(
         self, queries: Queries, thresholds: np.ndarray, k: int, tie_order: np.ndarray
     ) -> Iterator[Hits]:
-        """The `k` best hits of `above` per query. Equal scores go by a document's `tie_order`.
+        """The `k` best hits of `above` per query, best first. Equal scores go by `tie_order`.
 
         After each window of documents, a query's threshold rises to its `k`-th best score.
         """
@@ -85,7 +98,7 @@ class BlockMaxIndex:
                 last = min(4 * first + 4, self.blocks)
                 hits = _joined([*best, self._search(group, needed, first, last)])
                 hits = _taken(hits, np.lexsort((tie_order[hits.document], -hits.score, hits.query)))
-                rank = np.arange(len(hits.query)) - np.searchsorted(hits.query, hits.query) + 1
+                rank = hits.ranks()
                 needed[hits.query[rank == k]] = hits.score[rank == k]
                 best, first = [_taken(hits, rank <= k)], last
             yield Hits(best[0].query + members.start, best[0].document, best[0].score / UNIT)
@@ -101,10 +114,31 @@ class BlockMaxIndex:
             yield members, Queries(query - members.start, term[order], weight[order] * UNIT)
 
     def _seek(self, term: np.ndarray, block: int) -> np.ndarray:
-        """Each list's first entry at or after a block."""
-        if block in (0, self.blocks):
-            return self.list_start[term + (block > 0)]
-        return np.searchsorted(self.entries, term * self.blocks + block)
+        """Each list's first entry at or after a block. All groups of queries seek the same few."""
+        if block not in self._skips:
+            sought = np.arange(len(self.list_max)) * self.blocks + block
+            self._skips[block] = np.searchsorted(self.entries, sought)
+        return self._skips[block][term]
+
+    def _shallow_move(self, queries: Queries, first: int, last: int) -> _Visits:
+        """The entries of the queries' lists in blocks `first` up to `last`."""
+        query, term, weight = queries
+        cursor = self._seek(term, first)
+        entered = self._seek(term, last) - cursor
+        entry = ranges(cursor, entered)
+        to_cell = query * (last - first) - (term * self.blocks + first)
+        cell = self.entries[entry] + np.repeat(to_cell, entered)
+        bound = np.ceil(np.repeat(weight, entered) * self.entry_max[entry])
+        return _Visits(np.repeat(np.arange(len(term)), entered), entry, cell, bound)
+
+    def _stretches(self, visits: _Visits, alive: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The owner, first posting and size of each unbroken run of visits to living cells."""
+        is_read = alive[visits.cell]
+        joined = np.zeros(len(is_read) + 1, bool)
+        joined[1:-1] = is_read[:-1] & is_read[1:] & (visits.owner[:-1] == visits.owner[1:])
+        opens, closes = np.flatnonzero(is_read & ~joined[:-1]), is_read & ~joined[1:]
+        start = self.entry_start[visits.entry[opens]]
+        return visits.owner[opens], start, self.entry_start[visits.entry[closes] + 1] - start
 
     def _search(self, queries: Queries, needed: np.ndarray, first: int, last: int) -> Hits:
         """The documents of blocks `first` up to `last` that score what a query needs."""
@@ -115,25 +149,19 @@ class BlockMaxIndex:
         query_start = np.searchsorted(query, np.arange(count))
         in_tail = reach - (reach - ceiling)[query_start[query]] < TAIL_SHARE * needed[query]
 
-        # Shallow move. A cell is one block as seen by one query.
-        cursor = self._seek(term, first)
-        entered = self._seek(term, last) - cursor
-        entry, owner = ranges(cursor, entered), np.repeat(np.arange(len(term)), entered)
-        to_cell = query * width - (term * self.blocks + first)
-        cell = self.entries[entry] + to_cell[owner]
-        bound, waiting = np.ceil(weight[owner] * self.entry_max[entry]), in_tail[owner]
-        cell_needs = np.repeat(needed, width)
-        alive = np.bincount(cell, bound, count * width) >= cell_needs
-        tail_bound = np.bincount(cell, bound * waiting, count * width)
+        leaders, cell_needs = _taken(queries, ~in_tail), np.repeat(needed, width)
+        leading = self._shallow_move(leaders, first, last)
+        waiting = self._shallow_move(_taken(queries, in_tail), first, last)
+        tail_bound = np.bincount(waiting.cell, waiting.bound, count * width)
+        alive = tail_bound + np.bincount(leading.cell, leading.bound, count * width) >= cell_needs
 
         # Pivots. A slot is one document as seen by one query.
-        leading = np.flatnonzero(alive[cell] & ~waiting)
-        entry, owner = entry[leading], owner[leading]
-        sizes = self.entry_start[entry + 1] - self.entry_start[entry]
-        posting = ranges(self.entry_start[entry], sizes)
-        slot = self.postings[posting] + np.repeat(to_cell[owner] * BLOCK_DOCUMENTS, sizes)
-        gains = np.ceil(np.repeat(weight[owner], sizes) * self.impact[posting])
-        scores = np.bincount(slot, gains, count * width * BLOCK_DOCUMENTS)
+        owner, start, sizes = self._stretches(leading, alive)
+        reader, posting = _taken(leaders, owner), ranges(start, sizes)
+        to_slot = (reader.query * width - first) * BLOCK_DOCUMENTS - reader.term * self.documents
+        slot = self.postings.take(posting) + np.repeat(to_slot, sizes)
+        gains = self.impact.take(posting) * np.repeat(reader.weight, sizes)
+        scores = np.bincount(slot, np.ceil(gains, out=gains), count * width * BLOCK_DOCUMENTS)
         lacking = (cell_needs - tail_bound)[:, None]
         pivots = np.flatnonzero(scores.reshape(-1, BLOCK_DOCUMENTS) >= lacking)
         asker, document = np.divmod(pivots, width * BLOCK_DOCUMENTS)

@@ -6,13 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from storelytics.llm import search, wand
 from storelytics.llm.queries import similar_documents
 from storelytics.llm.wand import UNIT, BlockMaxIndex, Queries
 from tests.llm.texts import documents, prose, table
-from tests.support import rows_of
+from tests.support import rows_of, written_plans
 
 
 def random_problem(seed: int) -> tuple[BlockMaxIndex, Queries, np.ndarray]:
@@ -92,6 +93,38 @@ def test_many_shards_waves_and_query_blocks_merge_exactly(spark, monkeypatch):
     assert_is_top_k(search.top_k_search(documents(spark, corpus), asked, 4), corpus, queries, 4)
 
 
+def test_indexes_written_apart_are_searched_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_BYTES", 2000)
+    rng = random.Random(14)
+    parts = {
+        "short": [(n, prose(rng, 10)) for n in range(200)] + [(0, None), (None, "ba")],
+        "long": [(n, prose(rng, 200)) for n in range(150, 250)],
+        "wordless": [(1, "...")],
+        "none": [],
+    }
+    for name, rows in parts.items():
+        search.write_index(documents(spark, rows), f"{tmp_path}/{name}")
+    files = [pq.read_metadata(file) for file in tmp_path.glob("*/*.parquet")]
+    assert sum(file.num_rows for file in files) == sum(file.num_row_groups for file in files) > 50
+
+    corpus = sum(parts.values(), [])
+    queries = [(n, text) for n, (_, text) in enumerate(corpus[::30])]
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    index = spark.read.parquet(*[f"{tmp_path}/{name}" for name in parts])
+    assert_is_top_k(search.search_index(index, asked, 2), corpus, queries, 2)
+
+
+def test_texts_are_read_once_and_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_TERMS", 2)
+    rng = random.Random(15)
+    documents(spark, [(n, prose(rng, 30)) for n in range(50)]).write.parquet(f"{tmp_path}/texts")
+    asked = documents(spark, [(1, "ba be"), (2, "da do")]).withColumnRenamed("doc_id", "query_id")
+    with written_plans() as plans:
+        search.top_k_search(spark.read.parquet(f"{tmp_path}/texts"), asked)
+    (indexing,) = [plan for plan in plans if "struct<doc_id:bigint,text:string>" in plan]
+    assert "Exchange" not in indexing
+
+
 def test_every_hundredth_document_finds_its_ten_best(spark, sample):
     corpus = [(row["doc_id"], row["text"]) for row in table(sample, "documents")]
     queries = [row for row in corpus if row[0] % 100 == 0]
