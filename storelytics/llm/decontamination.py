@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from storelytics.operators.frames import union_all
 
 PIECE_WORDS = 32
 PASSAGE_WORDS = 96
+_STRIDE = PASSAGE_WORDS - PIECE_WORDS
 # Items are broadcast in shards of about this much text, each for one pass over the corpus.
 SHARD_BYTES = 8 << 20
 _MEASURES = ("score", "question_overlap", "answer_overlap")
@@ -145,15 +146,28 @@ class _Benchmark:
         terms = positions_in(words.vocabulary, self.parts.vocabulary)[words.terms]
         rows, starts, sizes = _passages(words)
         thresholds = np.full(len(rows), self.rule.min_score)
+
+        @cache
+        def verified(item: int, begin: int, end: int) -> list[float] | None:
+            return self._verified(item, terms[begin:end].tolist())
+
         for hits in self.index.above(self._as_queries(terms, starts, sizes), thresholds):
             for passage, item, score in zip(hits.query, self.item_of[hits.document], hits.score):
-                row, start = rows[passage], starts[passage]
-                reach = self.parts.offsets[2 * item + 2] - self.parts.offsets[2 * item]
-                begin = max(start - reach, words.offsets[row])
-                end = min(start + PASSAGE_WORDS + reach, words.offsets[row + 1])
-                if overlaps := self._verified(item, terms[begin:end].tolist()):
+                row = rows[passage]
+                around = self._around(item, starts[passage], *words.offsets[row : row + 2])
+                if overlaps := verified(item, *around):
                     yield row, item, min(score, 1.0), *overlaps
 
+    def _around(self, item: int, passage: int, text_start: int, text_end: int) -> tuple[int, int]:
+        """The range of words that holds any copy of the item which touches a passage.
+
+        A long item is hit by many passages in a row. They share a range, so it is verified once.
+        """
+        reach = self.parts.offsets[2 * item + 2] - self.parts.offsets[2 * item]
+        step = max(reach // _STRIDE, 1) * _STRIDE
+        first = passage - (passage - text_start) % step
+        return max(first - reach, text_start), min(first + step + PIECE_WORDS + reach, text_end)
+
     def _as_queries(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Queries:
         term, passage = terms[ranges(starts, sizes)], owners(offsets_of(sizes))
         pairs = np.sort((passage << 32 | term)[term >= 0])
@@ -175,10 +189,9 @@ class _Benchmark:
 
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the first word and the number of words of each passage."""
-    stride = PASSAGE_WORDS - PIECE_WORDS
-    counts = np.maximum(-(-(np.diff(words.offsets) - PIECE_WORDS) // stride), 1)
+    counts = np.maximum(-(-(np.diff(words.offsets) - PIECE_WORDS) // _STRIDE), 1)
     rows = owners(offsets_of(counts))
-    starts = words.offsets[rows] + ranges(0 * counts, counts) * stride
+    starts = words.offsets[rows] + ranges(0 * counts, counts) * _STRIDE
     return rows, starts, np.minimum(words.offsets[rows + 1] - starts, PASSAGE_WORDS)
 
 

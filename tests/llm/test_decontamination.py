@@ -57,6 +57,22 @@ def test_reworded_leaks_go_and_lookalikes_stay(spark):
     assert passed_through(kept)
 
 
+def test_a_very_long_item_is_verified_a_few_times_and_not_for_every_passage(spark, monkeypatch):
+    rng, calls = random.Random(16), spark.sparkContext.accumulator(0)
+    question, answer = prose(rng, 20_000), prose(rng, 500)
+    covered_words = decontamination._covered_words
+
+    def count_and_cover(*arguments):
+        calls.add(1)
+        return covered_words(*arguments)
+
+    monkeypatch.setattr(decontamination, "_covered_words", count_and_cover)
+    corpus = documents(spark, [(1, f"{prose(rng, 30_001)} {question} {answer} {prose(rng, 77)}")])
+    (leak,) = records(find_leaks(corpus, items(spark, [(0, question, answer)])))
+    assert (leak["question_overlap"], leak["answer_overlap"]) == (1, 1)
+    assert 0 < calls.value < 10
+
+
 def test_the_sample_is_flagged_exactly_where_it_holds_an_item(spark, sample):
     def plain(text: str) -> str:
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
