@@ -93,19 +93,22 @@ class _Codec:
         trainer, kinds = proto.trainer_spec, ModelProto.SentencePiece
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE):
             raise ValueError("only unigram and byte-pair models are supported")
-        if trainer.treat_whitespace_as_suffix or any(
-            piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces
-        ):
-            raise ValueError("user-defined pieces, unused ones and space suffixes aren't supported")
+        present = {piece.type for piece in proto.pieces}
+        if trainer.treat_whitespace_as_suffix or kinds.UNUSED in present:
+            raise ValueError("unused pieces and space suffixes aren't supported")
+        if kinds.USER_DEFINED in present and trainer.model_type != trainer.BPE:
+            raise ValueError("user-defined pieces are supported only in byte-pair models")
 
         self.normalize = SentencePieceProcessor(model_proto=model).normalize
         self.adds_space = proto.normalizer_spec.add_dummy_prefix
-        self.ids, self.byte_ids, scores, surfaces = {}, {}, {}, []
+        self.ids, self.byte_ids, scores, surfaces, symbols = {}, {}, {}, [], []
         for number, piece in enumerate(proto.pieces):
-            surface = b""
+            text, surface = piece.piece.replace(SPACE_MARK, " "), b""
             if piece.type == kinds.NORMAL:
-                text = piece.piece.replace(SPACE_MARK, " ")
                 self.ids[text], scores[text], surface = number, piece.score, text.encode()
+            elif piece.type == kinds.USER_DEFINED:
+                self.ids[text], surface = number, text.encode()
+                symbols.append(text)
             elif piece.type == kinds.BYTE:
                 surface = bytes.fromhex(piece.piece[3:5])
                 self.byte_ids[surface[0]] = number
@@ -114,6 +117,8 @@ class _Codec:
             surfaces.append(surface)
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.viterbi = StreamingViterbi(scores, byte_pair=trainer.model_type == trainer.BPE)
+        longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self.symbols = re.compile(longest_first) if symbols else None
         self.encode_stretch = lru_cache(_CACHED_STRETCHES)(self._encode_stretch)
 
         # Between two bytes that no piece or character joins, all paths are sure to converge.
@@ -156,14 +161,23 @@ class _Codec:
         return [_as_text(data[start:end]).removeprefix(prefix) for start, end, prefix in spans]
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        ids = array("i")
-        for piece in self.viterbi.pieces(stretch):
+        ids, cut = array("i"), self._around_symbols if self.symbols else self.viterbi.pieces
+        for piece in cut(stretch):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.byte_ids.get(byte, self.unknown_id) for byte in piece.encode())
         return ids.tobytes()
 
+    def _around_symbols(self, stretch: str) -> Iterator[str]:
+        """The pieces of a stretch, in which user-defined symbols stand whole and never merge."""
+        start = 0
+        for symbol in self.symbols.finditer(stretch):
+            yield from self.viterbi.pieces(stretch[start : symbol.start()])
+            yield symbol[0]
+            start = symbol.end()
+        yield from self.viterbi.pieces(stretch[start:])
+
     def _without_repeated_unknowns(
         self, ids: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

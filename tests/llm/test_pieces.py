@@ -53,6 +53,25 @@ def test_any_ids_decode(spark, processor):
     assert found == [*map(processor.decode, valid), "", processor.decode([272, 0, 0, 0])]
 
 
+def test_user_defined_symbols_stand_whole(spark, processor, tmp_path):
+    rng, model = random.Random(17), ModelProto.FromString(processor.serialized_model_proto())
+    # Made-up symbols that overlap each other and ordinary pieces.
+    for symbol in ["<turn>", "<turn>>", "><", "\n\n", "e▁t", "🎵🎵"]:
+        if processor.piece_to_id(symbol) == processor.unk_id():
+            model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+        else:
+            model.pieces[processor.piece_to_id(symbol)].type = ModelProto.SentencePiece.USER_DEFINED
+    path = tmp_path / "symbols.model"
+    path.write_bytes(model.SerializeToString())
+
+    parts = ["<turn>", "<", ">", "turn", "\n", "the", " ", "🎵"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(500)]
+    found = records(encode_pieces(documents(spark, enumerate(texts)), str(path)))
+    standard = SentencePieceProcessor(model_file=str(path))
+    assert [row["token_ids"] for row in found] == [standard.encode(row["text"]) for row in found]
+    assert len(found) == len(texts) and all(row["round_trip"] for row in found)
+
+
 def test_a_unigram_model_gets_its_best_scoring_path(spark, tmp_path):
     # A made-up vocabulary. Its scores are exact in binary and tie often.
     rng, model = random.Random(9), ModelProto()
