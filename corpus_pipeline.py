@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.corpus import read_table, settle
+from storelytics.llm.corpus import read_table, settle, tables_version
 from storelytics.llm.decontamination import drop_contaminated, question_and_answer
 from storelytics.llm.lines import remove_repeated_lines
 from storelytics.llm.pieces import encode_pieces
@@ -17,6 +17,7 @@ from storelytics.llm.quality import drop_low_quality
 from storelytics.llm.queries import quality_model
 from storelytics.llm.simhash import drop_near_duplicates
 from storelytics.sources.scratch import release
+from storelytics.sources.tables import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +67,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, settle(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keeping each stage's result as the `StoredTable` `<output>/<stage>`.
+
+    A run that was stopped goes on after its last finished stage. If the folder's tables have
+    changed since, all stages run again. After changing the stages or the tokenizer, use a new
+    `output`.
+    """
+    version = tables_version(spark, sf_dir, "documents", "labels", "benchmark")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{output}/{name}")
+        if table.notes.get("input") != version:
+            table.replace(stage(spark, docs, sf_dir), input=version)
+        docs = table.read()
+    return docs

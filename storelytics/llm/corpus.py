@@ -13,7 +13,18 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table that a folder holds as `<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_location(folder, name))
+
+
+def tables_version(spark: SparkSession, folder: str, *names: str) -> int:
+    """A number that changes when a file of these tables is added, rewritten or removed."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([_location(folder, name) for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def _location(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def document_key(documents: DataFrame) -> Column:

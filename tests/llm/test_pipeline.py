@@ -10,6 +10,7 @@ from storelytics.llm.pieces import decode_pieces
 from storelytics.operators.frames import summary_table
 from storelytics.sources.scratch import materialize
 from tests.llm.texts import documents, passed_through, prose, records
+from tests.support import stopping_at_publication
 
 # Made-up texts: clean ones, deliberately corrupted ones, a footer and a benchmark item.
 _RNG = random.Random(11)
@@ -59,6 +60,31 @@ def test_each_stage_takes_effect(spark, folder):
     assert all(row["round_trip"] and row["n_chars"] == len(row["text"]) for row in found)
 
 
+def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, folder, monkeypatch):
+    started = []
+
+    def marking(mark: str):
+        def stage(spark, docs, sf_dir):
+            started.append(mark)
+            return docs.withColumn("rest", F.concat("rest", F.lit(mark)))
+
+        return mark, stage
+
+    def marks() -> list[str]:
+        result = corpus_pipeline.run_resumably(spark, folder, f"{folder}/stages")
+        return [row["rest"] for row in records(result)]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(marking, "abc")))
+    stored = spark.read.parquet(f"{folder}/documents.parquet")
+    count = stored.count()
+    with stopping_at_publication(2):
+        marks()
+    assert marks() == marks() == ["restabc"] * count and started == list("abbc")
+
+    stored.limit(1).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert marks() == ["restabc"] * (count + 1) and started == list("abbcabc")
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert result.isEmpty() and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
