@@ -9,6 +9,8 @@ The cursors of many queries move together, as arrays, over a window of documents
    if its score so far and the tail's block maxima reach the threshold.
 3. Deep move. The tail's cursors jump to the pivots alone, which completes their scores.
 
+Queries that lead with the same long list share its cursor, which skips what none of them needs.
+
 Scores are whole multiples of 1 / `UNIT`. Their sums are exact in any order, so bounds are safe and
 equal documents tie on whichever shards they lie.
 """
@@ -23,11 +25,13 @@ import numpy as np
 from storelytics.llm.batches import ranges, runs
 
 UNIT = 2.0**30
-BLOCK_DOCUMENTS = 128
-# The tail may claim this share of the threshold. More would turn most documents into pivots.
-TAIL_SHARE = 0.4
+BLOCK_DOCUMENTS = 256
+# The tail may claim this share of the threshold. More would turn many documents into pivots.
+TAIL_SHARE = 0.25
+# A list that holds this share of the documents is read once for all queries of a group.
+LONG_LIST_SHARE = 0.1
 # Queries are searched in groups that touch about this many postings and documents.
-GROUP_WORK = 1 << 20
+GROUP_WORK = 1 << 21
 
 
 class Queries(NamedTuple):
@@ -51,12 +55,17 @@ class Hits(NamedTuple):
 
 
 class _Visits(NamedTuple):
-    """Entries that a query term, their `owner`, passes. A cell is a block as one query sees it."""
+    """What the cursors pass in a window. A cell is one block as seen by one query."""
 
+    # For each cursor: its weight, and what turns the numbers of its entries into cells.
+    weight: np.ndarray
+    to_cell: np.ndarray
+    # For each visit: the cursor, the entry and the cell.
     owner: np.ndarray
     entry: np.ndarray
     cell: np.ndarray
-    bound: np.ndarray
+    # For each query and block: the sum of the block maxima.
+    bounds: np.ndarray
 
 
 class BlockMaxIndex:
@@ -77,6 +86,7 @@ class BlockMaxIndex:
         firsts = np.flatnonzero(np.diff(term[starts], prepend=-1))
         self.list_max = np.maximum.reduceat(self.entry_max, firsts)
         self.list_length = np.diff(starts[firsts], append=len(impact))
+        self.is_long = self.list_length >= LONG_LIST_SHARE * self.documents
         self._skips: dict[int, np.ndarray] = {}
 
     def above(self, queries: Queries, thresholds: np.ndarray) -> Iterator[Hits]:
@@ -106,7 +116,8 @@ class BlockMaxIndex:
     def _groups(self, queries: Queries, count: int) -> Iterator[tuple[slice, Queries]]:
         """Groups of queries, numbered from zero, with weights in units and longest lists first."""
         lengths = self.list_length[queries.term]
-        work = np.bincount(queries.query, lengths, count) + self.documents
+        steps = np.where(self.is_long[queries.term], self.blocks, lengths)
+        work = np.bincount(queries.query, steps, count) + self.documents + self.is_long.sum()
         for members in runs(work, GROUP_WORK):
             terms = slice(*np.searchsorted(queries.query, [members.start, members.stop]))
             query, term, weight = _taken(queries, terms)
@@ -120,25 +131,32 @@ class BlockMaxIndex:
             self._skips[block] = np.searchsorted(self.entries, sought)
         return self._skips[block][term]
 
-    def _shallow_move(self, queries: Queries, first: int, last: int) -> _Visits:
-        """The entries of the queries' lists in blocks `first` up to `last`."""
-        query, term, weight = queries
+    def _shallow_move(self, queries: Queries, count: int, first: int, last: int) -> _Visits:
+        """The entries of `count` queries' lists in blocks `first` up to `last`."""
+        (query, term, weight), width = queries, last - first
         cursor = self._seek(term, first)
         entered = self._seek(term, last) - cursor
-        entry = ranges(cursor, entered)
-        to_cell = query * (last - first) - (term * self.blocks + first)
-        cell = self.entries[entry] + np.repeat(to_cell, entered)
-        bound = np.ceil(np.repeat(weight, entered) * self.entry_max[entry])
-        return _Visits(np.repeat(np.arange(len(term)), entered), entry, cell, bound)
-
-    def _stretches(self, visits: _Visits, alive: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The owner, first posting and size of each unbroken run of visits to living cells."""
-        is_read = alive[visits.cell]
+        entry, owner = ranges(cursor, entered), np.repeat(np.arange(len(term)), entered)
+        to_cell = query * width - (term * self.blocks + first)
+        cell = self.entries.take(entry) + to_cell.take(owner)
+        maxima = np.ceil(weight.take(owner) * self.entry_max.take(entry))
+        bounds = np.bincount(cell, maxima, count * width).reshape(count, width)
+        return _Visits(weight, to_cell, owner, entry, cell, bounds)
+
+    def _read(self, visits: _Visits, alive: np.ndarray) -> np.ndarray:
+        """Each query's score for each document, from the postings in the cells that are `alive`."""
+        is_read = alive.take(visits.cell)
         joined = np.zeros(len(is_read) + 1, bool)
         joined[1:-1] = is_read[:-1] & is_read[1:] & (visits.owner[:-1] == visits.owner[1:])
-        opens, closes = np.flatnonzero(is_read & ~joined[:-1]), is_read & ~joined[1:]
-        start = self.entry_start[visits.entry[opens]]
-        return visits.owner[opens], start, self.entry_start[visits.entry[closes] + 1] - start
+        opens, closes = (np.flatnonzero(is_read & ~side) for side in (joined[:-1], joined[1:]))
+        start, owner = self.entry_start[visits.entry[opens]], visits.owner[opens]
+        sizes = self.entry_start[visits.entry[closes] + 1] - start
+
+        posting, to_slot = ranges(start, sizes), visits.to_cell[owner] * BLOCK_DOCUMENTS
+        slot = self.postings.take(posting) + np.repeat(to_slot, sizes)
+        gains = self.impact.take(posting) * np.repeat(visits.weight[owner], sizes)
+        scores = np.bincount(slot, np.ceil(gains, out=gains), alive.size * BLOCK_DOCUMENTS)
+        return scores.reshape(len(alive), alive.shape[1] * BLOCK_DOCUMENTS)
 
     def _search(self, queries: Queries, needed: np.ndarray, first: int, last: int) -> Hits:
         """The documents of blocks `first` up to `last` that score what a query needs."""
@@ -149,21 +167,16 @@ class BlockMaxIndex:
         query_start = np.searchsorted(query, np.arange(count))
         in_tail = reach - (reach - ceiling)[query_start[query]] < TAIL_SHARE * needed[query]
 
-        leaders, cell_needs = _taken(queries, ~in_tail), np.repeat(needed, width)
-        leading = self._shallow_move(leaders, first, last)
-        waiting = self._shallow_move(_taken(queries, in_tail), first, last)
-        tail_bound = np.bincount(waiting.cell, waiting.bound, count * width)
-        alive = tail_bound + np.bincount(leading.cell, leading.bound, count * width) >= cell_needs
+        is_long = self.is_long[term]
+        lists, asks = _shared_lists(_taken(queries, is_long & ~in_tail), count)
+        shared = self._shallow_move(lists, len(lists.term), first, last)
+        own = self._shallow_move(_taken(queries, ~is_long & ~in_tail), count, first, last)
+        tail = self._shallow_move(_taken(queries, in_tail), count, first, last)
+        lacking = needed[:, None] - tail.bounds
+        alive = own.bounds + asks @ shared.bounds >= lacking
 
-        # Pivots. A slot is one document as seen by one query.
-        owner, start, sizes = self._stretches(leading, alive)
-        reader, posting = _taken(leaders, owner), ranges(start, sizes)
-        to_slot = (reader.query * width - first) * BLOCK_DOCUMENTS - reader.term * self.documents
-        slot = self.postings.take(posting) + np.repeat(to_slot, sizes)
-        gains = self.impact.take(posting) * np.repeat(reader.weight, sizes)
-        scores = np.bincount(slot, np.ceil(gains, out=gains), count * width * BLOCK_DOCUMENTS)
-        lacking = (cell_needs - tail_bound)[:, None]
-        pivots = np.flatnonzero(scores.reshape(-1, BLOCK_DOCUMENTS) >= lacking)
+        scores = (asks @ self._read(shared, asks.T @ alive > 0) + self._read(own, alive)).ravel()
+        pivots = np.flatnonzero(scores.reshape(count, width, -1) >= lacking[:, :, None])
         asker, document = np.divmod(pivots, width * BLOCK_DOCUMENTS)
         document += first * BLOCK_DOCUMENTS
 
@@ -177,6 +190,17 @@ class BlockMaxIndex:
         return _taken(Hits(asker, document, score), score >= needed[asker])
 
 
+def _shared_lists(queries: Queries, count: int) -> tuple[Queries, np.ndarray]:
+    """Each distinct weighted term as a query of its own, and which of the queries ask for it."""
+    query, term, weight = queries
+    weights, level = np.unique(weight, return_inverse=True)
+    pairs, number = np.unique(term * len(weights) + level, return_inverse=True)
+    asks = np.zeros((count, len(pairs)))
+    asks[query, number] = 1
+    term, level = np.divmod(pairs, len(weights))
+    return Queries(np.arange(len(pairs)), term, weights[level]), asks
+
+
 def _taken(columns: Queries | Hits, rows: np.ndarray | slice) -> Queries | Hits:
     return type(columns)(*(column[rows] for column in columns))
 

@@ -46,6 +46,13 @@ def test_pruning_loses_no_hit(seed, monkeypatch):
     assert triples(index.top(queries, np.zeros(len(scores)), 7, -np.arange(1500))) == best
 
 
+def test_queries_may_weigh_a_shared_list_differently():
+    index = BlockMaxIndex(np.zeros(600, np.int64), np.arange(600), np.arange(1.0, 601))
+    queries = Queries(np.arange(3), np.zeros(3, np.int64), np.array([1.0, 2.0, 1.0]))
+    found = triples(index.above(queries, np.array([600.0, 1198.0, 601.0])))
+    assert found == [(0, 599, 600), (1, 598, 1198), (1, 599, 1200)]
+
+
 def test_blocks_that_cannot_compete_are_never_read():
     impacts = np.where(np.arange(10_000) < 3, 2.0, 1.0)
     index = BlockMaxIndex(np.zeros(10_000, np.int64), np.arange(10_000), impacts)
