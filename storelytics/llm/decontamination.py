@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents.
 
-The items are cut into short pieces and indexed for BM25. Every document is cut into passages that
-overlap by a piece's length, so no piece can fall between two. Each passage is a query, block-max
-WAND retrieves all pieces above a threshold, and their items are then verified against the words
-around the passage. Documents are searched where they lie, without a shuffle.
+Every short run of an item's words is indexed, weighted by how many of its words the run can cover.
+Each document is a query, and block-max WAND retrieves all items whose shared runs could amount to a
+leak. They are verified against the words around each passage of the document. A leak is then scored
+by BM25 between short pieces of the item and the passages, which overlap by a piece's length.
+Documents are searched where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ PASSAGE_WORDS = 96
 _STRIDE = PASSAGE_WORDS - PIECE_WORDS
 # Items are broadcast in shards of about this much text, each for one pass over the corpus.
 SHARD_BYTES = 8 << 20
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 
 
@@ -45,13 +47,11 @@ _MEASURES = ("score", "question_overlap", "answer_overlap")
 class LeakRule:
     """When an item counts as leaked.
 
-    A passage must score at least `min_score` of what a piece scores against its own text. Then
-    runs of `run_words` words that the document shares must cover `min_overlap` of the question or
-    of the answer, and `min_words` words of the two together, or all words of a shorter item.
-    One shared run of `long_run_words` is enough too, however long the item.
+    Runs of `run_words` words that it shares with the text around a passage must cover `min_overlap`
+    of the question or of the answer, and `min_words` words of the two together, or all words of a
+    shorter item. One shared run of `long_run_words` is enough too, however long the item.
     """
 
-    min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
@@ -128,6 +128,7 @@ class _Benchmark:
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         self.rule = rule
         self.parts = split_words(pa.array([part for pair in pairs for part in pair], pa.string()))
+        self.runs = _RunIndex(self.parts, rule)
 
         item_start, words = self.parts.offsets[:-1:2], np.diff(self.parts.offsets[::2])
         counts = -(-words // PIECE_WORDS)
@@ -145,28 +146,51 @@ class _Benchmark:
         words = split_words(texts)
         terms = positions_in(words.vocabulary, self.parts.vocabulary)[words.terms]
         rows, starts, sizes = _passages(words)
-        thresholds = np.full(len(rows), self.rule.min_score)
-
-        @cache
-        def verified(item: int, begin: int, end: int) -> list[float] | None:
-            return self._verified(item, terms[begin:end].tolist())
-
-        for hits in self.index.above(self._as_queries(terms, starts, sizes), thresholds):
-            for passage, item, score in zip(hits.query, self.item_of[hits.document], hits.score):
-                row = rows[passage]
-                around = self._around(item, starts[passage], *words.offsets[row : row + 2])
-                if overlaps := verified(item, *around):
-                    yield row, item, min(score, 1.0), *overlaps
-
-    def _around(self, item: int, passage: int, text_start: int, text_end: int) -> tuple[int, int]:
-        """The range of words that holds any copy of the item which touches a passage.
+        first_passage = np.searchsorted(rows, np.arange(len(texts) + 1))
+
+        leaks = {}
+        for row, item, places, shares in self.runs.suspects(terms, words.offsets):
+            passages = np.arange(*first_passage[row : row + 2])
+            around = self._around(item, starts[passages], *words.offsets[row : row + 2])
+            before, through = np.append(0, np.cumsum(shares))[np.searchsorted(places, around)]
+            enough, verified = through - before >= 1, {}
+            for passage, (begin, end) in zip(passages[enough], around.T[enough]):
+                if (begin, end) not in verified:
+                    verified[begin, end] = self._verified(item, terms[begin:end].tolist())
+                if overlaps := verified[begin, end]:
+                    leaks[passage, item] = overlaps
+
+        if pairs := sorted(leaks):
+            scores = self._scores(*np.transpose(pairs), terms, starts, sizes)
+            for (passage, item), score in zip(pairs, scores):
+                yield rows[passage], item, min(score, 1.0), *leaks[passage, item]
+
+    def _around(self, item: int, starts: np.ndarray, text_start: int, text_end: int) -> np.ndarray:
+        """The begins and ends of the ranges that hold any copy of the item which touches a passage.
 
         A long item is hit by many passages in a row. They share a range, so it is verified once.
         """
         reach = self.parts.offsets[2 * item + 2] - self.parts.offsets[2 * item]
         step = max(reach // _STRIDE, 1) * _STRIDE
-        first = passage - (passage - text_start) % step
-        return max(first - reach, text_start), min(first + step + PIECE_WORDS + reach, text_end)
+        first = starts - (starts - text_start) % step
+        return np.clip([first - reach, first + step + PIECE_WORDS + reach], text_start, text_end)
+
+    def _scores(
+        self,
+        passage: np.ndarray,
+        item: np.ndarray,
+        terms: np.ndarray,
+        starts: np.ndarray,
+        sizes: np.ndarray,
+    ) -> np.ndarray:
+        """For sorted pairs of a passage and an item, the BM25 score of the item's best piece."""
+        asked, query = np.unique(passage, return_inverse=True)
+        pairs, scores = query << 32 | item, np.zeros(len(item))
+        queries = self._as_queries(terms, starts[asked], sizes[asked])
+        for hits in self.index.above(queries, np.zeros(len(asked))):
+            at = _found_at(hits.query << 32 | self.item_of[hits.document], pairs)
+            np.maximum.at(scores, at[at >= 0], hits.score[at >= 0])
+        return scores
 
     def _as_queries(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Queries:
         term, passage = terms[ranges(starts, sizes)], owners(offsets_of(sizes))
@@ -187,6 +211,76 @@ class _Benchmark:
         return overlaps if in_long_runs else None
 
 
+class _RunIndex:
+    """All short runs of words in the items, across the end of the question too.
+
+    A run's share is the most words of an item that it covers, over the fewest that runs cover in a
+    leak. Where the shares add up to less than 1, the item can't have leaked.
+    """
+
+    def __init__(self, parts: Words, rule: LeakRule):
+        shorter, longer = np.sort(np.diff(parts.offsets).reshape(-1, 2)).T
+        needed = np.maximum(np.minimum(shorter + longer, rule.min_words), 1)
+        # A part shorter than a run, like the answer "a", is looked up only if it can leak alone.
+        # Otherwise it is taken to be there.
+        widest = min(rule.run_words, rule.long_run_words)
+        width = np.clip(np.where(shorter >= needed, shorter, longer), 1, widest)
+        needed = np.minimum(needed - np.where(shorter < width, shorter, 0), rule.long_run_words)
+
+        counts = shorter + longer - width + 1
+        item, start = owners(offsets_of(counts)), ranges(parts.offsets[:-1:2], counts)
+        self.widths, hashes = np.unique(width[item]), np.zeros(len(item), np.uint64)
+        for size in self.widths:
+            chosen = width[item] == size
+            hashes[chosen] = _run_hashes(parts.terms, size)[start[chosen]]
+        self.hashes, run = np.unique(hashes, return_inverse=True)
+
+        run, item, frequency = Words(run, offsets_of(counts), pa.array(self.hashes)).postings()
+        # Half a word of slack keeps rounding from deciding.
+        share = np.minimum(frequency * width[item], needed[item]) / (needed[item] - 0.5)
+        self.index = BlockMaxIndex(run, item, share)
+        by_item = np.argsort(item, kind="stable")
+        self.run, self.share = run[by_item], share[by_item]
+        self.offsets = offsets_of(np.bincount(item, minlength=len(counts)))
+
+    def suspects(
+        self, terms: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Each text and item that may be a leak, with the ordered places and shares of its runs."""
+        if not len(self.hashes):
+            return
+        found = np.array([_found_at(_run_hashes(terms, n), self.hashes) for n in self.widths])
+        place = np.nonzero(found >= 0)[1]
+        pairs = (np.searchsorted(offsets, place, "right") - 1) << 32 | found[found >= 0]
+        order, distinct = np.argsort(pairs), np.unique(pairs)
+        pairs, place = pairs[order], place[order]
+
+        queries = Queries(distinct >> 32, distinct & 0xFFFFFFFF, np.ones(len(distinct)))
+        for hits in self.index.above(queries, np.ones(len(offsets) - 1)):
+            for row, item in zip(hits.query, hits.document):
+                own = slice(*self.offsets[item : item + 2])
+                wanted = row << 32 | self.run[own]
+                first, last = np.searchsorted(pairs, [wanted, wanted + 1])
+                places = place[ranges(first, last - first)]
+                order = np.argsort(places)
+                yield row, item, places[order], np.repeat(self.share[own], last - first)[order]
+
+
+def _run_hashes(terms: np.ndarray, width: int) -> np.ndarray:
+    """A hash of `width` words from each position. A collision only adds a suspect."""
+    padded = np.pad(terms, (0, width), constant_values=-1).astype(np.uint64)
+    hashes = np.ones(len(terms), np.uint64)
+    for skip in range(width):
+        hashes = hashes * _HASH_BASE + padded[skip : skip + len(terms)]
+    return hashes
+
+
+def _found_at(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array that isn't empty, or -1."""
+    at = np.searchsorted(ordered[:-1], values)
+    return np.where(ordered[at] == values, at, -1)
+
+
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the first word and the number of words of each passage."""
     counts = np.maximum(-(-(np.diff(words.offsets) - PIECE_WORDS) // _STRIDE), 1)

@@ -6,7 +6,12 @@ import re
 import pytest
 
 from storelytics.llm import decontamination
-from storelytics.llm.decontamination import drop_contaminated, find_leaks, question_and_answer
+from storelytics.llm.decontamination import (
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    question_and_answer,
+)
 from storelytics.llm.queries import benchmark_contamination
 from storelytics.operators.frames import summary_table
 from tests.llm.texts import documents, passed_through, prose, records, table, words
@@ -57,6 +62,50 @@ def test_reworded_leaks_go_and_lookalikes_stay(spark):
     assert passed_through(kept)
 
 
+def test_a_long_run_is_a_leak_wherever_it_lies_in_the_item(spark):
+    rng = random.Random(17)
+    item = words(rng, 96)
+    excerpts = [item[at : at + size] for size in range(12, 26) for at in range(97 - size)]
+    texts = [" ".join(words(rng, n % 131) + run + ["end"]) for n, run in enumerate(excerpts)]
+    known = items(spark, [(0, " ".join(item[:50]), " ".join(item[50:]))])
+    found = records(find_leaks(documents(spark, enumerate(texts)), known))
+    assert {row["doc_id"] for row in found} == {n for n, run in enumerate(excerpts) if run[12:]}
+    assert all(0 < row["score"] <= 1 for row in found)
+
+
+def is_leak(question: list[str], answer: list[str], text: str, rule: LeakRule) -> bool:
+    def covered(part: list[str], width: int) -> int:
+        width = min(width, len(part))
+        runs = {at: " ".join(part[at : at + width]) for at in range(len(part) - width + 1)}
+        return len({at + n for at in runs if f" {runs[at]} " in f" {text} " for n in range(width)})
+
+    counts = [(covered(part, rule.run_words), len(part)) for part in (question, answer) if part]
+    enough = sum(count for count, _ in counts) >= min(rule.min_words, len(question + answer))
+    overlapping = any(count / size >= rule.min_overlap for count, size in counts)
+    return (enough and overlapping) or covered(question + answer, rule.long_run_words) > 0
+
+
+@pytest.mark.parametrize(
+    "rule", [LeakRule(), LeakRule(min_words=2), LeakRule(run_words=6, long_run_words=5)]
+)
+def test_partial_leaks_agree_with_trying_every_item_on_every_text(spark, rule):
+    rng = random.Random(18)
+    parts = [(words(rng, q), words(rng, a)) for q in (1, 3, 9, 18, 70) for a in (0, 1, 3, 10, 20)]
+    texts = [" ".join(answer) for _, answer in parts]
+    for question, answer in parts * 20:
+        chosen = rng.choices([question, answer, question + answer], k=3)
+        cut = [part[rng.randint(0, len(part) // 2) :][: rng.randint(1, 14)] for part in chosen]
+        texts.append(" other ".join(map(" ".join, cut)))
+    known = items(spark, [(n, *map(" ".join, pair)) for n, pair in enumerate(parts)])
+    found = records(find_leaks(documents(spark, enumerate(texts)), known, rule))
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, pair in enumerate(parts)
+        if is_leak(*pair, text, rule)
+    }
+
+
 def test_a_very_long_item_is_verified_a_few_times_and_not_for_every_passage(spark, monkeypatch):
     rng, calls = random.Random(16), spark.sparkContext.accumulator(0)
     question, answer = prose(rng, 20_000), prose(rng, 500)
