@@ -2,8 +2,8 @@
 
 Every run of a few words is hashed and joined to the places where a template has the same run. Hits
 on one copy of a template agree on the diagonal: the position in the text less that in the template.
-An added or dropped word shifts the diagonal a little, so neighbouring diagonals merge into a span,
-which is then verified by its word-level edit distance from the template.
+Added or dropped words shift the diagonal, so a span may start on one and end on another, as far off
+as the similarity asked for allows. It is verified by its word edit distance from the template.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 # A template shorter than this is a name, and must stand word for word.
 NOTICE_WORDS = 12
-# Diagonals this close belong to one copy of a notice.
-MAX_DRIFT = 6
 # A hit carries this many words of the text, so that spans are verified without a second read.
 CARRIED_WORDS = 12
 # Templates are broadcast, so their size is bounded.
@@ -50,7 +48,8 @@ def scan_licenses(
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
     hits = _hits(documents.select(document_key(documents), words), known, gram_sizes)
-    spans = _verified(_merged(_diagonals(hits)), known, min_similarity)
+    bands = _bands(_without_echoes(_diagonals(hits)), min_similarity)
+    spans = _verified(bands, known, min_similarity)
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
     any_case_word = F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -115,37 +114,77 @@ def _diagonals(hits: DataFrame) -> DataFrame:
     return voted.where(F.size("votes") >= quorum)
 
 
-def _merged(diagonals: DataFrame) -> DataFrame:
-    """Spans of neighbouring diagonals, with the words that were `seen` in and after them."""
-    in_order = Window.partitionBy("key", "template").orderBy("diagonal")
-    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    continues = (F.col("length") >= NOTICE_WORDS) & (drift <= MAX_DRIFT)
-    numbered = diagonals.withColumn("opens", F.when(continues, 0).otherwise(1)).withColumn(
-        "copy", F.sum("opens").over(in_order)
+def _without_echoes(diagonals: DataFrame) -> DataFrame:
+    """Less those whose every hit lies on a stronger one too, because a template repeats itself."""
+    diagonal = "key", "template", "length", "diagonal", "end_word"
+    strength = F.size("votes").alias("strength")
+    votes = diagonals.select(*diagonal, strength, F.explode("votes").alias("vote"))
+    strongest = F.max("strength").over(Window.partitionBy("key", "template", "vote.position"))
+    return (
+        votes.withColumn("leads", F.col("strength") == strongest)
+        .groupBy(*diagonal)
+        .agg(F.collect_list("vote").alias("votes"), F.bool_or("leads").alias("leads"))
+        .where("leads")
+    )
+
+
+def _bands(diagonals: DataFrame, min_similarity: float) -> DataFrame:
+    """Bands of `diagonals`, with the words that were `seen` in and after their hits.
+
+    A band is as wide as a similar copy can drift, and also gets the diagonals of both neighbours.
+    So it has every diagonal of a copy that `opens` on one of its own.
+    """
+    length, home = F.col("length"), F.col("home")
+    neighbours = (length >= NOTICE_WORDS).cast("long")
+    widest = F.ceil(length / min_similarity) if min_similarity > 0 else F.lit(2**31)
+    drift = neighbours * F.greatest(widest - length, F.lit(0))
+    first_word = F.array_min("votes.position").alias("first_word")
+    ends = F.struct(first_word, "end_word", "diagonal", (F.col("band") == home).alias("opens"))
+    band = "key", "template", "band"
+    votes = (
+        diagonals.withColumn("home", F.floor(F.col("diagonal") / (drift + 1)))
+        .withColumn("band", F.explode(F.sequence(home - neighbours, home + neighbours)))
+        .withColumn("ends", ends)
+        .select(*band, "ends", F.inline("votes"))
     )
-    span = "key", "template", "copy"
-    votes = numbered.select(*span, "end_word", F.inline("votes"))
     words = votes.select("*", F.posexplode("carried").alias("step", "word"))
     placed = F.struct((F.col("position") + F.col("step")).alias("at"), "word")
-    return words.groupBy(*span).agg(
-        F.min("position").alias("first_word"),
-        F.max("end_word").alias("end_word"),
-        F.sort_array(F.collect_set(placed)).alias("seen"),
+    return words.groupBy(*band).agg(
+        F.collect_set("ends").alias("diagonals"), F.sort_array(F.collect_set(placed)).alias("seen")
     )
 
 
-def _verified(spans: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
-    inside = F.filter("seen", lambda word: word.at < F.col("end_word"))
-    symbols = F.transform(inside, lambda word: F.try_element_at("symbols", word.word))
-    width, length = F.col("end_word") - F.col("first_word"), F.size("wording")
-    unseen = width - F.size(inside)
-    edits = F.levenshtein(F.array_join(symbols, "", "?"), "spelled") + unseen
-    scored = spans.join(F.broadcast(known), "template").withColumn(
-        "similarity", 1 - edits / F.greatest(width, length)
-    )
+def _verified(bands: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+    """The most similar `span` from each diagonal's first hit to the last hit of it or another."""
+    first, length = F.col("first"), F.size("wording")
     needed = F.when(length < NOTICE_WORDS, 1.0).otherwise(min_similarity)
+
+    def spell(word: Column, number: Column) -> Column:
+        unseen = F.coalesce(word.at - F.get("seen", number - 1).at - 1, F.lit(0))
+        symbol = F.coalesce(F.try_element_at("symbols", word.word), F.lit("?"))
+        return F.concat(F.repeat(F.lit("?"), unseen), symbol)
+
+    def may_close(last: Column) -> Column:
+        width = last.end_word - first.first_word
+        follows = (width > 0) & (width > last.diagonal - first.diagonal)
+        return follows & (1 - F.abs(width - length) / F.greatest(width, length) >= needed)
+
+    def scored(last: Column) -> Column:
+        width = last.end_word - first.first_word
+        inside = F.col("text").substr(first.first_word - F.col("origin") + 1, width)
+        similarity = 1 - F.levenshtein(inside, "spelled") / F.greatest(width, length)
+        return F.struct(similarity.alias("similarity"), last.end_word.alias("end_word"))
+
+    text, origin = F.array_join(F.transform("seen", spell), ""), F.col("seen")[0].at
+    best = F.array_max(F.transform(F.filter("diagonals", may_close), scored))
+    spans = (
+        bands.join(F.broadcast(known), "template")
+        .withColumns({"text": text, "origin": origin})
+        .withColumn("first", F.explode(F.filter("diagonals", lambda diagonal: diagonal.opens)))
+        .select("*", "first.first_word", F.inline(F.array(best)))
+    )
     span = F.struct("first_word", "end_word", "template", "label", "similarity")
-    return scored.where(F.col("similarity") >= needed).select("key", span.alias("span"))
+    return spans.where(F.col("similarity") >= needed).select("key", span.alias("span"))
 
 
 def _most_similar(spans: Column) -> Column:
@@ -156,7 +195,12 @@ def _most_similar(spans: Column) -> Column:
             start = F.greatest(span.first_word, other.first_word)
             shared = F.least(span.end_word, other.end_word) - start
             covers = 2 * shared > span.end_word - span.first_word
-            return covers & (other.similarity > span.similarity)
+            better = other.similarity > span.similarity
+            # Of several ways to delimit one copy, a single one stays even if they tie.
+            same_copy = (other.end_word == span.end_word) | covers
+            first_of_equals = (other.similarity == span.similarity) & (other < span)
+            rival = (other.template == span.template) & same_copy & (better | first_of_equals)
+            return (covers & better) | rival
 
         return (span.similarity < 1) & F.exists(spans, beats)
 

@@ -67,6 +67,39 @@ def test_notices_survive_added_dropped_and_changed_words(spark):
     assert spans[3] == spans[4] == []
 
 
+@pytest.mark.parametrize("min_similarity", [0.7, 0.6])
+def test_a_notice_may_drift_as_far_as_the_similarity_allows(spark, min_similarity):
+    rng, mit = random.Random(2), words_of(dict(NOTICES)["mit"])
+    # Notices that are corrupted on purpose, made up for this test.
+    copies = [mit[:24] + words_of(prose(rng, n)) + mit[24:] for n in range(36)]
+    copies += [mit[:14] + mit[14 + n :] for n in range(22)]
+    copies += [mit[:14] + ["other"] * n + mit[14 + n :] for n in range(22)]
+    copies.append(mit[:15] + ["more"] * 9 + mit[15:30] + ["more"] * 10 + mit[30:])
+    texts = [" ".join(["before"] * n + copy + ["after"]) for n, copy in enumerate(copies)]
+    found = scan_licenses(documents(spark, enumerate(texts)), min_similarity=min_similarity)
+    spans = {row["doc_id"]: row["spans"] for row in records(found)}
+    for n, copy in enumerate(copies):
+        similarity = 1 - edit_distance(mit, copy) / max(len(mit), len(copy))
+        expected = [(n, n + len(copy), similarity)] if similarity >= min_similarity else []
+        assert [(s["first_word"], s["end_word"], s["similarity"]) for s in spans[n]] == expected
+
+
+def test_nearby_fragments_and_copies_do_not_spoil_a_notice(spark):
+    rng, mit = random.Random(3), words_of(dict(NOTICES)["mit"])
+    # A license with a refrain and notices that are corrupted on purpose, made up for this test.
+    long = words_of(" under the terms of this license ".join(prose(rng, n) for n in range(5, 45)))
+    longer = mit[:24] + ["more"] * 8 + mit[24:]
+    cases = [
+        (mit[:40] + ["more"] * 20 + mit[-4:], [(0, 40)]),
+        (mit[:10] + mit + mit[-10:], [(10, 59)]),
+        (longer * 3, [(0, 57), (57, 114), (114, 171)]),
+        (long[:600] + ["more"] * 300 + long[600:], [(0, len(long) + 300)]),
+    ]
+    corpus = documents(spark, [(n, " ".join(text)) for n, (text, _) in enumerate(cases)])
+    for row in records(scan_licenses(corpus, [*NOTICES, ("long", " ".join(long))])):
+        assert [(s["first_word"], s["end_word"]) for s in row["spans"]] == cases[row["doc_id"]][1]
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents(spark, []), [("zlib", "zlib")]).isEmpty()
 
