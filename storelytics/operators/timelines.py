@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelytics.functions import or_zero
 from storelytics.functions.dates import day_number
+from storelytics.sources.scratch import materialize
 
 
 def with_running(
@@ -25,17 +27,42 @@ def with_running(
     count instead. Each day is worked through by itself, after a row that stands for all days
     before it, so a task holds only one day of an owner, or one row for each of their days.
     """
+    day = day_number(order[0])
+    return with_running_in_blocks(rows, aggregate, {name: value}, owner, day, order, backwards)
+
+
+def with_running_in_blocks(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, Column],
+    owner: str,
+    block: Column,
+    order: Sequence[str],
+    backwards: bool = False,
+) -> DataFrame:
+    """`with_running` for several named values, with any `block` that never falls in `order`."""
     direction = F.desc if backwards else F.asc
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumns({"_day": day_number(order[0]), "_value": value})
-    days = rows.groupBy(owner, "_day").agg(aggregate("_value").alias("_value"))
-    earlier_days = aggregate("_value").over(so_far.partitionBy(owner).orderBy(direction("_day")))
-    carried = days.withColumns({"_value": earlier_days, "_carried": F.lit(True)})
+    rows = rows.withColumns({"_block": block, **values})
+    blocks = rows.groupBy(owner, "_block").agg(*[aggregate(name).alias(name) for name in values])
+    by_block = so_far.partitionBy(owner).orderBy(direction("_block"))
+    carried = blocks.withColumns({name: aggregate(name).over(by_block) for name in values})
+    carried = carried.dropna("all", subset=list(values)).withColumn("_carried", F.lit(True))
 
-    in_day = so_far.partitionBy(owner, "_day").orderBy(F.desc("_carried"), *map(direction, order))
+    inside = so_far.partitionBy(owner, "_block").orderBy(F.desc("_carried"), *map(direction, order))
     return (
-        rows.unionByName(carried.where("_value IS NOT NULL"), allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(in_day))
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(inside) for name in values})
         .where("_carried IS NULL")
-        .drop("_day", "_value", "_carried")
+        .drop("_block", "_carried")
+    )
+
+
+def with_positions(rows: DataFrame, name: str, owner: str, order: Sequence[str]) -> DataFrame:
+    """Number each owner's rows from 0 in `order`, nulls first. A large owner spans many tasks."""
+    # Range boundaries come from a sample, so they are stored before anything depends on them.
+    ranged = rows.repartitionByRange(owner, *order).withColumn("_range", F.spark_partition_id())
+    counted = with_running_in_blocks(
+        materialize(ranged), F.sum, {name: F.lit(1)}, owner, F.col("_range"), order
     )
+    return counted.withColumn(name, or_zero(name)).drop("_range")

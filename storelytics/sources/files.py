@@ -24,6 +24,11 @@ class SharedPath:
     def name(self) -> str:
         return self._files.makeQualified(self._path).getName()
 
+    @property
+    def uri(self) -> str:
+        """The location with its file system spelled out, so that it means the same in a task."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._files.makeQualified(self._path).getParent().toString())

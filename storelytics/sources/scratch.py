@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from storelytics.sources.files import SharedPath
 
 # The folder that `materialize` made for each scratch table.
 _FOLDERS: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+# The tables that the innermost `scratch_scope` of this thread will release.
+_IN_SCOPE: ContextVar[set[DataFrame]] = ContextVar("scratch tables in scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +48,7 @@ def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     folder.remove_on_exit()
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     _FOLDERS[stored] = folder
+    _IN_SCOPE.get(set()).add(stored)
     return stored
 
 
@@ -53,6 +59,27 @@ def release(*tables: DataFrame | None) -> None:
             _FOLDERS.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the scratch tables that this thread makes within a block, once it ends.
+
+    The block gets a function that exempts a scratch table, such as its result, and returns it.
+    """
+    outer, made = _IN_SCOPE.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.add(table)
+        return table
+
+    token = _IN_SCOPE.set(made)
+    try:
+        yield keep
+    finally:
+        _IN_SCOPE.reset(token)
+        release(*made)
+
+
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize `rows` and evaluate named aggregates over them in the same pass."""
     observation = Observation()
