@@ -1,10 +1,15 @@
 """Each operator applied, with its standard settings, to the whole tables of a corpus folder.
 
-The folder holds `documents`, and for some queries `labels` and `benchmark`, as `<name>.parquet`.
+The folder holds `documents`, and for some queries `labels`, `benchmark` or `embeddings`, each as
+`<name>.parquet`.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +24,14 @@ from storelytics.llm.pieces import encode_pieces
 from storelytics.llm.quality import QualityModel, classify_quality, fit_quality
 from storelytics.llm.search import top_k_search
 from storelytics.llm.simhash import simhash_groups
+from storelytics.llm.token_files import write_token_files
+from storelytics.llm.whitening import fit_whitening, on_grid, whiten
+from storelytics.sources.scratch import new_folder
 
 # Every document whose id is a multiple of this serves as a search query.
 QUERY_SPACING = 100
+# The id that ends every document in token files.
+END_ID = 2
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +143,51 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return fit_quality(read_table(spark, folder, "documents"), labels)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's `whitened` coordinate on each of the four leading components.
+
+    `n` counts the distinct vectors, `deviation` says how far the row lies from their mean, and
+    `explained` is the component's share of their variance.
+    """
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings)
+    deviation = model.deviation(on_grid(F.col("embedding"), model.scale)).alias("deviation")
+    return (
+        whiten(embeddings, model)
+        .select("vec_id", deviation, "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def stored_token_checksums(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files to `output`, and describe what reads back from them.
+
+    Each document has the `start` of its ids, their number `n_tokens`, and `ids_crc32`, their
+    checksum as little-endian 32-bit integers.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_crc32 long")
+    def summarize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in columns:
+            arrays = [ids.astype("<u4") for ids in lists.to_numpy(zero_copy_only=False)]
+            figures = [pa.array(map(figure, arrays), pa.int64()) for figure in (len, zlib.crc32)]
+            yield pa.StructArray.from_arrays(figures, ["n_tokens", "ids_crc32"])
+
+    documents = read_table(spark, folder, "documents")
+    stored = write_token_files(documents, output or new_folder(spark, "tokens"), END_ID).read()
+    summaries = stored.select("doc_id", "start", summarize("token_ids").alias("summary"))
+    return summaries.select("doc_id", "start", "summary.*")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the `doc_id` falls in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
