@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 # Every row counts this much beyond its text, which bounds the rows of a slice too.
@@ -63,6 +66,20 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     return apply(text)
 
 
+def map_tuples(
+    rows: DataFrame, transform: Callable[[Iterable[tuple]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition's rows, as tuples, through a generator of narrow rows."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = transform(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(results, SLICE_BYTES // ROW_BYTES)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return rows.mapInArrow(apply, columns)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts laid end to end, and the offsets of the texts among them."""
     texts = texts.cast(pa.large_binary())

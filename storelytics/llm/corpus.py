@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.sources.scratch import materialize
 
-_LAST_ID = 2**63 - 1
+LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,7 +33,7 @@ def document_key(documents: DataFrame) -> Column:
     It is never null, and sorts by id with null ids last.
     """
     doc_id = documents["doc_id"].cast("long")
-    key = F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id, documents["text"]))
+    key = F.struct(F.coalesce(doc_id, F.lit(LAST_ID)), F.xxhash64(doc_id, documents["text"]))
     # This is the type of a stored key. With any other, joining the two would shuffle again.
     return key.cast("struct<id: long, digest: long>").alias("key")
 
