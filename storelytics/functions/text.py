@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import ColumnOrName, column
 
+# The library's own collations: by code point, and by the code points of what `fold` gives.
+EXACT, FOLDED = "exact", "folded"
+
 # The only accepted layouts. \z is used because $ would let a trailing line break through.
 TIMESTAMP_LAYOUT = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 AMOUNT_LAYOUT = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
@@ -50,3 +53,10 @@ def fold(text: ColumnOrName) -> Column:
         return values.map(folded.get)
 
     return fold_batch(column(text))
+
+
+def collation_key(text: ColumnOrName, collation: str) -> Column:
+    """What compares and sorts as the text does under `EXACT`, `FOLDED` or a Spark collation."""
+    if collation == EXACT:
+        return column(text)
+    return fold(text) if collation == FOLDED else F.collate(column(text), collation)

@@ -10,10 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelytics.functions.money import money
+from storelytics.functions.text import EXACT, fold
 from storelytics.jobs.albums import album_catalog
 from storelytics.jobs.cleaning import fill_customer_defaults, fill_track_composer
-from storelytics.operators.frames import concurrently, row_counts
+from storelytics.operators.frames import concurrently, row_counts, union_all
 from storelytics.plans.activity import billing_activity, line_activity
+from storelytics.plans.labels import LABELS, spelling_variants
 from storelytics.plans.sales import HOME_MARKET, market_revenue, market_track_totals, purchases
 from storelytics.plans.sharing import pin
 from storelytics.reports import affinity, customers, markets, products, quality, retention
@@ -61,6 +64,19 @@ REPORTS = (
     quality.root_employees,
     album_catalog,
 )
+# The reports in which a collation shows most, each with its leading figure.
+COLLATION_SUMMARY = {
+    markets.customers_by_country: "num_customers",
+    markets.revenue_by_city: "total_revenue",
+    products.genre_sales_rank: "total_revenue",
+    products.top_genres_abroad: "total_revenue",
+    products.album_promotion_picks: "revenue",
+    retention.regional_churn: "churn_rate_percent",
+    affinity.genre_affinity: "times_purchased_together",
+    affinity.artist_affinity: "pair_count",
+    affinity.album_affinity: "pair_count",
+}
+_SUMMARY_LABELS = ("label1", "label2", "label3")
 
 
 def store_analysis_run(
@@ -83,7 +99,7 @@ def store_analysis_run(
     sales_view = products.market_track_sales(spark, store, market)
 
     output = output or new_folder(spark, "analysis")
-    run = f"{run_id or uuid.uuid4().hex} for {market}"
+    run = f"{run_id or uuid.uuid4().hex} for {market}, text {store.collation}"
     steps = {f"reports/{report.__name__}": report for report in REPORTS}
     steps |= {f"tables/{name}": prepare for name, prepare in PREPARED_TABLES.items()}
     tables = {folder: StoredTable(spark, f"{output}/{folder}") for folder in steps}
@@ -100,6 +116,35 @@ def store_analysis_run(
     return row_counts(spark, written, "report_name")
 
 
+def collated_store_analysis(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    market: str = HOME_MARKET,
+    run_id: str | None = None,
+) -> DataFrame:
+    """`store_analysis_run` without regard to case or accents, and the rows of nine of its reports.
+
+    Unless the source is a store with a collation of its own, text is compared folded. The written
+    reports show stored spellings. The result has each row's texts as up to three folded labels and
+    its leading figure as `amount`, so it is the same however the store spells its names.
+    """
+    store = open_store(spark, source)
+    output = output or new_folder(spark, "collated-analysis")
+    collated = store.collated() if store.collation == EXACT else store
+    store_analysis_run(spark, collated, output, market, run_id)
+
+    def summary(report: Report, figure: str) -> DataFrame:
+        rows = StoredTable(spark, f"{output}/reports/{report.__name__}").read()
+        texts = F.array(*[name for name, kind in rows.dtypes if kind == "string"])
+        labels = [F.get(texts, place).alias(label) for place, label in enumerate(_SUMMARY_LABELS)]
+        name = F.lit(report.__name__).alias("report_name")
+        return rows.select(name, *labels, money(figure).alias("amount"))
+
+    rows = union_all(summary(*one) for one in COLLATION_SUMMARY.items())
+    return rows.withColumns({label: fold(label) for label in _SUMMARY_LABELS})
+
+
 def run_report(report: Report, store: Store, market: str) -> DataFrame:
     """Call a report with its defaults, and with `market` if it is about one."""
     options = {"market": market} if "market" in inspect.signature(report).parameters else {}
@@ -109,6 +154,7 @@ def run_report(report: Report, store: Store, market: str) -> DataFrame:
 def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
     """Compute once what several reports start from, so most never read the fact tables."""
     by_name = sales_view.groupBy("genre_name", "artist_name").agg(F.sum("revenue").alias("revenue"))
+    collated_labels = () if store.collation == EXACT else LABELS
     concurrently(
         store.spark,
         [
@@ -117,5 +163,6 @@ def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
             partial(pin, store, billing_activity),
             partial(pin, store, market_track_totals, market),
             partial(pin, store, market_revenue, market, rows=by_name),
+            *[partial(spelling_variants, store, label) for label in collated_labels],
         ],
     )

@@ -9,6 +9,7 @@ from storelytics.functions import flag, or_zero
 from storelytics.functions.money import money, money_sum, money_sum_or_zero
 from storelytics.plans.activity import CHURN_MONTHS, billing_activity
 from storelytics.plans.catalog import genre_names
+from storelytics.plans.labels import respelled
 from storelytics.plans.sales import on_invoices, sales_totals, track_lines
 from storelytics.reports.retention import is_inactive
 from storelytics.sources.scratch import new_folder
@@ -56,7 +57,8 @@ def _cube_cells(store: Store) -> DataFrame:
     """
     lines = track_lines(store, how="left").join(genre_names(store), "genre_id", "left")
     per_invoice = (
-        lines.groupBy("invoice_id", "genre_name")
+        respelled(store, lines, "genre_name")
+        .groupBy("invoice_id", "genre_name")
         .agg(*sales_totals())
         .withColumn("once", _once_per("invoice_id", by=["genre_name"]))
         .join(store["invoice"], "invoice_id")
@@ -72,7 +74,7 @@ def _cube_cells(store: Store) -> DataFrame:
         .groupBy("customer_id", *cell)
         .agg(*sales_totals(), F.count("*").alias("invoices"), F.sum("once").alias("invoices_once"))
         .withColumns(marks)
-        .join(store["store_customer"], "customer_id")
+        .join(respelled(store, store["store_customer"], "country"), "customer_id")
     )
     counts = [F.sum(name).alias(name) for name in ("invoices", "invoices_once", *marks)]
     return per_buyer.groupBy(DIMENSIONS).agg(*sales_totals(), F.count("*").alias("buyers"), *counts)

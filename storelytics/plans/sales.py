@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue, money_sum
 from storelytics.plans.catalog import genre_names, track_ids, tracks_with
+from storelytics.plans.labels import in_market, respelled
 from storelytics.plans.links import follow
 from storelytics.plans.sharing import shareable
 from storelytics.sources.schemas import INVOICE_CUSTOMER, LINE_INVOICE, LINE_TRACK
@@ -57,13 +58,13 @@ def invoices_of(store: Store, customers: DataFrame) -> DataFrame:
 
 def market_invoices(store: Store, market: str) -> DataFrame:
     """The invoices of customers who live in `market`, wherever they were billed."""
-    return invoices_of(store, store["store_customer"].where(F.col("country") == market))
+    return invoices_of(store, store["store_customer"].where(in_market(store, market)))
 
 
 def invoices_with_country(store: Store) -> DataFrame:
     """The invoices of known customers, with the customer's home `country`."""
     customers = store["store_customer"].select("customer_id", "country")
-    return follow(store, INVOICE_CUSTOMER, store["invoice"], customers)
+    return follow(store, INVOICE_CUSTOMER, store["invoice"], respelled(store, customers, "country"))
 
 
 def track_totals(store: Store, invoices: DataFrame) -> DataFrame:
@@ -79,8 +80,8 @@ def genre_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
     """Revenue and quantity on the given invoices, per genre name and the named invoice columns."""
     lines = on_invoices(store, track_lines(store), invoices, *columns)
     by_id = lines.groupBy(*columns, "genre_id").agg(*sales_totals())
-    by_name = by_id.join(genre_names(store), "genre_id").groupBy(*columns, "genre_name")
-    return by_name.agg(*sales_totals())
+    named = respelled(store, by_id.join(genre_names(store), "genre_id"), "genre_name")
+    return named.groupBy(*columns, "genre_name").agg(*sales_totals())
 
 
 @shareable

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions import or_zero
 from storelytics.functions.money import share
+from storelytics.functions.text import EXACT
 from storelytics.operators.baskets import Baskets
 from storelytics.operators.centrality import shared_basket_pagerank
 from storelytics.operators.components import connected_components
@@ -19,7 +20,8 @@ from storelytics.operators.itemsets import frequent_sets
 from storelytics.operators.similarity import similar_baskets
 from storelytics.operators.suggestions import suggest
 from storelytics.operators.top_pairs import top_pairs
-from storelytics.plans.catalog import albums_with_artist, genre_names
+from storelytics.plans.catalog import albums_with_artist, genre_names, named
+from storelytics.plans.labels import respelled, with_sort_prefix, without_sort_prefix
 from storelytics.plans.sales import checked_purchases, on_invoices, purchases, track_lines
 from storelytics.sources.scratch import materialize, materialize_measuring
 from storelytics.sources.store import Source, Store, open_store
@@ -28,7 +30,7 @@ from storelytics.sources.store import Source, Store, open_store
 def genre_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The `k` pairs of genre names that most customers bought both of."""
     store = open_store(spark, source)
-    pairs = _bought_together(store, store["genre"], k)
+    pairs = _bought_together(store, named(store, "genre"), k)
     return pairs.toDF("genre1", "genre2", "times_purchased_together")
 
 
@@ -42,14 +44,18 @@ def artist_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFram
 def album_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The `k` pairs of album titles that most customers bought both of."""
     store = open_store(spark, source)
-    pairs = _bought_together(store, store["album"].select("album_id", "title"), k)
+    pairs = _bought_together(store, named(store, "album").select("album_id", "album_title"), k)
     return pairs.toDF("album1", "album2", "pair_count")
 
 
 def _bought_together(store: Store, names: DataFrame, k: int) -> DataFrame:
     """The top pairs of `names`, a table of one of a track's ids and the name it stands for."""
     bought = purchases(store).select("customer_id", names.columns[0])
-    return top_pairs(bought, names, store["store_customer"].select("customer_id"), k)
+    buyers = store["store_customer"].select("customer_id")
+    if store.collation == EXACT:
+        return top_pairs(bought, names, buyers, k)
+    pairs = top_pairs(bought, with_sort_prefix(store, names), buyers, k)
+    return pairs.withColumns({side: without_sort_prefix(side) for side in ("item", "partner")})
 
 
 def artist_association_rules(spark: SparkSession, source: Source, min_buyers: int = 5) -> DataFrame:
@@ -101,11 +107,12 @@ def genre_bundles(
     Buyers of exactly the same genres are merged into one row before the sets are searched.
     """
     store = open_store(spark, source)
+    genres = respelled(store, genre_names(store).where(F.isnotnull("genre_name")), "genre_name")
     baskets, measured = materialize_measuring(
         purchases(store)
         .select("customer_id", "genre_id")
         .distinct()
-        .join(genre_names(store).where(F.isnotnull("genre_name")), "genre_id")
+        .join(genres, "genre_id")
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_set("genre_name")).alias("items"))
         .join(store["store_customer"], "customer_id", "left_semi")

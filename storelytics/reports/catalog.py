@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.money import money_sum_or_zero, ratio, share
 from storelytics.plans.catalog import genre_names
+from storelytics.plans.labels import respelled
 from storelytics.plans.sales import on_invoices, track_lines, track_totals
 from storelytics.sources.store import Source, open_store
 
@@ -19,10 +20,9 @@ def catalog_sell_through(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     tracks, sold = F.count("*"), F.count_if(F.col("quantity") > 0)
+    on_offer = store["track"].join(track_totals(store, store["invoice"]), "track_id", "left")
     return (
-        store["track"]
-        .join(track_totals(store, store["invoice"]), "track_id", "left")
-        .join(genre_names(store), "genre_id")
+        respelled(store, on_offer.join(genre_names(store), "genre_id"), "genre_name")
         .groupBy("genre_name")
         .agg(
             tracks.alias("tracks"),
@@ -30,7 +30,7 @@ def catalog_sell_through(spark: SparkSession, source: Source) -> DataFrame:
             share(sold, tracks).alias("sold_percent"),
             ratio(money_sum_or_zero("revenue"), tracks).alias("revenue_per_track"),
         )
-        .orderBy(F.desc("sold_percent"), "genre_name")
+        .orderBy(F.desc("sold_percent"), store.text_key("genre_name"))
     )
 
 

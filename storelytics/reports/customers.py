@@ -19,6 +19,7 @@ from storelytics.plans.activity import (
     with_orders,
 )
 from storelytics.plans.catalog import genre_names, named
+from storelytics.plans.labels import respelled
 from storelytics.plans.links import follow
 from storelytics.plans.sales import purchases, sales_totals
 from storelytics.sources.schemas import LINE_TRACK
@@ -30,11 +31,12 @@ IDENTITY = ("customer_id", "first_name", "last_name")
 
 def top_customers_per_country(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """The `k` customers billed most in each home country. Ties stay, so there can be more."""
-    buyers = with_orders(billing_activity(open_store(spark, source))).select(
+    store = open_store(spark, source)
+    buyers = respelled(store, with_orders(billing_activity(store)), "country").select(
         *IDENTITY, "country", F.col("billed").alias("total_revenue")
     )
     best = top_per_group(buyers, "country", [F.desc("total_revenue")], k, "rnk", keep_ties=True)
-    return best.orderBy("country", "rnk", "customer_id")
+    return best.orderBy(store.text_key("country"), "rnk", "customer_id")
 
 
 def top_track_per_customer(spark: SparkSession, source: Source) -> DataFrame:

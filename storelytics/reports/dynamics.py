@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +13,10 @@ from storelytics.functions.dates import month_number, month_start
 from storelytics.functions.money import money, money_sum_or_zero
 from storelytics.operators.ranking import value_positions
 from storelytics.plans.activity import CHURN_MONTHS, dated_invoices, latest_invoice_date
+from storelytics.plans.labels import respelled
 from storelytics.reports.retention import buyer_lifetimes
 from storelytics.sources.scratch import materialize
-from storelytics.sources.store import Source, open_store
+from storelytics.sources.store import Source, Store, open_store
 
 MOVEMENTS = ("new", "won_back", "growing", "shrinking", "lost")
 TESTED_MEASURES = ("is_churned", "total_orders", "total_spent")
@@ -29,11 +31,12 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     quarter, spend, zero = F.col("quarter"), F.col("spend"), money(F.lit(0))
+    customers = store["store_customer"].select("customer_id", "country")
     spending = (
         dated_invoices(store)
         .groupBy("customer_id", _quarter(F.col("invoice_date")).alias("quarter"))
         .agg(money_sum_or_zero("total").alias("spend"))
-        .join(store["store_customer"].select("customer_id", "country"), "customer_id")
+        .join(respelled(store, customers, "country"), "customer_id")
     )
 
     # A customer has at most one row for each quarter of the calendar.
@@ -81,7 +84,7 @@ def customer_survival(spark: SparkSession, source: Source, months: int = CHURN_M
     Buyers who haven't churned count as `at_risk` for as long as they have been seen, and no longer.
     `expected_days` is the area under the curve so far: the mean tenure if none counted beyond it.
     """
-    buyers = buyer_lifetimes(open_store(spark, source), months).where("tenure_days IS NOT NULL")
+    buyers = _buyers_by_country(open_store(spark, source), months).where("tenure_days IS NOT NULL")
     # A country has at most one row for each day of the calendar.
     country = Window.partitionBy("country")
     so_far, longer = country.orderBy("tenure_days"), country.orderBy(F.desc("tenure_days"))
@@ -107,7 +110,7 @@ def regional_significance(
     the Benjamini-Hochberg false discovery rate. The test is null where all buyers are equal or
     live in one country.
     """
-    buyers = buyer_lifetimes(open_store(spark, source), months)
+    buyers = _buyers_by_country(open_store(spark, source), months)
     measured = buyers.select("country", *[money(name).alias(name) for name in TESTED_MEASURES])
     values = measured.unpivot("country", None, "measure", "value").where("value IS NOT NULL")
     values = materialize(values)
@@ -131,7 +134,6 @@ def regional_significance(
     shift = F.col("offsets") / 2 / here
     variance = F.sum("squares").over(measure) / 4 / everyone
     spread = F.sqrt(F.try_divide(variance * (everyone - here), here * (everyone - 1)))
-    tail = F.udf(lambda z: None if z is None else math.erfc(abs(z) / math.sqrt(2)), "double")
     adjustment = F.count("*").over(measure) / F.count("*").over(measure.orderBy("p_value"))
     return (
         countries.select(
@@ -141,7 +143,21 @@ def regional_significance(
             ((everyone + 1) / 2 + shift).alias("mean_rank"),
             F.try_divide(shift, spread).alias("z_score"),
         )
-        .withColumn("p_value", tail("z_score"))
+        .withColumn("p_value", _two_sided_tail(F.col("z_score")))
         .withColumn("q_value", F.col("p_value") * adjustment)
         .withColumn("q_value", F.min("q_value").over(measure.orderBy(F.desc("p_value"))))
     )
+
+
+def _buyers_by_country(store: Store, months: int) -> DataFrame:
+    return respelled(store, buyer_lifetimes(store, months), "country")
+
+
+def _two_sided_tail(z_score: Column) -> Column:
+    """The chance of a standard normal value as far from zero. Spark has no error function."""
+
+    @F.pandas_udf("double")
+    def erfc(values: pd.Series) -> pd.Series:
+        return values.map(math.erfc)
+
+    return erfc(F.abs(z_score) / math.sqrt(2))

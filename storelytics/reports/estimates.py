@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelytics.plans.labels import respelled
 from storelytics.plans.sales import on_invoices, track_lines
 from storelytics.sources.scratch import new_folder
-from storelytics.sources.store import Source, open_store
+from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
@@ -27,7 +28,7 @@ def approx_distinct_buyers(
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "audiences")
-    invoices = store["invoice"].where(F.isnotnull("customer_id"))
+    invoices = _invoices(store).where(F.isnotnull("customer_id"))
     audiences = (
         on_invoices(store, track_lines(store, "genre"), invoices, "customer_id", "billing_country")
         .groupBy("genre_id", F.col("billing_country").alias("country"))
@@ -53,7 +54,7 @@ def approx_order_value_quantiles(
     """
     quantiles = F.percentile_approx("total", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        open_store(spark, source)["invoice"]
+        _invoices(open_store(spark, source))
         .where(F.isnotnull("total"))
         .groupBy(F.col("billing_country").alias("country"))
         .agg(
@@ -75,7 +76,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
     listed, tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
     leaders = F.call_function("approx_top_k", F.col("track_id"), F.lit(listed), F.lit(tracked))
     return (
-        on_invoices(store, store["invoice_line"], store["invoice"], "billing_country")
+        on_invoices(store, store["invoice_line"], _invoices(store), "billing_country")
         .where(F.isnotnull("track_id"))
         .groupBy(F.col("billing_country").alias("country"))
         .agg(F.count("*").alias("country_lines"), leaders.alias("leaders"))
@@ -83,3 +84,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
         .where(F.col("approx_lines") >= listed_share * F.col("country_lines"))
         .select("country", "track_id", "country_lines", "approx_lines")
     )
+
+
+def _invoices(store: Store) -> DataFrame:
+    return respelled(store, store["invoice"], "billing_country")

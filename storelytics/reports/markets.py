@@ -14,17 +14,19 @@ from storelytics.functions.dates import month_name, month_number, month_start
 from storelytics.functions.money import money, money_sum, money_sum_or_zero, percent, ratio, share
 from storelytics.operators.ranking import value_positions
 from storelytics.plans.activity import billing_activity, dated_invoices, line_activity, with_orders
+from storelytics.plans.labels import respelled
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
 
 
 def customers_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The number of accounts per home country, buyers or not, largest first."""
+    store = open_store(spark, source)
     return (
-        open_store(spark, source)["store_customer"]
+        respelled(store, store["store_customer"], "country")
         .groupBy("country")
         .agg(F.count("*").alias("num_customers"))
-        .orderBy(F.desc("num_customers"), "country")
+        .orderBy(F.desc("num_customers"), store.text_key("country"))
     )
 
 
@@ -45,10 +47,10 @@ def revenue_by_city(spark: SparkSession, source: Source) -> DataFrame:
 
 def _revenue_by_place(store: Store, *levels: str) -> DataFrame:
     return (
-        store["invoice"]
+        respelled(store, store["invoice"], *[f"billing_{level}" for level in levels])
         .groupBy(*[F.col(f"billing_{level}").alias(level) for level in levels])
         .agg(F.count("*").alias("num_invoices"), money_sum("total").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), *levels)
+        .orderBy(F.desc("total_revenue"), *map(store.text_key, levels))
     )
 
 
@@ -67,7 +69,7 @@ def monthly_revenue(store: Store) -> DataFrame:
     """Orders and revenue per billing `country` and running `month` number."""
     keys = F.col("billing_country").alias("country"), month_number("invoice_date").alias("month")
     return (
-        dated_invoices(store)
+        respelled(store, dated_invoices(store), "billing_country")
         .groupBy(*keys)
         .agg(F.count("*").alias("total_orders"), money_sum_or_zero("total").alias("total_revenue"))
     )
@@ -98,16 +100,16 @@ def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def country_spend_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers per home country, with their average line spend and tracks, highest spend first."""
-    buyers = F.count("*")
+    store, buyers = open_store(spark, source), F.count("*")
     return (
-        with_orders(line_activity(open_store(spark, source)))
+        respelled(store, with_orders(line_activity(store)), "country")
         .groupBy("country")
         .agg(
             buyers.alias("total_customers"),
             ratio(F.sum("spend"), buyers).alias("avg_spent_per_customer"),
             ratio(F.sum("units"), buyers).alias("avg_tracks_per_customer"),
         )
-        .orderBy(F.desc("avg_spent_per_customer"), "country")
+        .orderBy(F.desc("avg_spent_per_customer"), store.text_key("country"))
     )
 
 
@@ -117,11 +119,9 @@ def high_spender_countries(spark: SparkSession, source: Source, top_percent: int
     A buyer is a high spender if fewer than `top_percent` percent of all buyers were billed more,
     so buyers with equal spend are in or out together.
     """
-    buyers = materialize(
-        with_orders(billing_activity(open_store(spark, source))).select(
-            "country", or_zero("billed").alias("spend")
-        )
-    )
+    store = open_store(spark, source)
+    buyers = respelled(store, with_orders(billing_activity(store)), "country")
+    buyers = materialize(buyers.select("country", or_zero("billed").alias("spend")))
     entry_level = (
         value_positions(buyers, "spend")
         .where(F.col("above") * 100 < F.col("population") * top_percent)

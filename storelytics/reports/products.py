@@ -1,8 +1,8 @@
 """What sells: tracks, artists, albums and genres, at home and abroad.
 
-A market is the customers whose home country is exactly that text; the billing address plays no
-part. Reports on tracks and single artists tell namesakes apart by id. Reports keyed by a name
-merge them.
+A market is the customers whose home country equals that text under the store's collation; the
+billing address plays no part. Reports on tracks and single artists tell namesakes apart by id.
+Reports keyed by a name merge them.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelytics.functions import or_zero
+from storelytics.functions import ColumnOrName, or_zero
 from storelytics.functions.money import money, money_sum, percent
 from storelytics.functions.text import fold
 from storelytics.operators.ranking import top_per_group, with_global_rank
 from storelytics.plans.activity import dated_invoices
 from storelytics.plans.catalog import genre_names, tracks_with
+from storelytics.plans.labels import in_market, respelled
 from storelytics.plans.links import follow
 from storelytics.plans.sales import (
     HOME_MARKET,
@@ -31,7 +32,7 @@ from storelytics.plans.sales import (
 )
 from storelytics.sources.schemas import LINE_TRACK
 from storelytics.sources.scratch import materialize
-from storelytics.sources.store import Source, open_store
+from storelytics.sources.store import Source, Store, open_store
 
 MARKET_SALES_VIEW = "market_track_sales"
 
@@ -109,11 +110,12 @@ def top_artist_genres(spark: SparkSession, source: Source, market: str = HOME_MA
 
 def artist_revenue(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """The market sales view's revenue per artist name, largest first."""
+    store = open_store(spark, source)
     return (
-        market_revenue(open_store(spark, source), market)
+        respelled(store, market_revenue(store, market), "artist_name")
         .groupBy("artist_name")
         .agg(money_sum("revenue").alias("artist_revenue"))
-        .orderBy(F.desc("artist_revenue"), "artist_name")
+        .orderBy(F.desc("artist_revenue"), store.text_key("artist_name"))
     )
 
 
@@ -144,22 +146,26 @@ def artist_revenue_folded(
 
 def genre_sales_share(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """Each genre's percentage of the market sales view's revenue, largest first."""
-    genres = _revenue_per_genre(market_revenue(open_store(spark, source), market))
+    store = open_store(spark, source)
+    genres = _revenue_per_genre(store, market_revenue(store, market))
     whole = F.sum("total_revenue").over(Window.partitionBy())
     shares = genres.select("genre_name", percent("total_revenue", whole).alias("genre_percentage"))
-    return shares.orderBy(F.desc("genre_percentage"), "genre_name")
+    return shares.orderBy(F.desc("genre_percentage"), store.text_key("genre_name"))
 
 
 def genre_sales_rank(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """The genres of the market sales view, ranked by revenue."""
-    return rank_genres(_revenue_per_genre(market_revenue(open_store(spark, source), market)))
+    store = open_store(spark, source)
+    genres = _revenue_per_genre(store, market_revenue(store, market))
+    return rank_genres(genres, store.text_key("genre_name"))
 
 
 def global_genre_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and units per genre over all invoices, with or without a customer, ranked."""
     store = open_store(spark, source)
     genres = genre_totals(store, store["invoice"])
-    return rank_genres(genres.toDF("genre_name", "total_revenue", "total_quantity"))
+    genres = genres.toDF("genre_name", "total_revenue", "total_quantity")
+    return rank_genres(genres, store.text_key("genre_name"))
 
 
 def album_promotion_picks(
@@ -172,16 +178,17 @@ def album_promotion_picks(
     """
     store = open_store(spark, source)
     leading = (
-        _revenue_per_genre(market_sales(store, market, "genre"))
-        .orderBy(F.desc("total_revenue"), "genre_name")
+        _revenue_per_genre(store, market_sales(store, market, "genre"))
+        .orderBy(F.desc("total_revenue"), store.text_key("genre_name"))
         .limit(genres)
     )
+    labels = "genre_name", "album_title", "artist_name"
     albums = (
-        market_sales(store, market, "genre", "artist")
-        .groupBy("genre_name", "album_title", "artist_name")
+        respelled(store, market_sales(store, market, "genre", "artist"), *labels)
+        .groupBy(*labels)
         .agg(money_sum("revenue").alias("revenue"))
     )
-    order = [F.desc("revenue"), "album_title", "artist_name"]
+    order = [F.desc("revenue"), store.text_key("album_title"), store.text_key("artist_name")]
     picks = top_per_group(albums, "genre_name", order, 1, "rn")
     return picks.join(F.broadcast(leading.select("genre_name")), "genre_name")
 
@@ -189,13 +196,13 @@ def album_promotion_picks(
 def top_genres_abroad(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """The best-selling genre of every known country outside the market; ties all stay."""
     store = open_store(spark, source)
-    abroad = invoices_with_country(store).where(F.col("country") != market)
+    abroad = invoices_with_country(store).where(~in_market(store, market))
     genres = genre_totals(store, abroad, "country").select(
         "country", "genre_name", F.col("revenue").alias("total_revenue")
     )
     order = [F.desc("total_revenue")]
     best = top_per_group(genres, "country", order, 1, "genre_rank", keep_ties=True)
-    return best.orderBy("country", "genre_name")
+    return best.orderBy(store.text_key("country"), store.text_key("genre_name"))
 
 
 def genre_market_comparison(
@@ -212,11 +219,11 @@ def genre_market_comparison(
         .where(F.isnotnull("genre_name"))
         .select("country", "genre_name", or_zero("revenue").alias("revenue"))
     )
-    abroad = sales.where(F.col("country") != market)
+    abroad = sales.where(~in_market(store, market))
 
     # One array with an entry per genre, laid out beside each foreign country.
     entry = F.struct("genre_name", F.col("revenue").alias("home_revenue"))
-    home_mix = sales.where(F.col("country") == market).agg(F.collect_list(entry)).scalar()
+    home_mix = sales.where(in_market(store, market)).agg(F.collect_list(entry)).scalar()
     at_home = abroad.select("country").distinct().select("country", home_mix.alias("mix"))
     mixes = (
         abroad.unionByName(at_home.select("country", F.inline("mix")), allowMissingColumns=True)
@@ -253,9 +260,9 @@ def genre_yearly_trend(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.withColumn("rank_gain", gain)
 
 
-def rank_genres(genres: DataFrame) -> DataFrame:
+def rank_genres(genres: DataFrame, tie_order: ColumnOrName = "genre_name") -> DataFrame:
     """Add `genre_rank` by `total_revenue` to a table of one row per genre, best first."""
-    return genres.withColumn("genre_rank", _genre_rank()).orderBy("genre_rank", "genre_name")
+    return genres.withColumn("genre_rank", _genre_rank()).orderBy("genre_rank", tie_order)
 
 
 def _genre_rank(*groups: str) -> Column:
@@ -263,8 +270,9 @@ def _genre_rank(*groups: str) -> Column:
     return F.rank().over(Window.partitionBy(*groups).orderBy(F.desc("total_revenue"))).cast("long")
 
 
-def _revenue_per_genre(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("genre_name").agg(money_sum("revenue").alias("total_revenue"))
+def _revenue_per_genre(store: Store, sales: DataFrame) -> DataFrame:
+    genres = respelled(store, sales, "genre_name").groupBy("genre_name")
+    return genres.agg(money_sum("revenue").alias("total_revenue"))
 
 
 def _percent_within(amount: str, group: str) -> Column:

@@ -27,6 +27,7 @@ from storelytics.plans.activity import (
     line_activity,
     with_orders,
 )
+from storelytics.plans.labels import respelled
 from storelytics.sources.scratch import materialize
 from storelytics.sources.store import Source, Store, open_store
 
@@ -68,7 +69,7 @@ def churn_risk_profile(
     """
     store = open_store(spark, source)
     return (
-        line_activity(store)
+        respelled(store, line_activity(store), "country")
         .withColumn("is_churned", flag(F.col("last_invoice") < cutoff(store, months)))
         .groupBy("country")
         .agg(
@@ -77,14 +78,15 @@ def churn_risk_profile(
             rounded_mean("spend").alias("avg_spending"),
             _churn_percent(),
         )
-        .orderBy(F.desc("churn_rate_percent"), "country")
+        .orderBy(F.desc("churn_rate_percent"), store.text_key("country"))
     )
 
 
 def regional_churn(spark: SparkSession, source: Source, months: int = CHURN_MONTHS) -> DataFrame:
     """Churn, orders and spend of the buyers in each home country, highest churn first."""
+    store = open_store(spark, source)
     return (
-        buyer_lifetimes(open_store(spark, source), months)
+        respelled(store, buyer_lifetimes(store, months), "country")
         .groupBy("country")
         .agg(
             *_churn_counts(),
@@ -92,7 +94,7 @@ def regional_churn(spark: SparkSession, source: Source, months: int = CHURN_MONT
             rounded_mean("total_orders").alias("avg_order_count"),
             rounded_mean("total_spent").alias("avg_spending"),
         )
-        .orderBy(F.desc("churn_rate_percent"), "country")
+        .orderBy(F.desc("churn_rate_percent"), store.text_key("country"))
     )
 
 
@@ -108,8 +110,8 @@ def churned_customer_traits(
     spark: SparkSession, source: Source, months: int = CHURN_MONTHS
 ) -> DataFrame:
     """Per country, the tenure, orders and value of buyers who stopped beside those who didn't."""
-    groups = ["country", "is_churned"]
-    lifetimes = buyer_lifetimes(open_store(spark, source), months)
+    store, groups = open_store(spark, source), ["country", "is_churned"]
+    lifetimes = respelled(store, buyer_lifetimes(store, months), "country")
     buyers = materialize(lifetimes.select(*groups, "tenure_days", "total_orders", "total_spent"))
     traits = buyers.groupBy(*groups).agg(
         F.count("*").alias("customers"),

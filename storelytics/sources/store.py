@@ -10,10 +10,12 @@ from contextlib import contextmanager, suppress
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from storelytics.functions import ColumnOrName
+from storelytics.functions.text import EXACT, FOLDED, collation_key
 from storelytics.session import estimated_bytes
 from storelytics.sources.schemas import SCHEMAS, STORE_TABLES, SchemaError, check_schema
 
@@ -29,6 +31,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, reader: Callable[[str], DataFrame]):
         self.spark = spark
+        self.collation = EXACT
         self._reader = reader
         self._tables: dict[str, DataFrame] = {}
         # Results that reports on this store share: hot keys and pinned intermediate tables.
@@ -83,7 +86,24 @@ class Store:
 
     def replacing(self, **frames: DataFrame) -> Store:
         """A new store in which the given tables take the place of this store's."""
-        return Store(self.spark, lambda name: frames[name] if name in frames else self[name])
+        other = Store(self.spark, lambda name: frames[name] if name in frames else self[name])
+        return other.collated(self.collation)
+
+    def collated(self, collation: str = FOLDED) -> Store:
+        """The same tables, on which reports filter, group, pair and order text by a collation.
+
+        `FOLDED` ignores case and accents but not white space. Any of Spark's collations, such as
+        "UNICODE_CI_AI", "UTF8_LCASE_RTRIM" or "sv_CI", follows its own rules. Merged values show
+        their commonest stored spelling. Jobs that audit, repair or copy records still compare them
+        exactly, and change no spelling.
+        """
+        other = self.copy()
+        other.collation = collation
+        return other
+
+    def text_key(self, text: ColumnOrName) -> Column:
+        """A value that compares and sorts as the text does under the store's collation."""
+        return collation_key(text, self.collation)
 
     def check(self, names: Iterable[str] = STORE_TABLES) -> None:
         """Raise a `SchemaError` that names any missing table, missing column or wrong type."""
