@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from storelytics.definitions import query_functions
+from storelytics.jobs.ingest import ingest_store
 from storelytics.session import build_session
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS, SchemaError
@@ -21,14 +22,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     query, source = options.pop("query"), options.pop("source")
     save, table_format, show = options.pop("save"), options.pop("format"), options.pop("show")
+    collation = options.pop("collation", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("batch_bytes"), options.pop("interval"))
 
     spark = build_session()
     try:
         present = [name for name in SCHEMAS if SharedPath(spark, table_path(source, name)).exists()]
-        Store.from_folder(spark, source).check(present)
-        result = query(spark, source, **options)
+        store = Store.from_folder(spark, source)
+        store.check(present)
+        result = query(spark, store.collated(collation) if collation else source, **options)
     except SchemaError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
@@ -42,11 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per query, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="storelytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in sorted(query_functions().items()):
+    for name, query in sorted([*query_functions().items(), ("ingest_store", ingest_store)]):
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(query=query)
-        command.add_argument("source", help="folder that holds the tables as <name>.parquet")
+        command.add_argument("source", help="folder that holds the tables, each under its name")
         _add_parameters(command, query)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
         command.add_argument("--save", metavar="FOLDER", help="store the whole result instead")
@@ -57,7 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
     for name, parameter in inspect.signature(query).parameters.items():
         default, option = parameter.default, "--" + name.replace("_", "-")
-        if default is None:
+        if parameter.annotation == "Source":
+            about = "compare text 'folded', without case and accents, or by a Spark collation"
+            command.add_argument("--collation", help=about)
+        elif default is None:
             command.add_argument(option)
         elif isinstance(default, (str, int, float)):
             about = f"default: {default}"
