@@ -42,8 +42,11 @@ class SharedPath:
     def is_empty(self) -> bool:
         return not self._files.listStatusIterator(self._path).hasNext()
 
+    def children(self) -> list[SharedPath]:
+        return [self / status.getPath().getName() for status in self._files.listStatus(self._path)]
+
     def move_to(self, target: SharedPath) -> None:
-        """Give the folder another name, which must not be taken."""
+        """Give the file or folder another name, which must not be taken."""
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"{self.location} could not be moved to {target.location}")
