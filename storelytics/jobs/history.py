@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from storelytics.functions import or_zero
 from storelytics.functions.money import money, money_sum
 from storelytics.operators.frames import concurrently
-from storelytics.operators.timelines import with_running
-from storelytics.plans.links import follow
-from storelytics.sources.schemas import CUSTOMER_DETAILS, INVOICE_CUSTOMER
-from storelytics.sources.scratch import materialize, new_folder
-from storelytics.sources.store import Source, Store, open_store
+from storelytics.plans.versions import customer_versions, is_usable_edit, with_version
+from storelytics.sources.scratch import new_folder
+from storelytics.sources.store import Source, open_store
 from storelytics.sources.tables import StoredTable
 
 _CUSTOMER = "customer_id"
@@ -33,17 +31,17 @@ def customer_history(spark: SparkSession, source: Source, output: str | None = N
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "customer-history")
-    edits, is_usable = store["customer_edit"], F.isnotnull(_CUSTOMER) & F.isnotnull("edited_at")
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(spark, f"{output}/{name}").replace(rows).read()
 
-    versions = write("versions", _versions(store["store_customer"], edits.where(is_usable)))
+    versions = write("versions", customer_versions(store))
+    unusable = store["customer_edit"].where(~is_usable_edit())
     invoices, _ = concurrently(
         spark,
         [
-            partial(write, "invoices", _with_version(store, versions)),
-            partial(write, "quarantine", edits.where(~is_usable).distinct()),
+            partial(write, "invoices", with_version(store, versions)),
+            partial(write, "quarantine", unusable.distinct()),
         ],
     )
     orders = invoices.where("version IS NOT NULL").groupBy(_CUSTOMER, "version")
@@ -51,45 +49,3 @@ def customer_history(spark: SparkSession, source: Source, output: str | None = N
     return versions.join(orders, [_CUSTOMER, "version"], "left").withColumns(
         {"num_orders": or_zero("num_orders"), "total_spent": money(or_zero("total_spent"))}
     )
-
-
-def _versions(customers: DataFrame, edits: DataFrame) -> DataFrame:
-    details, never = F.struct(*CUSTOMER_DETAILS), F.lit(None).cast("timestamp_ntz")
-    edits = edits.groupBy(_CUSTOMER, F.col("edited_at").alias("valid_from"))
-    edits = materialize(edits.agg(F.max_by(details, "edit_id").alias("details")))
-    stored = customers.select(_CUSTOMER, never.alias("valid_from"), details.alias("details"))
-    edited = edits.select(_CUSTOMER).distinct()
-
-    timeline = partial(with_running, owner=_CUSTOMER, order=["valid_from"])
-    records = stored.join(edited, _CUSTOMER, "left_semi").union(edits)
-    records = timeline(records, "last", F.max, F.struct("valid_from", "details"))
-    starts = records.where(~F.col("details").eqNullSafe(F.col("last.details"))).drop("last")
-    starts = timeline(materialize(starts), "earlier", F.sum, F.lit(1))
-    periods = timeline(starts, "valid_to", F.min, F.col("valid_from"), backwards=True)
-
-    unedited = stored.join(edited, _CUSTOMER, "left_anti")
-    return periods.unionByName(unedited, allowMissingColumns=True).select(
-        _CUSTOMER, (or_zero("earlier") + 1).alias("version"), "valid_from", "valid_to", "details.*"
-    )
-
-
-def _with_version(store: Store, versions: DataFrame) -> DataFrame:
-    """Every invoice with the `version` in force at its time, or null.
-
-    Most fall into their customer's first version. Only the others are laid along a timeline.
-    """
-    date, columns = F.col("invoice_date"), store["invoice"].columns
-    firsts = versions.where("version = 1").select(_CUSTOMER, "version", "valid_from", "valid_to")
-    invoices = follow(store, INVOICE_CUSTOMER, store["invoice"], firsts, "left")
-    is_later = (date >= F.col("valid_to")).eqNullSafe(True)
-    in_first = F.when(date >= F.coalesce("valid_from", date), F.col("version"))
-    early = invoices.where(~is_later).select(*columns, in_first.alias("version"))
-
-    changes = versions.where("version > 1").selectExpr(
-        _CUSTOMER, "valid_from AS invoice_date", "version AS begun"
-    )
-    events = invoices.where(is_later).select(columns).unionByName(changes, allowMissingColumns=True)
-    # A change has no invoice id, which puts it before the invoices of the same instant.
-    order = ["invoice_date", "invoice_id"]
-    later = with_running(events, "version", F.max, F.col("begun"), _CUSTOMER, order)
-    return early.unionByName(later.where("begun IS NULL").drop("begun"))

@@ -6,13 +6,11 @@ other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.functions import flag
-from storelytics.functions.dates import day_number
-from storelytics.functions.money import money_sum
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
+from storelytics.plans.spells import MAX_GAP_DAYS, as_spells, joined_up, per_period
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Store
 from storelytics.sources.tables import StoredTable
@@ -23,7 +21,7 @@ def stream_buying_spells(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    max_gap_days: int = 90,
+    max_gap_days: int = MAX_GAP_DAYS,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each customer's unbroken spells of buying in `<output>/spells`.
@@ -33,51 +31,17 @@ def stream_buying_spells(
     """
     output = output or new_folder(spark, "spells")
     table = StoredTable(spark, f"{output}/spells", ordered_by=["customer_id"])
-    invoices = (
-        read_stream(spark, source, "invoice", pace)
-        .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
-        .selectExpr(
-            "customer_id",
-            "invoice_date AS spell_start",
-            "invoice_date AS spell_end",
-            "1 AS num_orders",
-            "total AS total_spent",
-        )
-    )
+    invoices = as_spells(read_stream(spark, source, "invoice", pace))
 
     def merge(batch: DataFrame, number: int) -> None:
-        # Invoices within one period of max_gap_days always share a spell. Combining them first
-        # leaves a customer no more rows than the calendar has periods.
-        pieces = _combine(batch, F.floor(day_number("spell_start") / max_gap_days))
+        pieces = per_period(batch, max_gap_days)
         if table.exists:
             pieces = pieces.unionByName(table.read_matching(batch, "customer_id"))
-        table.upsert(_join_up(pieces, max_gap_days), "customer_id", batch=number)
+        table.upsert(joined_up(pieces, max_gap_days), "customer_id", batch=number)
 
     return maintain(table, invoices, merge, output, pace)
 
 
-def _join_up(pieces: DataFrame, max_gap_days: int) -> DataFrame:
-    timeline = Window.partitionBy("customer_id").orderBy("spell_start", "spell_end")
-    reached = F.max("spell_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    starts_anew = F.col("spell_start") > reached + F.make_dt_interval(F.lit(max_gap_days))
-    marked = pieces.withColumn("starts_anew", flag(starts_anew))
-    return _combine(marked, F.sum("starts_anew").over(timeline))
-
-
-def _combine(pieces: DataFrame, spell: Column) -> DataFrame:
-    return (
-        pieces.withColumn("spell", spell)
-        .groupBy("customer_id", "spell")
-        .agg(
-            F.min("spell_start").alias("spell_start"),
-            F.max("spell_end").alias("spell_end"),
-            F.sum("num_orders").alias("num_orders"),
-            money_sum("total_spent").alias("total_spent"),
-        )
-        .drop("spell")
-    )
-
-
 def stream_customer_upsert(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
