@@ -2,6 +2,7 @@
 
 Each job takes the source folder, an `output` folder for its tables and saved progress, and a
 `Pace`. By default it works through what has arrived, stops and returns its result; run again on
-the same `output`, it carries on from there. No job has a watermark, because bookings can be more
-than a year late and must still count. Results don't depend on order, batch size or restarts.
+the same `output`, it carries on from there. Bookings can be more than a year late and must still
+count, so watermarks only close windows and set off timers, and never drop a row. Results don't
+depend on order, batch size or restarts.
 """

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS
@@ -89,6 +90,22 @@ def lacks_batch(table: StoredTable, number: int) -> bool:
     return "batch" not in table.notes or table.notes["batch"] < number
 
 
+def append_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+    """Append the numbered batch's rows to `table`, unless it has them from before a stop."""
+    if lacks_batch(table, number):
+        table.append(rows, batch=number)
+
+
+def latest_time(table: StoredTable) -> Column:
+    """The event time that `table` notes as `latest`, or null."""
+    return F.lit(table.notes.get("latest")).cast("timestamp_ntz")
+
+
+def advanced(table: StoredTable, batch: DataFrame, time: str) -> str | None:
+    """What `table` should note as `latest` after a batch: its old time or the batch's latest."""
+    return batch.agg(F.greatest(latest_time(table), F.max(time)).cast("string")).first()[0]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep `rows` for the length of a batch. Lost partitions are recomputed from the source."""

@@ -11,6 +11,8 @@ from decimal import Decimal
 import pytest
 
 from storelytics import StoredTable
+from storelytics.streaming.alerts import stream_churn_alerts
+from storelytics.streaming.charts import stream_trending_genres
 from storelytics.streaming.customers import stream_buying_spells, stream_customer_upsert
 from storelytics.streaming.matching import stream_invoice_line_match
 from storelytics.streaming.runner import STATE_SETTINGS, Pace
@@ -23,6 +25,8 @@ STREAMED_TABLES = {
     stream_daily_revenue: ["invoice"],
     stream_market_genre_sales: ["invoice_line"],
     stream_buying_spells: ["invoice"],
+    stream_churn_alerts: ["invoice"],
+    stream_trending_genres: ["invoice"],
     stream_customer_upsert: ["customer_edit"],
     stream_invoice_line_match: ["invoice", "invoice_line"],
 }
