@@ -16,8 +16,6 @@ from storelytics.sources.scratch import materialize, new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
 
-HISTORY_LOAD = 1
-
 
 class LifetimeValueTable:
     """Running totals per customer in `<output>/totals`, fed by numbered loads of invoices.
@@ -36,7 +34,7 @@ class LifetimeValueTable:
         return self._ledger.exists
 
     def read(self) -> DataFrame:
-        """The totals, with the numbers of the `first_load` and `last_load` that changed them."""
+        """The totals, which also count each customer's `undated_orders`."""
         return self._totals.read()
 
     def load(self, store: Store, invoices: DataFrame) -> None:
@@ -55,8 +53,7 @@ class LifetimeValueTable:
             "invoice_date AS last_purchase",
             "orders AS total_orders",
             "revenue AS total_spent",
-            "load AS first_load",
-            "load AS last_load",
+            "IF(invoice_date IS NULL, orders, 0) AS undated_orders",
         )
         if self._totals.exists:
             parts = parts.unionByName(self._totals.read_matching(pending, "customer_id"))
@@ -96,8 +93,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
         F.max("last_purchase").alias("last_purchase"),
         F.sum("total_orders").alias("total_orders"),
         money_sum("total_spent").alias("total_spent"),
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
+        F.sum("undated_orders").alias("undated_orders"),
     )
 
 
@@ -109,8 +105,8 @@ def lifetime_value_refresh(
     The first run stores everything before the churn cutoff as the history and merges the last
     `months` into it. A later run reads the files that have arrived since, and looks again only at
     the invoices around the ids in them, so neither late bookings nor late lines are lost. `action`
-    says whether merges since the history have inserted, updated or kept a customer. The churn flag
-    moves with the cutoff, so it is worked out on reading and never stored.
+    is kept for a customer with only earlier or undated invoices, inserted with only later ones and
+    updated with both. Like the churn flag it moves with the cutoff, so it is worked out on reading.
     """
     store = open_store(spark, source)
     output = output or new_folder(spark, "lifetime-value")
@@ -125,14 +121,12 @@ def lifetime_value_refresh(
         table.load(store, invoices.where(date >= cutoff))
     concurrently(spark, [arrived.mark_seen for arrived in arrivals])
 
-    action = (
-        F.when(F.col("last_load") == HISTORY_LOAD, "kept")
-        .when(F.col("first_load") == HISTORY_LOAD, "updated")
-        .otherwise("inserted")
-    )
+    has_history = (F.col("undated_orders") > 0) | (F.col("first_purchase") < cutoff)
+    merged = F.when(has_history, "updated").otherwise("inserted")
+    action = F.when(F.col("last_purchase") >= cutoff, merged).otherwise("kept")
     return (
         table.read()
         .join(store["store_customer"], "customer_id", "left_semi")
         .withColumns({"is_churned": flag(F.col("last_purchase") < cutoff), "action": action})
-        .drop("first_load", "last_load")
+        .drop("undated_orders")
     )

@@ -160,8 +160,8 @@ def test_a_later_refresh_adds_only_new_and_late_booked_invoices(spark, tmp_path)
     lifetime_value_refresh(spark, source, output)
     add_file(source, "invoice", [(8, 5, datetime(2024, 6, 2)), (9, 4, datetime(2023, 6, 2))])
     add_file(source, "invoice_line", [(10, 8, 1, Decimal(2), 2), (11, 9, 1, Decimal(1), 1)])
-    refreshed = lifetime_value_refresh(spark, source, output).drop("action")
-    assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source).drop("action"))
+    refreshed = lifetime_value_refresh(spark, source, output)
+    assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source))
     last_written = StoredTable(spark, f"{output}/totals").current_folders[-1]
     assert sorted(rows_of(spark.read.parquet(last_written).select("customer_id"))) == [(4,), (5,)]
 
@@ -169,12 +169,13 @@ def test_a_later_refresh_adds_only_new_and_late_booked_invoices(spark, tmp_path)
 def test_a_later_refresh_adds_late_lines_of_known_invoices(spark, tmp_path):
     source, output = write_store(tmp_path / "source", hand_store()), str(tmp_path / "output")
     lifetime_value_refresh(spark, source, output)
-    # Invoice 1 was counted already, and invoice 5 had no lines so far.
+    # Invoices 1 and 6 were counted in the history already, and invoice 5 had no lines so far.
+    add_file(source, "invoice_line", [(13, 6, 1, Decimal(1), 1)])
     add_file(source, "invoice_line", [(10, 1, 1, Decimal(100), 1), (11, 5, 1, None, 1)])
     lifetime_value_refresh(spark, source, output)
     add_file(source, "invoice_line", [(12, 5, 1, Decimal(3), 1)])
-    refreshed = lifetime_value_refresh(spark, source, output).drop("action")
-    assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source).drop("action"))
+    refreshed = lifetime_value_refresh(spark, source, output)
+    assert bag_of(refreshed) == bag_of(lifetime_value_refresh(spark, source))
     assert {(1, 2, 108), (3, 2, 7)} < {(row[0], *row[3:5]) for row in rows_of(refreshed)}
 
 
@@ -210,5 +211,5 @@ def test_overlapping_loads_count_each_invoice_once(spark, messy, tmp_path):
     at_once.load(store, store["invoice"])
     for part in ("invoice_id < 90", "invoice_id > 40", "false"):
         in_parts.load(store, store["invoice"].where(part))
-    totals = [bag_of(t.read().drop("first_load", "last_load")) for t in (at_once, in_parts)]
+    totals = [bag_of(t.read()) for t in (at_once, in_parts)]
     assert totals[0] == totals[1]
