@@ -2,35 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.functions import flag
+from storelytics.functions.dates import day_number
 from storelytics.models.lifetimes import Lifetimes
 from storelytics.models.snapshots import buyers_at
 from storelytics.operators.frames import summary_table
 from storelytics.plans.activity import CHURN_MONTHS, fixed_cutoff
+from storelytics.plans.labels import in_market
 from storelytics.plans.sales import HOME_MARKET
-from storelytics.sources.scratch import materialize, materialize_measuring
+from storelytics.sources.scratch import materialize_measuring
 from storelytics.sources.store import Source, open_store
 
 INTERCEPT = "intercept"
 DAYS_PER_MONTH = 365.25 / 12
+# How many times the usual pace customers are taken to buy at in some months of the year.
+BUSY_MONTHS = {11: 1.25, 12: 1.5}
+# With a history of this many days, the model weighs as much as even odds.
+CREDIBLE_DAYS = 15
 
 
-def churn_prediction(spark: SparkSession, source: Source, months: int = CHURN_MONTHS) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession,
+    source: Source,
+    months: int = CHURN_MONTHS,
+    busy_months: Mapping[int, float] = BUSY_MONTHS,
+) -> DataFrame:
     """Each buyer's probability of buying nothing in the last `months`, and whether they did.
 
     It comes from the `Lifetimes` model, fitted to all invoices before that time, however short
-    that history is.
+    that history is. A short one can't show the seasons, so these are given as `busy_months`: the
+    period counts as longer if it is busier than the history was. The shorter the history, the
+    further probabilities are also drawn towards one half.
     """
     store = open_store(spark, source)
-    buyers = materialize(buyers_at(store, fixed_cutoff(store, months)))
-    days = round(months * DAYS_PER_MONTH)
-    scored = Lifetimes(buyers).with_chance_of_no_order(days, "churn_probability")
-    return scored.select("customer_id", _churned().alias("churned"), "churn_probability")
+    cutoff = fixed_cutoff(store, months)
+    buyers, history = materialize_measuring(
+        buyers_at(store, cutoff), days=F.max("tenure_days"), end=F.max(day_number(cutoff))
+    )
+    seen, end, ahead = history["days"] or 1, history["end"] or 0, round(months * DAYS_PER_MONTH)
+
+    def pace(first_day: int, days: int) -> float:
+        dates = np.arange(first_day, first_day + days).astype("datetime64[D]")
+        months_of_year = dates.astype("datetime64[M]").astype(int) % 12 + 1
+        return np.mean([busy_months.get(month, 1) for month in months_of_year.tolist()])
+
+    days = round(ahead * pace(end, ahead) / pace(end - seen, seen))
+    scored = Lifetimes(buyers).with_chance_of_no_order(days, "chance")
+    probability = 0.5 + (F.col("chance") - 0.5) * seen / (seen + CREDIBLE_DAYS)
+    return scored.select(
+        "customer_id", _churned().alias("churned"), probability.alias("churn_probability")
+    )
 
 
 def churn_risk_factors(
@@ -51,7 +80,7 @@ def churn_risk_factors(
         "recency": F.log1p("recency_days"),
         "tenure": F.log1p("tenure_days"),
         "orders": F.log1p("orders"),
-        "home_market": flag(F.col("country") == market),
+        "home_market": flag(in_market(store, market)),
     }
     buyers = buyers_at(store, fixed_cutoff(store, months))
     weights = _fit(buyers, features, regParam=2 * penalty, standardization=False, tol=1e-12)

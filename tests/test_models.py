@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -16,6 +17,7 @@ from storelytics.models.recommendations import album_recommendations
 from storelytics.models.revenue import revenue_forecast
 from storelytics.models.segments import customer_taste_segments
 from storelytics.models.spend import lifetime_value_forecast
+from storelytics.operators.frames import concurrently
 from tests.stores import read_store, write_store
 from tests.support import database, rows_of, without_broadcasts
 
@@ -58,10 +60,11 @@ def with_another_future(folder: str, target, months: int) -> str:
     return write_store(target, tables)
 
 
-def opened_on(folder, target, day: str) -> str:
-    """The same customers, but with no invoice before the given day."""
+def opened_on(folder, target, day: str, closed: str = "9999-01-01") -> str:
+    """The same customers, but with no invoice before the given day or from the `closed` one on."""
     write_store(target, {})
     since = [("invoice_date", ">=", datetime.fromisoformat(day))]
+    since.append(("invoice_date", "<", datetime.fromisoformat(closed)))
     for name, filters in (("store_customer", None), ("invoice", since)):
         rows = pq.read_table(folder / f"{name}.parquet", filters=filters)
         pq.write_table(rows, target / f"{name}.parquet" / "rows.parquet")
@@ -87,6 +90,17 @@ def test_churn_probabilities_beat_recency_and_a_constant(spark, sample):
     assert ((found.churn_probability - truth.churned) ** 2).mean() < truth.churned.var(ddof=0)
 
 
+def test_churn_probabilities_beat_a_constant_in_any_season(spark, data_dir, tmp_path):
+    def gain(end: pd.Timestamp, months: int) -> float:
+        days = [f"{day:%Y-%m-%d}" for day in (end - pd.DateOffset(months=months + 3), end)]
+        folder = opened_on(data_dir / "sf0.1", tmp_path / "_".join(days), *days)
+        found = by_customer(churn_prediction(spark, folder))
+        return found.churned.var(ddof=0) - ((found.churn_probability - found.churned) ** 2).mean()
+
+    ends = pd.date_range("2023-04-01", "2024-04-01", freq="QS")
+    assert min(concurrently(spark, [partial(gain, *case) for case in product(ends, (2, 5))])) > 0
+
+
 @pytest.mark.parametrize(
     "model, months, prediction",
     [(churn_prediction, 3, "churn_probability"), (lifetime_value_forecast, 12, "predicted_spend")],
