@@ -2,33 +2,41 @@
 
 Every run of a few words is hashed and joined to the places where a template has the same run. Hits
 on one copy of a template agree on the diagonal: the position in the text less that in the template.
-Added or dropped words shift the diagonal, so a span may start on one and end on another, as far off
-as the similarity asked for allows. It is verified by its word edit distance from the template.
+Added or dropped words shift the diagonal, so neighbouring diagonals pool their votes. The quorum is
+the fewest runs that a similar copy can share, so none is lost. Where it is met, the text's own
+words around the diagonals are aligned with the template.
+
+The texts are read once and never shuffled. Only votes and the excerpts around hits leave a task.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelytics.llm.alignment import Span, Template, most_similar
+from storelytics.llm.batches import map_tuples
 from storelytics.llm.corpus import document_key, settle
 from storelytics.llm.license_texts import TEMPLATES
-from storelytics.operators.frames import summary_table
+from storelytics.operators.frames import repeat_rows, summary_table
 
 # Once A to Z are lower-cased, a word is a run of anything but the other ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-GRAM_WORDS = 3
 # A template shorter than this is a name, and must stand word for word.
 NOTICE_WORDS = 12
-# A hit carries this many words of the text, so that spans are verified without a second read.
-CARRIED_WORDS = 12
 # Templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_WORDS = 500_000
-_FIRST_SYMBOL = 0x10000
+# The end of a text is a run of its own, and a template whose diagonal is the number of words.
+_END = -1
+_KEY = "key struct<id: long, digest: long>"
+_SPAN = "first_word int, end_word int, template int, label string, similarity double"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -42,39 +50,33 @@ def scan_licenses(
     `templates` are pairs of a label and a text. A span has the `first_word` from 0, the exclusive
     `end_word`, the `template` by its position, the `label` and a `similarity`: 1 less the word
     edits per word. Of overlapping spans only the most similar stay. Spans are in order, and a null
-    or empty text has none. Every row gets its own result, whatever its id.
+    or empty text has none. Every row gets its own result, whatever its id, and no row none.
     """
-    known, gram_sizes = _template_table(documents.sparkSession, templates)
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
-    hits = _hits(documents.select(document_key(documents), words), known, gram_sizes)
-    bands = _bands(_without_echoes(_diagonals(hits)), min_similarity)
-    spans = _verified(bands, known, min_similarity)
-    found = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-    any_case_word = F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-    n_words = F.coalesce(F.regexp_count("text", any_case_word), F.lit(0)).cast("long")
-    counted = documents.select("doc_id", document_key(documents), n_words.alias("n_words"))
-    best = _most_similar(F.coalesce("spans", F.array())).alias("spans")
-    return counted.join(settle(found), "key", "left").select("doc_id", "n_words", best)
-
-
-def _template_table(
-    spark: SparkSession, templates: Sequence[tuple[str, str]]
-) -> tuple[DataFrame, set[int]]:
-    """The templates, also `spelled` with one symbol a word, and the sizes of their runs."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    known = _prepared(templates, min_similarity)
+    tallies = settle(_tallies(documents, known))
+    spans = map_tuples(_elected_excerpts(tallies), partial(_verified, known), f"{_KEY}, {_SPAN}")
+    ordered = spans.repartition("key").sortWithinPartitions(spans.columns)
+    found = settle(map_tuples(ordered, _per_document, f"{_KEY}, spans array<struct<{_SPAN}>>"))
+
+    texts = tallies.where(F.col("template") == _END).join(found, "key", "left")
+    copies = repeat_rows(texts, F.col("count") - 1, "copy").drop("copy")
+    n_words = F.col("diagonal").cast("long").alias("n_words")
+    spans = F.coalesce("spans", F.array()).alias("spans")
+    return texts.union(copies).select("doc_id", n_words, spans)
+
+
+def _prepared(templates: Sequence[tuple[str, str]], min_similarity: float) -> list[Template]:
     wordings = [re.findall(WORD, text.translate(_LOWER_CASE)) for _, text in templates]
     if not wordings or not all(wordings):
         raise ValueError("give at least one template, and none without words")
     if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
-    rows = []
-    for number, ((label, _), words) in enumerate(zip(templates, wordings)):
-        symbols = {word: chr(_FIRST_SYMBOL + at) for at, word in enumerate(words)}
-        rows.append((number, label, words, symbols, "".join(map(symbols.get, words))))
-    columns = "template int, label string, wording array<string>, symbols map<string, string>"
-    table = summary_table(spark, rows, f"{columns}, spelled string")
-    return table, {min(len(words), GRAM_WORDS) for words in wordings}
+    return [
+        Template(number, label, words, 1.0 if len(words) < NOTICE_WORDS else min_similarity)
+        for number, ((label, _), words) in enumerate(zip(templates, wordings))
+    ]
 
 
 def _gram(words: str, start: str, size: int) -> Column:
@@ -83,125 +85,70 @@ def _gram(words: str, start: str, size: int) -> Column:
     return F.when(F.col(start) + size <= F.size(words), F.xxhash64(*parts))
 
 
-def _hits(texts: DataFrame, known: DataFrame, gram_sizes: set[int]) -> DataFrame:
-    size = F.least(F.size("wording"), F.lit(GRAM_WORDS))
-    own_gram = F.coalesce(*[F.when(size == n, _gram("wording", "offset", n)) for n in gram_sizes])
-    places = known.select("*", F.posexplode("wording").alias("offset", "word")).select(
-        "template", "offset", F.size("wording").alias("length"), own_gram.alias("gram")
-    )
-    grams = texts.select("*", F.posexplode_outer("words").alias("position", "word")).select(
-        "*", F.explode(F.array(*[_gram("words", "position", n) for n in gram_sizes])).alias("gram")
-    )
-    return grams.join(F.broadcast(places), "gram").select(
-        "key",
-        "template",
-        "length",
-        "position",
-        (F.col("position") - F.col("offset")).alias("diagonal"),
-        F.slice("words", F.col("position") + 1, CARRIED_WORDS).alias("carried"),
-    )
+def _band_start() -> Column:
+    """The first of a band of diagonals, which is as wide as a similar copy can drift."""
+    return F.col("diagonal") - F.pmod("diagonal", F.col("drift") + 1)
 
 
-def _diagonals(hits: DataFrame) -> DataFrame:
-    """The diagonals with enough votes: all for a name, and for a notice more than a stray one."""
-    length = F.col("length")
-    size = F.least(length, F.lit(GRAM_WORDS))
-    voted = hits.groupBy("key", "template", "length", "diagonal").agg(
-        F.collect_set(F.struct("position", "carried")).alias("votes"),
-        (F.max("position") + size).alias("end_word"),
-    )
-    quorum = F.when(length < NOTICE_WORDS, length - size + 1).otherwise(2)
-    return voted.where(F.size("votes") >= quorum)
-
-
-def _without_echoes(diagonals: DataFrame) -> DataFrame:
-    """Less those whose every hit lies on a stronger one too, because a template repeats itself."""
-    diagonal = "key", "template", "length", "diagonal", "end_word"
-    strength = F.size("votes").alias("strength")
-    votes = diagonals.select(*diagonal, strength, F.explode("votes").alias("vote"))
-    strongest = F.max("strength").over(Window.partitionBy("key", "template", "vote.position"))
-    return (
-        votes.withColumn("leads", F.col("strength") == strongest)
-        .groupBy(*diagonal)
-        .agg(F.collect_list("vote").alias("votes"), F.bool_or("leads").alias("leads"))
-        .where("leads")
-    )
+def _excerpt_start() -> Column:
+    """The first word of the excerpt that holds every similar copy with a hit in the band."""
+    return F.greatest(_band_start() - F.col("drift"), F.lit(0))
 
 
-def _bands(diagonals: DataFrame, min_similarity: float) -> DataFrame:
-    """Bands of `diagonals`, with the words that were `seen` in and after their hits.
-
-    A band is as wide as a similar copy can drift, and also gets the diagonals of both neighbours.
-    So it has every diagonal of a copy that `opens` on one of its own.
-    """
-    length, home = F.col("length"), F.col("home")
-    neighbours = (length >= NOTICE_WORDS).cast("long")
-    widest = F.ceil(length / min_similarity) if min_similarity > 0 else F.lit(2**31)
-    drift = neighbours * F.greatest(widest - length, F.lit(0))
-    first_word = F.array_min("votes.position").alias("first_word")
-    ends = F.struct(first_word, "end_word", "diagonal", (F.col("band") == home).alias("opens"))
-    band = "key", "template", "band"
-    votes = (
-        diagonals.withColumn("home", F.floor(F.col("diagonal") / (drift + 1)))
-        .withColumn("band", F.explode(F.sequence(home - neighbours, home + neighbours)))
-        .withColumn("ends", ends)
-        .select(*band, "ends", F.inline("votes"))
-    )
-    words = votes.select("*", F.posexplode("carried").alias("step", "word"))
-    placed = F.struct((F.col("position") + F.col("step")).alias("at"), "word")
-    return words.groupBy(*band).agg(
-        F.collect_set("ends").alias("diagonals"), F.sort_array(F.collect_set(placed)).alias("seen")
+def _tallies(documents: DataFrame, known: list[Template]) -> DataFrame:
+    """Per text and template, the `count` of hits on each `diagonal`, and each band's `excerpt`."""
+    sizes = sorted({template.gram_words for template in known})
+    rows = [(one.number, one.words, one.gram_words, one.drift, one.quorum) for one in known]
+    columns = "template int, wording array<string>, size int, drift int, quorum int"
+    own_grams = [F.when(F.col("size") == n, _gram("wording", "offset", n)) for n in sizes]
+    places = (
+        summary_table(documents.sparkSession, [*rows, (_END, [""], 0, 0, 0)], columns)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("wording") - 1)))
+        .withColumn("gram", F.coalesce(*own_grams, F.when(F.col("template") == _END, _END)))
+        .withColumn("width", F.size("wording") + 3 * F.col("drift"))
     )
 
-
-def _verified(bands: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
-    """The most similar `span` from each diagonal's first hit to the last hit of it or another."""
-    first, length = F.col("first"), F.size("wording")
-    needed = F.when(length < NOTICE_WORDS, 1.0).otherwise(min_similarity)
-
-    def spell(word: Column, number: Column) -> Column:
-        unseen = F.coalesce(word.at - F.get("seen", number - 1).at - 1, F.lit(0))
-        symbol = F.coalesce(F.try_element_at("symbols", word.word), F.lit("?"))
-        return F.concat(F.repeat(F.lit("?"), unseen), symbol)
-
-    def may_close(last: Column) -> Column:
-        width = last.end_word - first.first_word
-        follows = (width > 0) & (width > last.diagonal - first.diagonal)
-        return follows & (1 - F.abs(width - length) / F.greatest(width, length) >= needed)
-
-    def scored(last: Column) -> Column:
-        width = last.end_word - first.first_word
-        inside = F.col("text").substr(first.first_word - F.col("origin") + 1, width)
-        similarity = 1 - F.levenshtein(inside, "spelled") / F.greatest(width, length)
-        return F.struct(similarity.alias("similarity"), last.end_word.alias("end_word"))
-
-    text, origin = F.array_join(F.transform("seen", spell), ""), F.col("seen")[0].at
-    best = F.array_max(F.transform(F.filter("diagonals", may_close), scored))
-    spans = (
-        bands.join(F.broadcast(known), "template")
-        .withColumns({"text": text, "origin": origin})
-        .withColumn("first", F.explode(F.filter("diagonals", lambda diagonal: diagonal.opens)))
-        .select("*", "first.first_word", F.inline(F.array(best)))
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    grams = [_gram("words", "position", n) for n in sizes]
+    grams[0] = F.when(F.col("position") == F.size("words"), _END).otherwise(grams[0])
+    hits = (
+        documents.select("doc_id", document_key(documents), words)
+        .withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("words"))))
+        .withColumn("gram", F.explode(F.array(*grams)))
+        .join(F.broadcast(places.drop("wording")), "gram")
+        .withColumn("diagonal", F.col("position") - F.col("offset"))
     )
-    span = F.struct("first_word", "end_word", "template", "label", "similarity")
-    return spans.where(F.col("similarity") >= needed).select("key", span.alias("span"))
 
+    excerpt = F.array_join(F.slice("words", _excerpt_start() + 1, F.col("width")), " ")
+    vote = F.struct("diagonal", F.lit(None).cast("string").alias("excerpt"))
+    band = F.struct(_band_start().alias("diagonal"), excerpt.alias("excerpt"))
+    both = F.inline(F.array(vote, F.when(F.col("template") != _END, band)))
+    marks = hits.select("doc_id", "key", "template", "drift", "quorum", both)
+    return marks.where("diagonal IS NOT NULL").groupBy(marks.columns).count()
+
+
+def _elected_excerpts(tallies: DataFrame) -> DataFrame:
+    """The excerpts of the bands in which a diagonal and the next ones reach the quorum."""
+    votes = tallies.where(F.isnull("excerpt") & (F.col("template") != _END))
+    in_drifts = F.col("diagonal") / (F.col("drift") + 0.5)
+    neighbours = Window.partitionBy("key", "template").orderBy(in_drifts).rangeBetween(0, 1)
+    elected = (
+        votes.withColumn("pooled", F.sum("count").over(neighbours))
+        .where("pooled >= quorum")
+        .select("key", "template", _band_start().alias("diagonal"))
+    )
+    excerpts = tallies.where("excerpt IS NOT NULL").join(elected, elected.columns, "left_semi")
+    return excerpts.select("key", "template", _excerpt_start().alias("start"), "excerpt")
 
-def _most_similar(spans: Column) -> Column:
-    """Spans without those for which another covers most of the same words and fits better."""
 
-    def beaten(span: Column) -> Column:
-        def beats(other: Column) -> Column:
-            start = F.greatest(span.first_word, other.first_word)
-            shared = F.least(span.end_word, other.end_word) - start
-            covers = 2 * shared > span.end_word - span.first_word
-            better = other.similarity > span.similarity
-            # Of several ways to delimit one copy, a single one stays even if they tie.
-            same_copy = (other.end_word == span.end_word) | covers
-            first_of_equals = (other.similarity == span.similarity) & (other < span)
-            rival = (other.template == span.template) & same_copy & (better | first_of_equals)
-            return (covers & better) | rival
+def _verified(known: list[Template], excerpts: Iterable[tuple]) -> Iterator[tuple]:
+    for key, template, start, excerpt in excerpts:
+        for span in known[template].spans_in(excerpt.split(" "), start):
+            yield key, *span
 
-        return (span.similarity < 1) & F.exists(spans, beats)
 
-    return F.filter(spans, lambda span: ~beaten(span))
+def _per_document(spans: Iterable[tuple]) -> Iterator[tuple]:
+    for key, rows in groupby(spans, itemgetter(0)):
+        yield key, most_similar([Span(*row[1:]) for row, _ in groupby(rows)])

@@ -3,9 +3,11 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from storelytics.llm.alignment import Template
 from storelytics.llm.license_texts import BASE_PHRASES, NOTICES
 from storelytics.llm.licenses import WORD, scan_licenses
 from storelytics.llm.queries import document_licenses
@@ -100,6 +102,51 @@ def test_nearby_fragments_and_copies_do_not_spoil_a_notice(spark):
         assert [(s["first_word"], s["end_word"]) for s in row["spans"]] == cases[row["doc_id"]][1]
 
 
+def scrambled(rng: random.Random, words: list[str], edits: int) -> list[str]:
+    """A notice that is corrupted on purpose, by scattered insertions, deletions and changes."""
+    words = list(words)
+    for _ in range(edits):
+        at, (dropped, added) = rng.randrange(len(words)), rng.choice([(0, 1), (1, 0), (1, 1)])
+        words[at : at + dropped] = [rng.choice(["tweak", "tweak", *words[:1]])] * added
+    return words
+
+
+def similarity(template: list[str], words: list[str]) -> float:
+    return 1 - edit_distance(template, words) / max(len(template), len(words))
+
+
+@pytest.mark.parametrize("label, min_similarity", [("mit", 0.7), ("bsd", 0.7), ("bsd", 0.45)])
+def test_no_notice_is_lost_to_scattered_edits(spark, label, min_similarity):
+    rng, notice = random.Random(4), words_of(dict(NOTICES)[label])
+    copies = [scrambled(rng, notice, rng.randrange(len(notice) * 2 // 3)) for _ in range(400)]
+    copies.append([word for at in range(0, len(notice), 3) for word in [*notice[at : at + 3], "x"]])
+    texts = [["before"] * (n % 40) + copy + ["after"] * 30 for n, copy in enumerate(copies)]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    for row in records(scan_licenses(corpus, [(label, " ".join(notice))], min_similarity)):
+        text, planted = texts[row["doc_id"]], similarity(notice, copies[row["doc_id"]])
+        found = [similarity(notice, text[s["first_word"] : s["end_word"]]) for s in row["spans"]]
+        assert found == [span["similarity"] for span in row["spans"]]
+        assert all(value >= min_similarity for value in found)
+        assert planted < min_similarity or max(found) >= planted
+
+
+def test_the_best_span_is_that_of_a_search_through_all():
+    rng, notice = random.Random(5), list("abcdabefgabh")
+    for _ in range(200):
+        text = scrambled(rng, list("hb") + notice + list("ad"), 5)
+        best = max(similarity(notice, text[a:b]) for a, b in combinations(range(len(text) + 1), 2))
+        found = [span.similarity for span in Template(0, "", notice, 0.7).spans_in(text, 0)]
+        assert found == [best] * (best >= 0.7)
+
+
+def test_thousands_of_altered_notices_in_one_text(spark):
+    gpl = words_of(dict(NOTICES)["gpl"])
+    text = " ".join([*gpl[:5], "tweak", *gpl[6:], "and", "also"] * 5000)
+    (row,) = records(scan_licenses(documents(spark, [(1, text)]), NOTICES))
+    starts = range(0, row["n_words"], len(gpl) + 2)
+    assert [(s["first_word"], s["label"]) for s in row["spans"]] == [(at, "gpl") for at in starts]
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents(spark, []), [("zlib", "zlib")]).isEmpty()
 
