@@ -85,6 +85,32 @@ def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(8, 15)
 
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# A number ends at its country's length, so that a word in capitals after it isn't taken in.
+_IBAN_LAYOUTS = [
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+] + ["[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
 _CARD_WORDS = ("amex", "card", "credit", "debit", "mastercard", "payment", "visa")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
 
@@ -111,7 +137,7 @@ BASE_RECOGNIZERS = (
 RECOGNIZERS = BASE_RECOGNIZERS + (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(_IBAN_LAYOUTS)})\b",
         _is_iban,
         0.7,
         ("account", "bank", "iban", "transfer"),
@@ -148,7 +174,7 @@ def find_personal_data(
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `score`. Spans are
     ordered by recognizer and then by start. Each recognizer takes leftmost matches that don't
     overlap, and doesn't search again inside a match that fails; different kinds may overlap. A
-    null or empty text has no spans.
+    null or empty text has no spans, and an empty table gives no rows.
 
     At the default `min_score`, confirmed spans of the first five kinds always stay, and the weaker
     kinds need a supporting word nearby.

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from storelytics.llm.personal_data import find_personal_data, redact
+from storelytics.llm.personal_data import IBAN_COUNTRIES, find_personal_data, redact
 from storelytics.llm.queries import personal_data_spans
 from tests.llm.texts import documents, passed_through, records, table
 from tests.support import bag_of, plan_of
@@ -78,3 +78,21 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_an_iban_of_any_country_is_found_before_any_word(spark):
+    def iban(country: str, length: int) -> str:
+        """A made-up account number with the right check digits."""
+        account = "WEST12345698765432109876543210"[: length - 4]
+        number = int("".join(str(int(symbol, 36)) for symbol in f"{account}{country}00"))
+        return f"{country}{98 - number % 97:02d}{account}"
+
+    numbers = [iban(code, n) for n, codes in IBAN_COUNTRIES.items() for code in codes.split()]
+    numbers += [" ".join(re.findall(".{1,4}", number)) for number in numbers]
+    endings = "", " BIC ABCDEFGH", " EUR 20", "."
+    cases = [(number, after) for number in numbers for after in endings]
+    cases.append((iban("ZZ", 26), " is unlisted"))
+    rows = [(len(number), f"To {number}{after}") for number, after in cases]
+    for row in records(find_personal_data(documents(spark, rows))):
+        spans = [(span["start"], span["end"]) for span in row["spans"] if span["kind"] == "iban"]
+        assert spans == [(3, 3 + row["doc_id"])], row["text"]
