@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ SLICE_BYTES = 2 << 20
 # Every row counts this much beyond its text, which bounds the rows of a slice too.
 ROW_BYTES = 1024
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# Scripts that are written without spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}"
+T = TypeVar("T")
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -55,6 +58,19 @@ def text_slices(
             yield batch[rows], texts[rows]
 
 
+def per_worker(build: Callable[[object], T], definition: object) -> Callable[[], T]:
+    """A function that gives a task `build(definition)`, made once for all tasks of a process."""
+    # A worker process keeps its copy of a broadcast value from one task to the next.
+    shipped = SparkSession.active().sparkContext.broadcast({"definition": definition})
+
+    def built() -> T:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["definition"])
+        return shipped.value["built"]
+
+    return built
+
+
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `compute` derives from slices of texts, with null texts as empty ones."""
 
@@ -128,8 +144,12 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters, digits and combining marks of any script."""
+    """The lower-cased runs of letters, digits and combining marks of any script.
+
+    In scripts that don't mark where words end, each character with its marks counts as a word.
+    """
     texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+    texts = pc.replace_substring_regex(texts, rf"[{_UNSPACED}]\pM*", r" \0 ")
     data, offsets = utf8_bytes(surrounded(pc.utf8_lower(texts), "", " "))
     in_word = _WORD_BYTES[data]
     edges = np.flatnonzero(np.diff(in_word, prepend=False))

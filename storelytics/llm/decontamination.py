@@ -49,7 +49,8 @@ class LeakRule:
 
     Runs of `run_words` words that it shares with the text around a passage must cover `min_overlap`
     of the question or of the answer, and `min_words` words of the two together, or all words of a
-    shorter item. One shared run of `long_run_words` is enough too, however long the item.
+    shorter item. One shared run of `long_run_words` is enough too, however long the item. In a
+    script without spaces, such as Chinese or Thai, each character counts as a word.
     """
 
     run_words: int = 4
@@ -62,7 +63,7 @@ def question_and_answer(items: DataFrame) -> DataFrame:
     """Items that come as one `text`, cut into a `question` and its last sentence, the `answer`."""
     text = F.col("text")
     # Searched backwards, this is the last sentence end that a word follows.
-    last_sentence = F.regexp_extract(F.reverse(text), r"(?sU)^\W*+(\w.*?\s)[.?!:]", 0)
+    last_sentence = F.regexp_extract(F.reverse(text), r"(?sU)^\W*+\w.*?(\s[.?!:]|[。？！：])", 0)
     cut = F.length(text) - F.greatest(F.length(last_sentence) - 1, F.lit(0))
     return items.select(
         "item_id", F.left(text, cut).alias("question"), F.substr(text, cut + 1).alias("answer")
@@ -75,7 +76,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     `items` has an integer `item_id`, a `question` and an `answer`. The result has the document's
     `key` and `doc_id`, the `item_id`, the best passage's `score`, and the `question_overlap` and
     `answer_overlap` from 0 to 1. Case and punctuation don't matter. A part without words has
-    overlap 0, and documents or items without words never match. Repeated rows count once.
+    overlap 0, and documents or items without words never match. Repeated rows count once, and
+    an empty table on either side gives no rows.
     """
     spark = documents.sparkSession
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]

@@ -149,3 +149,22 @@ def test_the_last_sentence_of_an_item_is_its_answer(spark):
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), items(spark)).isEmpty()
     assert find_leaks(documents(spark, [(1, ITEMS[0][1])]), items(spark, [])).isEmpty()
+
+
+def test_items_in_scripts_without_spaces_are_found_at_any_offset(spark):
+    rng = random.Random(6)
+    alphabets = [range(0x4E00, 0x4F00), range(0x3042, 0x3090), range(0x0E01, 0x0E2F)]
+
+    def babble(script: int, length: int) -> str:
+        """Made-up Chinese, Japanese or Thai."""
+        return "".join(map(chr, rng.choices(alphabets[script], k=length)))
+
+    texts = [f"{babble(script, 18)}？{babble(script, 6)}。" for script in range(3)]
+    known = question_and_answer(summary_table(spark, enumerate(texts), "item_id long, text string"))
+    assert [len(answer) for *_, answer in rows_of(known)] == [7] * 3
+    excerpts = [texts[n % 3][: 18 + n % 9] for n in range(200)]
+    quoted = [babble(n % 3, n) + text + babble(n % 3, n % 7) for n, text in enumerate(excerpts)]
+    clean = [babble(n % 3, 500) for n in range(30)]
+    found = records(find_leaks(documents(spark, enumerate(quoted + clean)), known))
+    pairs = sorted((row["doc_id"], row["item_id"]) for row in found)
+    assert pairs == [(n, n % 3) for n in range(200)]
