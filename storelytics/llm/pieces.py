@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from storelytics.llm.batches import (
     SLICE_BYTES,
     offsets_of,
+    per_worker,
     ranges,
     runs,
     strings_at,
@@ -31,7 +32,8 @@ from storelytics.llm.viterbi import StreamingViterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-_CACHED_STRETCHES = 1 << 18
+# A worker remembers the ids of this many stretches, of up to this many characters.
+_CACHED_STRETCHES, _CACHED_CHARS = 1 << 18, 64
 
 
 def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -41,11 +43,11 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
     `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`. A null or empty text has no ids. Text doesn't
     come back if the model normalises it, lacks its characters, or it holds the space mark U+2581.
     """
-    model = _read_model(model_path)
+    shared_codec = per_worker(_Codec, _read_model(model_path))
 
     @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(model)
+        codec = shared_codec()
         for _, texts in text_slices(pa.record_batch({"text": column}) for column in columns):
             ids = codec.encode(texts)
             same = pa.array(a == b for a, b in zip(codec.decode(ids), texts.to_pylist()))
@@ -61,11 +63,11 @@ def decode_pieces(token_ids: Column, model_path: str | None = None) -> Column:
     Control ids give nothing, and so does a null array. Null ids and ids outside the vocabulary
     read as the unknown piece, and bytes that aren't UTF-8 as U+FFFD.
     """
-    model = _read_model(model_path)
+    shared_codec = per_worker(_Codec, _read_model(model_path))
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(model)
+        codec = shared_codec()
         for ids in columns:
             for rows in runs(ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
                 yield pa.array(codec.decode(ids[rows]), pa.string())
@@ -82,7 +84,7 @@ def _read_model(path: str | None) -> bytes:
 
 
 class _Codec:
-    """A model's tables, built once for each task."""
+    """A model's tables, built once for each worker process."""
 
     def __init__(self, model: bytes):
         # Generated protocol classes can't be shipped with a task, so each task imports its own.
@@ -119,7 +121,7 @@ class _Codec:
         self.viterbi = StreamingViterbi(scores, byte_pair=trainer.model_type == trainer.BPE)
         longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
         self.symbols = re.compile(longest_first) if symbols else None
-        self.encode_stretch = lru_cache(_CACHED_STRETCHES)(self._encode_stretch)
+        self._recall_stretch = lru_cache(_CACHED_STRETCHES)(self._encode_stretch)
 
         # Between two bytes that no piece or character joins, all paths are sure to converge.
         self.converges = np.ones((256, 256), bool)
@@ -138,7 +140,10 @@ class _Codec:
         cuts = np.flatnonzero(is_cut)
         stretches = strings_at(data, cuts).dictionary_encode()
 
-        encoded = list(map(self.encode_stretch, stretches.dictionary.to_pylist()))
+        encoded = [
+            self._recall_stretch(text) if len(text) <= _CACHED_CHARS else self._encode_stretch(text)
+            for text in stretches.dictionary.to_numpy(zero_copy_only=False)
+        ]
         known = np.frombuffer(b"".join(encoded), np.int32)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // known.itemsize
         which = stretches.indices.to_numpy()

@@ -41,12 +41,13 @@ class StreamingViterbi:
 
         A path survives while the characters since its last boundary can still grow into a piece,
         so survivors reach back no further than the longest piece. Whenever the backpointers outgrow
-        that window, everything up to where they meet is committed and forgotten. An unknown
-        character is a piece by itself.
+        that window, everything up to where they meet is committed and forgotten. Within a long run
+        of one character they may not meet until it ends, and are then traced only each time they
+        have doubled. An unknown character is a piece by itself.
         """
         root, may_follow = self._trie, self._may_follow
         # `last[n]` is the backpointer: the piece that ends `n` characters after the last commit.
-        last, survivors = [""], [(root, 0.0, 0)]
+        last, survivors, patience = [""], [(root, 0.0, 0)], self._window
         for character in characters:
             growing, best, best_piece = [], -inf, character
             for node, score, start in survivors:
@@ -61,10 +62,12 @@ class StreamingViterbi:
             growing.append((root, best, len(last)))
             last.append(best_piece)
             survivors = growing
-            if len(last) > self._window and (boundary := _meeting_point(last, survivors)):
+            if len(last) > patience:
+                boundary = _meeting_point(last, survivors)
                 yield from _path_to(last, boundary)
                 del last[:boundary]
                 survivors = [(node, score, start - boundary) for node, score, start in survivors]
+                patience = max(self._window, 2 * len(last))
         yield from _path_to(last, len(last) - 1)
 
     def _survive_merging(self, left: str, right: str) -> bool:

@@ -100,3 +100,15 @@ def test_pieces_are_committed_while_the_stream_goes_on(byte_pair):
 
 def test_no_documents_give_no_rows(spark):
     assert encode_pieces(documents(spark, [])).collect() == []
+
+
+def test_a_million_dashes_take_linear_time_under_a_unigram_model():
+    scores = {"-": -3.0, "--": -4.0, "----": -5.0}
+    model, kinds = ModelProto(), ModelProto.SentencePiece
+    model.normalizer_spec.add_dummy_prefix = False
+    model.pieces.add(piece="<unk>", type=kinds.UNKNOWN)
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score)
+    standard, run = SentencePieceProcessor(model_proto=model.SerializeToString()), "-" * 1_000_003
+    found = list(StreamingViterbi(scores, byte_pair=False).pieces(run))
+    assert standard.piece_to_id(found) == standard.encode(run)
