@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from storelytics.llm.batches import map_texts
 from storelytics.llm.corpus import settle
 from storelytics.llm.text_statistics import STATISTICS, text_statistics
+from storelytics.sources.ranges import narrowing_to
+from storelytics.sources.scratch import release
 
 FOLDS = 3
 # Ridge scores are calibrated in steps of one over this.
@@ -75,10 +77,11 @@ def fit_quality(
     """Learn from all documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
     Null ids and labels are ignored, and several labels of one document are averaged. Without any
-    example, every text with words scores 0.5.
+    example, every text with words scores 0.5. A repeated document is a repeated example. Texts are
+    never shuffled, and while the labelled ids can be broadcast, no others are measured.
     """
-    labels = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    measured = documents.select(
+    labels = settle(labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna())
+    measured = documents.transform(narrowing_to(labels, "doc_id")).select(
         "doc_id",
         F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
         map_texts(F.col("text"), _statistics_as_lists, "array<double>").alias("statistics"),
@@ -100,6 +103,7 @@ def fit_quality(
         partial(_score_out_of_fold, mapping, without_fold), "step long, label double"
     )
     steps = scored.groupBy("step").agg(F.sum("label"), F.count("*")).collect()
+    release(labels, examples)
     steps, positives, counts = np.array(sorted(steps) or [(0, 0.5, 1)]).T
     return QualityModel(mapping, solve(total), steps / SCORE_STEPS, isotonic(positives, counts))
 

@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from storelytics.llm.quality import classify_quality, drop_low_quality, fit_quality, isotonic
+from storelytics.llm.quality import (
+    FOLDS,
+    SCORE_STEPS,
+    classify_quality,
+    drop_low_quality,
+    fit_quality,
+    isotonic,
+)
 from storelytics.llm.queries import document_quality
 from storelytics.llm.text_statistics import STATISTICS, text_statistics
 from storelytics.operators.frames import summary_table
@@ -62,6 +69,31 @@ def test_partition_sums_give_the_kernel_ridge_fit_and_odd_rows_a_score(spark):
     assert drop_low_quality(corpus, model).count() == sum(marks) + 1
 
 
+def test_calibrated_scores_equal_a_direct_computation_on_repeated_documents(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, rng.randint(20, 99)) for _ in range(70)]
+    rows = [(n, text if n % 3 else spoiled(text)) for n, text in enumerate(texts)]
+    rows += rows[:9]
+    marks = {n: int((n % 3 > 0) != (n % 8 == 0)) for n in range(70)}
+    corpus = documents(spark, rows).selectExpr("*", "'old' AS score", "xxhash64(text) AS predicted")
+    model = fit_quality(corpus, labels(spark, marks.items()))
+    found = records(classify_quality(corpus, model))
+
+    x = model.features(text_statistics(pa.array([text for _, text in rows])))
+    y = np.array([marks[n] for n, _ in rows])
+    folds = np.array([row["predicted"] % FOLDS for row in records(corpus)])
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        return x @ np.linalg.solve(x[used].T @ x[used] + 0.1 * np.eye(257), x[used].T @ y[used])
+
+    out_of_fold = np.choose(folds, [ridge(folds != fold) for fold in range(FOLDS)])
+    steps, step = np.unique(np.rint(out_of_fold * SCORE_STEPS), return_inverse=True)
+    curve = isotonic(np.bincount(step, y), np.bincount(step))
+    expected = np.interp(ridge(folds >= 0), steps / SCORE_STEPS, curve)
+    assert [row["score"] for row in found] == pytest.approx(expected, abs=1e-6)
+    assert [row["predicted"] for row in found] == [row["score"] >= 0.3 for row in found]
+
+
 def test_statistics_worked_out_by_hand():
     rows = text_statistics(pa.array(["", "Ab ab, ab ab\nlonger #1", "ab"]))
     found = dict(zip(STATISTICS, rows[1]))
