@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storelytics.llm.corpus import document_key, packed, settle, unpack
 from storelytics.llm.edit_join import meeting_others, probed_buckets, with_similar_earlier
 from storelytics.llm.expressions import let
-from storelytics.sources.scratch import release
+from storelytics.sources.scratch import scratch_scope
 
 
 def remove_repeated_lines(
@@ -28,13 +28,14 @@ def remove_repeated_lines(
     null, and a text that loses every line becomes empty. Rows with the same id and text are one
     document and all get its result.
     """
-    distinct = settle(_first_occurrences(documents, max_edits, min_fuzzy_length))
-    suspects = _with_text(settle(_sharing_a_segment(distinct, max_edits)), documents)
-    staying = distinct.join(with_similar_earlier(suspects, max_edits), "place", "left_anti")
-    staying = staying.groupBy("place.key").agg(F.collect_list("place.number").alias("staying"))
-
-    attached = packed(documents).join(settle(staying), "key", "left")
-    release(distinct)
+    with scratch_scope() as keep:
+        distinct = settle(_first_occurrences(documents, max_edits, min_fuzzy_length))
+        suspects = _with_text(settle(_sharing_a_segment(distinct, max_edits)), documents)
+        staying = distinct.join(with_similar_earlier(suspects, max_edits), "place", "left_anti")
+        staying = staying.groupBy("place.key").agg(F.collect_list("place.number").alias("staying"))
+        staying = keep(settle(staying))
+
+    attached = packed(documents).join(staying, "key", "left")
     rewritten = let(F.split("row.text", "\n"), lambda lines: _rewritten(lines, F.col("staying")))
     return unpack(
         attached.withColumn("rewritten", rewritten),

@@ -22,6 +22,7 @@ from storelytics.llm.corpus import document_key, packed, settle, unpack
 from storelytics.operators.components import connected_components
 from storelytics.operators.frames import summary_table, union_all
 from storelytics.operators.skew import lookup_join
+from storelytics.sources.scratch import scratch_scope
 
 SHINGLE_SEED = 42
 MAX_DISTANCE = 5
@@ -47,33 +48,66 @@ def simhash_groups(
 
     A group is whatever is reachable through fingerprints at most `max_distance` bits apart, and
     its `component_id` is its smallest `doc_id`, or null if it has none. Texts without words link
-    like any others.
+    like any others, and an empty table gives no rows.
     """
+    return _groups(_printed(documents, shingle_words), max_distance)
+
+
+def _printed(documents: DataFrame, shingle_words: int) -> DataFrame:
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = settle(documents.select("doc_id", document_key(documents), printed))
+    return settle(documents.select("doc_id", document_key(documents), printed))
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     firsts = F.min("doc_id").alias("doc_id"), F.min("key").alias("key")
-    distinct = settle(prints.groupBy("fingerprint").agg(*firsts))
-
-    components = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
-    labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
-    labelled = settle(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = labelled.groupBy("component").agg(*firsts)
-    leaders = settle(leaders.toDF("component", "component_id", "first_key"))
-    groups = lookup_join(
-        labelled.select("fingerprint", "component"), leaders, "component", "fingerprint"
-    )
+    with scratch_scope() as keep:
+        distinct = settle(prints.groupBy("fingerprint").agg(*firsts))
+        components = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
+        labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
+        labelled = settle(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+        leaders = labelled.groupBy("component").agg(*firsts)
+        leaders = keep(settle(leaders.toDF("component", "component_id", "first_key")))
+        members = keep(labelled).select("fingerprint", "component")
+    groups = lookup_join(members, leaders, "component", "fingerprint")
     return lookup_join(prints, groups, "fingerprint", "key").select(
         "doc_id", "key", "fingerprint", "component_id", "first_key"
     )
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row of each of the `simhash_groups`: the one with the smallest `doc_id`."""
-    groups = simhash_groups(documents, shingle_words, max_distance)
-    surplus = groups.where(F.col("key") != F.col("first_key")).select("key").distinct()
-    return unpack(packed(documents).dropDuplicates(["key"]).join(surplus, "key", "left_anti"))
+    """Exactly one row of each of the `simhash_groups`: the one with the smallest `doc_id`.
+
+    Once repeated lines are gone, what is left of a near copy no longer resembles its source. Give
+    the documents as they were before as `originals`, and the rows are first grouped by those. A row
+    has an original if one with its id holds all of its lines.
+    """
+
+    def surplus(prints: DataFrame) -> DataFrame:
+        groups = _groups(prints, max_distance)
+        return groups.where(F.col("key") != F.col("first_key")).select("key").distinct()
+
+    with scratch_scope() as keep:
+        prints, dropped = _printed(documents, shingle_words), []
+        if originals is not None:
+            dropped.append(settle(surplus(_printed_as_before(documents, originals, shingle_words))))
+            prints = settle(prints.join(dropped[0], "key", "left_anti"))
+        dropped = keep(settle(union_all([*dropped, surplus(prints)])))
+    return unpack(packed(documents).dropDuplicates(["key"]).join(dropped, "key", "left_anti"))
+
+
+def _printed_as_before(documents: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """The documents that have an original, with its fingerprint. Only hashes are shuffled."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    before = originals.select("doc_id", printed, lines.alias("all_lines")).distinct()
+    after = documents.select("doc_id", document_key(documents), lines.alias("lines")).distinct()
+    traced = after.join(before, "doc_id").where(F.size(F.array_except("lines", "all_lines")) == 0)
+    return settle(traced.select("doc_id", "key", "fingerprint"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
