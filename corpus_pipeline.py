@@ -2,6 +2,10 @@
 
 Every stage takes a session, the documents that its predecessor kept, and the corpus folder, which
 also holds the `labels` and the `benchmark`. All but the last return the columns that they got.
+
+All stages work on whole texts of any length, give no rows for an empty table, and pass other
+columns through, whatever their names. Repeated rows are judged alike, and come out of the SimHash
+stage once.
 """
 
 from __future__ import annotations
@@ -36,8 +40,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of SimHash near duplicates."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep one row, that with the smallest id, of each group of SimHash near duplicates.
+
+    Documents also count as such if they were before the previous stage took lines out of them.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2, originals=originals)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
