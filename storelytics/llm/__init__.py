@@ -3,6 +3,7 @@
 Operators take a DataFrame of documents with an integer `doc_id` and a `text`. Unless an operator
 says otherwise, a null text counts as empty, a null or repeated id is an id like any other, other
 columns pass through untouched, and a column that has the name of a result column is replaced.
+An empty table gives an empty result with the usual columns.
 """
 
 import sys

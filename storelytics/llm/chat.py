@@ -147,7 +147,7 @@ def format_conversations(
 
     Null roles and texts are empty. Turns without a number come last, in a null section. Equal
     numbers go by role and then text, repeated rows are repeated turns, and the rows without a
-    `conv_id` form one conversation.
+    `conv_id` form one conversation. Other columns are left out, and no turns give no rows.
     """
     section = F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns))
     ordered = (

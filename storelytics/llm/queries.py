@@ -168,7 +168,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stored_token_checksums(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stored_token_checksums(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write all documents as token files to `output`, and describe what reads back from them.
 
     Each document has the `start` of its ids, their number `n_tokens`, and `ids_crc32`, their

@@ -58,7 +58,8 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     # Their magnitudes add up to det(I + matrix), which Hadamard's inequality bounds.
     primes = _primes_beyond(2 * math.prod(1 + entry for entry in matrix.diagonal()))
     coefficients, modulus = np.zeros(len(matrix) + 1, object), 1
-    for prime, residues in zip(primes, _in_tasks(spark, _polynomial_modulo, matrix, primes, "long")):
+    by_prime = _in_tasks(spark, _polynomial_modulo, matrix, primes, "long")
+    for prime, residues in zip(primes, by_prime):
         missing = (residues.astype(object) - coefficients) % prime
         coefficients += missing * pow(modulus, -1, prime) % prime * modulus
         modulus *= prime

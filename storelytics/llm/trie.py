@@ -1,13 +1,14 @@
 """The prefixes that conversations share, as a burst trie (Heinz, Zobel and Williams, 2002).
 
-Turns are reduced to ids, and equal conversations to one weighted path. All paths start in the root's
-container. An oversized container bursts: its node becomes a head, and its paths move on to one
-container for each next turn id. The containers that remain are dealt out to shards, where they are
-sorted and swept into nodes. Each shard also reports its share of the heads above its containers.
-
-So that no row has to hold a giant conversation, the trie is built in layers of a fixed depth, all at
-once. A conversation has one segment in each layer, which hangs from an anchor: a digest of all turns
-before it.
+Turns are reduced to ids, and equal conversations to one weighted path. All paths start in the
+root's container. An oversized container bursts: its node becomes a head, and its paths move on to
+one container for each next turn id. The containers that remain are dealt out to shards, where they
+are sorted and swept into nodes. Each shard also reports its share of the heads above its
+containers.
+
+So that no row has to hold a giant conversation, the trie is built in layers of a fixed depth, all
+at once. A conversation has one segment in each layer, which hangs from an anchor: a digest of all
+turns before it.
 """
 
 from __future__ import annotations
@@ -137,15 +138,14 @@ def _segments(turns: DataFrame, conversations: DataFrame | None, layer_turns: in
 
     position = F.col("position")
     layer = F.floor(position / layer_turns)
-    entries = [
-        steps.select("conv_id", layer.alias("layer"), F.struct(position, "step", "size").alias("at")),
-        steps.where((position + 1) % layer_turns == 0).select("conv_id", (layer + 1).alias("layer")),
-    ]
+    placed = steps.select("conv_id", layer.alias("layer"), F.struct(position, "step", "size"))
+    fills_layer = (position + 1) % layer_turns == 0
+    begun = steps.where(fills_layer).select("conv_id", (layer + 1).alias("layer"))
     if conversations is not None:
-        entries.append(conversations.select(conv_id, F.lit(0).alias("layer")))
+        begun = begun.union(conversations.select(conv_id, F.lit(0)))
     return (
-        entries[0]
-        .unionByName(union_all(entries[1:]), allowMissingColumns=True)
+        placed.toDF("conv_id", "layer", "at")
+        .unionByName(begun, allowMissingColumns=True)
         .groupBy("conv_id", "layer")
         .agg(F.sort_array(F.collect_list("at")).alias("at"))
         .selectExpr(

@@ -4,7 +4,8 @@ Only the nodes along the current path are open. When the next path branches off,
 branch are complete, and are added to their parents.
 
 A head's members lie in many shards, so each reports a part of it. What must be counted once, the
-head itself as a child and its first copy of the text, is left to the shard with its smallest member.
+head itself as a child and its first copy of the text, is left to the shard with its smallest
+member.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from typing import NamedTuple
 
 SWEPT = (
     "parent_conv_id long, conv_id long, depth long, layer long, is_part boolean, path string, "
-    "is_leaf boolean, own_saved long, n_children long, n_convs long, n_leaves long, saved_bytes long"
+    "is_leaf boolean, own_saved long, n_children long, n_convs long, n_leaves long, "
+    "saved_bytes long"
 )
 
 

@@ -2,8 +2,9 @@
 
 Entries are rounded down to a grid of whole numbers, and each distinct vector counts once, so copies
 can't tilt the components. Partitions add up their products exactly. The scatter matrix is therefore
-the same however the rows are dealt out, and centring it cancels no digits, however far from zero the
-mean lies. Only that matrix, whose size doesn't depend on the number of rows, leaves the cluster.
+the same however the rows are dealt out, and centring it cancels no digits, however far from zero
+the mean lies. Only that matrix, whose size doesn't depend on the number of rows, leaves the
+cluster.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def is_usable(vector: Column) -> Column:
 
 
 def on_grid(vector: Column, scale: int) -> Column:
-    """Each entry times `scale`, rounded down to a long. Beyond that range it is the nearest long."""
+    """Each entry times `scale`, rounded down to a long. Beyond their range it is the nearest."""
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * scale))
 
 
@@ -101,9 +102,10 @@ def fit_whitening(
     if components < 1:
         raise ValueError("ask for at least one component")
     vector = embeddings[column]
+    usable = embeddings.where(is_usable(vector))
     with scratch_scope():
         points, seen = materialize_measuring(
-            embeddings.where(is_usable(vector)).select(on_grid(vector, scale).alias("x")).distinct(),
+            usable.select(on_grid(vector, scale).alias("x")).distinct(),
             dimensions=F.coalesce(F.max(F.size("x")), F.lit(0)),
         )
         if seen["dimensions"] > MAX_ROWS:

@@ -88,3 +88,18 @@ def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, folder, mo
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert result.isEmpty() and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
+
+
+def test_what_is_left_of_a_very_long_near_copy_goes_too(spark, tmp_path):
+    rng = random.Random(13)
+    lines = [prose(rng, 40) for _ in range(2500)]
+    reworded = [*lines[:700], prose(rng, 9), *lines[701:]]
+    rows = [*enumerate(CLEAN + JUNK), (200, "\n".join(lines)), (201, "\n".join(reworded))]
+    marks = [(doc_id, int(text not in JUNK)) for doc_id, text in rows]
+    folder = write_corpus(spark, tmp_path, rows, marks, [(0, ITEM)])
+    found = {row["doc_id"]: row for row in records(corpus_pipeline.run(spark, folder))}
+    assert set(found) == {*range(60), 200} and found[200]["n_chars"] == len(rows[-2][1])
+
+    # Other texts under the same ids have nothing to do with the folder's.
+    others = documents(spark, [(200, CLEAN[0]), (201, CLEAN[1])])
+    assert corpus_pipeline.deduplicate_documents(spark, others, folder).count() == 2

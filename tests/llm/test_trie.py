@@ -23,7 +23,8 @@ def turn_rows(spark, rows):
 
 
 def trie_of(spark, conversations: Conversations, **limits):
-    rows = [(n, 3 * at, *said) for n, turns in conversations.items() for at, said in enumerate(turns)]
+    listed = conversations.items()
+    rows = [(n, 3 * at, *said) for n, turns in listed for at, said in enumerate(turns)]
     random.Random(0).shuffle(rows)
     ids = summary_table(spark, [(n,) for n in conversations], "conv_id long")
     return prefix_trie(turn_rows(spark, rows), ids, **limits)
@@ -57,7 +58,8 @@ def test_bursts_and_layers_do_not_change_the_nodes(spark, container_turns, layer
     ids = [-(2**63), -7, 2**62, *rng.sample(range(100_000), 150)]
     conversations = {n: rng.choices(sayings, [9, 2, 1, 1, 1], k=rng.randint(0, 9)) for n in ids}
     with without_broadcasts(spark):
-        built = trie_of(spark, conversations, container_turns=container_turns, layer_turns=layer_turns)
+        limits = {"container_turns": container_turns, "layer_turns": layer_turns}
+        built = trie_of(spark, conversations, **limits)
         assert bag_of(with_end_digests(built)) == all_prefixes(conversations)
 
     def last_node(turns: list) -> tuple[int, int]:
