@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
-from array import array
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from storelytics.llm.batches import offsets_of, ranges, strings_at, utf8_bytes
+from storelytics.llm.batches import offsets_of, strings_at, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # An encoder forgets the stretches that it has seen once they take about this much memory.
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 160
-_ENCODED_AT_ONCE = 4096
+# The tokenizer is faster on this many stretches in one text than on each by itself.
+_JOINED_STRETCHES = 256
 # Where a text may be cut, given two bytes in a row.
 _BEFORE_BOTH, _BETWEEN = 1, 2
 
@@ -43,46 +45,68 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
         self._splits = _sure_splits(self._tokenizer)
+        # A byte-level token has one character for each byte of text.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts laid end to end, and the offsets of the texts among them."""
+        if self._splits is None:
+            return self._ask_tokenizer(texts)
         data, text_offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits is not None:
-            kinds = self._splits.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-            kinds[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = 0
-            is_cut[:-2] = kinds == _BEFORE_BOTH
-            is_cut[1:-1] |= kinds == _BETWEEN
+        kinds = self._kinds_of_pairs(data, text_offsets)
+        is_cut = kinds == _BEFORE_BOTH
+        is_cut[1:] |= kinds[:-1] == _BETWEEN
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = strings_at(data, cuts).dictionary_encode()
-
-        encoded = self._encode_stretches(stretches.dictionary.to_pylist())
-        known = np.frombuffer(b"".join(encoded), np.uint32)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // known.itemsize
-        which = stretches.indices.to_numpy()
-        ids = known[ranges(offsets_of(sizes)[which], sizes[which])]
-        return ids, offsets_of(sizes[which])[np.searchsorted(cuts, text_offsets)]
-
-    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        packed, offsets = utf8_bytes(self._recall(stretches.dictionary).take(stretches.indices))
+        return packed.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets)] // 4
+
+    def _kinds_of_pairs(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each place, how the next two bytes may be cut, if they belong to one text."""
+        kinds = np.zeros(len(data) + 1, np.uint8)
+        kinds[:-2] = self._splits[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        kinds[offsets - 1] = 0
+        return kinds
+
+    def _recall(self, stretches: pa.Array) -> pa.Array:
+        """The ids of each of some distinct stretches, at four bytes each."""
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        unseen = [stretch for stretch in stretches if stretch not in known]
-        for start in range(0, len(unseen), _ENCODED_AT_ONCE):
-            some = unseen[start : start + _ENCODED_AT_ONCE]
-            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded = [array("I", encoding.ids).tobytes() for encoding in found]
-            known.update(zip(some, encoded))
-            self._known_bytes += sum(map(len, some + encoded)) + _BYTES_PER_ENTRY * len(some)
-        return list(map(known.__getitem__, stretches))
+        listed = _as_list(stretches)
+        packed = list(map(self._known.get, listed))
+        if unseen := [place for place, ids in enumerate(packed) if ids is None]:
+            for place, ids in zip(unseen, self._learn(stretches.take(unseen))):
+                packed[place] = self._known[listed[place]] = ids
+        return pa.array(packed, pa.large_binary())
+
+    def _learn(self, stretches: pa.Array) -> list[bytes]:
+        data, offsets = utf8_bytes(stretches)
+        # A stretch that opens with a sure split may be put after any other.
+        opens_text = self._kinds_of_pairs(data, offsets)[offsets] != _BEFORE_BOTH
+        opens_text[::_JOINED_STRETCHES] = True
+        ids, _ = self._ask_tokenizer(strings_at(data, offsets[opens_text]))
+        ends = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        packed = ids.tobytes()
+        self._known_bytes += len(data) + len(packed) + _BYTES_PER_ENTRY * len(stretches)
+        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+
+    def _ask_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([text], add_special_tokens=False)[0].ids for text in _as_list(texts)]
+        return np.fromiter(chain(*lists), np.uint32), offsets_of(list(map(len, lists)))
+
+
+def _as_list(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def _sure_splits(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -90,9 +114,17 @@ def _sure_splits(tokenizer: Tokenizer) -> np.ndarray | None:
 
     It starts a word at the last white space before anything else, and ends one where letters end.
     """
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    if tokenizer.normalizer or not plain.items() <= splitter.items():
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+    )
+    if not is_plain:
         return None
 
     kinds = np.zeros((256, 256), np.uint8)

@@ -23,7 +23,7 @@ import json
 import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -36,7 +36,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelytics.llm.batches import offsets_of, runs, text_slices
+from storelytics.llm.batches import offsets_of, per_worker, runs, text_slices
 from storelytics.llm.corpus import document_key
 from storelytics.llm.encoder import Encoder, read_tokenizer
 from storelytics.session import shuffle_partitions
@@ -46,8 +46,8 @@ from storelytics.sources.scratch import materialize_measuring, scratch_scope
 MANIFEST, DICTIONARY, INDEX = "manifest.json", "dictionary.zdict", "index"
 _ENTRY = ["doc_id", "start", "n_tokens", "shard", "offset", "size"]
 _SKIPPABLE_FRAME = 0x184D2A50
-# A task encodes this much text at a time, and hands on about this many ids at a time.
-_SLICE_BYTES, _SLICE_IDS = 8 << 20, 1 << 20
+# A task hands on about this many ids at a time.
+_SLICE_IDS = 1 << 19
 # The frames within this many bytes of a shard are read by the same task.
 _STRETCH_BYTES = 4 << 20
 
@@ -67,7 +67,7 @@ class Compression:
 
 @dataclass(frozen=True)
 class Shards:
-    """All that it takes to read the frames of a folder, in a task or a data loader without Spark."""
+    """All that it takes to read a folder's frames, in a task or in a data loader without Spark."""
 
     uri: str
     id_type: str
@@ -152,7 +152,7 @@ def write_token_files(
     tokenizer = read_tokenizer(tokenizer_path)
     encoder = Encoder(tokenizer)
     id_type = "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4"
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text").fillna({"text": ""})
 
     samples = _serialized(encoder, _sample_texts(rows, compression), end_id, id_type)
     shards = Shards(folder.uri, id_type, _train_dictionary(samples, compression))
@@ -162,7 +162,7 @@ def write_token_files(
         file.write(shards.dictionary)
 
     order = F.isnull("doc_id"), document_key(rows)
-    write = partial(_write_shard, shards, tokenizer, end_id, compression.level)
+    write = partial(_write_shard, shards, per_worker(Encoder, tokenizer), end_id, compression.level)
     with scratch_scope():
         entries, totals = materialize_measuring(
             rows.repartitionByRange(shuffle_partitions(spark), *order)
@@ -209,19 +209,22 @@ def _serialized(encoder: Encoder, texts: pa.Array, end_id: int, id_type: str) ->
 
 
 def _write_shard(
-    shards: Shards, tokenizer: str, end_id: int, level: int, batches: Iterable[pa.RecordBatch]
+    shards: Shards,
+    encoder: Callable[[], Encoder],
+    end_id: int,
+    level: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's frames, and give their index entries with starts within the shard."""
     files, folder = _file_system(shards.uri)
     dictionary = zstandard.ZstdCompressionDict(shards.dictionary)
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-    slices = text_slices(batches, _SLICE_BYTES)
-    for shard, in_shard in groupby(slices, lambda piece: piece[0]["shard"][0].as_py()):
-        encoder, draft, start = Encoder(tokenizer), f"{folder}/.{uuid.uuid4().hex}.draft", 0
+    for shard, in_shard in groupby(text_slices(batches), lambda some: some[0]["shard"][0].as_py()):
+        draft, start = f"{folder}/.{uuid.uuid4().hex}.draft", 0
         with files.open_output_stream(draft) as file:
             file.write(shards.header)
             for batch, texts in in_shard:
-                arrays = _serialized(encoder, texts, end_id, shards.id_type)
+                arrays = _serialized(encoder(), texts, end_id, shards.id_type)
                 frames = [compressor.compress(ids) for ids in arrays]
                 starts = start + offsets_of(list(map(len, arrays)))
                 offsets = file.tell() + offsets_of(list(map(len, frames)))
