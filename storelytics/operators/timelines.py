@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelytics.functions import or_zero
 from storelytics.functions.dates import day_number
+from storelytics.operators.frames import null_safe_join
 from storelytics.sources.scratch import materialize
 
 
@@ -59,10 +63,33 @@ def with_running_in_blocks(
 
 
 def with_positions(rows: DataFrame, name: str, owner: str, order: Sequence[str]) -> DataFrame:
-    """Number each owner's rows from 0 in `order`, nulls first. A large owner spans many tasks."""
+    """Number each owner's rows from 0 in `order`, nulls first, with a single shuffle.
+
+    The rows are sorted in even ranges, so a large owner spans many tasks. Each range is numbered by
+    itself, and only its first owner can have rows in earlier ones to add.
+    """
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_owner, reached = None, 0
+        for batch in filter(len, batches):
+            starts = np.append(0, pc.run_end_encode(batch[owner]).run_ends)
+            positions = np.arange(len(batch)) - np.repeat(starts[:-1], np.diff(starts))
+            positions[: starts[1]] += reached * (batch[owner][0] == last_owner)
+            last_owner, reached = batch[owner][-1], positions[-1] + 1
+            yield batch.append_column(name, pa.array(positions))
+
+    ranged = rows.repartitionByRange(owner, *order).sortWithinPartitions(owner, *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     # Range boundaries come from a sample, so they are stored before anything depends on them.
-    ranged = rows.repartitionByRange(owner, *order).withColumn("_range", F.spark_partition_id())
-    counted = with_running_in_blocks(
-        materialize(ranged), F.sum, {name: F.lit(1)}, owner, F.col("_range"), order
+    numbered = materialize(ranged.mapInArrow(number, f"{ranged.schema.toDDL()}, `{name}` long"))
+
+    # There is one tail for each partition.
+    tails = numbered.groupBy("_range").agg(F.max(F.struct(owner, name)).alias("tail"))
+    in_order = Window.orderBy("_range")
+    carried = tails.select("_range", "tail.*").select(
+        F.lead("_range").over(in_order).alias("_range"),
+        owner,
+        F.sum(F.col(name) + 1).over(in_order.partitionBy(owner)).alias("_earlier"),
     )
-    return counted.withColumn(name, or_zero(name)).drop("_range")
+    joined = null_safe_join(numbered, F.broadcast(materialize(carried)), ["_range", owner], "left")
+    return joined.withColumn(name, F.col(name) + or_zero("_earlier")).drop("_range", "_earlier")
