@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 GRAM_WORDS = 3
@@ -41,6 +40,7 @@ class Template:
     def __init__(self, number: int, label: str, words: list[str], needed: float):
         self.number, self.label, self.words, self.needed = number, label, words, needed
         self.drift = math.ceil(len(words) / needed) - len(words)
+        self._masks: tuple[Counter, Counter] | None = None
         lengths = range(len(words), len(words) + self.drift + 1)
         for size in range(min(len(words), GRAM_WORDS), 0, -1):
             spared = (n - size + 1 - size * math.floor((1 - needed) * n + 1e-9) for n in lengths)
@@ -58,6 +58,7 @@ class Template:
 
     def _best_copy(self, words: list[str]) -> tuple[float, int, int] | None:
         """The most similar stretch, of equals the shortest and first, if it is similar enough."""
+        self._masks = self._masks or self._places_as_bits()
         (forwards, backwards), length = self._masks, len(self.words)
         fewest = _edit_distances(map(forwards.__getitem__, words), length, anchored=False)
         best = (-self.needed, math.inf, 0)
@@ -72,8 +73,7 @@ class Template:
         score, width, end = best
         return (-score, end - width, end) if end else None
 
-    @cached_property
-    def _masks(self) -> tuple[Counter, Counter]:
+    def _places_as_bits(self) -> tuple[Counter, Counter]:
         """Each word's places as bits, counted from the template's start and from its end."""
         masks = Counter(), Counter()
         for place, (word, mirrored) in enumerate(zip(self.words, reversed(self.words))):
