@@ -36,7 +36,8 @@ def track_silences(events: DataFrame, key: str, time: str, longer_than: timedelt
     A silence runs from the event at `since` to the next one at `until`, null while there is none.
     A row says that it now `holds`, or no longer does because a late event fell into it. An unended
     one holds from the batch after the stream's time has passed its limit. Until then, a key's
-    latest event comes as a row that doesn't hold. Keys come back as text, and null as empty text.
+    latest event comes as a row that doesn't hold, as does the one that it replaced. Keys come back
+    as text, and null as empty text.
 
     No event is ever dropped for being late.
     """
@@ -96,7 +97,7 @@ def _advance(
 ) -> Iterator[pd.DataFrame]:
     """Take in a key's new bursts, or its timer going off, and give the silences that changed."""
     starts, ends, is_silent = state.getOption or ([], [], False)
-    before = _silences(starts, ends, is_silent)
+    before, earlier_last = _silences(starts, ends, is_silent), ends[-1:]
     for bursts in arrivals:
         pieces = zip([*starts, *bursts["first"].tolist()], [*ends, *bursts["last"].tolist()])
         starts, ends = _joined(pieces, gap)
@@ -108,7 +109,7 @@ def _advance(
         state.setTimeoutTimestamp(alarm)
 
     after = _silences(starts, ends, is_silent)
-    changed = {since for since, _ in before.items() ^ after.items()} | {ends[-1]}
+    changed = {since for since, _ in before.items() ^ after.items()} | {*earlier_last, ends[-1]}
     rows = [(*key, since, after.get(since, _UNENDED), since in after) for since in changed]
     yield pd.DataFrame(rows, columns=list(_CHANGE))
 

@@ -39,15 +39,19 @@ def test_alerts_are_raised_by_timers_and_then_closed_split_or_withdrawn(spark, t
     }
 
 
-def test_a_stop_before_the_last_timers_loses_no_alert(spark, by_hand, tmp_path):
+def test_a_stop_before_the_last_timers_loses_and_invents_no_alert(spark, tmp_path):
+    source, output = write_store(tmp_path / "source", hand_store()), str(tmp_path)
     with stopping_at_publication(3):
-        stream_churn_alerts(spark, by_hand, str(tmp_path))
+        stream_churn_alerts(spark, source, output)
     assert StoredTable(spark, tmp_path / "alerts").read().where("status = 'open'").isEmpty()
     # As if the job was stopped before it had planned the batch in which the timers go off.
     for record in tmp_path.glob("progress/offsets/*1*"):
         record.unlink()
-    result = stream_churn_alerts(spark, by_hand, str(tmp_path))
-    assert_matches_definition(result, "stream_churn_alerts", by_hand)
+    for later in ([], [(20, 1, datetime(2024, 7, 1)), (21, None, datetime(2024, 9, 20))]):
+        if later:
+            add_file(source, "invoice", later)
+        result = stream_churn_alerts(spark, source, output)
+        assert_matches_definition(result, "stream_churn_alerts", source)
 
 
 def test_charts_close_once_and_later_invoices_are_kept_apart(spark, tmp_path):
