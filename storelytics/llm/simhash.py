@@ -7,6 +7,7 @@ A fingerprint's bits are cut into segments that form a ring. If two fingerprints
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, combinations
@@ -50,12 +51,9 @@ def simhash_groups(
     its `component_id` is its smallest `doc_id`, or null if it has none. Texts without words link
     like any others, and an empty table gives no rows.
     """
-    return _groups(_printed(documents, shingle_words), max_distance)
-
-
-def _printed(documents: DataFrame, shingle_words: int) -> DataFrame:
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    return settle(documents.select("doc_id", document_key(documents), printed))
+    prints = settle(documents.select("doc_id", document_key(documents), printed))
+    return _groups(prints, max_distance)
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -92,22 +90,35 @@ def drop_near_duplicates(
         return groups.where(F.col("key") != F.col("first_key")).select("key").distinct()
 
     with scratch_scope() as keep:
-        prints, dropped = _printed(documents, shingle_words), []
+        prints, dropped = settle(_outlines(documents, shingle_words)), []
         if originals is not None:
-            dropped.append(settle(surplus(_printed_as_before(documents, originals, shingle_words))))
-            prints = settle(prints.join(dropped[0], "key", "left_anti"))
+            before = _outlines(originals, shingle_words)
+            dropped.append(settle(surplus(settle(_printed_as_before(prints, before)))))
+            prints = settle(prints.drop("lines").join(dropped[0], "key", "left_anti"))
         dropped = keep(settle(union_all([*dropped, surplus(prints)])))
     return unpack(packed(documents).dropDuplicates(["key"]).join(dropped, "key", "left_anti"))
 
 
-def _printed_as_before(documents: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
-    """The documents that have an original, with its fingerprint. Only hashes are shuffled."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
-    printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    before = originals.select("doc_id", printed, lines.alias("all_lines")).distinct()
-    after = documents.select("doc_id", document_key(documents), lines.alias("lines")).distinct()
-    traced = after.join(before, "doc_id").where(F.size(F.array_except("lines", "all_lines")) == 0)
-    return settle(traced.select("doc_id", "key", "fingerprint"))
+def _outlines(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's `doc_id`, `key` and `fingerprint`, and the hashes of its `lines`."""
+
+    def outline(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        lines = [list(map(zlib.crc32, text.split(b"\n"))) for text in encoded]
+        parts = _fingerprints(shingle_words, texts), pa.array(lines, pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays(parts, ["fingerprint", "lines"])
+
+    outlined = map_texts(F.col("text"), outline, "fingerprint long, lines array<long>")
+    keyed = documents.select("doc_id", document_key(documents), outlined.alias("outline"))
+    return keyed.select("doc_id", "key", "outline.*")
+
+
+def _printed_as_before(outlines: DataFrame, originals: DataFrame) -> DataFrame:
+    """The outlined documents that have an original, with its fingerprint."""
+    before = originals.selectExpr("doc_id", "fingerprint", "lines AS all_lines").distinct()
+    traced = outlines.drop("fingerprint").join(before, "doc_id")
+    is_remnant = F.size(F.array_except("lines", "all_lines")) == 0
+    return traced.where(is_remnant).select("doc_id", "key", "fingerprint")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
