@@ -19,9 +19,10 @@ from storelytics.reports.markets import revenue_by_country
 from storelytics.reports.products import top_tracks
 from storelytics.sources import tables
 from storelytics.sources.arrivals import Arrivals
+from storelytics.sources.files import SharedPath
 from storelytics.sources.ranges import ranges_around
 from storelytics.sources.schemas import INVOICE_CUSTOMER, RELEASE_YEAR, STORE_TABLES
-from storelytics.sources.scratch import materialize, release, shared_folder
+from storelytics.sources.scratch import materialize, release, scratch_scope, shared_folder
 from storelytics.sources.spreadsheet import ExportFolder
 from tests.stores import add_file
 from tests.support import bag_of, rows_of, rows_scanned, session_settings, without_broadcasts
@@ -249,3 +250,12 @@ def test_every_value_survives_csv(spark, tmp_path):
     rows += [(None,) * 4, ("", None, None, "")]
     frame = spark.createDataFrame(rows, "a string, b timestamp_ntz, c decimal(24,2), d string")
     assert bag_of(ExportFolder(spark, tmp_path).replace(frame).read()) == Counter(rows)
+
+
+def test_a_scratch_scope_frees_all_but_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        with scratch_scope() as keep_inner:
+            spent, passed_up = materialize(spark.range(1)), keep_inner(materialize(spark.range(2)))
+        kept = keep(materialize(passed_up))
+    stored = [SharedPath(spark, rows.inputFiles()[0]).exists() for rows in (spent, passed_up, kept)]
+    assert stored == [False, False, True]
