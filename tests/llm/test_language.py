@@ -51,6 +51,25 @@ def test_held_out_documents_get_their_language(spark, sample):
     assert np.mean(right) > 0.97
 
 
+def test_the_query_equals_prototypes_and_cosines_worked_out_one_by_one(spark, sample, tmp_path):
+    short = [row for row in table(sample, "documents") if 100 < len(row["text"]) < 400]
+    rows = [(row["doc_id"], row["lang"], row["text"]) for row in short]
+    corpus = summary_table(spark, rows, "doc_id long, lang string, text string")
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    found = records(document_languages(spark, str(tmp_path)))
+
+    profiles, prototypes = {doc_id: profile(text) for doc_id, _, text in rows}, {}
+    for doc_id, lang, _ in rows:
+        if zlib.crc32(str(doc_id).encode()) % 3 != 1:
+            prototypes[lang] = prototypes.get(lang, 0) + profiles[doc_id]
+    assert len(found) == len(rows) > 30
+    for row in found:
+        own = profiles[row["doc_id"]] / np.linalg.norm(profiles[row["doc_id"]])
+        cosines = {lang: own @ sums / np.linalg.norm(sums) for lang, sums in prototypes.items()}
+        best = pytest.approx(max(cosines.values()), abs=2e-3)
+        assert cosines[row["lang_pred"]] == best and row["score"] == best
+
+
 def test_the_score_is_the_cosine_of_bound_and_bundled_letters(spark):
     texts = ["THE water, 42 ways!", "хорошая вода", "天气很好", "the will " * 300_000]
     blank = [None, "", "123 ... 🎵"]
