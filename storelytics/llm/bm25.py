@@ -14,18 +14,6 @@ from storelytics.llm.batches import split_words, text_slices
 K1, B = 1.2, 0.75
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """Each `term` of a column `text`, with the number of its `holders` in each slice of rows."""
-
-    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, some_texts in text_slices(batches):
-            words = split_words(some_texts)
-            terms, holders = words.vocabulary.cast(pa.string()), np.bincount(words.postings()[0])
-            yield pa.record_batch({"term": terms, "holders": holders})
-
-    return texts.select("text").mapInArrow(count_terms, "term string, holders long")
-
-
 def term_weights(counts: DataFrame, documents: int) -> DataFrame:
     """Each `term` with its `idf`, from partial counts of its `holders` among so many documents."""
     holders = F.sum("holders")

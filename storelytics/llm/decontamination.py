@@ -1,10 +1,11 @@
 """Finding benchmark items inside training documents.
 
-Every short run of an item's words is indexed, weighted by how many of its words the run can cover.
-Each document is a query, and block-max WAND retrieves all items whose shared runs could amount to a
-leak. They are verified against the words around each passage of the document. A leak is then scored
-by BM25 between short pieces of the item and the passages, which overlap by a piece's length.
-Documents are searched where they lie, without a shuffle.
+The items form a BM25 inverted index. Its terms are runs of a few words, since single words say
+little about copying. Every passage of every document is a query, block-max WAND retrieves all items
+that reach their threshold, and each hit is verified by its overlap with question and answer.
+
+No leak of an item can score below that item's threshold, so retrieval loses nothing that
+verification would accept. Documents are searched where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from storelytics.llm.batches import (
     Words,
@@ -29,14 +31,16 @@ from storelytics.llm.batches import (
     split_words,
     text_slices,
 )
-from storelytics.llm.bm25 import distinct_terms, saturation, term_counts, term_weights
+from storelytics.llm.bm25 import saturation, term_weights
 from storelytics.llm.corpus import document_key, settle
 from storelytics.llm.wand import BlockMaxIndex, Queries
 from storelytics.operators.frames import union_all
+from storelytics.sources.scratch import release
 
-PIECE_WORDS = 32
-PASSAGE_WORDS = 96
-_STRIDE = PASSAGE_WORDS - PIECE_WORDS
+# A passage starts every stride and is three strides long. An item is sought with the least stride,
+# doubling from this one, that holds it, so a copy of up to twice its length lies in one passage.
+MIN_STRIDE = 64
+PASSAGE_STRIDES = 3
 # Items are broadcast in shards of about this much text, each for one pass over the corpus.
 SHARD_BYTES = 8 << 20
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -47,10 +51,10 @@ _MEASURES = ("score", "question_overlap", "answer_overlap")
 class LeakRule:
     """When an item counts as leaked.
 
-    Runs of `run_words` words that it shares with the text around a passage must cover `min_overlap`
-    of the question or of the answer, and `min_words` words of the two together, or all words of a
-    shorter item. One shared run of `long_run_words` is enough too, however long the item. In a
-    script without spaces, such as Chinese or Thai, each character counts as a word.
+    Runs of `run_words` words that it shares with one passage must cover `min_overlap` of the
+    question or of the answer, and `min_words` words of the two together, or all words of a shorter
+    item. One shared run of `long_run_words` is enough too, however long the item. In a script
+    without spaces, such as Chinese or Thai, each character counts as a word.
     """
 
     run_words: int = 4
@@ -74,30 +78,39 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     """One row for each document and each item that has leaked into it.
 
     `items` has an integer `item_id`, a `question` and an `answer`. The result has the document's
-    `key` and `doc_id`, the `item_id`, the best passage's `score`, and the `question_overlap` and
-    `answer_overlap` from 0 to 1. Case and punctuation don't matter. A part without words has
-    overlap 0, and documents or items without words never match. Repeated rows count once, and
-    an empty table on either side gives no rows.
+    `key` and `doc_id`, the `item_id`, and the best `score`, `question_overlap` and `answer_overlap`
+    of the leaking passages, all from 0 to 1. The score is BM25 as a share of a whole copy's.
+
+    Case and punctuation don't matter. A part without words has overlap 0, and documents or items
+    without words never match. Repeated rows count once, and an empty table on either side gives no
+    rows.
     """
     spark = documents.sparkSession
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    items = settle(items.withColumn("text", F.concat_ws(" ", "question", "answer")))
-    count, text_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    weights = settle(term_weights(term_counts(items), count))
+    distinct = settle(items.select(F.col("item_id").cast("long"), *parts).distinct())
+    size = F.octet_length(F.concat_ws(" ", "question", "answer"))
+    count, text_bytes = distinct.agg(F.count("*"), F.sum(size)).first()
     shards = math.ceil((text_bytes or 1) / SHARD_BYTES)
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    items = distinct.withColumn("shard", F.pmod(F.xxhash64(*distinct.columns), F.lit(shards)))
+
+    counted = "shard long, term long, frequency long"
+    postings = settle(items.mapInArrow(partial(_list_postings, rule), counted))
+    weights = settle(term_weights(postings.withColumn("holders", F.lit(1)), count))
+    mean_length = (postings.agg(F.sum("frequency")).first()[0] or 1) / max(count, 1)
 
     corpus = documents.select(document_key(documents), F.col("doc_id").cast("long"), "text")
     columns = corpus.drop("text").schema.toDDL() + ", item_id long, "
     columns += ", ".join(f"{measure} double" for measure in _MEASURES)
     found = []
     for shard in range(shards):
-        members = items.where(F.col("shard") == shard)
-        terms = distinct_terms(members, "shard").join(weights, "term")
-        shipped = spark.sparkContext.broadcast((members.drop("text").toArrow(), terms.toArrow()))
+        in_shard = F.col("shard") == shard
+        terms = weights.join(postings.where(in_shard), "term", "left_semi")
+        shipped = spark.sparkContext.broadcast(
+            (items.where(in_shard).toArrow(), terms.toArrow(), mean_length)
+        )
         found.append(settle(corpus.mapInArrow(partial(_scan, shipped, rule), columns)))
         shipped.destroy()
+    release(distinct, postings, weights)
     best = [F.max(measure).alias(measure) for measure in _MEASURES]
     return union_all(found).groupBy("key", "doc_id", "item_id").agg(*best)
 
@@ -110,11 +123,18 @@ def drop_contaminated(
     return documents.join(leaked, document_key(documents) == leaked["key"], "left_anti")
 
 
+def _list_postings(rule: LeakRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = _Items(batch, rule)
+        columns = batch["shard"].take(items.item), items.hashes[items.term], items.frequency
+        yield pa.record_batch(list(columns), names=["shard", "term", "frequency"])
+
+
 def _scan(
     shipped: Broadcast, rule: LeakRule, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    items, terms = shipped.value
-    benchmark = _Benchmark(items, terms, rule)
+    items, weights, mean_length = shipped.value
+    benchmark = _Benchmark(_Items(items, rule), weights, mean_length)
     for batch, texts in text_slices(batches):
         if leaks := list(benchmark.leaks_in(texts)):
             row, item, *measures = map(pa.array, zip(*leaks))
@@ -123,158 +143,136 @@ def _scan(
             yield pa.record_batch(found | dict(zip(_MEASURES, measures)))
 
 
-class _Benchmark:
-    """The index of one shard of items. Part `2 * i` is item `i`'s question, the next its answer."""
+class _Items:
+    """Items as words and as postings, each a `term`, an `item` that has it and its `frequency`.
 
-    def __init__(self, items: pa.Table, terms: pa.Table, rule: LeakRule):
-        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
-        self.rule = rule
-        self.parts = split_words(pa.array([part for pair in pairs for part in pair], pa.string()))
-        self.runs = _RunIndex(self.parts, rule)
+    Part `2 * i` is item `i`'s question and the next its answer. Its terms are all runs of
+    `width[i]` words, across the end of the question too. Those of a leak cover `needed[i]` words or
+    more.
+    """
 
-        item_start, words = self.parts.offsets[:-1:2], np.diff(self.parts.offsets[::2])
-        counts = -(-words // PIECE_WORDS)
-        self.item_of = item = owners(offsets_of(counts))
-        starts = item_start[item] + ranges(0 * counts, counts) * words[item] // counts[item]
-        pieces = self.parts._replace(offsets=np.append(starts, len(self.parts.terms)))
+    def __init__(self, items: pa.Table | pa.RecordBatch, rule: LeakRule):
+        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
+        parts = split_words(pa.array([part for pair in pairs for part in pair], pa.string()))
+        self.parts, self.rule = parts, rule
+        # The last entry stands for every word that no item has.
+        spellings = [*parts.vocabulary.cast(pa.large_binary()).to_pylist(), b""]
+        self._word_hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64)
 
-        term, piece, frequency = pieces.postings()
-        idf = terms["idf"].to_numpy()[positions_in(pieces.vocabulary, terms["term"])]
-        impact = idf[term] * saturation(frequency, np.diff(pieces.offsets)[piece], PIECE_WORDS)
-        self.index = BlockMaxIndex(term, piece, impact / np.bincount(piece, impact)[piece])
+        shorter, longer = np.sort(np.diff(parts.offsets).reshape(-1, 2)).T
+        self.words = shorter + longer
+        needed = np.maximum(np.minimum(self.words, rule.min_words), 1)
+        # A part shorter than a run, like the answer "a", is looked up only if it can leak alone.
+        # Otherwise it is taken to be there.
+        widest = min(rule.run_words, rule.long_run_words)
+        self.width = np.clip(np.where(shorter >= needed, shorter, longer), 1, widest)
+        granted = np.where(shorter < self.width, shorter, 0)
+        self.needed = np.minimum(needed - granted, rule.long_run_words)
+
+        self.runs = self.words - self.width + 1
+        offsets, start = offsets_of(self.runs), ranges(parts.offsets[:-1:2], self.runs)
+        widths, hashes = self.width[owners(offsets)], np.zeros(len(start), np.int64)
+        for width in np.unique(widths):
+            hashes[widths == width] = self.run_hashes(parts.terms, width)[start[widths == width]]
+        self.hashes, terms = np.unique(hashes, return_inverse=True)
+        indexed = Words(terms, offsets, pa.array(self.hashes))
+        self.term, self.item, self.frequency = indexed.postings()
+
+    def run_hashes(self, words: np.ndarray, width: int) -> np.ndarray:
+        """A hash of `width` words from each position, which is the same in every shard."""
+        padded = self._word_hashes[np.pad(words, (0, width), constant_values=-1)]
+        hashes = np.ones(len(words), np.uint64)
+        for skip in range(width):
+            hashes = hashes * _HASH_BASE + padded[skip : skip + len(words)]
+        return hashes.view(np.int64)
+
+    def lowest_scores(self, impact: np.ndarray) -> np.ndarray:
+        """For each item, the score of covering its needed words with its cheapest terms."""
+        covers = np.minimum(self.frequency * self.width[self.item], self.needed[self.item])
+        order = np.lexsort((impact / covers, self.item))
+        item, covers, impact = self.item[order], covers[order], impact[order]
+        before = offsets_of(covers)
+        covered = before[:-1] - before[np.searchsorted(item, item)]
+        # Half a word of slack keeps rounding from deciding.
+        taken = np.clip(self.needed[item] - 0.5 - covered, 0, covers)
+        return np.bincount(item, impact * taken / covers, len(self.words))
 
-    def leaks_in(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
-        """The row, the item and the measures of every passage that holds a leak."""
-        words = split_words(texts)
-        terms = positions_in(words.vocabulary, self.parts.vocabulary)[words.terms]
-        rows, starts, sizes = _passages(words)
-        first_passage = np.searchsorted(rows, np.arange(len(texts) + 1))
-
-        leaks = {}
-        for row, item, places, shares in self.runs.suspects(terms, words.offsets):
-            passages = np.arange(*first_passage[row : row + 2])
-            around = self._around(item, starts[passages], *words.offsets[row : row + 2])
-            before, through = np.append(0, np.cumsum(shares))[np.searchsorted(places, around)]
-            enough, verified = through - before >= 1, {}
-            for passage, (begin, end) in zip(passages[enough], around.T[enough]):
-                if (begin, end) not in verified:
-                    verified[begin, end] = self._verified(item, terms[begin:end].tolist())
-                if overlaps := verified[begin, end]:
-                    leaks[passage, item] = overlaps
-
-        if pairs := sorted(leaks):
-            scores = self._scores(*np.transpose(pairs), terms, starts, sizes)
-            for (passage, item), score in zip(pairs, scores):
-                yield rows[passage], item, min(score, 1.0), *leaks[passage, item]
-
-    def _around(self, item: int, starts: np.ndarray, text_start: int, text_end: int) -> np.ndarray:
-        """The begins and ends of the ranges that hold any copy of the item which touches a passage.
-
-        A long item is hit by many passages in a row. They share a range, so it is verified once.
-        """
-        reach = self.parts.offsets[2 * item + 2] - self.parts.offsets[2 * item]
-        step = max(reach // _STRIDE, 1) * _STRIDE
-        first = starts - (starts - text_start) % step
-        return np.clip([first - reach, first + step + PIECE_WORDS + reach], text_start, text_end)
-
-    def _scores(
-        self,
-        passage: np.ndarray,
-        item: np.ndarray,
-        terms: np.ndarray,
-        starts: np.ndarray,
-        sizes: np.ndarray,
-    ) -> np.ndarray:
-        """For sorted pairs of a passage and an item, the BM25 score of the item's best piece."""
-        asked, query = np.unique(passage, return_inverse=True)
-        pairs, scores = query << 32 | item, np.zeros(len(item))
-        queries = self._as_queries(terms, starts[asked], sizes[asked])
-        for hits in self.index.above(queries, np.zeros(len(asked))):
-            at = _found_at(hits.query << 32 | self.item_of[hits.document], pairs)
-            np.maximum.at(scores, at[at >= 0], hits.score[at >= 0])
-        return scores
-
-    def _as_queries(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Queries:
-        term, passage = terms[ranges(starts, sizes)], owners(offsets_of(sizes))
-        pairs = np.sort((passage << 32 | term)[term >= 0])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return Queries(pairs >> 32, pairs & 0xFFFFFFFF, np.ones(len(pairs)))
-
-    def _verified(self, item: int, around: list[int]) -> list[float] | None:
+    def verified(self, item: int, passage: list[int]) -> list[float] | None:
         """The overlaps of the item's question and answer, if they amount to a leak."""
         start, middle, end = self.parts.offsets[2 * item : 2 * item + 3]
         parts = self.parts.terms[start:middle].tolist(), self.parts.terms[middle:end].tolist()
-        covered = [_covered_words(part, around, self.rule.run_words) for part in parts]
+        covered = [_covered_words(part, passage, self.rule.run_words) for part in parts]
         overlaps = [count / max(len(part), 1) for count, part in zip(covered, parts)]
         enough_words = sum(covered) >= min(self.rule.min_words, end - start)
         if enough_words and max(overlaps) >= self.rule.min_overlap:
             return overlaps
-        in_long_runs = _covered_words(parts[0] + parts[1], around, self.rule.long_run_words)
+        in_long_runs = _covered_words(parts[0] + parts[1], passage, self.rule.long_run_words)
         return overlaps if in_long_runs else None
 
 
-class _RunIndex:
-    """All short runs of words in the items, across the end of the question too.
-
-    A run's share is the most words of an item that it covers, over the fewest that runs cover in a
-    leak. Where the shares add up to less than 1, the item can't have leaked.
-    """
-
-    def __init__(self, parts: Words, rule: LeakRule):
-        shorter, longer = np.sort(np.diff(parts.offsets).reshape(-1, 2)).T
-        needed = np.maximum(np.minimum(shorter + longer, rule.min_words), 1)
-        # A part shorter than a run, like the answer "a", is looked up only if it can leak alone.
-        # Otherwise it is taken to be there.
-        widest = min(rule.run_words, rule.long_run_words)
-        width = np.clip(np.where(shorter >= needed, shorter, longer), 1, widest)
-        needed = np.minimum(needed - np.where(shorter < width, shorter, 0), rule.long_run_words)
-
-        counts = shorter + longer - width + 1
-        item, start = owners(offsets_of(counts)), ranges(parts.offsets[:-1:2], counts)
-        self.widths, hashes = np.unique(width[item]), np.zeros(len(item), np.uint64)
-        for size in self.widths:
-            chosen = width[item] == size
-            hashes[chosen] = _run_hashes(parts.terms, size)[start[chosen]]
-        self.hashes, run = np.unique(hashes, return_inverse=True)
-
-        run, item, frequency = Words(run, offsets_of(counts), pa.array(self.hashes)).postings()
-        # Half a word of slack keeps rounding from deciding.
-        share = np.minimum(frequency * width[item], needed[item]) / (needed[item] - 0.5)
-        self.index = BlockMaxIndex(run, item, share)
-        by_item = np.argsort(item, kind="stable")
-        self.run, self.share = run[by_item], share[by_item]
-        self.offsets = offsets_of(np.bincount(item, minlength=len(counts)))
+class _Benchmark:
+    """One shard of items, weighted by the statistics of all shards."""
+
+    def __init__(self, items: _Items, weights: pa.Table, mean_length: float):
+        term, item, weights = items.term, items.item, weights.sort_by("term")
+        idf = weights["idf"].to_numpy()[np.searchsorted(weights["term"].to_numpy(), items.hashes)]
+        impact = idf[term] * saturation(items.frequency, items.runs[item], mean_length)
+        impact /= np.bincount(item, impact)[item]
+        self.items, self.thresholds = items, items.lowest_scores(impact)
+
+        # In units of each item's own threshold, every query asks for a score of 1.
+        impact /= self.thresholds[item]
+        doublings = np.ceil(np.log2(np.maximum(items.words / MIN_STRIDE, 1))).astype(int)
+        layouts = np.column_stack([items.width, MIN_STRIDE << doublings])
+        self.indexes = []
+        for layout in np.unique(layouts[items.words > 0], axis=0):
+            alike = (layouts == layout).all(axis=1)[item]
+            self.indexes.append(_PassageIndex(*layout, term[alike], item[alike], impact[alike]))
 
-    def suspects(
+    def leaks_in(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
+        """The row, the item and the measures of every passage that holds a leak."""
+        split, items = split_words(texts), self.items
+        words = positions_in(split.vocabulary, items.parts.vocabulary)[split.terms]
+        widths = {index.width for index in self.indexes}
+        terms = {width: _found_at(items.run_hashes(words, width), items.hashes) for width in widths}
+        for index in self.indexes:
+            for row, begin, end, item, score in index.search(terms[index.width], split.offsets):
+                if overlaps := items.verified(item, words[begin:end].tolist()):
+                    yield row, item, min(score * self.thresholds[item], 1.0), *overlaps
+
+
+class _PassageIndex:
+    """The postings of the items whose terms have one `width` and whose passages one `stride`."""
+
+    def __init__(
+        self, width: int, stride: int, term: np.ndarray, item: np.ndarray, impact: np.ndarray
+    ):
+        self.width, self.stride = width, stride
+        self.terms, term = np.unique(term, return_inverse=True)
+        self.items, item = np.unique(item, return_inverse=True)
+        self.index = BlockMaxIndex(term, item, impact)
+
+    def search(
         self, terms: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Each text and item that may be a leak, with the ordered places and shares of its runs."""
-        if not len(self.hashes):
-            return
-        found = np.array([_found_at(_run_hashes(terms, n), self.hashes) for n in self.widths])
-        place = np.nonzero(found >= 0)[1]
-        pairs = (np.searchsorted(offsets, place, "right") - 1) << 32 | found[found >= 0]
-        order, distinct = np.argsort(pairs), np.unique(pairs)
-        pairs, place = pairs[order], place[order]
-
-        queries = Queries(distinct >> 32, distinct & 0xFFFFFFFF, np.ones(len(distinct)))
-        for hits in self.index.above(queries, np.ones(len(offsets) - 1)):
-            for row, item in zip(hits.query, hits.document):
-                own = slice(*self.offsets[item : item + 2])
-                wanted = row << 32 | self.run[own]
-                first, last = np.searchsorted(pairs, [wanted, wanted + 1])
-                places = place[ranges(first, last - first)]
-                order = np.argsort(places)
-                yield row, item, places[order], np.repeat(self.share[own], last - first)[order]
-
-
-def _run_hashes(terms: np.ndarray, width: int) -> np.ndarray:
-    """A hash of `width` words from each position. A collision only adds a suspect."""
-    padded = np.pad(terms, (0, width), constant_values=-1).astype(np.uint64)
-    hashes = np.ones(len(terms), np.uint64)
-    for skip in range(width):
-        hashes = hashes * _HASH_BASE + padded[skip : skip + len(terms)]
-    return hashes
+    ) -> Iterator[tuple[int, int, int, int, float]]:
+        """A passage's text, begin and end, an item and its score, wherever that is 1 or more.
+
+        `terms` holds the term that starts at each word of the texts, or -1.
+        """
+        place = np.flatnonzero(terms >= 0)
+        term = _found_at(terms[place], self.terms)
+        place, term = place[term >= 0], term[term >= 0]
+
+        rows, begins, ends = _passages(offsets, self.stride)
+        first, last = np.searchsorted(place, [begins, ends - self.width + 1])
+        # A passage without an indexed term scores nothing.
+        asked = np.flatnonzero(last > first)
+        sizes = (last - first)[asked]
+        pairs = np.unique(owners(offsets_of(sizes)) << 32 | term[ranges(first[asked], sizes)])
+        queries = Queries(pairs >> 32, pairs & 0xFFFFFFFF, np.ones(len(pairs)))
+        for hits in self.index.above(queries, np.ones(len(asked))):
+            at = asked[hits.query]
+            yield from zip(rows[at], begins[at], ends[at], self.items[hits.document], hits.score)
 
 
 def _found_at(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -283,17 +281,17 @@ def _found_at(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, -1)
 
 
-def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word and the number of words of each passage."""
-    counts = np.maximum(-(-(np.diff(words.offsets) - PIECE_WORDS) // _STRIDE), 1)
+def _passages(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the first word and the end of each passage of texts that are laid end to end."""
+    counts = np.maximum(-(-np.diff(offsets) // stride) - PASSAGE_STRIDES + 1, 1)
     rows = owners(offsets_of(counts))
-    starts = words.offsets[rows] + ranges(0 * counts, counts) * _STRIDE
-    return rows, starts, np.minimum(words.offsets[rows + 1] - starts, PASSAGE_WORDS)
+    begins = offsets[rows] + ranges(0 * counts, counts) * stride
+    return rows, begins, np.minimum(begins + PASSAGE_STRIDES * stride, offsets[rows + 1])
 
 
-def _covered_words(part: list[int], around: list[int], run_words: int) -> int:
-    """How many words of `part` lie in a run of words that `around` has too."""
+def _covered_words(part: list[int], passage: list[int], run_words: int) -> int:
+    """How many words of `part` lie in a run of words that `passage` has too."""
     width = min(run_words, len(part))
-    present = set(zip(*(around[skip:] for skip in range(width))))
+    present = set(zip(*(passage[skip:] for skip in range(width))))
     own = enumerate(zip(*(part[skip:] for skip in range(width))))
     return len({at + step for at, run in own if run in present for step in range(width)})

@@ -1,7 +1,9 @@
 """Planted benchmark items are found wherever they lie, and clean documents are left alone."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -106,6 +108,54 @@ def test_partial_leaks_agree_with_trying_every_item_on_every_text(spark, rule):
     }
 
 
+def test_scores_are_bm25_with_the_statistics_of_all_shards(spark, monkeypatch):
+    def terms(run: list[str]) -> Counter:
+        return Counter(zip(run, run[1:], run[2:], run[3:]))
+
+    def bm25(query: Counter, item: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * item.total() / mean_length)
+        return sum(
+            math.log1p((len(indexed) - holders[term] + 0.5) / (holders[term] + 0.5))
+            * (item[term] * 2.2 / (item[term] + damping))
+            for term in query
+        )
+
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 4_000)
+    rng = random.Random(19)
+    opening, refrain = words(rng, 6), words(rng, 5)
+    whole = [opening + words(rng, 30 + 3 * n) + refrain * (n % 3) for n in range(20)]
+    indexed = [terms(item) for item in whole]
+    holders = Counter(term for item in indexed for term in item)
+    mean_length = sum(item.total() for item in indexed) / len(indexed)
+    texts = [item[: 15 + n] if n % 2 else item[-15 - n :] for n, item in enumerate(whole)]
+
+    known = items(spark, [(n, " ".join(item), "") for n, item in enumerate(whole)])
+    found = records(find_leaks(documents(spark, enumerate(map(" ".join, texts))), known))
+    assert {(row["doc_id"], row["item_id"]): row["score"] for row in found} == {
+        (n, n): pytest.approx(bm25(terms(text), item) / bm25(item, item))
+        for n, (text, item) in enumerate(zip(texts, indexed))
+    }
+
+
+def test_passages_below_the_threshold_are_not_verified(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("nothing should have been retrieved")
+
+    monkeypatch.setattr(decontamination, "_covered_words", refuse)
+    texts = [" ".join(question.split()[3:8]) for _, question, _ in ITEMS[:81]]
+    assert find_leaks(documents(spark, enumerate(texts)), items(spark)).isEmpty()
+
+
+def test_a_copy_spread_over_twice_its_length_is_found_whole_at_any_offset(spark):
+    rng = random.Random(20)
+    item = words(rng, 64)
+    spread = [word for at in range(0, 64, 4) for word in item[at : at + 4] + ["other"] * 4]
+    texts = [" ".join(["before"] * offset + spread + ["after"] * 300) for offset in range(200)]
+    known = items(spark, [(0, " ".join(item[:48]), " ".join(item[48:]))])
+    found = records(find_leaks(documents(spark, enumerate(texts)), known))
+    assert [(row["question_overlap"], row["answer_overlap"]) for row in found] == [(1, 1)] * 200
+
+
 def test_a_very_long_item_is_verified_a_few_times_and_not_for_every_passage(spark, monkeypatch):
     rng, calls = random.Random(16), spark.sparkContext.accumulator(0)
     question, answer = prose(rng, 20_000), prose(rng, 500)
