@@ -15,7 +15,7 @@ from storelytics.operators.frames import concurrently, summary_table, union_all
 from storelytics.sources.files import SharedPath
 from storelytics.sources.raw import HEADER, MALFORMED, MISTYPED, RAW_FORMATS, SOUND, judged_records
 from storelytics.sources.schemas import STORE_TABLES, SchemaError
-from storelytics.sources.scratch import materialize_measuring, new_folder, release
+from storelytics.sources.scratch import materialize_measuring, new_folder, release, scratch_scope
 from storelytics.sources.spreadsheet import ExportFolder
 from storelytics.sources.store import table_path
 
@@ -84,10 +84,12 @@ def _judge(spark: SparkSession, delivery: str, name: str) -> tuple[DataFrame, in
     if len(found) != 1:
         raise SchemaError(f"table '{name}' must be delivered as either {name}.csv or {name}.json")
     is_header = F.col("verdict") == HEADER
-    records, seen = materialize_measuring(
-        judged_records(spark, f"{delivery}/{name}.{found[0]}", found[0], STORE_TABLES[name]),
-        records=F.count_if(~is_header),
-    )
+    with scratch_scope() as keep:
+        records, seen = materialize_measuring(
+            judged_records(spark, f"{delivery}/{name}.{found[0]}", found[0], STORE_TABLES[name]),
+            records=F.count_if(~is_header),
+        )
+        keep(records)
     if found == ["csv"]:
         files = records.groupBy("file").agg(F.bool_or(is_header).alias("has_header"))
         if lacking := files.where("NOT has_header").first():

@@ -1,8 +1,8 @@
 """Reading delivered CSV and JSON files so that no record is lost, altered or let through broken.
 
 Left to themselves, Spark's readers round an amount with too many digits, drop the comma of `1,98`,
-read `""` as null and ignore what follows a JSON object. So they only cut the files into records
-here, and each record is then judged by its text and the declared schema.
+read `""` as null and ignore what follows a JSON object. So the files are only cut into records
+at first, and each record is then judged by its text and the declared schema.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelytics.sources.spreadsheet import CSV_DIALECT
+from storelytics.sources.csv_records import csv_records
 
 RAW_FORMATS = ("csv", "json")
 SOUND, MALFORMED, MISTYPED, HEADER = "sound", "malformed", "mistyped", "header"
@@ -35,8 +35,8 @@ def judged_records(
     records. Only `sound` records have a row, and only the others keep their text.
 
     An empty CSV field and an absent JSON member are null, while `""` is empty text. JSON members
-    that the schema lacks are ignored. Since CSV values may hold line breaks, Spark gives each CSV
-    file to one task, so deliver a large table as many files or as JSON.
+    that the schema lacks are ignored. A record that isn't valid UTF-8 is malformed. Large files of
+    either format are read by many tasks, unless their compression forbids it.
     """
     cut = {"csv": _csv_records, "json": _json_records}[file_format]
     texts = [F.get("texts", place) for place in range(len(schema))]
@@ -59,9 +59,6 @@ def judged_records(
 
 
 def _csv_records(spark: SparkSession, location: str, names: list[str]) -> DataFrame:
-    # Under a schema of one field, every longer record counts as corrupt and comes with its text.
-    options = CSV_DIALECT | {"header": False, "multiLine": True, "columnNameOfCorruptRecord": "raw"}
-    parsed = spark.read.schema("first string, raw string").options(**options).csv(location)
     record = F.col("record")
 
     def unquoted(field: Column) -> Column:
@@ -72,12 +69,13 @@ def _csv_records(spark: SparkSession, location: str, names: list[str]) -> DataFr
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
     is_whole = record.rlike(rf"\A(?:{_CSV_FIELD},){{{len(names) - 1}}}{_CSV_FIELD}\z")
     is_header = record.rlike(r"(?i)\A" + ",".join(f'"?{name}"?' for name in names) + r"\z")
+    is_broken = ~(F.is_valid_utf8(record) & is_whole)
     return (
-        parsed.select(_file(), F.coalesce("raw", "first", F.lit('""')).alias("record"))
-        .where(record != "\r")
+        csv_records(spark, location)
         .withColumn("fields", fields)
         .withColumn("texts", F.array(*[unquoted(F.get("fields", n)) for n in range(len(names))]))
-        .withColumn("verdict", F.when(~is_whole, MALFORMED).when(is_header, HEADER))
+        .withColumn("verdict", F.when(is_broken, MALFORMED).when(is_header, HEADER))
+        .withColumn("record", F.make_valid_utf8(record))
     )
 
 
@@ -94,7 +92,7 @@ def _json_records(spark: SparkSession, location: str, names: list[str]) -> DataF
     return (
         spark.read.text(location)
         .where(line.rlike(r"\S"))
-        .select(_file(), line)
+        .select(F.col("_metadata.file_path").alias("file"), line)
         .withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
         .select(
             "file",
@@ -105,10 +103,6 @@ def _json_records(spark: SparkSession, location: str, names: list[str]) -> DataF
     )
 
 
-def _file() -> Column:
-    return F.col("_metadata.file_path").alias("file")
-
-
 def _typed(text: Column, kind: T.DataType) -> Column:
     """The value that a text stands for, or null if the type has none that is exactly it."""
     if isinstance(kind, T.DecimalType):

@@ -76,6 +76,12 @@ def test_csv_records_are_judged_by_their_text(spark, tmp_path):
     ]
 
 
+def test_csv_in_another_encoding_is_set_aside(spark, tmp_path):
+    content = "1,Forró\r\n2,Rock\r\n3,Axé music\n".encode("latin-1")
+    verdicts = [verdict for verdict, _ in judge(spark, tmp_path / "genres.csv", content, "genre")]
+    assert verdicts == ["malformed", "sound", "malformed"]
+
+
 def test_json_records_are_judged_by_their_text(spark, tmp_path):
     malformed = ['{"total": 1', "{}{}", "{},{}", "{} x", "[{}]", "7", "null", '{"a": 1, "a": 2}']
     mistyped = ['{"invoice_id": "x1"}', '{"invoice_id": true}', '{"total": 0.999}', '{"total": []}']
