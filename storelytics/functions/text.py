@@ -1,5 +1,6 @@
 """Text normalisation for matching, and strict parsing of delivered values."""
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -36,6 +37,20 @@ def phone_key(phone: ColumnOrName) -> Column:
     return F.nullif(F.regexp_replace(phone, "[^0-9]", ""), F.lit(""))
 
 
+def without_marks(value: str) -> str:
+    """A text decomposed and stripped of its non-spacing marks."""
+    letters = unicodedata.normalize("NFD", value)
+    return "".join(c for c in letters if unicodedata.category(c) != "Mn")
+
+
+def composed_letters(value: str) -> dict[str, str]:
+    """The composed characters that a respelling of `value` may hold, each `without_marks`."""
+    plain = without_marks(value).casefold()
+    characters = map(chr, range(sys.maxunicode + 1))
+    bare = {c: without_marks(c) for c in characters if not unicodedata.is_normalized("NFD", c)}
+    return {c: letters for c, letters in bare.items() if letters.casefold() in plain}
+
+
 def fold(text: ColumnOrName) -> Column:
     """Text without case or accents: decomposed, stripped of non-spacing marks, lower-cased.
 
@@ -43,13 +58,9 @@ def fold(text: ColumnOrName) -> Column:
     of a batch once.
     """
 
-    def fold_one(value: str) -> str:
-        letters = unicodedata.normalize("NFD", value)
-        return "".join(c for c in letters if unicodedata.category(c) != "Mn").lower()
-
     @F.pandas_udf("string")
     def fold_batch(values: pd.Series) -> pd.Series:
-        folded = {value: fold_one(value) for value in set(values.dropna())}
+        folded = {value: without_marks(value).lower() for value in set(values.dropna())}
         return values.map(folded.get)
 
     return fold_batch(column(text))

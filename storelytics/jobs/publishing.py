@@ -15,7 +15,7 @@ from storelytics.plans.defaults import CUSTOMER_DEFAULTS, TRACK_DEFAULTS
 from storelytics.plans.links import follow
 from storelytics.plans.sales import HOME_MARKET
 from storelytics.reports.products import MARKET_SALES_VIEW
-from storelytics.sources.catalog import Database, sql_name, sql_text
+from storelytics.sources.catalog import Database, sql_equals, sql_name
 from storelytics.sources.schemas import LINE_INVOICE, RELEASE_YEAR, STORE_TABLES
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
@@ -33,7 +33,7 @@ FROM {database}.invoice_line
 SEMI JOIN (
     SELECT invoice_id
     FROM {database}.invoice JOIN {database}.store_customer USING (customer_id)
-    WHERE country = {market}
+    WHERE {in_market}
 ) USING (invoice_id)
 JOIN (
     SELECT track_id, track.name AS track_name, genre.name AS genre_name, artist.name AS artist_name
@@ -89,7 +89,10 @@ def publish_store_catalog(
 
 
 def publish_store(store: Store, database: Database, market: str = HOME_MARKET) -> None:
-    """Publish the eight tables, which `Store.from_catalog` reads, and the market sales view."""
+    """Publish the eight tables, which `Store.from_catalog` reads, and the market sales view.
+
+    The view finds the market's customers by the store's collation, in every session.
+    """
 
     def publish(name: str) -> None:
         rows, partition_by = store[name], DELIVERED if name in DEFAULTS else None
@@ -99,7 +102,8 @@ def publish_store(store: Store, database: Database, market: str = HOME_MARKET) -
         database.publish(name, rows, partition_by)
 
     concurrently(store.spark, [partial(publish, name) for name in STORE_TABLES])
-    query = MARKET_SALES_QUERY.format(database=sql_name(database.name), market=sql_text(market))
+    in_market = sql_equals("country", market, store.collation)
+    query = MARKET_SALES_QUERY.format(database=sql_name(database.name), in_market=in_market)
     database.publish_view(MARKET_SALES_VIEW, query)
 
 

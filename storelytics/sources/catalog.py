@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from storelytics.functions.text import EXACT, FOLDED, composed_letters, without_marks
 from storelytics.sources.files import SharedPath
 
 # Table properties. A table without the first wasn't published here, and is never touched.
@@ -42,6 +43,23 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def sql_equals(column: str, value: str, collation: str = EXACT) -> str:
+    """A condition that a text column equals `value` under a collation, fit for a lasting view.
+
+    Other sessions have no folding function, so a `FOLDED` condition brings along the few
+    decompositions that matter for its value. It also holds for spellings that are stored later.
+    """
+    text = sql_name(column)
+    if collation == FOLDED:
+        pairs = ", ".join(sql_text(c) for pair in composed_letters(value).items() for c in pair)
+        letters = rf"regexp_extract_all({text}, r'\P{{Mn}}', 0)"
+        bare = f"transform({letters}, c -> coalesce(try_element_at(map({pairs}), c), c))"
+        text, value = f"lower(array_join({bare}, ''))", without_marks(value).lower()
+    elif collation != EXACT:
+        text = f"collate({text}, {sql_text(collation)})"
+    return f"{text} = {sql_text(value)}"
+
+
 class _Entry(NamedTuple):
     location: str
     partition_column: str

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelytics import Store
+from storelytics.functions.text import FOLDED, without_marks
 from storelytics.jobs.publishing import publish_store, publish_store_catalog, repair_store
 from storelytics.operators.frames import summary_table
-from storelytics.reports.products import top_tracks
-from storelytics.sources.catalog import Database, sql_text
+from storelytics.reports.products import market_track_sales, top_tracks
+from storelytics.sources.catalog import Database, sql_equals, sql_text
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import RELEASE_YEAR
 from tests.support import Stopped, assert_matches_definition, bag_of, written_plans
@@ -83,6 +84,27 @@ def test_the_view_follows_changes_that_leave_other_files_alone(spark, by_hand, d
     assert seen(database, "market_track_sales").count() == 4
 
 
+@pytest.mark.parametrize("collation", [FOLDED, "UNICODE_CI_AI"])
+def test_the_view_keeps_the_collation_in_other_sessions(spark, by_hand, database, collation):
+    publish_store(Store.from_folder(spark, by_hand).collated(collation), database, market="PERÚ")
+    expected = bag_of(market_track_sales(spark, by_hand, market="Peru"))
+    assert expected and bag_of(seen(database, "market_track_sales")) == expected
+
+
+def test_a_folded_condition_accepts_exactly_the_texts_that_fold_alike(spark):
+    texts = ["USA", "usa", "ÚSÅ", "U\u0301sa", "USA ", "US", "", "\u0301", "Türkiye", "TÜRKİYE"]
+    texts += ["한국", "\u1112\u1161\u11ab국", "하국", "Κύπρος", "ΚΥΠΡΟΣ", "κυπροσ", "d'É{", "D'e{"]
+    values = ["USA", "", "türkiye", "한국", "Κύπρος", "d'e{"]
+    places = summary_table(spark, [(text,) for text in [*texts, None]], "place string")
+    conditions = [sql_equals("place", value, FOLDED) for value in values]
+    keys = [without_marks(value).lower() for value in values]
+    for text, *found in places.selectExpr("place", *conditions).collect():
+        if text is None:
+            assert found == [None] * len(values)
+        else:
+            assert found == [without_marks(text).lower() == key for key in keys]
+
+
 @pytest.mark.parametrize("partition_by", ["place", None])
 def test_an_update_rewrites_only_the_partitions_with_a_match(spark, database, partition_by):
     places = ["Peru", "a/b='c'%20", None, "Chad"]
