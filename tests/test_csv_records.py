@@ -4,24 +4,18 @@ import csv
 import gzip
 import io
 import random
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from storelytics import SchemaError
 from storelytics.sources.csv_records import csv_records
+from tests.support import session_settings
 
 
-@contextmanager
 def splits_of(spark, size: int):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    spark.conf.set("spark.sql.files.maxPartitionNum", 8)
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.maxPartitionNum")
+    sizes = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "0"}
+    return session_settings(spark, sizes)
 
 
 def read_in_sequence(text: str) -> list[tuple[int, str]]:
