@@ -63,6 +63,22 @@ def test_blocks_that_cannot_compete_are_never_read():
     assert found == [(0, 0, 2), (0, 1, 2), (0, 2, 2)]
 
 
+def test_a_short_list_is_read_once_however_many_queries_ask_for_it():
+    read = []
+
+    class Watched(np.ndarray):
+        def take(self, positions):
+            read.append(len(positions))
+            return np.asarray(self).take(positions)
+
+    index = BlockMaxIndex(np.zeros(20, np.int64), np.arange(20) * 50, np.arange(1.0, 21))
+    index.impact = index.impact.view(Watched)
+    queries = Queries(np.arange(3000), np.zeros(3000, np.int64), np.ones(3000))
+    found = triples(index.top(queries, np.zeros(3000), 1, np.arange(1000)))
+    assert found == [(query, 950, 20) for query in range(3000)]
+    assert sum(read) == 20
+
+
 def assert_is_top_k(result, corpus: list[tuple], queries: list[tuple], k: int) -> None:
     def terms(text):
         return Counter(re.findall(r"[^\W_]+", (text or "").lower()))
