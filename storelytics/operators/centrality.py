@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.operators.baskets import Baskets
-from storelytics.session import fits_broadcast
-from storelytics.sources.scratch import materialize_measuring, release
+from storelytics.session import ROWS_PER_TASK, fits_broadcast, shuffle_partitions
+from storelytics.sources.scratch import materialize, materialize_measuring, release
 
 MAX_STEPS = 200
 
+# From the `flow` that each `item` puts into each of its baskets to the `flow` that it gets back.
+Inflow = Callable[[DataFrame], DataFrame]
+
 
 def shared_basket_pagerank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     """`item`, `strength` and `score` for each item that shares a basket with another.
 
     An edge's weight is the number of baskets that hold both items, and `strength` sums an item's
     weights. The edges are never built: rank flows from items into their baskets and back, so a
-    step is linear in the number of memberships.
+    step is linear in the number of memberships. These are dealt out by basket once, so that what a
+    basket pools stays in its task. Only wide baskets are spread over several.
 
     The iteration ends when no score moves by more than `tolerance` times the teleport term, which
     bounds the relative error of every single score by `tolerance`.
@@ -35,13 +41,26 @@ def shared_basket_pagerank(baskets: Baskets, damping: float, tolerance: float) -
     if not totals["nodes"]:
         return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
+    narrow, wide = (part.select("basket", "item") for part in baskets.narrow_and_wide())
+    tasks = max(shuffle_partitions(nodes.sparkSession), math.ceil(baskets.count / ROWS_PER_TASK))
+    narrow, wide = narrow.repartition(tasks, "basket").persist(), materialize(wide)
+    try:
+        return _converge(nodes, totals, partial(_inflow, baskets, narrow, wide), damping, tolerance)
+    finally:
+        narrow.unpersist()
+        release(wide)
+
+
+def _converge(
+    nodes: DataFrame, totals: dict, inflow: Inflow, damping: float, tolerance: float
+) -> DataFrame:
     teleport = (1 - damping) / totals["nodes"]
     guess = teleport + damping * F.col("strength") / totals["strength"]
     state = nodes.withColumns({"guess": guess, "previous": guess})
     boost, last_change, last_step = 1.0, math.inf, nodes
     for _ in range(MAX_STEPS):
         state, moved = materialize_measuring(
-            _step(baskets, state, damping, teleport),
+            _step(state, inflow, damping, teleport),
             change=F.max(F.abs(F.col("score") - F.col("guess"))),
         )
         release(last_step)
@@ -57,15 +76,25 @@ def shared_basket_pagerank(baskets: Baskets, damping: float, tolerance: float) -
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_STEPS} steps")
 
 
-def _step(baskets: Baskets, state: DataFrame, damping: float, teleport: float) -> DataFrame:
+def _step(state: DataFrame, inflow: Inflow, damping: float, teleport: float) -> DataFrame:
     """Add the `score` that follows from every item's `guess`."""
     per_edge = F.col("guess") / F.col("strength")
-    offered = baskets.join_by_item(baskets.members, state.select("item", per_edge.alias("flow")))
-    pooled = offered.groupBy("basket").agg(F.sum("flow").alias("flow"))
-    if fits_broadcast(baskets.sizes):
-        # Both have one number per basket, but the planner knows only the stored table's size.
-        pooled = F.broadcast(pooled)
-    received = baskets.join_by_basket(baskets.members, pooled)
-    inflow = received.groupBy("item").agg(F.sum("flow").alias("flow"))
+    received = inflow(state.select("item", per_edge.alias("flow")))
     score = teleport + damping * (F.col("flow") - F.col("support") * per_edge)
-    return state.join(inflow, "item").withColumn("score", score).drop("flow")
+    return state.join(received.hint("shuffle_hash"), "item").withColumn("score", score).drop("flow")
+
+
+def _inflow(baskets: Baskets, narrow: DataFrame, wide: DataFrame, flows: DataFrame) -> DataFrame:
+    """What each item gets back once its baskets have pooled their members' `flows`."""
+    if fits_broadcast(baskets.supports):
+        # Both have one number per item, but the planner goes by the size of the whole state.
+        flows = F.broadcast(flows)
+
+    def pooled(members: DataFrame) -> DataFrame:
+        offered = baskets.join_by_item(members, flows)
+        return offered.groupBy("basket").agg(F.sum("flow").alias("flow"))
+
+    # Both sides lie by basket already. A broadcast would take every basket through the driver.
+    received = narrow.join(pooled(narrow).hint("shuffle_hash"), "basket")
+    received = received.unionByName(baskets.join_by_basket(wide, pooled(wide)))
+    return received.groupBy("item").agg(F.sum("flow").alias("flow"))

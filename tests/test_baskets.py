@@ -25,6 +25,7 @@ from tests.support import (
     rows_of,
     session_settings,
     without_broadcasts,
+    written_plans,
 )
 
 WORK_SIZES = {
@@ -229,6 +230,22 @@ def test_pagerank_converges_on_a_chain_a_star_and_an_island(spark):
     assert {item: score for item, _, score in found} == pytest.approx(expected, rel=0.001)
 
 
+def test_pagerank_steps_broadcast_nothing_that_has_a_row_per_basket(spark):
+    baskets = as_baskets(spark, {n: {n % 3, 3 + n % 2} for n in range(30)})
+    with written_plans() as plans:
+        shared_basket_pagerank(baskets, 0.85, 0.1)
+    sent = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    flows = [columns for columns in sent if "flow#" in columns]
+    assert flows and not any("basket#" in columns for columns in flows)
+
+
+def test_pagerank_adds_up_narrow_and_wide_baskets(spark):
+    baskets = as_baskets(spark, CONTENTS, WorkSizes(block_items=6))
+    found = rows_of(shared_basket_pagerank(baskets, 0.85, 0.001))
+    expected = {item: score for item, (_, _, score) in solve_pagerank(CONTENTS).items()}
+    assert {item: score for item, _, score in found} == pytest.approx(expected, rel=0.001)
+
+
 def test_artist_centrality_solves_the_pagerank_equations(spark, any_store):
     sql = """SELECT customer_id, list(DISTINCT artist_id) FROM invoice_line
              JOIN invoice USING (invoice_id) JOIN store_customer USING (customer_id)
