@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,14 @@ SETTINGS = {
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# One task sorts or groups this many rows of ids and amounts in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+# About as many such rows, compressed. Spark's own sizes would merge four to twenty times as many.
+_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(
@@ -36,7 +46,38 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session is configured to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def tasks_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a block, cut work on so many `rows` into tasks of about `ROWS_PER_TASK`.
+
+    More rows then make more tasks, not larger ones. Unlike a repartition, this keeps map-side
+    aggregation and lets adaptive execution merge small shuffles. The session's own choices of the
+    adaptive partition count and of partition sizes are respected.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    more = {_INITIAL_PARTITIONS: str(tasks)} if tasks > shuffle_partitions(spark) else {}
+    return default_settings(spark, _TASK_BYTES | more)
+
+
+def fits_one_task(rows: int) -> bool:
+    """Whether so many rows are too few to need `tasks_sized_for`."""
+    return rows <= ROWS_PER_TASK
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from storelytics.functions.money import money_sum_or_zero
 from storelytics.plans.catalog import genre_names, track_ids
 from storelytics.plans.links import follow
 from storelytics.plans.sales import priced_lines
+from storelytics.session import tasks_sized_for
 from storelytics.sources.ranges import narrowing_to
 from storelytics.sources.schemas import LINE_TRACK
 from storelytics.sources.scratch import new_folder
@@ -39,13 +40,16 @@ def stream_trending_genres(
     amounts = ["num_invoices", "total_revenue"]
     windows = Windows(weeks, grace_days)
     charts = WindowedSums(spark, output, windows, ["genre_name"], amounts, _ranked)
+    lines = store["invoice_line"].count()
 
     def merge(invoices: DataFrame, number: int) -> None:
         append_batch(quarantine, invoices.where(F.isnull("invoice_date")), number)
         dated = invoices.select("invoice_id", "invoice_date").where(F.isnotnull("invoice_date"))
-        sales = dated.join(_genre_sales(store, dated), "invoice_id", "left")
-        with cached(sales):
-            charts.add(sales, "invoice_date", number)
+        # A batch belongs to the stream's own copy of the session.
+        with tasks_sized_for(spark, lines), tasks_sized_for(invoices.sparkSession, lines):
+            sales = dated.join(_genre_sales(store, dated), "invoice_id", "left")
+            with cached(sales):
+                charts.add(sales, "invoice_date", number)
 
     maintain(charts.open, read_stream(spark, source, "invoice", pace), merge, output, pace)
     return charts.totals()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelytics.session import default_settings
 from storelytics.sources.files import SharedPath
 from storelytics.sources.schemas import SCHEMAS
 from storelytics.sources.store import reading, table_path
@@ -74,7 +75,8 @@ def maintain(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _STARTING, _default_settings(spark, STATE_SETTINGS):
+    # A stream keeps the settings that it started with.
+    with _STARTING, default_settings(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{output}/progress").start()
     try:
         query.awaitTermination()
@@ -114,16 +116,3 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream keeps those it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
