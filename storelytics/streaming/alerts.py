@@ -13,7 +13,7 @@ from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Store
 from storelytics.sources.tables import StoredTable
 from storelytics.streaming.runner import Pace, advanced, cached, latest_time, maintain, read_stream
-from storelytics.streaming.silences import track_silences, unended_silences
+from storelytics.streaming.silences import groups_for, track_silences, unended_silences
 
 OPEN, CLOSED, WITHDRAWN = "open", "closed", "withdrawn"
 _SHORTEST_MONTH, _LONGEST_MONTH = 28, 31
@@ -42,6 +42,7 @@ def stream_churn_alerts(
     customers = Store.from_folder(spark, source)["store_customer"]
     alerts = StoredTable(spark, f"{output}/alerts", ordered_by=["customer_id"])
     due = StoredTable(spark, f"{output}/due")
+    groups = due.notes.get("groups") or groups_for(customers.count())
 
     def merge(changes: DataFrame, number: int) -> None:
         latest = advanced(due, changes, "since")
@@ -57,13 +58,14 @@ def stream_churn_alerts(
             due.replace(
                 silences.where(F.col("holds") & F.isnull("returned_at") & is_unsure),
                 batch=number,
+                groups=groups,
                 latest=latest,
                 timers_lag=latest != due.notes.get("latest"),
             )
 
     invoices = read_stream(spark, source, "invoice", pace)
     shortest = timedelta(days=_SHORTEST_MONTH * months - 1)
-    tracked = track_silences(invoices, "customer_id", "invoice_date", shortest)
+    tracked = track_silences(invoices, "customer_id", "invoice_date", shortest, groups)
     maintain(due, tracked, merge, output, pace)
     if due.notes["timers_lag"]:
         # After a stop, Spark runs the batch for the last timers only once another file has come.

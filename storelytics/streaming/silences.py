@@ -1,13 +1,18 @@
-"""Noticing when a key of a stream falls silent, with one event-time timer for each key.
+"""Noticing when a key of a stream falls silent, by event-time timers.
 
 A key's state is its spells of activity, which the calendar bounds however many events it has. Its
-timer is set to the end of the last spell plus the shortest silence of interest, so it goes off when
+alarm is set to the end of the last spell plus the shortest silence of interest, so it goes off when
 other keys' events have moved time that far, though this key sends nothing more.
+
+Handing a state to Python costs far more than updating a key. So keys are hashed into groups that
+share one state and one timer, which is set to the group's earliest alarm.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
@@ -22,15 +27,31 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # Ship the task code with the job, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+KEYS_PER_GROUP = 512
+# Leaves room for a stream that starts with few keys to grow.
+MIN_GROUPS = 1024
+
 # Spark's timers take only positive times, so times are microseconds since the year 1 here.
 _MICROSECOND = timedelta(microseconds=1)
 _UNIX_EPOCH = (datetime(1970, 1, 1) - datetime.min) // _MICROSECOND
 _UNENDED = -1
-_STATE = "starts array<long>, ends array<long>, is_silent boolean"
+_STATE = "keys array<struct<key string, starts array<long>, ends array<long>, is_silent boolean>>"
 _CHANGE = {"key": "string", "since": "long", "until": "long", "holds": "boolean"}
+# A busy key's bursts are joined into spells whenever so many have gathered.
+_LOOSE_BURSTS = 1024
+
+# The starts and ends of a key's spells, and whether it has been silent since the last.
+_Spells = tuple[list[int], list[int], bool]
+
 
+def groups_for(keys: int) -> int:
+    """How many groups to track so many keys in."""
+    return max(math.ceil(keys / KEYS_PER_GROUP), MIN_GROUPS)
 
-def track_silences(events: DataFrame, key: str, time: str, longer_than: timedelta) -> DataFrame:
+
+def track_silences(
+    events: DataFrame, key: str, time: str, longer_than: timedelta, groups: int = MIN_GROUPS
+) -> DataFrame:
     """A stream of the changes to each `key`'s silences, for events with a zone-less `time`.
 
     A silence runs from the event at `since` to the next one at `until`, null while there is none.
@@ -39,7 +60,7 @@ def track_silences(events: DataFrame, key: str, time: str, longer_than: timedelt
     latest event comes as a row that doesn't hold, as does the one that it replaced. Keys come back
     as text, and null as empty text.
 
-    No event is ever dropped for being late.
+    No event is ever dropped for being late. A checkpoint must be resumed with the same `groups`.
     """
     gap = longer_than // _MICROSECOND
     keyed = events.where(F.isnotnull(time)).select(F.concat_ws("", key).alias("key"), time)
@@ -50,9 +71,10 @@ def track_silences(events: DataFrame, key: str, time: str, longer_than: timedelt
     )
     # Rows behind the watermark would be dropped. Once they have moved it, their clock is blanked.
     blank = F.lit(None).cast("timestamp").alias("clock", metadata=clocked.schema["clock"].metadata)
+    group = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")
     changes = (
-        clocked.select("key", "first", "last", blank)
-        .groupBy("key")
+        clocked.select(group, "key", "first", "last", blank)
+        .groupBy("group")
         .applyInPandasWithState(
             partial(_advance, gap),
             ", ".join(map(" ".join, _CHANGE.items())),
@@ -66,8 +88,8 @@ def track_silences(events: DataFrame, key: str, time: str, longer_than: timedelt
 
 def unended_silences(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The rows that `track_silences` would give if all timers saved in its checkpoint went off."""
-    state = spark.read.format("statestore").load(checkpoint).select("key.key", "value.groupState.*")
-    waiting = state.where("NOT is_silent")
+    state = spark.read.format("statestore").load(checkpoint)
+    waiting = state.select(F.inline("value.groupState.keys")).where("NOT is_silent")
     return _with_times(
         waiting.selectExpr("key", "array_max(ends)", f"{_UNENDED}", "true").toDF(*_CHANGE)
     )
@@ -93,27 +115,45 @@ def _bursts(gap: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _advance(
-    gap: int, key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
+    gap: int, group: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in a key's new bursts, or its timer going off, and give the silences that changed."""
-    starts, ends, is_silent = state.getOption or ([], [], False)
-    before, earlier_last = _silences(starts, ends, is_silent), ends[-1:]
+    """Take in a group's new bursts and the alarms now due, and give the silences that changed."""
+    (stored,) = state.getOption or ([],)
+    tracked = {key: spells for key, *spells in stored}
+    arrived = defaultdict(list)
     for bursts in arrivals:
-        pieces = zip([*starts, *bursts["first"].tolist()], [*ends, *bursts["last"].tolist()])
-        starts, ends = _joined(pieces, gap)
-
-    alarm = max((ends[-1] + gap) // 1000, 1)
-    is_silent = state.getCurrentWatermarkMs() > alarm
-    state.update((starts, ends, is_silent))
-    if not is_silent:
-        state.setTimeoutTimestamp(alarm)
-
-    after = _silences(starts, ends, is_silent)
-    changed = {since for since, _ in before.items() ^ after.items()} | {*earlier_last, ends[-1]}
-    rows = [(*key, since, after.get(since, _UNENDED), since in after) for since in changed]
+        for key, first, last in zip(*(bursts[name].tolist() for name in ("key", "first", "last"))):
+            arrived[key].append((first, last))
+            if len(arrived[key]) % _LOOSE_BURSTS == 0:
+                arrived[key] = list(zip(*_joined(arrived[key], gap)))
+
+    watermark, alarms, rows = state.getCurrentWatermarkMs(), [], []
+    for key in tracked | arrived:
+        earlier = starts, ends, was_silent = tracked.get(key, ([], [], False))
+        if key in arrived:
+            starts, ends = _joined([*zip(starts, ends), *arrived[key]], gap)
+        alarm = max((ends[-1] + gap) // 1000, 1)
+        is_silent = watermark > alarm
+        if not is_silent:
+            alarms.append(alarm)
+        if key in arrived or is_silent != was_silent:
+            tracked[key] = starts, ends, is_silent
+            rows += _changes(key, earlier, tracked[key])
+
+    state.update(([(key, *spells) for key, spells in tracked.items()],))
+    if alarms:
+        state.setTimeoutTimestamp(min(alarms))
     yield pd.DataFrame(rows, columns=list(_CHANGE))
 
 
+def _changes(key: str, earlier: _Spells, later: _Spells) -> list[tuple]:
+    """A key's rows for the silences that differ, and for its latest event before and now."""
+    before, after = _silences(*earlier), _silences(*later)
+    latest = {ends[-1] for _, ends, _ in (earlier, later) if ends}
+    changed = {since for since, _ in before.items() ^ after.items()} | latest
+    return [(key, since, after.get(since, _UNENDED), since in after) for since in changed]
+
+
 def _joined(pieces: Iterable[tuple[int, int]], gap: int) -> tuple[list[int], list[int]]:
     """The starts and ends of the spells in which pieces are at most `gap` apart."""
     starts, ends = [], []

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from storelytics import StoredTable
+from storelytics.streaming import silences
 from storelytics.streaming.alerts import stream_churn_alerts
 from storelytics.streaming.charts import stream_trending_genres
 from tests.stores import add_file, hand_store, write_store
@@ -54,6 +55,24 @@ def test_a_stop_before_the_last_timers_loses_and_invents_no_alert(spark, tmp_pat
         assert_matches_definition(result, "stream_churn_alerts", source)
 
 
+def test_customers_who_share_a_state_keep_their_own_alarms(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(silences, "MIN_GROUPS", 2)
+    start = datetime(2024, 1, 1)
+    tables = {
+        "store_customer": [(n,) for n in range(40)],
+        "invoice": [(n, n, start + timedelta(days=5 * n)) for n in range(40)],
+    }
+    source, output = write_store(tmp_path / "source", tables), str(tmp_path / "output")
+    for later in ([], [(50, 3, start + timedelta(days=250))]):
+        if later:
+            add_file(source, "invoice", later)
+            # A resumed stream keeps its groups, though a new one would now take more.
+            monkeypatch.setattr(silences, "MIN_GROUPS", 7)
+        result = stream_churn_alerts(spark, source, output)
+        assert_matches_definition(result, "stream_churn_alerts", source)
+    assert spark.read.format("statestore").load(f"{output}/progress").count() == 2
+
+
 def test_charts_close_once_and_later_invoices_are_kept_apart(spark, tmp_path):
     lines = [(n, n, 1, Decimal(n), 1) for n in (1, 3, 5)]
     tables = hand_store() | {"invoice": [], "invoice_line": lines}
