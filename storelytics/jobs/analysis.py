@@ -16,10 +16,20 @@ from storelytics.jobs.albums import album_catalog
 from storelytics.jobs.cleaning import fill_customer_defaults, fill_track_composer
 from storelytics.operators.frames import concurrently, row_counts, union_all
 from storelytics.plans.activity import billing_activity, line_activity
-from storelytics.plans.labels import LABELS, spelling_variants
-from storelytics.plans.sales import HOME_MARKET, market_revenue, market_track_totals, purchases
-from storelytics.plans.sharing import pin
+from storelytics.plans.labels import LABELS, in_market, respelled, spelling_variants
+from storelytics.plans.sales import (
+    HOME_MARKET,
+    genres_abroad,
+    market_revenue,
+    market_track_totals,
+    per_genre_name,
+    pin_purchases,
+    purchases,
+    sales_totals,
+)
+from storelytics.plans.sharing import pin, substitute
 from storelytics.reports import affinity, customers, markets, products, quality, retention
+from storelytics.session import tasks_sized_for
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
@@ -109,8 +119,9 @@ def store_analysis_run(
 
     unfinished = [folder for folder in steps if tables[folder].notes.get("run") != run]
     if unfinished:
-        _pin_common_plans(store, market, sales_view)
-        concurrently(spark, [partial(write, folder) for folder in unfinished])
+        with tasks_sized_for(spark, store["invoice_line"].count()):
+            _pin_common_plans(store, market, sales_view)
+            concurrently(spark, [partial(write, folder) for folder in unfinished])
 
     written = {report.__name__: tables[f"reports/{report.__name__}"].read() for report in REPORTS}
     return row_counts(spark, written, "report_name")
@@ -158,11 +169,15 @@ def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
     concurrently(
         store.spark,
         [
-            partial(pin, store, purchases),
-            partial(pin, store, line_activity),
-            partial(pin, store, billing_activity),
+            partial(pin_purchases, store),
             partial(pin, store, market_track_totals, market),
             partial(pin, store, market_revenue, market, rows=by_name),
+            partial(pin, store, line_activity),
+            partial(pin, store, billing_activity),
             *[partial(spelling_variants, store, label) for label in collated_labels],
         ],
     )
+    homes = respelled(store, store["store_customer"].select("customer_id", "country"), "country")
+    tastes = purchases(store).groupBy("customer_id", "genre_id").agg(*sales_totals())
+    abroad = tastes.join(homes.where(~in_market(store, market)), "customer_id")
+    substitute(store, genres_abroad, market, rows=per_genre_name(store, abroad, "country"))

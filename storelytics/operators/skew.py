@@ -78,12 +78,17 @@ def lookup_join(
         salting = {value: slices for value, slices in salting.items() if value is not None}
     if not salting:
         return rows.join(lookup, key, how)
-    slices = _slices(rows, key, salting)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+    slices, salted = _slices(rows, key, salting), with_salt(rows, key, spread_by, salting)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def with_salt(rows: DataFrame, key: str, spread_by: str, salting: Salting) -> DataFrame:
+    """Add `_salt`, the slice of a hot `key` that `spread_by` picks, or 0 for any other key."""
+    slices = _slices(rows, key, salting)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+
+
 def _slices(rows: DataFrame, key: str, salting: Salting) -> Column:
     values = [value for value in salting if value is not None]
     by_value = F.map_from_arrays(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from storelytics.operators.skew import hot_keys, lookup_join
+from storelytics.operators.skew import Salting, hot_keys, lookup_join
 from storelytics.session import fits_broadcast
 from storelytics.sources.schemas import LINKS, Link, key_of
 from storelytics.sources.store import Store
@@ -28,10 +28,15 @@ def follow(
     stored = store[link.parent]
     if fits_broadcast(stored.select([name for name in stored.columns if name in parents.columns])):
         return children.join(parents, link.column, how)
+    spread_by = spread_by or key_of(link.child)
+    return lookup_join(children, parents, link.column, spread_by, how, salting_of(store, link))
+
+
+def salting_of(store: Store, link: Link) -> Salting:
+    """The parents that have very many children, each with the slices that these call for."""
     if link not in store.derived:
         siblings = [other for other in LINKS if other.child == link.child]
         excerpt, size = store.excerpt(link.child)
         found = hot_keys(excerpt, *[other.column for other in siblings], size=size)
         store.derived.update(zip(siblings, found))
-    spread_by = spread_by or key_of(link.child)
-    return lookup_join(children, parents, link.column, spread_by, how, store.derived[link])
+    return store.derived[link]

@@ -6,15 +6,18 @@ attached after aggregation.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.money import line_revenue, money_sum
+from storelytics.operators.skew import with_salt
 from storelytics.plans.catalog import genre_names, track_ids, tracks_with
 from storelytics.plans.labels import in_market, respelled
-from storelytics.plans.links import follow
-from storelytics.plans.sharing import shareable
-from storelytics.sources.schemas import INVOICE_CUSTOMER, LINE_INVOICE, LINE_TRACK
+from storelytics.plans.links import follow, salting_of
+from storelytics.plans.sharing import pin, shareable, substitute
+from storelytics.sources.schemas import INVOICE_CUSTOMER, LINE_INVOICE, LINE_TRACK, TRACK_GENRE
 from storelytics.sources.store import Store
 
 HOME_MARKET = "USA"
@@ -76,14 +79,34 @@ def track_totals(store: Store, invoices: DataFrame) -> DataFrame:
     return lines.groupBy("track_id").agg(*sales_totals())
 
 
+@shareable
+def genre_lines(store: Store) -> DataFrame:
+    """Revenue and quantity of the lines whose track exists, by invoice and genre, partly summed."""
+    revenue = line_revenue().alias("revenue")
+    lines = _lines_with_track(store)
+    return lines.select("invoice_line_id", "invoice_id", "genre_id", revenue, "quantity")
+
+
 def genre_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
     """Revenue and quantity on the given invoices, per genre name and the named invoice columns."""
-    lines = on_invoices(store, track_lines(store), invoices, *columns)
-    by_id = lines.groupBy(*columns, "genre_id").agg(*sales_totals())
+    lines = on_invoices(store, genre_lines(store), invoices, *columns)
+    return per_genre_name(store, lines, *columns)
+
+
+def per_genre_name(store: Store, sales: DataFrame, *columns: str) -> DataFrame:
+    """Revenue and quantity of sales with a `genre_id`, per genre name and the named columns."""
+    by_id = sales.groupBy(*columns, "genre_id").agg(*sales_totals())
     named = respelled(store, by_id.join(genre_names(store), "genre_id"), "genre_name")
     return named.groupBy(*columns, "genre_name").agg(*sales_totals())
 
 
+@shareable
+def genres_abroad(store: Store, market: str) -> DataFrame:
+    """Revenue and quantity per genre name and known home `country` outside one market."""
+    abroad = invoices_with_country(store).where(~in_market(store, market))
+    return genre_totals(store, abroad, "country")
+
+
 @shareable
 def market_track_totals(store: Store, market: str) -> DataFrame:
     """Revenue and quantity per track in one market."""
@@ -104,15 +127,63 @@ def market_revenue(store: Store, market: str) -> DataFrame:
 
 @shareable
 def purchases(store: Store) -> DataFrame:
-    """Who bought what: the lines whose invoice and track exist.
+    """Who bought what: the lines whose invoice and track exist, partly summed.
 
     The customer, album and genre may be unknown. That is cheaper to check after aggregating.
     """
-    lines = on_invoices(store, track_lines(store), store["invoice"], "customer_id")
-    return lines.select("customer_id", "track_id", "album_id", "genre_id", "revenue", "quantity")
+    lines = _bought_lines(store)
+    revenue = line_revenue().alias("revenue")
+    return lines.select("customer_id", "track_id", "album_id", "genre_id", revenue, "quantity")
+
+
+@shareable
+def genre_purchases(store: Store) -> DataFrame:
+    """The `customer_id` and `genre_id` of `purchases`, in any number of copies."""
+    lines = on_invoices(store, genre_lines(store), store["invoice"], "customer_id")
+    return lines.select("customer_id", "genre_id")
+
+
+@shareable
+def track_spend(store: Store) -> DataFrame:
+    """Revenue and quantity of `purchases` per customer and track."""
+    return purchases(store).groupBy("customer_id", "track_id").agg(*sales_totals())
+
+
+def pin_purchases(store: Store) -> None:
+    """Store `purchases` summed per track, with each customer's rows side by side.
+
+    Whatever is later counted or ranked per customer then shrinks before it is shuffled. A customer
+    with very many invoices, or with a huge one, is spread over several tasks.
+    """
+    salting = Counter(salting_of(store, INVOICE_CUSTOMER))
+    if huge := salting_of(store, LINE_INVOICE):
+        invoices = store["invoice"].where(F.col("invoice_id").isin(list(huge)))
+        for invoice, customer in invoices.select("invoice_id", "customer_id").distinct().collect():
+            salting[customer] += huge[invoice]
+    summed = (
+        with_salt(_bought_lines(store), "customer_id", "track_id", salting)
+        .repartition("customer_id", "_salt")
+        .withColumn("revenue", line_revenue())
+        .groupBy("customer_id", "_salt", "track_id", "album_id", "genre_id")
+        .agg(*sales_totals())
+    )
+    pin(store, purchases, rows=summed.drop("_salt").sortWithinPartitions("customer_id", "track_id"))
+    substitute(store, genre_purchases, rows=purchases(store).select("customer_id", "genre_id"))
+    # A track that is listed twice may have two albums, and so two rows for one customer.
+    if store["track"].groupBy("track_id").count().where("count > 1").isEmpty():
+        substitute(store, track_spend, rows=purchases(store).drop("album_id", "genre_id"))
 
 
 def checked_purchases(store: Store, parent: str) -> DataFrame:
     """The lines whose customer, track and the track's `parent` all exist, with `invoice_date`."""
     invoices = invoices_of(store, store["store_customer"])
     return on_invoices(store, track_lines(store, parent), invoices, "customer_id", "invoice_date")
+
+
+def _lines_with_track(store: Store) -> DataFrame:
+    """`track_lines` without the revenue, which takes more room in a shuffle than the price."""
+    return follow(store, LINE_TRACK, store["invoice_line"], track_ids(store))
+
+
+def _bought_lines(store: Store) -> DataFrame:
+    return on_invoices(store, _lines_with_track(store), store["invoice"], "customer_id")

@@ -27,4 +27,14 @@ def shareable(build: Plan) -> Plan:
 def pin(store: Store, plan: Plan, *arguments, rows: DataFrame | None = None) -> None:
     """Store a shareable plan's result, or equivalent `rows`, for later reports on this store."""
     result = plan(store, *arguments) if rows is None else rows
-    store.derived[(plan, *arguments)] = materialize(result)
+    substitute(store, plan, *arguments, rows=materialize(result, compression="zstd"))
+
+
+def substitute(store: Store, plan: Plan, *arguments, rows: DataFrame) -> None:
+    """Let equivalent `rows` stand for a shareable plan on this store, without storing them."""
+    store.derived[(plan, *arguments)] = rows
+
+
+def is_pinned(store: Store, plan: Plan, *arguments) -> bool:
+    """Whether other rows stand for a shareable plan on this store."""
+    return (plan, *arguments) in store.derived

@@ -22,7 +22,13 @@ from storelytics.operators.suggestions import suggest
 from storelytics.operators.top_pairs import top_pairs
 from storelytics.plans.catalog import albums_with_artist, genre_names, named
 from storelytics.plans.labels import respelled, with_sort_prefix, without_sort_prefix
-from storelytics.plans.sales import checked_purchases, on_invoices, purchases, track_lines
+from storelytics.plans.sales import (
+    checked_purchases,
+    genre_purchases,
+    on_invoices,
+    purchases,
+    track_lines,
+)
 from storelytics.sources.scratch import materialize, materialize_measuring
 from storelytics.sources.store import Source, Store, open_store
 
@@ -50,7 +56,9 @@ def album_affinity(spark: SparkSession, source: Source, k: int = 3) -> DataFrame
 
 def _bought_together(store: Store, names: DataFrame, k: int) -> DataFrame:
     """The top pairs of `names`, a table of one of a track's ids and the name it stands for."""
-    bought = purchases(store).select("customer_id", names.columns[0])
+    item = names.columns[0]
+    sales = genre_purchases(store) if item == "genre_id" else purchases(store)
+    bought = sales.select("customer_id", item)
     buyers = store["store_customer"].select("customer_id")
     if store.collation == EXACT:
         return top_pairs(bought, names, buyers, k)

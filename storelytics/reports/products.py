@@ -21,6 +21,7 @@ from storelytics.plans.links import follow
 from storelytics.plans.sales import (
     HOME_MARKET,
     genre_totals,
+    genres_abroad,
     invoices_of,
     invoices_with_country,
     market_invoices,
@@ -196,8 +197,7 @@ def album_promotion_picks(
 def top_genres_abroad(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
     """The best-selling genre of every known country outside the market; ties all stay."""
     store = open_store(spark, source)
-    abroad = invoices_with_country(store).where(~in_market(store, market))
-    genres = genre_totals(store, abroad, "country").select(
+    genres = genres_abroad(store, market).select(
         "country", "genre_name", F.col("revenue").alias("total_revenue")
     )
     order = [F.desc("total_revenue")]
