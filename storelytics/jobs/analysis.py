@@ -20,7 +20,9 @@ from storelytics.plans.labels import LABELS, in_market, respelled, spelling_vari
 from storelytics.plans.sales import (
     HOME_MARKET,
     genres_abroad,
+    market_lines,
     market_revenue,
+    market_sales,
     market_track_totals,
     per_genre_name,
     pin_purchases,
@@ -106,7 +108,7 @@ def store_analysis_run(
     store = open_store(spark, source).copy()
     store.check()
     store.publish_views()
-    sales_view = products.market_track_sales(spark, store, market)
+    products.market_track_sales(spark, store, market)
 
     output = output or new_folder(spark, "analysis")
     run = f"{run_id or uuid.uuid4().hex} for {market}, text {store.collation}"
@@ -120,7 +122,7 @@ def store_analysis_run(
     unfinished = [folder for folder in steps if tables[folder].notes.get("run") != run]
     if unfinished:
         with tasks_sized_for(spark, store["invoice_line"].count()):
-            _pin_common_plans(store, market, sales_view)
+            _pin_common_plans(store, market)
             concurrently(spark, [partial(write, folder) for folder in unfinished])
 
     written = {report.__name__: tables[f"reports/{report.__name__}"].read() for report in REPORTS}
@@ -162,16 +164,14 @@ def run_report(report: Report, store: Store, market: str) -> DataFrame:
     return report(store.spark, store, **options)
 
 
-def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
-    """Compute once what several reports start from, so most never read the fact tables."""
-    by_name = sales_view.groupBy("genre_name", "artist_name").agg(F.sum("revenue").alias("revenue"))
+def _pin_common_plans(store: Store, market: str) -> None:
+    """Compute once what several reports start from, so that none reads the invoice lines."""
     collated_labels = () if store.collation == EXACT else LABELS
     concurrently(
         store.spark,
         [
             partial(pin_purchases, store),
-            partial(pin, store, market_track_totals, market),
-            partial(pin, store, market_revenue, market, rows=by_name),
+            partial(_pin_market, store, market),
             partial(pin, store, line_activity),
             partial(pin, store, billing_activity),
             *[partial(spelling_variants, store, label) for label in collated_labels],
@@ -181,3 +181,13 @@ def _pin_common_plans(store: Store, market: str, sales_view: DataFrame) -> None:
     tastes = purchases(store).groupBy("customer_id", "genre_id").agg(*sales_totals())
     abroad = tastes.join(homes.where(~in_market(store, market)), "customer_id")
     substitute(store, genres_abroad, market, rows=per_genre_name(store, abroad, "country"))
+
+
+def _pin_market(store: Store, market: str) -> None:
+    """Pick out the market's lines once, for its sales view and for its totals per track."""
+    pin(store, market_lines, market)
+    sales_view = products.market_track_sales(store.spark, store, market)
+    by_name = sales_view.groupBy("genre_name", "artist_name").agg(F.sum("revenue").alias("revenue"))
+    pin(store, market_revenue, market, rows=by_name)
+    pin(store, market_track_totals, market)
+    pin(store, market_sales, market, "artist")

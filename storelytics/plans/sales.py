@@ -107,15 +107,28 @@ def genres_abroad(store: Store, market: str) -> DataFrame:
     return genre_totals(store, abroad, "country")
 
 
+@shareable
+def market_lines(store: Store, market: str) -> DataFrame:
+    """The id, track, revenue and quantity of every line sold in one market."""
+    lines = on_invoices(store, store["invoice_line"], market_invoices(store, market))
+    return lines.select("invoice_line_id", "track_id", line_revenue().alias("revenue"), "quantity")
+
+
 @shareable
 def market_track_totals(store: Store, market: str) -> DataFrame:
     """Revenue and quantity per track in one market."""
-    return track_totals(store, market_invoices(store, market))
+    return market_lines(store, market).groupBy("track_id").agg(*sales_totals())
 
 
+@shareable
 def market_sales(store: Store, market: str, *parents: str) -> DataFrame:
     """A market's totals for each track that has the named parents, with their columns."""
-    return market_track_totals(store, market).join(tracks_with(store, *parents), "track_id")
+    if "genre" in parents:
+        # Genres come last, so that reports with and without them share the larger joins.
+        sales = market_sales(store, market, *[name for name in parents if name != "genre"])
+        return follow(store, TRACK_GENRE, sales, genre_names(store))
+    tracks = tracks_with(store, *parents).drop("composer")
+    return market_track_totals(store, market).join(tracks, "track_id")
 
 
 @shareable

@@ -24,11 +24,9 @@ from storelytics.plans.sales import (
     genres_abroad,
     invoices_of,
     invoices_with_country,
-    market_invoices,
+    market_lines,
     market_revenue,
     market_sales,
-    on_invoices,
-    priced_lines,
     track_totals,
 )
 from storelytics.sources.schemas import LINE_TRACK
@@ -46,7 +44,7 @@ def market_track_sales(
     Only tracks with a genre, an album and an artist appear. Publishing again replaces the view.
     """
     store = open_store(spark, source)
-    lines = on_invoices(store, priced_lines(store), market_invoices(store, market))
+    lines = market_lines(store, market)
     sales = follow(store, LINE_TRACK, lines, tracks_with(store, "genre", "artist"))
     sales.select(
         "invoice_line_id", "revenue", "track_id", "track_name", "genre_name", "artist_name"

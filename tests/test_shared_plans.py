@@ -17,3 +17,8 @@ def passes_over_lines(plans: list[str]) -> int:
 
 def test_a_collated_analysis_reads_lines_for_purchases_market_and_activity_only(spark, by_hand):
     assert passes_over_lines(plans_of_job(spark, "collated_store_analysis", by_hand)) == 3
+
+
+def test_the_analysis_reads_lines_for_purchases_market_and_activity_only(spark, by_hand):
+    assert passes_over_lines(plans_of_job(spark, "store_analysis_run", by_hand)) == 3
+    assert_matches_definition(spark.table("market_track_sales"), "market_track_sales", by_hand)
