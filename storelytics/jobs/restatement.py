@@ -13,8 +13,10 @@ from storelytics.operators.frames import concurrently, summary_table
 from storelytics.operators.ranking import top_per_group
 from storelytics.plans.activity import line_activity
 from storelytics.plans.defaults import CUSTOMER_DEFAULTS
+from storelytics.plans.sales import pin_genre_lines
 from storelytics.plans.sharing import pin
 from storelytics.reports import affinity, customers, markets, products, retention
+from storelytics.session import tasks_sized_for
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
@@ -44,14 +46,19 @@ def report_restatement(spark: SparkSession, source: Source, output: str | None =
     """
     old = open_store(spark, source).copy()
     output = output or new_folder(spark, "restatement")
+    with tasks_sized_for(spark, old["invoice_line"].count()):
+        return _restate_reports(spark, old, output)
 
+
+def _restate_reports(spark: SparkSession, old: Store, output: str) -> DataFrame:
     def write(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(spark, f"{output}/{name}").replace(rows).read()
 
     planned = _applied_deliveries(old)
     invoices, accounts, *_ = concurrently(spark, [partial(write, *one) for one in planned.items()])
     new = old.replacing(invoice=invoices, store_customer=accounts)
-    concurrently(spark, [partial(pin, store, line_activity) for store in (old, new)])
+    activities = [partial(pin, store, line_activity) for store in (old, new)]
+    concurrently(spark, [partial(pin_genre_lines, old, new), *activities])
 
     def restate(report: Report, key: list[str]) -> tuple:
         name = report.__name__

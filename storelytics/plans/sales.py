@@ -87,6 +87,16 @@ def genre_lines(store: Store) -> DataFrame:
     return lines.select("invoice_line_id", "invoice_id", "genre_id", revenue, "quantity")
 
 
+def pin_genre_lines(*stores: Store) -> None:
+    """Sum `genre_lines` once for stores that have the same lines and tracks."""
+    # The id only spreads the lines of a huge invoice, which now has at most a row for each genre.
+    summed = genre_lines(stores[0]).groupBy("invoice_id", "genre_id").agg(*sales_totals())
+    summed = summed.sortWithinPartitions("invoice_id").withColumn("invoice_line_id", F.lit(0))
+    pin(stores[0], genre_lines, rows=summed)
+    for store in stores[1:]:
+        substitute(store, genre_lines, rows=genre_lines(stores[0]))
+
+
 def genre_totals(store: Store, invoices: DataFrame, *columns: str) -> DataFrame:
     """Revenue and quantity on the given invoices, per genre name and the named invoice columns."""
     lines = on_invoices(store, genre_lines(store), invoices, *columns)

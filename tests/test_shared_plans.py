@@ -22,3 +22,8 @@ def test_a_collated_analysis_reads_lines_for_purchases_market_and_activity_only(
 def test_the_analysis_reads_lines_for_purchases_market_and_activity_only(spark, by_hand):
     assert passes_over_lines(plans_of_job(spark, "store_analysis_run", by_hand)) == 3
     assert_matches_definition(spark.table("market_track_sales"), "market_track_sales", by_hand)
+
+
+def test_a_restatement_joins_lines_to_tracks_once_for_both_stores(spark, messy):
+    plans = plans_of_job(spark, "report_restatement", messy)
+    assert passes_over_lines([plan for plan in plans if "/track.parquet" in plan]) == 1
