@@ -12,6 +12,7 @@ from storelytics.plans.catalog import genre_names
 from storelytics.plans.labels import respelled
 from storelytics.plans.sales import on_invoices, sales_totals, track_lines
 from storelytics.reports.retention import is_inactive
+from storelytics.session import tasks_sized_for
 from storelytics.sources.scratch import new_folder
 from storelytics.sources.store import Source, Store, open_store
 from storelytics.sources.tables import StoredTable
@@ -26,7 +27,14 @@ def dashboard_cube(spark: SparkSession, source: Source, output: str | None = Non
     buyers are counted exactly. A distinct count would shuffle the lines once per subtotal, so each
     is instead counted in just one cell of every subtotal, and the cells are simply added up.
     """
+    store = open_store(spark, source)
     output = output or new_folder(spark, "dashboards")
+    with tasks_sized_for(spark, store["invoice_line"].count()):
+        cube = _with_subtotals(_cube_cells(store))
+        return StoredTable(spark, f"{output}/dashboard_cube").replace(cube).read()
+
+
+def _with_subtotals(cells: DataFrame) -> DataFrame:
     by_genre, by_year = F.grouping("genre_name") == 0, F.grouping("sales_year") == 0
     invoices = F.when(by_genre, F.sum("invoices")).otherwise(F.sum("invoices_once"))
     buyers = (
@@ -35,19 +43,14 @@ def dashboard_cube(spark: SparkSession, source: Source, output: str | None = Non
         .when(by_year, F.sum("buyers_once_per_year"))
         .otherwise(F.sum("buyers_once"))
     )
-    subtotals = (
-        _cube_cells(open_store(spark, source))
-        .cube(DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            money_sum("revenue").alias("total_revenue"),
-            F.sum("quantity").alias("total_quantity"),
-            invoices.alias("num_invoices"),
-            buyers.alias("num_buyers"),
-        )
+    subtotals = cells.cube(DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        money_sum("revenue").alias("total_revenue"),
+        F.sum("quantity").alias("total_quantity"),
+        invoices.alias("num_invoices"),
+        buyers.alias("num_buyers"),
     )
-    cube = subtotals.select("rolled_up", *subtotals.drop("rolled_up").columns)
-    return StoredTable(spark, f"{output}/dashboard_cube").replace(cube).read()
+    return subtotals.select("rolled_up", *subtotals.drop("rolled_up").columns)
 
 
 def _cube_cells(store: Store) -> DataFrame:

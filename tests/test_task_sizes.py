@@ -34,3 +34,8 @@ def tasks_by(key: str, plans: str) -> set[int]:
 def test_charts_sum_a_batch_in_tasks_of_bounded_size(sized_plans):
     plans, tasks = sized_plans("stream_trending_genres")
     assert tasks_by("invoice_id", plans) == {tasks}
+
+
+def test_the_cube_is_built_in_tasks_of_bounded_size(sized_plans):
+    plans, tasks = sized_plans("dashboard_cube")
+    assert tasks_by("invoice_id", plans) == tasks_by("customer_id", plans) == {tasks}
