@@ -21,9 +21,11 @@ from storelytics.plans.activity import (
 from storelytics.plans.catalog import genre_names, named
 from storelytics.plans.labels import respelled
 from storelytics.plans.links import follow
-from storelytics.plans.sales import purchases, sales_totals
+from storelytics.plans.sales import pin_purchases, purchases, track_spend
+from storelytics.plans.sharing import is_pinned
+from storelytics.session import fits_one_task, tasks_sized_for
 from storelytics.sources.schemas import LINE_TRACK
-from storelytics.sources.scratch import materialize
+from storelytics.sources.scratch import materialize, scratch_scope
 from storelytics.sources.store import Source, Store, open_store
 
 IDENTITY = ("customer_id", "first_name", "last_name")
@@ -42,8 +44,7 @@ def top_customers_per_country(spark: SparkSession, source: Source, k: int = 5) -
 def top_track_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The track on which each customer spent most, highest spend first. Ties all stay."""
     store = open_store(spark, source)
-    spend = purchases(store).groupBy("customer_id", "track_id").agg(*sales_totals())
-    best = top_per_group(spend, "customer_id", [F.desc("revenue")], 1, keep_ties=True)
+    best = _best_tracks(store)
     tracks = named(store, "track").select("track_id", "track_name")
     return (
         follow(store, LINE_TRACK, _with_names(store, best), tracks, spread_by="customer_id")
@@ -57,6 +58,23 @@ def top_track_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _best_tracks(store: Store) -> DataFrame:
+    """The highest `track_spend` of each customer. In a large store it is computed at once."""
+
+    def leaders(store: Store) -> DataFrame:
+        order = [F.desc("revenue")]
+        return top_per_group(track_spend(store), "customer_id", order, 1, keep_ties=True)
+
+    lines = store["invoice_line"].count()
+    if fits_one_task(lines):
+        return leaders(store)
+    with tasks_sized_for(store.spark, lines), scratch_scope() as keep:
+        if not is_pinned(store, purchases):
+            store = store.copy()
+            pin_purchases(store)
+        return keep(materialize(leaders(store)))
+
+
 def purchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's number of invoices, most first."""
     return (

@@ -39,3 +39,8 @@ def test_charts_sum_a_batch_in_tasks_of_bounded_size(sized_plans):
 def test_the_cube_is_built_in_tasks_of_bounded_size(sized_plans):
     plans, tasks = sized_plans("dashboard_cube")
     assert tasks_by("invoice_id", plans) == tasks_by("customer_id", plans) == {tasks}
+
+
+def test_top_tracks_are_found_in_tasks_of_bounded_size(sized_plans):
+    plans, tasks = sized_plans("top_track_per_customer")
+    assert tasks_by("invoice_id", plans) == tasks_by("customer_id", plans) == {tasks}
